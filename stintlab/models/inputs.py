@@ -1,0 +1,44 @@
+"""What both models ask of their training data."""
+
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from stintlab.keys import LAP
+
+# An iterative fit runs hundreds of short jobs, so small inputs get few partitions.
+MIN_PARTITION_ROWS = 25_000
+MAX_PARTITION_ROWS = 1_000_000
+FEW_PARTITIONS = 8
+
+
+def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> None:
+    """Raise a ValueError that names every needed column which `rows` lacks."""
+    missing = [name for name in needed if name not in rows.columns]
+    if missing:
+        raise ValueError(f"{purpose} needs the missing columns: {', '.join(missing)}")
+
+
+def in_fixed_layout(laps: DataFrame, rows: int) -> DataFrame:
+    """The same laps, partitioned and sorted in a way that depends on nothing but the data.
+
+    MLlib samples rows by their place in a partition, so this is what makes a fit repeatable,
+    also when a lost partition is computed again.
+    """
+    partitions = max(
+        min(math.ceil(rows / MIN_PARTITION_ROWS), FEW_PARTITIONS),
+        math.ceil(rows / MAX_PARTITION_ROWS),
+    )
+    return laps.repartition(max(partitions, 1), *LAP).sortWithinPartitions(*LAP)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the passes of one fit."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
