@@ -19,9 +19,9 @@ LAPS_TO_WAIT = 5
 # severity, whether a cheap stop is open, advice, what is to be gained, what to watch for.
 SITUATIONS = {
     "red_flag": ("Critical", True, "Pit now", "Tires can be changed at no cost", None),
-    "safety_car": ("Significant", True, "Pit now", "A stop costs little", "A busy pit lane"),
-    "virtual_safety_car": ("Significant", True, "Pit now", "A stop costs less", "An early restart"),
-    "yellow": ("Minor", False, "Wait for SC", None, "A safety car may follow"),
+    "safety_car": ("Significant", True, "Pit now", "A stop costs little", "a busy pit lane"),
+    "virtual_safety_car": ("Significant", True, "Pit now", "A stop costs less", "an early restart"),
+    "yellow": ("Minor", False, "Wait for SC", None, "a safety car"),
     "clear": ("Normal", False, "Pit on schedule", None, None),
 }
 SITUATION_FIELDS = ("severity", "pit_window_open", "control_advice", "opportunity", "hazard")

@@ -71,7 +71,8 @@ def decide_states(states: DataFrame, laps: DataFrame, classifier: PitClassifier)
     state that cannot be scored has a null probability and is decided by the other voters.
     """
     defaults = {"lap_time_s": DEFAULT_LAP_TIME_S} | DEFAULT_TEMPERATURES
-    features = states.selectExpr(
+    # Advice comes first, so that the lists of rivals need not go through the join.
+    features = decisions.with_advice(states).selectExpr(
         "*",
         "current_lap AS lap_number",
         "tire.age AS tire_age",
@@ -79,4 +80,4 @@ def decide_states(states: DataFrame, laps: DataFrame, classifier: PitClassifier)
         "tire.degradation_rate AS degradation_rate",
         "if(total_laps > 0, try_divide(current_lap, total_laps), NULL) AS race_progress",
     ).join(laps.select(*LAP, *defaults), LAP, "left")
-    return decisions.with_decision(classifier.score(features.fillna(defaults)), "pit_probability")
+    return decisions.with_vote(classifier.score(features.fillna(defaults)), "pit_probability")

@@ -33,15 +33,19 @@ def with_pit_call(states: DataFrame, probability: str = "pit_score") -> DataFram
     )
 
 
-def with_decision(states: DataFrame, probability: str = "pit_score") -> DataFrame:
-    """Add all four kinds of advice, their votes and the `VERDICT`; `confidence` is the vote's."""
-    voted = (
-        with_pit_call(states, probability)
-        .transform(with_tire_condition)
-        .transform(with_threats)
-        .transform(with_race_control)
-        .withColumns(pit_wall.votes())
-    )
+def with_advice(states: DataFrame) -> DataFrame:
+    """Add the advice on tires, rivals and race control."""
+    return with_race_control(with_threats(with_tire_condition(states)))
+
+
+def with_vote(advised: DataFrame, probability: str) -> DataFrame:
+    """Add to `with_advice` rows the pit call, the votes and the `VERDICT` with its confidence."""
+    voted = with_pit_call(advised, probability).withColumns(pit_wall.votes())
     return voted.withColumns(
         pit_wall.verdict(F.col("pit_votes"), F.col("stay_votes"), F.col("tire.compound"))
     )
+
+
+def with_decision(states: DataFrame) -> DataFrame:
+    """Run the whole chain on each state's logged `pit_score`."""
+    return with_vote(with_advice(states), "pit_score")

@@ -1,7 +1,7 @@
 """Written advice, composed from the evidence by fixed wording.
 
 Every figure in a text comes from its row, so the same evidence always reads the same. Each
-function returns `request_id`, a short `headline` and the full `advice`.
+function adds a short `headline` and the full `advice`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -114,7 +114,7 @@ def style_advice(pairs: DataFrame) -> DataFrame:
         F.col("reading"),
         _sentence(
             "Against %s, %s laps at %+.3f s and wears the tires at %+.4f s a lap.",
-            *("other_driver", "driver", pace, wear),
+            *("other_driver", "driver", pace.cast("double"), wear.cast("double")),
         ),
         _sentence("The styles read %s and %s.", "style", "other_style"),
         _sentence(
@@ -125,6 +125,30 @@ def style_advice(pairs: DataFrame) -> DataFrame:
     )
 
 
+def vote_advice(decided: DataFrame) -> DataFrame:
+    """From race states with their advice and vote: the reasons, the risk and the alternative."""
+    stop = F.col("decision") == "PIT_NOW"
+    return _told(
+        decided,
+        F.when(stop, "Pit now").otherwise("Stay out"),
+        _sentence("The vote is %d to stop and %d to stay.", "pit_votes", "stay_votes"),
+        F.when(stop, _sentence("Fit %s tires.", "target_tire")),
+        _sentence(
+            "The tires score %.1f of 10, with a %s risk of the cliff.",
+            *("condition_score", F.lower("cliff_risk")),
+        ),
+        F.when(F.col("overheating"), "A tire is overheating."),
+        F.when(F.col("fuel_critical"), "Fuel is running out."),
+        _sentence("The main threat is %s.", "main_threat"),
+        _sentence("%s can be undercut until lap %d.", "undercut_target", "undercut_by_lap"),
+        _sentence("%s may undercut us on lap %d.", "risk_driver", "expected_pit_lap"),
+        _sentence("%s.", "opportunity"),
+        _sentence("Watch for %s.", "hazard"),
+        F.when(stop, "Stopping may cost track position; a safety car would be a reason to wait."),
+        F.when(~stop, "The tires will keep fading; stop at once if the race is neutralised."),
+    )
+
+
 def _sentence(wording: str, *values: Column | str) -> Column:
     """The wording filled with the values, or null if one of them is missing."""
     columns = [as_column(value) for value in values]
@@ -134,4 +158,4 @@ def _sentence(wording: str, *values: Column | str) -> Column:
 
 def _told(rows: DataFrame, headline: Column, *sentences: Column) -> DataFrame:
     advice = F.concat_ws(" ", F.concat(headline, F.lit(".")), *sentences)
-    return rows.select("request_id", headline.alias("headline"), advice.alias("advice"))
+    return rows.withColumns({"headline": headline, "advice": advice})

@@ -8,6 +8,7 @@ where the cuts fall. Small groups are never cut.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,31 +19,34 @@ from stintlab.keys import whole
 
 # The mean number of rows in a slice, as a Spark setting.
 SLICE_ROWS_SETTING = "spark.stintlab.sliceRows"
-DEFAULT_SLICE_ROWS = 8192
+DEFAULT_SLICE_ROWS = 32_768
 # A table gets at most this many cuts, and beyond that its slices grow. This is the bound on
 # everything that the module collects or broadcasts.
 MAX_CUTS = 65_536
 # A group with fewer cuts is small enough to stay whole.
 MIN_CUTS = 4
+# A row finds its slice in a search tree whose nodes have this many children.
+FAN_OUT = 64
 
 
 @dataclass(frozen=True)
 class Measure:
     """A window function that can be evaluated slice by slice.
 
-    `over` is applied to the values within a slice, and again to the slices' summaries.
+    `over` is applied to the named values within a slice, and again to what `summarize` makes of
+    each slice's values and keys. `combine` merges those two results.
     """
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column, Column], Column]
+    over: Callable[[str, WindowSpec], Column]
+    summarize: Callable[[str, Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def sum_before(value: Column | str) -> Measure:
     """The sum over the group's earlier rows; 0 on its first."""
 
-    def over(values: Column, window: WindowSpec) -> Column:
+    def over(values: str, window: WindowSpec) -> Column:
         return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(inside: Column, carried: Column) -> Column:
@@ -73,49 +77,50 @@ def first(value: Column | str) -> Measure:
 
 
 def previous(value: Column | str) -> Measure:
-    """A non-null value on the row before; null on the group's first row."""
-    return Measure(as_column(value), lambda v, w: F.lag(v).over(w), F.max_by, F.coalesce)
+    """The nearest non-null value on an earlier row of the group."""
+    return Measure(as_column(value), partial(_nearest, "lag"), _where_known(F.max_by), F.coalesce)
 
 
 def following(value: Column | str) -> Measure:
-    """A non-null value on the row after; null on the group's last row."""
-    return Measure(as_column(value), lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce)
+    """The nearest non-null value on a later row of the group."""
+    return Measure(as_column(value), partial(_nearest, "lead"), _where_known(F.min_by), F.coalesce)
 
 
 def scan_in_order(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
-    """Add each of `measures` as a column, evaluated per `group` in ascending `order`.
+    """Add each of `measures` as a new column, evaluated per `group` in ascending `order`.
 
     `order` must be unique within a group; without `group` the table is a single group. Like a
     range partitioning, this runs a sampling job over `rows` at once, so pass a table that is
     cheap to read again.
     """
     key = F.struct(*(as_column(part).alias(f"k{i}") for i, part in enumerate(order)))
-    keyed = rows.withColumn("_key", key)
+    keyed = rows.withColumns({"_key": key} | {name: m.value for name, m in measures.items()})
     if not group:
         # Always 0. A literal would be folded away and leave the joins below without a key.
         keyed, group = keyed.withColumn("_table", F.expr("pmod(hash(_key), 1)")), ["_table"]
 
-    cuts = _cuts(keyed, group)
+    tree = _search_tree(keyed, group)
     parts = list(group)
-    if cuts is not None:
-        keyed, parts = _with_slice(keyed, cuts, group), [*group, "_slice"]
+    if tree:
+        keyed, parts = _with_slice(keyed, tree, group), [*group, "_slice"]
 
     within = Window.partitionBy(*parts).orderBy(*order)
     scanned = keyed.drop("_key").withColumns(
-        {name: measure.over(measure.value, within) for name, measure in measures.items()}
+        {name: measure.over(name, within) for name, measure in measures.items()}
     )
     carried = dict.fromkeys(measures, F.lit(None))
-    if cuts is not None:
-        scanned = scanned.join(F.broadcast(_carry_over(keyed, group, measures)), parts, "left")
+    if tree:
+        cut = keyed.join(F.broadcast(tree[-1].select(*group).distinct()), list(group), "semi")
+        scanned = scanned.join(F.broadcast(_carry_over(cut, group, measures)), parts, "left")
         carried = {name: F.col("_carried")[name] for name in measures}
     results = [m.combine(F.col(name), carried[name]).alias(name) for name, m in measures.items()]
     return scanned.select(*rows.columns, *results)
 
 
-def _cuts(keyed: DataFrame, group: Sequence[str]) -> DataFrame | None:
-    """The sorted keys at which to cut each large group, or None if all groups are small."""
+def _search_tree(keyed: DataFrame, group: Sequence[str]) -> list[DataFrame]:
+    """The keys at which to cut each large group, level by level; empty if all groups are small."""
     spark = keyed.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     draw = F.xxhash64(*group, "_key")
@@ -127,44 +132,59 @@ def _cuts(keyed: DataFrame, group: Sequence[str]) -> DataFrame | None:
     )
     drawn = sample.toArrow()
     per_group = drawn.group_by(list(group)).aggregate([([], "count_all")])
-    if not drawn.num_rows or pc.max(per_group["count_all"]).as_py() < MIN_CUTS:
-        return None
-    return (
+    most_cuts = pc.max(per_group["count_all"]).as_py() or 0
+    if most_cuts < MIN_CUTS:
+        return []
+
+    in_order = Window.partitionBy(*group).orderBy("_key")
+    cuts = (
         spark.createDataFrame(drawn, sample.schema)
         .coalesce(1)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))
-        .where(F.size("_cuts") >= MIN_CUTS)
+        .withColumns({"_n": F.row_number().over(in_order), "_of": F.count("*").over(whole(in_order))})
+        .where(F.col("_of") >= MIN_CUTS)
     )
-
-
-def _with_slice(keyed: DataFrame, cuts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add `_slice`, the number of cuts up to the row's key, and whether its group `_is_cut`."""
-    # A binary search, unrolled so that generated code reads the broadcast array in place.
-    steps, found = [], "0"
-    for bit in reversed(range(MAX_CUTS.bit_length())):
-        probe = f"{found} + {1 << bit}"
-        steps.append(f"if(get(_cuts, {probe} - 1) <= _key, {probe}, {found}) AS _found_{bit}")
-        found = f"_found_{bit}"
-    searched = keyed.join(F.broadcast(cuts), list(group), "left").selectExpr("*", *steps)
-    is_cut = F.col("_cuts").isNotNull()
-    return searched.select(*keyed.columns, F.col(found).alias("_slice"), is_cut.alias("_is_cut"))
+    levels, stride = [], 1
+    while stride <= most_cuts:
+        span = stride * FAN_OUT
+        own = cuts.where(f"_n % {stride} = 0 AND _n % {span} != 0")
+        nodes = own.groupBy(*group, F.expr(f"_n div {span} AS _slice"))
+        levels.insert(0, nodes.agg(F.collect_list("_key").alias("_cuts")))
+        stride = span
+    return levels
+
+
+def _with_slice(keyed: DataFrame, tree: list[DataFrame], group: Sequence[str]) -> DataFrame:
+    """Add `_slice`: the number of its group's cuts up to the row's key."""
+    passed = "coalesce(array_size(filter(_cuts, cut -> cut <= _key)), 0)"
+    sliced = keyed.withColumn("_slice", F.lit(0).cast("bigint"))
+    for nodes in tree:
+        sliced = sliced.join(F.broadcast(nodes), [*group, "_slice"], "left")
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice * {FAN_OUT} + {passed}")).drop("_cuts")
+    return sliced
 
 
 def _carry_over(sliced: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What each slice needs to know about the other slices of its group."""
-    summaries = [m.summarize(m.value, F.col("_key")).alias(name) for name, m in measures.items()]
+    summaries = [m.summarize(name, F.col("_key")).alias(name) for name, m in measures.items()]
     across = Window.partitionBy(*group).orderBy("_slice")
-    carried = [m.over(F.col(name), across).alias(name) for name, m in measures.items()]
+    carried = [m.over(name, across).alias(name) for name, m in measures.items()]
     return (
-        sliced.where("_is_cut")
-        .groupBy(*group, "_slice")
+        sliced.groupBy(*group, "_slice")
         .agg(*summaries)
         .select(*group, "_slice", F.struct(*carried).alias("_carried"))
     )
 
 
-def _sum(values: Column, _key: Column) -> Column:
+def _nearest(direction: str, values: str, window: WindowSpec) -> Column:
+    """`lag` or `lead` that skips nulls. The Python API lacks that option, so it is SQL."""
+    return F.expr(f"{direction}({values}) IGNORE NULLS").over(window)
+
+
+def _where_known(pick: Callable[[str, Column], Column]) -> Callable[[str, Column], Column]:
+    return lambda values, key: pick(values, F.when(F.col(values).isNotNull(), key))
+
+
+def _sum(values: str, _key: Column) -> Column:
     return F.sum(values)
 
 

@@ -25,7 +25,7 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
 def revised_laps(laps: DataFrame, revisions: DataFrame) -> DataFrame:
     """The key and `REVISED_COLUMNS` of the laps as they stand after all revisions."""
     last = last_revisions(revisions)
-    untouched = laps.select(*LAP, *REVISED_COLUMNS).join(last, LAP, "anti")
+    untouched = laps.select(*LAP, *REVISED_COLUMNS).distinct().join(last, LAP, "anti")
     return untouched.unionByName(last.where("NOT withdrawn").select(*untouched.columns))
 
 

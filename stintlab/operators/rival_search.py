@@ -79,7 +79,7 @@ def _drivers(spots: pa.Table, chosen: np.ndarray) -> pa.ChunkedArray:
     return spots["driver"].take(pa.array(chosen, mask=chosen == NONE))
 
 
-def _starts_stretch(spots: pa.Table) -> np.ndarray:
+def _starts_stretch(spots: pa.Table | pa.RecordBatch) -> np.ndarray:
     keys = [spots[name].to_numpy() for name in ("session_id", "lap_number", "stretch")]
     return np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))
 
@@ -88,10 +88,10 @@ def _whole_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that none ends in the middle of a stretch."""
     unfinished = []
     for batch in filter(len, batches):
-        spots = pa.Table.from_batches([*unfinished, batch])
-        last_start = np.flatnonzero(_starts_stretch(spots))[-1]
-        unfinished = spots.slice(last_start).to_batches()
+        last_start = np.flatnonzero(_starts_stretch(batch))[-1]
         if last_start:
-            yield spots.slice(0, last_start)
+            yield pa.Table.from_batches([*unfinished, batch.slice(0, last_start)])
+            unfinished = []
+        unfinished.append(batch.slice(last_start))
     if unfinished:
         yield pa.Table.from_batches(unfinished)

@@ -54,14 +54,15 @@ def lap_threats(laps: DataFrame) -> DataFrame:
         age_edge=pit_wall.TIRE_AGE_EDGE,
     )
     schema = f"{cars.select(*spot).schema.toDDL()}, {rival_search.ANSWER_COLUMNS}"
-    answers = stretches.mapInArrow(search, schema).alias("spot")
+    answers = stretches.mapInArrow(search, schema)
 
-    same_spot = [F.col(f"car.{name}").eqNullSafe(F.col(f"spot.{name}")) for name in spot]
+    # Within a struct, an unknown age equals another unknown age.
+    age = {"tire_age": F.struct("tire_age")}
     return (
-        cars.alias("car")
-        .join(answers, same_spot)
+        cars.withColumns(age)
+        .join(answers.withColumns(age), spot)
         .select(
-            *(f"car.{name}" for name in LAP),
+            *LAP,
             "rivals_near",
             "main_threat",
             "undercut_target",

@@ -63,11 +63,11 @@ def with_session_length(rows: DataFrame, laps: DataFrame) -> DataFrame:
 def car_snapshots(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """Each car's picture at its highest lap: tire, position, gaps, temperatures and trend."""
     latest = (
-        with_positions(laps)
+        with_positions(with_nearest_weather(laps, weather, TEMPERATURES))
         .withColumns({"degradation_rate": pace.snapshot_trend(), "latest": pace.is_latest_lap()})
         .where("latest")
     )
-    return with_nearest_weather(with_session_length(latest, laps), weather, TEMPERATURES).select(
+    return with_session_length(latest, laps).select(
         *CAR,
         F.col("lap_number").alias("current_lap"),
         "total_laps",

@@ -1,13 +1,13 @@
 """Car telemetry, cut into laps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import nan_to_null, seconds
 from stintlab.keys import CAR, LAP, so_far
 
 CHANNELS = ("speed", "rpm", "gear", "throttle", "brake", "drs")
-KMH_PER_MS = 3.6
+KMH_PER_METRE_A_SECOND = 3.6
 # A little longer than a lap, so that a sample meets two or three candidates in the join.
 BUCKET_MS = 120_000
 
@@ -16,7 +16,7 @@ def samples_by_lap(samples: DataFrame, laps: DataFrame) -> DataFrame:
     """Each distinct sample within a lap, with `lap_offset_ms` and `distance_m` since its start.
 
     A lap runs from `clock_ms - lap_time_ms` up to, but not including, `clock_ms`. Where laps
-    overlap, the lowest takes the sample. The lap's other columns are carried along.
+    overlap, the lowest takes the sample.
 
     The interval join is an equi-join on car and time bucket. Laps are first clipped to the time
     that their car was recorded, which drops most of them and bounds the buckets of the rest.
@@ -24,51 +24,43 @@ def samples_by_lap(samples: DataFrame, laps: DataFrame) -> DataFrame:
     recorded = samples.groupBy(*CAR).agg(
         F.min("clock_ms").alias("first_ms"), F.max("clock_ms").alias("last_ms")
     )
-    details = [name for name in laps.columns if name not in (*CAR, "clock_ms")]
     first, last = F.greatest("start_ms", "first_ms"), F.least(F.col("end_ms") - 1, "last_ms")
     spans = (
-        laps.selectExpr(*CAR, *details, "clock_ms - lap_time_ms AS start_ms", "clock_ms AS end_ms")
-        .where("start_ms < end_ms")
+        laps.selectExpr(*LAP, "clock_ms - lap_time_ms AS start_ms", "clock_ms AS end_ms")
         .join(recorded, CAR)
-        .where(first <= last)
+        .where((F.col("start_ms") < F.col("end_ms")) & (first <= last))
         .withColumn("bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
     )
-    readings = (
+    # One aggregation drops both the repeated samples and their matches with overlapping laps.
+    assigned = (
         samples.withColumns({name: nan_to_null(name) for name in ("speed", "rpm", "throttle")})
-        .select(*CAR, "clock_ms", *CHANNELS)
-        .distinct()
         .withColumn("bucket", _bucket(F.col("clock_ms")))
-    )
-
-    # A car's samples are bounded by its session's length. One shuffle by car serves all windows.
-    clock = F.col("clock_ms")
-    in_car = Window.partitionBy(*CAR).orderBy("clock_ms", "lap_number")
-    elapsed = seconds(clock - F.coalesce(F.lag(clock).over(_in_lap()), F.col("start_ms")))
-    return (
-        readings.join(spans, [*CAR, "bucket"])
+        .join(spans, [*CAR, "bucket"])
         .where("start_ms <= clock_ms AND clock_ms < end_ms")
-        .withColumn("taken", clock.eqNullSafe(F.lag(clock).over(in_car)))
-        .where("NOT taken")
-        .withColumn("step_m", F.coalesce(F.col("speed") / KMH_PER_MS * elapsed, F.lit(0.0)))
-        .select(
-            *CAR,
-            "clock_ms",
-            *details,
-            (clock - F.col("start_ms")).alias("lap_offset_ms"),
-            *CHANNELS,
-            F.sum("step_m").over(so_far(_in_lap())).alias("distance_m"),
+        .groupBy(*CAR, "clock_ms", *CHANNELS)
+        .agg(
+            F.min("lap_number").alias("lap_number"),
+            (F.col("clock_ms") - F.min_by("start_ms", "lap_number")).alias("lap_offset_ms"),
         )
     )
+    elapsed = seconds(F.col("lap_offset_ms") - F.lag("lap_offset_ms", 1, 0).over(_in_lap()))
+    step_m = F.coalesce(F.col("speed") / KMH_PER_METRE_A_SECOND * elapsed, F.lit(0.0))
+    return assigned.withColumn("step_m", step_m).select(
+        *CAR,
+        *("clock_ms", "lap_number", "lap_offset_ms"),
+        *CHANNELS,
+        F.sum("step_m").over(so_far(_in_lap())).alias("distance_m"),
+    )
 
 
-def summarize_laps(lap_samples: DataFrame) -> DataFrame:
+def summarize_laps(lap_samples: DataFrame, laps: DataFrame) -> DataFrame:
     """One row per lap of `samples_by_lap`, beside its tire. Throttle beyond 0..100 is a fault."""
     gear_before = F.last("gear", ignorenulls=True).over(
         _in_lap().rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
+    summaries = (
         lap_samples.withColumn("shifted", F.col("gear") != gear_before)
-        .groupBy(*LAP, "compound", "tire_age")
+        .groupBy(*LAP)
         .agg(
             F.count("*").alias("samples"),
             F.max("speed").alias("max_speed"),
@@ -76,14 +68,20 @@ def summarize_laps(lap_samples: DataFrame) -> DataFrame:
             F.expr("avg(throttle) FILTER (WHERE throttle BETWEEN 0 AND 100) AS mean_throttle"),
             F.avg(F.col("brake").cast("int")).alias("brake_share"),
             F.count_if("shifted").alias("gear_changes"),
-            F.expr("(max(clock_ms) - min(clock_ms)) / max(lap_time_ms) AS covered_share"),
+            (F.max("clock_ms") - F.min("clock_ms")).alias("covered_ms"),
         )
     )
+    return (
+        laps.select(*LAP, "compound", "tire_age", "lap_time_ms")
+        .join(summaries, LAP)
+        .withColumn("covered_share", F.col("covered_ms") / F.col("lap_time_ms"))
+        .drop("covered_ms", "lap_time_ms")
+    )
 
 
 def _bucket(clock: Column) -> Column:
     return F.floor(clock / BUCKET_MS)
 
 
-def _in_lap():
+def _in_lap() -> WindowSpec:
     return Window.partitionBy(*LAP).orderBy("clock_ms")

@@ -110,16 +110,16 @@ def pit_examples(laps: DataFrame) -> DataFrame:
     return examples.withColumn("race_progress", F.try_divide("lap_number", "total_laps"))
 
 
-def scoring_features(wanted: DataFrame, laps: DataFrame, weather: DataFrame) -> DataFrame:
-    """The pit classifier's inputs for the `wanted` laps, from all racing laps of their sessions.
+def scoring_features(laps: DataFrame, weather: DataFrame) -> DataFrame:
+    """Racing laps with the pit classifier's inputs, as they are known during a session.
 
     The trend ends at the lap in question, so nothing that the car did later leaks into it.
     """
-    described = with_positions(laps).withColumn("degradation_rate", pace.snapshot_trend())
-    chosen = with_session_length(wanted.join(described, LAP), laps)
+    placed = with_positions(with_nearest_weather(laps, weather, TEMPERATURES))
+    described = placed.withColumn("degradation_rate", pace.snapshot_trend())
     progress = F.coalesce(F.try_divide("lap_number", "total_laps"), F.lit(0.0))
     return (
-        with_nearest_weather(chosen, weather, TEMPERATURES)
+        with_session_length(described, laps)
         .fillna(DEFAULT_TEMPERATURES)
         .withColumns({"lap_time_s": seconds("lap_time_ms"), "race_progress": progress})
     )

@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import nan_to_null
 from stintlab.keys import SESSION
+from stintlab.operators import ordering
 
 TEMPERATURES = ("track_temp", "air_temp")
 LAP_READINGS = ("air_temp", "track_temp", "humidity", "wind_speed")
 
-# The session clock is cut into periods for the join. Any later time falls in the last period.
-PERIOD_MS = 20 * 60_000
-PERIODS = 40
-
 
 def with_nearest_weather(
     laps: DataFrame, weather: DataFrame, readings: Sequence[str] = LAP_READINGS
@@ -24,24 +21,32 @@ def with_nearest_weather(
     This is an as-of join in both directions, at any distance. The earlier sample wins a tie,
     and a lap without a clock or without weather keeps its row, with nulls.
 
-    Each sample owns the stretch of the clock between the midpoints to its neighbours. Only the
-    samples, one a minute, are sorted to find those. The laps meet them in an equi-join on
-    session and period, so a crowded session is spread over its periods and never sorted.
+    Distinct laps and samples are merged into one timeline per session, where every lap sees the
+    sample before and the one after it. A long timeline is sliced, so neither a crowded session
+    nor dense weather overloads a task.
     """
-    spans = _sample_spans(weather, readings)
-    clock = F.col("clock_ms")
-    owns_lap = (
-        (F.col("session_id") == F.col("_session"))
-        & (_period(clock) == F.col("_period"))
-        & clock.isNotNull()
-        & (F.col("_twice_from").isNull() | (clock * 2 > F.col("_twice_from")))
-        & (F.col("_twice_to").isNull() | (clock * 2 <= F.col("_twice_to")))
+    sample = F.struct(F.col("clock_ms").alias("sample_clock_ms"), *readings).alias("_sample")
+    samples = distinct_samples(weather, readings).select(*SESSION, "clock_ms", sample)
+    timeline = ordering.scan_in_order(
+        laps.unionByName(samples, allowMissingColumns=True),
+        SESSION,
+        ["clock_ms", "driver", "lap_number"],
+        _before=ordering.previous("_sample"),
+        _after=ordering.following("_sample"),
     )
-    return laps.join(spans, owns_lap, "left").select(*laps.columns, "sample_clock_ms", *readings)
+    since = F.col("clock_ms") - F.col("_before.sample_clock_ms")
+    until = F.col("_after.sample_clock_ms") - F.col("clock_ms")
+    distance = F.least(since, until)
+    nearest = F.when(since == distance, F.col("_before")).when(until == distance, F.col("_after"))
+    matched = timeline.where("_sample IS NULL").withColumn("_sample", nearest)
+    return matched.select(*laps.columns, "_sample.*")
 
 
 def median_temperatures(weather: DataFrame) -> DataFrame:
-    """Each session's exact median `track_temp` and `air_temp`; null without a reading."""
+    """Each session's exact median `track_temp` and `air_temp`; null without a reading.
+
+    `median` merges per-task counts of each distinct value, and a thermometer has few of those.
+    """
     samples = distinct_samples(weather, TEMPERATURES)
     return samples.groupBy(*SESSION).agg(*(F.median(name).alias(name) for name in TEMPERATURES))
 
@@ -51,22 +56,3 @@ def distinct_samples(weather: DataFrame, readings: Sequence[str]) -> DataFrame:
     types = dict(weather.dtypes)
     values = [nan_to_null(r).alias(r) if types[r] == "double" else r for r in readings]
     return weather.select("session_id", "clock_ms", *values).distinct()
-
-
-def _sample_spans(weather: DataFrame, readings: Sequence[str]) -> DataFrame:
-    """One row per sample and period that it reaches into. Midpoints are doubled to stay exact."""
-    clock, in_time = F.col("clock_ms"), Window.partitionBy(*SESSION).orderBy("clock_ms")
-    spans = distinct_samples(weather, readings).select(
-        F.col("session_id").alias("_session"),
-        (F.lag(clock).over(in_time) + clock).alias("_twice_from"),
-        (clock + F.lead(clock).over(in_time)).alias("_twice_to"),
-        clock.alias("sample_clock_ms"),
-        *readings,
-    )
-    start = F.coalesce(F.col("_twice_from") / 2, F.lit(0))
-    end = F.coalesce(F.col("_twice_to") / 2, F.lit(PERIODS * PERIOD_MS))
-    return spans.withColumn("_period", F.explode(F.sequence(_period(start), _period(end))))
-
-
-def _period(clock: Column) -> Column:
-    return F.least(F.greatest(F.floor(clock / float(PERIOD_MS)), F.lit(0)), F.lit(PERIODS - 1))

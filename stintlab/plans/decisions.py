@@ -7,7 +7,7 @@ and the nested states are never shuffled.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintlab.operators import advisor, decisions
+from stintlab.operators import advisor, decisions, narration
 from stintlab.sources.tables import Tables
 from stintlab.sources.workspace import materialize, output_folder
 
@@ -42,6 +42,12 @@ def strategy_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("state_id", "pit_votes", "stay_votes", *decisions.VERDICT).distinct()
 
 
+def explain_strategy_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's vote in words: what decided it, what it risks and when to do otherwise."""
+    explained = narration.vote_advice(decisions.with_decision(_states(spark, data_dir)))
+    return explained.select("state_id", "headline", "advice").distinct()
+
+
 def advice_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position, probability and lap named in each piece of written advice, as numbers."""
     signals = advisor.with_signals(_replies(spark, data_dir, "advice"))

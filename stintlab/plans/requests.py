@@ -47,8 +47,8 @@ def lap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The racing laps, with tire and temperatures, that each history request asks for."""
     tables = Tables(spark, data_dir)
     laps = tables.racing_laps("clock_ms", *inputs.TIRE)
-    asked = lookups.requested_laps(inputs.views(tables, "history"), laps)
-    return with_nearest_weather(asked, tables.read("weather"), TEMPERATURES).select(
+    laps = with_nearest_weather(laps, tables.read("weather"), TEMPERATURES)
+    return lookups.requested_laps(inputs.views(tables, "history"), laps).select(
         "request_id",
         "lap_number",
         seconds("lap_time_ms").alias("lap_time_s"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import finite_or_null, seconds
+from stintlab.keys import LAP
 from stintlab.models import strategy
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.operators import forecasts, lookups, narration, requests, styles, training
@@ -35,7 +36,7 @@ def score_pit_probability(
     tables = Tables(spark, data_dir)
     laps = tables.racing_laps("clock_ms", "compound", "tire_age")
     wanted = lookups.requested_or_latest_lap(inputs.views(tables, "probability"), laps)
-    features = training.scoring_features(wanted, laps, tables.read("weather"))
+    features = wanted.join(training.scoring_features(laps, tables.read("weather")), LAP)
     return strategy.with_pit_call(features, saved_classifier(tables, classifier_dir)).select(
         *("request_id", "lap_number", "compound", "tire_age", "lap_time_s", "race_progress"),
         *("position", "track_temp", "air_temp", "degradation_rate"),
@@ -153,14 +154,18 @@ def narrate_strategy_advice(
     """
     tables = Tables(spark, data_dir)
     figures = styles.measure_styles(tables.racing_laps(*inputs.TIRE))
+    pairs = styles.label_pairs(inputs.views(tables, "compare"), figures)
     topics = {
         "pit": narration.pit_advice(_recommendations(tables, classifier_dir, forecaster_dir)),
         "stint": narration.stint_advice(requested_stint_wear(tables)),
         "undercut": narration.undercut_advice(gather_undercut_evidence(tables)),
-        "style": narration.style_advice(styles.label_pairs(inputs.views(tables, "compare"), figures)),
+        "style": narration.style_advice(pairs),
     }
-    texts = [rows.select(F.lit(topic).alias("topic"), "*") for topic, rows in topics.items()]
-    return reduce(DataFrame.unionByName, texts)
+    texts = [
+        rows.select(F.lit(topic).alias("topic"), "request_id", "headline", "advice")
+        for topic, rows in topics.items()
+    ]
+    return reduce(lambda some, more: some.union(more), texts)
 
 
 def _forecaster_and_requests(tables: Tables, folder: str | None) -> tuple[LapForecaster, DataFrame]:

@@ -10,11 +10,12 @@ def lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Car samples by lap, with time and distance from the line, so that laps can be overlaid."""
     tables = Tables(spark, data_dir)
     laps = tables.laps("clock_ms", "lap_time_ms")
-    return telemetry.samples_by_lap(tables.read("car_samples"), laps).drop("lap_time_ms")
+    return telemetry.samples_by_lap(tables.read("car_samples"), laps)
 
 
 def lap_telemetry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, throttle, braking and gear changes of each recorded lap, beside its tire."""
     tables = Tables(spark, data_dir)
     laps = tables.laps("clock_ms", "lap_time_ms", "compound", "tire_age")
-    return telemetry.summarize_laps(telemetry.samples_by_lap(tables.read("car_samples"), laps))
+    samples = telemetry.samples_by_lap(tables.read("car_samples"), laps)
+    return telemetry.summarize_laps(samples, laps)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stintlab.keys import LAP, SESSION, STINT
 from stintlab.models import pit_classifier, tuning
 from stintlab.models.lap_forecaster import LapForecaster
-from stintlab.models.pit_classifier import PitClassifier
+from stintlab.models.pit_classifier import PitClassifier, TreeSettings
 from stintlab.models.registry import ModelRegistry
 from stintlab.operators import encoding, metrics, sequences, splits, training
 from stintlab.plans import datasets, inputs
@@ -49,12 +49,19 @@ class Evaluation(NamedTuple):
 
 
 def train_pit_classifier(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    min_improvement: float = TreeSettings.min_improvement,
 ) -> DataFrame:
-    """Train and save the pit classifier; returns its probability for every example."""
+    """Train and save the pit classifier; returns its probability for every example.
+
+    A lower `min_improvement` grows more trees, at seven passes over the examples each.
+    """
     examples = _split_examples(_pit_examples(Tables(spark, data_dir)))
     folder = output_folder(spark, model_dir, "pit_classifier")
-    return _evaluate_classifier(_save_classifier(examples, folder), examples, folder).predictions
+    classifier = _save_classifier(examples, folder, TreeSettings(min_improvement=min_improvement))
+    return _evaluate_classifier(classifier, examples, folder).predictions
 
 
 def train_lap_forecaster(
@@ -79,7 +86,10 @@ def train_stint_forecaster(
 
 
 def train_and_register_models(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    min_improvement: float = TreeSettings.min_improvement,
 ) -> DataFrame:
     """Train both models from the raw tables and register them; returns their test metrics.
 
@@ -105,7 +115,7 @@ def train_and_register_models(
     folder = f"{run}/pit_classifier"
     features = training.pit_examples(laps).select(*datasets.PIT_EXAMPLE)
     examples = _split_examples(publish(features, f"{run}/pit_features"))
-    classifier = _save_classifier(examples, folder)
+    classifier = _save_classifier(examples, folder, TreeSettings(min_improvement=min_improvement))
     second = register("pit_classifier", _evaluate_classifier(classifier, examples, folder))
 
     entries = first.union(second).select("*", F.explode("metrics").alias("metric", "value"))
@@ -214,8 +224,10 @@ def _stint_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sequences.to_sequences(materialize(coded), STINT), codes
 
 
-def _save_classifier(examples: DataFrame, folder: str) -> PitClassifier:
-    PitClassifier.fit(examples).save(examples.sparkSession, folder)
+def _save_classifier(
+    examples: DataFrame, folder: str, settings: TreeSettings = TreeSettings()
+) -> PitClassifier:
+    PitClassifier.fit(examples, settings).save(examples.sparkSession, folder)
     return PitClassifier.load(examples.sparkSession, folder)
 
 

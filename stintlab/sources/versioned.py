@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintlab.operators.skew import salted_join
-from stintlab.sources.workspace import matching_paths, small_table
+from stintlab.sources.workspace import matching_paths, materialize, small_table
 
 
 class VersionedFolder:
@@ -75,12 +75,16 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
         versions = [v for v in self._changes.versions() if before is None or v < before]
-        snapshot = max((v for v in versions if v % self._snapshot_every == 0), default=0)
-        needed = [v for v in versions if v >= snapshot]
-        changes = self._changes.read(needed)
-        if len(needed) > 1:
-            changes = self._newest(changes)
-        return changes.where("NOT is_deleted").select(*self.columns)
+        snapshots = [v for v in versions if v % self._snapshot_every == 0][-1:]
+        rows = self._changes.read(snapshots)
+        if later := [v for v in versions if v > max(snapshots, default=-1)]:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+            changes = self._changes.read(later)
+            ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+            # Few changes are broadcast, and then the snapshot is read without a shuffle.
+            unchanged = rows.join(changes, self.key, "anti")
+            rows = unchanged.unionByName(ranked.where("_rank = 1").drop("_rank"))
+        return rows.where("NOT is_deleted").select(*self.columns)
 
     def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Store `rows` and drop the other keys in `delete`; returns the rows that were written."""
@@ -103,16 +107,13 @@ class KeyedTable:
 
     def _commit(self, version: int, changes: DataFrame) -> DataFrame:
         if version and version % self._snapshot_every == 0:
-            old = self.read(before=version).selectExpr("*", "false AS is_deleted", "0 AS version")
-            merged = self._newest(changes.withColumn("version", F.lit(1)).unionByName(old))
-            changes = merged.where("NOT is_deleted")
+            changes = materialize(changes)
+            unchanged = self.read(before=version).join(changes, self.key, "anti")
+            kept = unchanged.withColumn("is_deleted", F.lit(False))
+            changes = kept.unionByName(changes.where("NOT is_deleted"))
         written = self._changes.write(changes, version)
         return written.where("NOT is_deleted").select(*self.columns)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-        return changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
-
 
 class CatalogedStore:
     """Tables whose rows are replaced a whole unit (a session, a folder) at a time.
