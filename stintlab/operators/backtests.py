@@ -40,7 +40,7 @@ def practice_against_race(
 
 
 def stops_against_windows(windows: DataFrame, stints: DataFrame) -> DataFrame:
-    """Per pit window, how many stops among the `stint_endings` rows fell before, in and after it."""
+    """Per pit window, how many stops of the `stint_endings` fell before, in and after it."""
     keys = ["session_id", "compound"]
     stops_per_lap = stints.where("pitted").groupBy(*keys, "pit_lap").agg(F.count("*").alias("n"))
     miss = "greatest(window_start - pit_lap, pit_lap - window_end, 0)"

@@ -15,7 +15,7 @@ from stintlab.operators.skew import join_requests
 def with_both_cars(
     requests: DataFrame, per_car: DataFrame, other: str = "other_driver", how: str = "inner"
 ) -> DataFrame:
-    """Add the `per_car` rows of `driver` and of the `other` driver, as structs `own` and `other`."""
+    """Add the `per_car` rows of `driver` and the `other` driver, as structs `own` and `other`."""
     values = F.struct(*(name for name in per_car.columns if name not in CAR))
     for side, driver in (("own", "driver"), ("other", other)):
         answers = per_car.select("session_id", F.col("driver").alias(driver), values.alias(side))

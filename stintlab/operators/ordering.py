@@ -140,9 +140,11 @@ def _search_tree(keyed: DataFrame, group: Sequence[str]) -> list[DataFrame]:
     cuts = (
         spark.createDataFrame(drawn, sample.schema)
         .coalesce(1)
-        .withColumns({"_n": F.row_number().over(in_order), "_of": F.count("*").over(whole(in_order))})
+        .withColumn("_n", F.row_number().over(in_order))
+        .withColumn("_of", F.count("*").over(whole(in_order)))
         .where(F.col("_of") >= MIN_CUTS)
     )
+    # The lowest level holds the cuts between every 64th, the next those between every 4096th.
     levels, stride = [], 1
     while stride <= most_cuts:
         span = stride * FAN_OUT

@@ -13,7 +13,7 @@ from stintlab.operators.standings import with_positions, with_session_length
 from stintlab.operators.weather import TEMPERATURES, median_temperatures, with_nearest_weather
 
 FENCE_IQRS = 1.5
-# Lap-time predictions are judged on laps up to this time.
+# Lap-time predictions are scored on laps up to this time.
 SLOWEST_SCORED_LAP_MS = 110_000
 
 LABEL_HORIZON_LAPS = 5
@@ -131,6 +131,7 @@ def previous_lap_predictions(laps: DataFrame) -> DataFrame:
     before = F.lag("lap_time_s").over(in_lap_order(STINT))
     return (
         laps.where(is_dry() & F.col("stint").isNotNull() & scored)
-        .select(*LAP, "compound", F.col("lap_time_s").alias("actual_s"), before.alias("predicted_s"))
+        .select(*LAP, "compound", "lap_time_s", before.alias("predicted_s"))
+        .withColumnRenamed("lap_time_s", "actual_s")
         .where("predicted_s IS NOT NULL")
     )

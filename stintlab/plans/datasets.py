@@ -118,7 +118,7 @@ def lap_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sequences train, validate and test the forecaster; mostly whole drivers are held out."""
+    """Which sequences train, validate and test the forecaster, holding out whole drivers."""
     return _target_laps(spark, data_dir).select(*LAP, "sequence_no", "split")
 
 

@@ -42,7 +42,8 @@ def prediction_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the errors per season and overall, sketched in a single pass."""
-    seasons = Tables(spark, data_dir).read("race_sessions").selectExpr("session_id", "season AS scope")
+    sessions = Tables(spark, data_dir).read("race_sessions")
+    seasons = sessions.selectExpr("session_id", "season AS scope")
     errors = also_overall(join_sessions(prediction_errors(spark, data_dir), seasons), "scope")
     return errors.groupBy("scope").agg(
         F.count("*").alias("predictions"),

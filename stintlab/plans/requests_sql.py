@@ -23,8 +23,8 @@ WITH checks AS (
     FROM view_requests WHERE kind = 'stint'),
 listed AS (
     SELECT source, request_id,
-           broken || [if(session_id IS NULL, 'session_id', NULL), if(driver IS NULL, 'driver', NULL)]
-               AS names,
+           broken || [if(session_id IS NULL, 'session_id', NULL),
+                      if(driver IS NULL, 'driver', NULL)] AS names,
            list_sort([name FOR name IN names IF name IS NOT NULL]) AS violations
     FROM checks)
 SELECT source, request_id, len(violations) = 0 AS valid, violations FROM listed

@@ -9,7 +9,6 @@ from stintlab.plans import inputs
 from stintlab.sources.tables import Tables, distinct_laps
 
 _RUN_COLUMNS = ("stint", "compound", "is_accurate")
-_LINE = ("intercept", "slope", "r2")
 
 
 def consecutive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,9 @@ def practice_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     laps = inputs.laps_of(tables, inputs.practices(tables))
     fits = runs.fit_runs(distinct_laps(laps, "lap_time_ms", *_RUN_COLUMNS))
     return runs.with_breakeven(runs.longest(fits)).select(
-        *STINT, "compound", "start_lap", "end_lap", "laps", *_LINE, "breakeven_lap", "breakeven_loss_s"
+        *STINT,
+        *("compound", "start_lap", "end_lap", "laps"),
+        *("intercept", "slope", "r2", "breakeven_lap", "breakeven_loss_s"),
     )
 
 

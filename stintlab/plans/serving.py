@@ -66,8 +66,8 @@ def forecast_stints(
     """The lap times to expect on a new set of tires, up to twenty laps on from each pit request."""
     forecaster, asked = _forecaster_and_requests(Tables(spark, data_dir), forecaster_dir)
     times = forecasts.forecast(forecaster.next_lap, F.col("last_lap_s"))
-    laps = forecasts.by_step(asked.where(forecasts.is_forecastable()), forecasts.to_milliseconds(times))
-    return laps.select(
+    ready = asked.where(forecasts.is_forecastable())
+    return forecasts.by_step(ready, forecasts.to_milliseconds(times)).select(
         *("request_id", "step", "lap_number"),
         F.col("step").alias("tire_age"),
         F.col("last_lap_s").alias("baseline_s"),
@@ -104,7 +104,8 @@ def compare_forecasts(
     Both times and their difference on every lap are written to `output_dir/laps`.
     """
     forecaster, asked = _forecaster_and_requests(Tables(spark, data_dir), forecaster_dir)
-    laps = forecasts.base_and_push_laps(asked.where(forecasts.is_forecastable()), forecaster.next_lap)
+    ready = asked.where(forecasts.is_forecastable())
+    laps = forecasts.base_and_push_laps(ready, forecaster.next_lap)
     folder = output_folder(spark, output_dir, "compare_forecasts")
     return forecasts.weigh_push(publish(laps, f"{folder}/laps"))
 

@@ -1,7 +1,6 @@
 """Jobs that maintain stored tables. Each can be stopped at any point and run again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stintlab.keys import LAP, SESSION
 from stintlab.operators import commands, revisions
@@ -75,11 +74,12 @@ def apply_session_commands(
     passed_through = racing_laps(inputs.laps_of(tables, dropped)).groupBy(*SESSION).count()
     sizes = store.catalog.read().selectExpr(*SESSION, "total_laps", "true AS stored_at_end")
     sizes = sizes.union(passed_through.selectExpr(*SESSION, "count", "false"))
+    accepted_load = "action = 'load' AND outcome != 'rejected'"
     return salted_join(outcomes, sizes, SESSION, "left", spread_by=["command_id"]).selectExpr(
         "command_id",
         "session_id",
         "outcome",
-        "if(action = 'load' AND outcome != 'rejected', coalesce(total_laps, 0), NULL) AS total_laps",
+        f"if({accepted_load}, coalesce(total_laps, 0), NULL) AS total_laps",
         "coalesce(stored_at_end, false) AS stored_at_end",
     )
 

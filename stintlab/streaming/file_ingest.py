@@ -36,9 +36,10 @@ class FileIngest(LiveView):
 
     def update(self, batch: DataFrame, version: int) -> None:
         known = self.store.catalog.read(before=version)
+        newest = F.max(F.struct("written_at", "file_id"))
         arrivals = (
             batch.groupBy("folder")
-            .agg(F.count("*").alias("arrived"), F.max(F.struct("written_at", "file_id")).alias("new"))
+            .agg(F.count("*").alias("arrived"), newest.alias("new"))
             .join(known, "folder", "left")
             .withColumn("versions", F.expr("coalesce(versions, 0) + arrived"))
             .withColumn("is_newer", F.expr("file_id IS NULL OR new > struct(written_at, file_id)"))

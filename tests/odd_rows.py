@@ -12,9 +12,15 @@ _EDGE_TIMES = [70_000, 70_001, 110_000, 119_999, 120_000, 0, -1, None, 90_000, 9
 _LAPS = [
     *(lap(RACE, "EDG", n, time) for n, time in enumerate(_EDGE_TIMES, start=1)),
     *(lap(RACE, driver, n, 90_000 + 300 * n) for driver in ("TIE", "tie") for n in range(1, 15)),
-    *(lap(RACE, "OLD", n, 91_000 - 80 * n, tire_age=n + 9, clock_ms=n * 89_000) for n in range(1, 9)),
+    *(
+        lap(RACE, "OLD", n, 91_000 - 80 * n, tire_age=n + 9, clock_ms=n * 89_000)
+        for n in range(1, 9)
+    ),
     *(lap(RACE, "GAP", n, 90_000 + n, stint=None, clock_ms=None) for n in (1, 2, 9, 10)),
-    *(lap(RACE, "ÅSA", n, 90_000 + 400 * n, compound="MEDIUM ", tire_age=None) for n in range(1, 7)),
+    *(
+        lap(RACE, "ÅSA", n, 90_000 + 400 * n, compound="MEDIUM ", tire_age=None)
+        for n in range(1, 7)
+    ),
     *(lap(UNLISTED, "ONE", n, 95_000 + 500 * n, compound="nan") for n in range(1, 6)),
 ]
 _WEATHER = [

@@ -73,7 +73,8 @@ def test_the_split_is_exact_per_race_and_the_same_from_the_command_line(spark, o
 
 
 def test_an_explanation_names_the_vote_and_the_rivals(spark, odd_data):
-    texts = {r.state_id: r.advice for r in decisions.explain_strategy_votes(spark, odd_data).collect()}
+    rows = decisions.explain_strategy_votes(spark, odd_data).collect()
+    texts = {row.state_id: row.advice for row in rows}
     assert texts[1].startswith("Stay out. The vote is 0 to stop and 2 to stay.")
     assert texts[2].startswith("Pit now. The vote is 3 to stop and 0 to stay. Fit HARD tires.")
     assert "FAR can be undercut until lap 10. BACK may undercut us on lap 9." in texts[2]

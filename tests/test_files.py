@@ -26,8 +26,9 @@ def test_only_one_well_typed_json_object_is_a_usable_reply(spark):
 
 
 def test_stint_sheets_are_typed_and_rejected_as_a_whole(spark, tmp_path):
+    stint = '{"compound": "NaN", "end_lap": "2", "avg_lap_time": NaN}'
     sheets = {
-        "gö od+1": '{"A": [{}], "B": [], "A": [{"compound": "NaN", "end_lap": "2", "avg_lap_time": NaN}]}',
+        "gö od+1": '{"A": [{}], "B": [], "A": [' + stint + "]}",
         "cut": '{"A": [{"stint_number": 1}], "B": [',
         "no list": '{"A": [{"stint_number": 1}], "B": 3}',
         "no stint": '{"A": [{"stint_number": 1}, null]}',

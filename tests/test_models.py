@@ -75,7 +75,8 @@ def stints_by_hand(requests, by_hand):
 
 def roc_area(labels, scores) -> float:
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / positives / negatives
 
 
 def rmse(rows, column: str) -> float:
@@ -94,7 +95,7 @@ def test_the_classifier_beats_tire_age_on_held_out_laps(spark, data_root, traine
     assert area > max(0.9, roc_area(test.should_pit, test.tire_age))
 
 
-def test_the_forecaster_beats_the_last_known_lap_on_held_out_drivers(spark, trained, forecaster_dir):
+def test_the_forecaster_beats_the_last_lap_on_held_out_drivers(spark, trained, forecaster_dir):
     test = spark.read.parquet(f"{forecaster_dir}/predictions").where("split = 'test'").toPandas()
     assert rmse(test, "predicted_s") == pytest.approx(trained[0]["rmse"])
     assert rmse(test, "predicted_s") < rmse(test, "naive_s")
@@ -159,11 +160,12 @@ def test_stint_forecasts_equal_a_loop(spark, odd_data, forecaster_dir, stints_by
         assert list(stint.predicted_s) == pytest.approx(stints_by_hand[request_id], abs=1e-9)
 
 
-def test_pushing_is_weighed_against_the_base_forecast(spark, odd_data, forecaster_dir, stints_by_hand):
+def test_pushing_is_weighed_against_the_base(spark, odd_data, forecaster_dir, stints_by_hand):
     rows = serving.compare_forecasts(spark, odd_data, forecaster_dir).collect()
     assert len(rows) == len(stints_by_hand)
     for row in rows:
-        assert row.base_loss_s == pytest.approx(sum(stints_by_hand[row.request_id] - row.baseline_s))
+        losses = stints_by_hand[row.request_id] - row.baseline_s
+        assert row.base_loss_s == pytest.approx(sum(losses))
         assert row.time_delta_s == pytest.approx(row.loss_delta_s - 0.3 * row.laps)
         assert row.recommendation == ("push" if row.loss_delta_s < 0 else "conserve")
 

@@ -27,7 +27,7 @@ def two_stints(spark):
 
 def test_wear_skips_the_warm_up_and_only_a_worn_stint_gets_a_window(two_stints):
     wear = stints.stint_wear(two_stints)
-    soft, hard = wear.select("stint", "degradation_per_lap_s", "linear_rate").sort("stint").collect()
+    soft, hard = sorted(wear.select("stint", "degradation_per_lap_s", "linear_rate").collect())
     assert tuple(soft) == pytest.approx((1, 0.3, 0.4))
     assert tuple(hard) == (2, 0, 0)
     assert stints.find_pit_windows(wear).collect() == [(1, "SOFT", 1, 3, 9)]

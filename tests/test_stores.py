@@ -26,7 +26,8 @@ def test_a_keyed_table_follows_upserts_and_deletions_across_a_snapshot(spark, tm
 def test_a_session_is_replaced_wholly_or_not_at_all(spark, tmp_path, monkeypatch):
     for data, wear_ms in (("worn", 400), ("steady", 0)):
         deliver(tmp_path / data, "race_sessions", [session(1)])
-        deliver(tmp_path / data, "laps", [lap(1, "A", n, 90_000 + n * wear_ms) for n in range(1, 8)])
+        laps = [lap(1, "A", n, 90_000 + n * wear_ms) for n in range(1, 8)]
+        deliver(tmp_path / data, "laps", laps)
         deliver(tmp_path / data, "weather", [])
     worn, steady, folder = (str(tmp_path / name) for name in ("worn", "steady", "store"))
     stored = SessionStore(spark, folder)
