@@ -1,6 +1,7 @@
 """Training, saving and serving the models. One training run is shared by all tests."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from stintlab.keys import LAP
@@ -12,7 +13,7 @@ from stintlab.plans import live, serving, training
 from stintlab.plans.datasets_sql import PIT_FEATURES_SQL
 from stintlab.plans.decisions_sql import TIRE_CONDITION_SQL
 from stintlab.plans.requests_sql import PIT_REQUEST_EVIDENCE_SQL
-from tests.support import frame, run_sql
+from tests.support import deliver, frame, run_sql
 
 REQUESTS_SQL = f"""
 SELECT *, replace(season || '_' || event_name, ' ', '_') AS race, current_compound AS compound
@@ -201,8 +202,15 @@ def test_every_state_is_decided_even_if_it_cannot_be_scored(spark, odd_data, cla
     assert sum(row.scored for row in rows) > len(rows) / 2
 
 
-def test_live_alerts_agree_with_answered_requests(spark, odd_data, classifier_dir):
-    alerts = live.live_pit_alerts(spark, odd_data, classifier_dir=classifier_dir).toPandas()
+def test_live_alerts_end_up_as_the_answers_to_requests(spark, odd_data, classifier_dir, tmp_path):
+    deliver(tmp_path, "weather", pq.read_table(f"{odd_data}/weather.parquet"))
+    laps = pq.read_table(f"{odd_data}/laps.parquet")
+    for start in (1, 0):
+        deliver(tmp_path, "laps", laps.take(list(range(start, len(laps), 2))))
+        table = live.live_pit_alerts(
+            spark, str(tmp_path), str(tmp_path / "live"), classifier_dir=classifier_dir
+        )
+    alerts = table.toPandas()
     assert (alerts.alert == (alerts.pit_probability > 0.5)).all()
     answers = serving.score_pit_probability(spark, odd_data, classifier_dir).toPandas()
     cars = run_sql("SELECT request_id, session_id, driver FROM view_requests", odd_data).to_pandas()
