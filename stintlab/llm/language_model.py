@@ -93,11 +93,10 @@ def score_documents(
         tally = first + _sweep(buckets, sampler, states[-1])
         states = [*states[-settings.samples :], sampler.advance(first, tally, states[-1])]
 
-    customers = first[: layout.contexts]
-    train_tokens, vocabulary = int(customers.sum()), states[0].vocabulary
+    train_tokens, vocabulary = states[0].parent_customers, states[0].vocabulary
     postings = counted.where("address < 0").selectExpr("address", "-1L AS sender", "content")
     scored = (
-        postings.union(_answers(buckets, sampler, customers, states))
+        postings.union(_answers(buckets, sampler, first, states))
         .groupBy("address")
         .applyInArrow(
             lambda letters: _score_shard(letters, train_tokens + vocabulary + 1),
@@ -213,21 +212,21 @@ def _sweep(buckets: DataFrame, sampler: Sampler, state: State) -> np.ndarray:
 
 
 def _answers(
-    buckets: DataFrame, sampler: Sampler, customers: np.ndarray, states: list[State]
+    buckets: DataFrame, sampler: Sampler, first: np.ndarray, states: list[State]
 ) -> DataFrame:
     """For the pairs of each shard and bucket: word counts, run lengths and log10 probabilities."""
-    model = buckets.sparkSession.sparkContext.broadcast((customers, *map(tuple, states)))
+    model = buckets.sparkSession.sparkContext.broadcast((first, *map(tuple, states)))
 
     def answer(number: int, content: pa.BinaryScalar) -> pa.RecordBatch:
         shards, run_counts, pair_counts, *arrays = unpack(content)
         sent = Pairs(*arrays)
         bucket = Bucket(sent, sampler.layout)
-        seated, *samples = model.value
-        chances = sampler.predict(number, bucket, seated, [State(*each) for each in samples])
+        tally, *samples = model.value
+        chances = sampler.predict(number, bucket, tally, [State(*each) for each in samples])
         scores = np.log10(chances).astype(np.float32)
         run_cuts, pair_cuts = offsets_of(run_counts)[1:-1], offsets_of(pair_counts)[1:-1]
         parts = zip(
-            np.split(bucket.menu.word_counts[bucket.run_words], run_cuts),
+            np.split(sampler.word_counts(bucket.menu, tally)[bucket.run_words], run_cuts),
             np.split(sent.lengths, run_cuts),
             np.split(scores[bucket.merged], pair_cuts),
         )

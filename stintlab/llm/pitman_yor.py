@@ -91,13 +91,18 @@ class Sampler:
             vocabulary=vocabulary,
         )
 
+    def word_counts(self, menu: Menu, first: np.ndarray) -> np.ndarray:
+        """How often each word of a bucket occurs in all training texts, given the first tally."""
+        in_all_buckets = first[self.layout.contexts + menu.common_places]
+        return np.where(menu.common_places < 0, menu.word_counts, in_all_buckets)
+
     def predict(
-        self, number: int, bucket: Bucket, customers: np.ndarray, states: list[State]
+        self, number: int, bucket: Bucket, first: np.ndarray, states: list[State]
     ) -> np.ndarray:
         """The probability of each distinct pair's word in its context, averaged over samples.
 
-        `customers` are those of each context. Two consecutive states make a sample: the seating
-        drawn from the first is the one that the second has summed up.
+        Two consecutive states make a sample: the seating drawn from the earlier is the one that
+        the later has summed up. The `first` tally has each context's customers.
         """
         discount, total = self.seating.discount, np.zeros(len(bucket.counts))
         tables = np.minimum(bucket.counts, 1)
@@ -108,7 +113,7 @@ class Sampler:
             chance = state.concentration + discount * state.tables[bucket.contexts]
             chance *= parent[bucket.words]
             chance += bucket.counts - discount * tables
-            total += chance / (state.concentration + customers[bucket.contexts])
+            total += chance / (state.concentration + first[bucket.contexts])
         return total / (len(states) - 1)
 
     def _draw(self, number: int, menu: Menu, state: State) -> tuple[np.ndarray, ...]:
