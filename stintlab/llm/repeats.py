@@ -67,8 +67,8 @@ def remove_repeats(
     table gives no rows. A task holds a shard of about `shard_bytes`, or a longer text, or the
     suffixes of about `part_stretches` stretches; neither number changes what repeats.
     """
-    if min_bytes < 1:
-        raise ValueError("a repeat needs at least one byte")
+    if min_bytes < 2:
+        raise ValueError("a passage has at least two bytes")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shard_count = max(cores, math.ceil(text_bytes(docs) / shard_bytes))
     texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
@@ -158,7 +158,8 @@ def _count_anchors(shard: Shard, depth: int) -> pa.Table:
 
 def _send_stretches(shard: Shard, wanted: pa.Table, depth: int) -> pa.Table:
     """The stretches of the wanted anchors, each addressed to one part of its anchor."""
-    stretches = pa.Table.from_batches(shard.stretches(depth))
+    columns = {"anchor": pa.int64(), "content": pa.binary(), "starts": pa.list_(pa.int32())}
+    stretches = pa.Table.from_batches(shard.stretches(depth), pa.schema(columns))
     asked = pc.index_in(stretches["anchor"], wanted["anchor"].combine_chunks())
     stretches = stretches.filter(asked.is_valid())
     parts = wanted["parts"].take(asked.drop_null()).to_numpy()
