@@ -81,10 +81,11 @@ class Seating:
         return 1 + (below < rng.random(len(appeal)) * below[-1]).sum(axis=0)
 
     def _crowded_tables(self, customers: np.ndarray, appeal: np.ndarray, rng: np.random.Generator):
-        """A binomial with the mean and variance that a saddle point gives for the further tables.
+        """A beta-binomial number of further tables, with a saddle point's mean and variance.
 
         Tilted by `z` per customer, the first table and a Poisson number of further ones have
-        independent sizes. `z = 1 - exp(-y)` is chosen to seat the right number on average.
+        independent sizes. `z = 1 - exp(-y)` is chosen to seat the right number on average;
+        `spread` and `skew` are the second and third cumulant of that number.
         """
         discount, others = self.discount, customers - 1
         low, high = np.full(len(others), -40.0), np.full(len(others), 4.0)
@@ -95,6 +96,13 @@ class Seating:
             too_many = at_further + at_first > others
             low, high = np.where(too_many, low, np.log(y)), np.where(too_many, np.log(y), high)
         mean = -appeal / discount * np.expm1(-discount * y)
-        spread = at_further * (1 + at_first) + at_first * (1 + odds)
+        growth = at_first * (1 + odds)
+        spread = at_further * (1 + at_first) + growth
+        skew = at_further * ((1 + at_first) ** 2 + growth) + growth * (1 + 2 * odds)
+        variance = mean - at_further**2 / spread
         trials = np.clip(np.ceil((mean / at_further) ** 2 * spread), 1, others).astype(np.int64)
-        return 1 + rng.binomial(trials, np.minimum(mean / trials, 1))
+        mean += at_further / (2 * spread) * (skew / spread - 1 - at_first)
+        share = np.clip(mean / trials, 1e-300, 1 - 1e-12)
+        excess = np.maximum(variance / (trials * share * (1 - share)) - 1, 1e-9)
+        firmness = np.maximum((trials - 1) / excess - 1, 1)
+        return 1 + rng.binomial(trials, rng.beta(share * firmness, (1 - share) * firmness))
