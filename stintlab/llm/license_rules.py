@@ -196,6 +196,7 @@ cddl: development: common development and distribution licen[cs]e
 cdla: cdla community: community data licen[cs]e agreement|cdla (permissive|sharing)
 cecill: cecill: cecill
 commons-clause: commons: commons clause licen[cs]e condition
+cnri-python: cnri: cnri (python |open source )?licen[cs]e
 cpal-1.0: attribution: common public attribution licen[cs]e
 cpl-1.0: common: common public licen[cs]e
 cpol: project: code project open licen[cs]e
@@ -208,12 +209,16 @@ erlpl: erlang: erlang public licen[cs]e
 etalab: ouverte: licence ouverte
 eupl: european: european union public licen[cs]e
 free-art: art: free art licen[cs]e|licence art libre
+fsl: functional: functional source licen[cs]e
 ftl: freetype: freetype (project )?licen[cs]e
 gfdl: gfdl gnu: gnu free documentation licen[cs]e|gfdl|gnu fdl
 gpl: general: general public license
 gpl: gnu: gnu (general )?public licence|gnu public license|gnu gpl
 gpl: gpl: (under|licen[cs]e) (the )?gpl|gpl licen[cs]ed?
 gpl: gnu: licen(ce publique générale|cia pública general)( de)? gnu
+hippocratic: hippocratic: hippocratic licen[cs]e
+imagemagick: imagemagick: imagemagick licen[cs]e
+ipa-font: ipa: ipa font licen[cs]e
 ipl-1.0: ibm: ibm public licen[cs]e
 isc: isc: isc licen[cs]ed?
 lgpl: lesser library: (gnu )?(lesser|library) (general public licen[cs]e|gpl)
@@ -246,6 +251,7 @@ psf: psf python: (python software foundation|psf) licen[cs]e
 qpl-1.0: q: q public licen[cs]e
 ruby: ruby: ruby (s )?licen[cs]e
 sleepycat: sleepycat: sleepycat (public )?licen[cs]e
+spl-1.0: sun: sun public licen[cs]e
 sspl-1.0: server sspl: server side public licen[cs]e|sspl
 unicode: unicode: unicode (inc )?licen[cs]e
 unlicense: unlicense: the unlicense|unlicense org
