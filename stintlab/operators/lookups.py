@@ -29,13 +29,14 @@ def requested_laps(requests: DataFrame, laps: DataFrame) -> DataFrame:
         (coalesce(start_lap, 0) = 0 OR lap_number >= start_lap)
         AND (coalesce(end_lap, 0) = 0 OR lap_number <= end_lap)"""
     bounds = requests.select("request_id", *CAR, "start_lap", "end_lap")
-    return bounds.join(laps, CAR).where(in_range).drop("start_lap", "end_lap")
+    return join_requests(bounds, laps, CAR).where(in_range).drop("start_lap", "end_lap")
 
 
 def requested_stints(requests: DataFrame, stints: DataFrame) -> DataFrame:
     """The car's stint with the requested number, or all its stints if the request names none."""
     wanted = requests.select("request_id", *CAR, F.col("stint").alias("wanted"))
-    return wanted.join(stints, CAR).where("wanted IS NULL OR wanted = stint").drop("wanted")
+    answers = join_requests(wanted, stints, CAR)
+    return answers.where("wanted IS NULL OR wanted = stint").drop("wanted")
 
 
 def requested_or_latest_lap(requests: DataFrame, laps: DataFrame) -> DataFrame:

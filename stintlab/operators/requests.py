@@ -9,11 +9,11 @@ from stintlab.functions.laps import DEFAULT_LAP_TIME_S, DEFAULT_POSITION, PIT_LO
 from stintlab.functions.numbers import holds, seconds
 from stintlab.functions.signals import mentioned_position
 from stintlab.functions.tires import DRY_COMPOUNDS
-from stintlab.keys import CAR
+from stintlab.keys import CAR, STINT
 from stintlab.operators.lookups import with_both_cars
-from stintlab.operators.pace import TREND_LAPS, lap_lists
-from stintlab.operators.skew import join_requests
-from stintlab.operators.stints import find_pit_windows, stint_wear
+from stintlab.operators.pace import TREND_LAPS
+from stintlab.operators.skew import join_requests, narrowed_to
+from stintlab.operators.stints import MIN_STINT_LAPS
 
 MAX_HORIZON_LAPS = 20
 
@@ -65,18 +65,22 @@ def with_undercut_evidence(requests: DataFrame, stints: DataFrame) -> DataFrame:
     )
 
 
-def with_pit_evidence(requests: DataFrame, laps: DataFrame) -> DataFrame:
-    """Add to each valid pit request what its own session's racing laps say about it.
+def with_pit_evidence(requests: DataFrame, laps: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add to each valid pit request what its car's racing laps and the pit `windows` say.
 
     That is the car's measured `stints` ('no_data' is the `status` without any), its
     `earlier_laps_ms` before the requested lap with their `last_lap_s` and `trend`, the
     `position` that the context names, the `horizon` in laps that is left to forecast, and the
     pit window of the current compound. The context is read first and not carried any further.
     """
-    stints = stint_wear(laps)
-    counts = stints.groupBy(*CAR).agg(F.count("*").alias("stints"))
-    cars = lap_lists(laps).join(counts, CAR, "left")
-    windows = find_pit_windows(stints).selectExpr(
+    timed = F.collect_list(F.struct("lap_number", "lap_time_ms"))
+    stints = narrowed_to(laps, requests, CAR).groupBy(*STINT).agg(timed.alias("laps"))
+    measured = F.col("stint").isNotNull() & (F.size("laps") >= MIN_STINT_LAPS)
+    cars = stints.groupBy(*CAR).agg(
+        F.sort_array(F.flatten(F.collect_list("laps"))).alias("history"),
+        F.count_if(measured).alias("stints"),
+    )
+    windows = windows.selectExpr(
         "session_id", "compound AS current_compound", "window_start", "window_end"
     )
 

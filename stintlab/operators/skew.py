@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stintlab.keys import SESSION
 
 _SALT = "_salt"
+# A key gets a salt for every so many shuffle partitions, within these bounds.
+PARTITIONS_PER_SALT, MIN_SALTS, MAX_SALTS = 25, 8, 256
 
 
 def salted_join(
@@ -17,7 +19,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    salts: int = 8,
+    salts: int | None = None,
 ) -> DataFrame:
     """Equi-join `facts` to a `lookup` with few rows per key, spreading each key over `salts`.
 
@@ -27,10 +29,14 @@ def salted_join(
     And a later window per car cannot reuse a partitioning by session, which would put a whole
     session in one task. Spark still broadcasts `lookup` when it measures it to be small.
 
-    `how` is 'inner', 'left', 'semi' or 'anti'.
+    By default the salts grow with the shuffle partitions, and so with the cluster. `how` is
+    'inner', 'left', 'semi' or 'anti'.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
+    if not salts:
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(max(partitions // PARTITIONS_PER_SALT, MIN_SALTS), MAX_SALTS)
     spread = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(salts)))
     copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts - 1}))"))
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
@@ -41,6 +47,14 @@ def join_sessions(rows: DataFrame, per_session: DataFrame, how: str = "inner") -
     return salted_join(rows, per_session, SESSION, how, spread_by=["driver"])
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of cars that share `keys` with any row of `wanted`, however many ask for one key."""
+    once = wanted.select(*keys).distinct()
+    if "driver" in keys:
+        return rows.join(once, list(keys), "semi").select(*rows.columns)
+    return salted_join(rows, once, keys, "semi", spread_by=["driver"]).select(*rows.columns)
+
+
 def join_requests(
     requests: DataFrame, answers: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

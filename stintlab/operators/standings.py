@@ -63,10 +63,11 @@ def with_session_length(rows: DataFrame, laps: DataFrame) -> DataFrame:
 def car_snapshots(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """Each car's picture at its highest lap: tire, position, gaps, temperatures and trend."""
     latest = (
-        with_positions(with_nearest_weather(laps, weather, TEMPERATURES))
+        with_positions(laps)
         .withColumns({"degradation_rate": pace.snapshot_trend(), "latest": pace.is_latest_lap()})
         .where("latest")
     )
+    latest = with_nearest_weather(latest, weather, TEMPERATURES)
     return with_session_length(latest, laps).select(
         *CAR,
         F.col("lap_number").alias("current_lap"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from stintlab.functions.laps import DEFAULT_TEMPERATURES, is_racing_lap, race_name
 from stintlab.functions.numbers import holds, seconds
 from stintlab.functions.tires import is_dry
-from stintlab.keys import CAR, LAP, SESSION, STINT, in_lap_order, so_far, whole
+from stintlab.keys import CAR, FIELD, LAP, SESSION, STINT, in_lap_order, so_far, whole
 from stintlab.operators import pace
-from stintlab.operators.skew import join_sessions
+from stintlab.operators.skew import join_sessions, narrowed_to
 from stintlab.operators.standings import with_positions, with_session_length
 from stintlab.operators.weather import TEMPERATURES, median_temperatures, with_nearest_weather
 
@@ -110,27 +110,38 @@ def pit_examples(laps: DataFrame) -> DataFrame:
     return examples.withColumn("race_progress", F.try_divide("lap_number", "total_laps"))
 
 
-def scoring_features(laps: DataFrame, weather: DataFrame) -> DataFrame:
-    """Racing laps with the pit classifier's inputs, as they are known during a session.
+def scoring_features(wanted: DataFrame, laps: DataFrame, weather: DataFrame) -> DataFrame:
+    """The `wanted` racing laps with the classifier's inputs, as they are known during a session.
 
-    The trend ends at the lap in question, so nothing that the car did later leaks into it.
+    The trend ends at the lap in question, so nothing that the car did later leaks into it. Only
+    the cars and the fields of these laps are looked at.
     """
-    placed = with_positions(with_nearest_weather(laps, weather, TEMPERATURES))
-    described = placed.withColumn("degradation_rate", pace.snapshot_trend())
+    places = with_positions(narrowed_to(laps.select(*LAP, "lap_time_ms"), wanted, FIELD))
+    trends = narrowed_to(laps, wanted, CAR).withColumn("degradation_rate", pace.snapshot_trend())
+    chosen = narrowed_to(trends, wanted, LAP).join(places.select(*LAP, "position"), LAP)
+    described = with_session_length(with_nearest_weather(chosen, weather, TEMPERATURES), laps)
+    return with_scoring_inputs(described)
+
+
+def with_scoring_inputs(laps: DataFrame) -> DataFrame:
+    """Add `lap_time_s` and `race_progress` to laps with `total_laps`, and default temperatures."""
     progress = F.coalesce(F.try_divide("lap_number", "total_laps"), F.lit(0.0))
-    return (
-        with_session_length(described, laps)
-        .fillna(DEFAULT_TEMPERATURES)
-        .withColumns({"lap_time_s": seconds("lap_time_ms"), "race_progress": progress})
+    return laps.fillna(DEFAULT_TEMPERATURES).withColumns(
+        {"lap_time_s": seconds("lap_time_ms"), "race_progress": progress}
     )
 
 
+def scorable_laps(laps: DataFrame) -> DataFrame:
+    """The laps on which lap-time predictions are judged: dry, in a stint and at racing speed."""
+    at_speed = is_racing_lap(slowest_ms=SLOWEST_SCORED_LAP_MS, inclusive=True)
+    return laps.where(is_dry() & F.col("stint").isNotNull() & at_speed)
+
+
 def previous_lap_predictions(laps: DataFrame) -> DataFrame:
     """The forecast that any model must beat: each dry lap will equal the stint's lap before it."""
-    scored = is_racing_lap(slowest_ms=SLOWEST_SCORED_LAP_MS, inclusive=True)
     before = F.lag("lap_time_s").over(in_lap_order(STINT))
     return (
-        laps.where(is_dry() & F.col("stint").isNotNull() & scored)
+        scorable_laps(laps)
         .select(*LAP, "compound", "lap_time_s", before.alias("predicted_s"))
         .withColumnRenamed("lap_time_s", "actual_s")
         .where("predicted_s IS NOT NULL")

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import nan_to_null
 from stintlab.keys import SESSION
-from stintlab.operators import ordering
+from stintlab.operators.skew import join_sessions
 
 TEMPERATURES = ("track_temp", "air_temp")
 LAP_READINGS = ("air_temp", "track_temp", "humidity", "wind_speed")
@@ -21,25 +21,69 @@ def with_nearest_weather(
     This is an as-of join in both directions, at any distance. The earlier sample wins a tie,
     and a lap without a clock or without weather keeps its row, with nulls.
 
-    Distinct laps and samples are merged into one timeline per session, where every lap sees the
-    sample before and the one after it. A long timeline is sliced, so neither a crowded session
-    nor dense weather overloads a task.
+    Each sample holds until halfway to its neighbours, and is copied to the time buckets that this
+    span covers. Laps are read once and never sorted: they join on session and bucket, which also
+    spreads a crowded session.
     """
-    sample = F.struct(F.col("clock_ms").alias("sample_clock_ms"), *readings).alias("_sample")
-    samples = distinct_samples(weather, readings).select(*SESSION, "clock_ms", sample)
-    timeline = ordering.scan_in_order(
-        laps.unionByName(samples, allowMissingColumns=True),
-        SESSION,
-        ["clock_ms", "driver", "lap_number"],
-        _before=ordering.previous("_sample"),
-        _after=ordering.following("_sample"),
+    spans = sample_spans(distinct_samples(weather, readings))
+    grids = _time_grids(spans)
+    covered = F.sequence(_bucket(F.col("from_ms")), _bucket(F.col("until_ms")))
+    candidates = spans.join(grids, SESSION).select(
+        F.col("session_id").alias("_session"),
+        F.explode(covered).alias("_covered"),
+        F.col("earlier_ms").alias("_earlier"),
+        F.col("later_ms").alias("_later"),
+        F.col("clock_ms").alias("sample_clock_ms"),
+        *readings,
     )
-    since = F.col("clock_ms") - F.col("_before.sample_clock_ms")
-    until = F.col("_after.sample_clock_ms") - F.col("clock_ms")
-    distance = F.least(since, until)
-    nearest = F.when(since == distance, F.col("_before")).when(until == distance, F.col("_after"))
-    matched = timeline.where("_sample IS NULL").withColumn("_sample", nearest)
-    return matched.select(*laps.columns, "_sample.*")
+    # Laps that can match nothing get scattered buckets of their own.
+    placed = F.col("clock_ms").isNotNull() & F.col("_grid").isNotNull()
+    bucket = F.when(placed, _bucket(F.col("clock_ms"))).otherwise(F.hash("driver") - F.lit(2**32))
+    is_nearest = """
+        session_id = _session AND _bucket = _covered
+        AND (_earlier IS NULL OR clock_ms - _earlier > sample_clock_ms - clock_ms)
+        AND (_later IS NULL OR clock_ms - sample_clock_ms <= _later - clock_ms)"""
+    return (
+        join_sessions(laps, grids, "left")
+        .withColumn("_bucket", bucket)
+        .join(candidates, F.expr(is_nearest), "left")
+        .select(*laps.columns, "sample_clock_ms", *readings)
+    )
+
+
+def sample_spans(samples: DataFrame) -> DataFrame:
+    """Add to distinct samples their neighbours' clocks, `earlier_ms` and `later_ms`, and the span
+    in which each is nearest, `from_ms` to `until_ms`. A session's outer spans are infinite."""
+    in_time = Window.partitionBy(*SESSION).orderBy("clock_ms")
+    return samples.withColumns(
+        {"earlier_ms": F.lag("clock_ms").over(in_time), "later_ms": F.lead("clock_ms").over(in_time)}
+    ).selectExpr(
+        "*",
+        "coalesce((double(earlier_ms) + clock_ms) / 2 - 1, double('-inf')) AS from_ms",
+        "coalesce((double(later_ms) + clock_ms) / 2 + 1, double('inf')) AS until_ms",
+    )
+
+
+def _time_grids(samples: DataFrame) -> DataFrame:
+    """Per session, a `_grid` of buckets that hold about one sample each, however dense those are.
+
+    It is fitted to the middle half of the samples, so that a stray clock cannot stretch it.
+    """
+    quartiles = samples.groupBy(*SESSION).agg(
+        F.percentile("clock_ms", [0.25, 0.75]).alias("q"), F.count("*").alias("samples")
+    )
+    return quartiles.selectExpr(
+        *SESSION,
+        """named_struct('start', q[0] - 1.5 * (q[1] - q[0]),
+                        'width', greatest(2 * (q[1] - q[0]) / samples, 1),
+                        'last', 2 * samples) AS _grid""",
+    )
+
+
+def _bucket(clock: Column) -> Column:
+    """The bucket of a time. All times beyond the grid fall into its first or last."""
+    place = (clock - F.col("_grid.start")) / F.col("_grid.width")
+    return F.floor(F.least(F.greatest(place, F.lit(0)), F.col("_grid.last")))
 
 
 def median_temperatures(weather: DataFrame) -> DataFrame:

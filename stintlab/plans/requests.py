@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import seconds
+from stintlab.keys import CAR, SESSION
 from stintlab.operators import lookups, requests
-from stintlab.operators.stints import stint_wear
+from stintlab.operators.skew import narrowed_to
+from stintlab.operators.stints import find_pit_windows, stint_wear
 from stintlab.operators.weather import TEMPERATURES, with_nearest_weather
 from stintlab.plans import inputs
-from stintlab.sources.tables import Tables
+from stintlab.sources.tables import Tables, racing_laps
 from stintlab.sources.workspace import output_folder
 
 
@@ -46,9 +48,10 @@ def validate_requests(
 def lap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The racing laps, with tire and temperatures, that each history request asks for."""
     tables = Tables(spark, data_dir)
-    laps = tables.racing_laps("clock_ms", *inputs.TIRE)
+    asked = inputs.views(tables, "history")
+    laps = racing_laps(narrowed_to(tables.read("laps"), asked, CAR), "clock_ms", *inputs.TIRE)
     laps = with_nearest_weather(laps, tables.read("weather"), TEMPERATURES)
-    return lookups.requested_laps(inputs.views(tables, "history"), laps).select(
+    return lookups.requested_laps(asked, laps).select(
         "request_id",
         "lap_number",
         seconds("lap_time_ms").alias("lap_time_s"),
@@ -108,8 +111,10 @@ def quarantine(delivered: DataFrame, rules: Mapping[str, str], folder: str) -> N
 
 def requested_stint_wear(tables: Tables) -> DataFrame:
     """Stint requests joined to all wear figures of their stints."""
-    wear = inputs.wear_with_temperatures(tables.read("laps"), tables.read("weather"))
-    return lookups.requested_stints(inputs.views(tables, "stint"), wear)
+    asked = inputs.views(tables, "stint")
+    laps = narrowed_to(tables.read("laps"), asked, CAR)
+    wear = inputs.wear_with_temperatures(laps, tables.read("weather"))
+    return lookups.requested_stints(asked, wear)
 
 
 def gather_undercut_evidence(tables: Tables) -> DataFrame:
@@ -121,4 +126,5 @@ def gather_undercut_evidence(tables: Tables) -> DataFrame:
 def gather_pit_evidence(tables: Tables) -> DataFrame:
     """The valid pit requests with all their evidence."""
     valid = requests.only_valid(tables.read("pit_requests"), requests.PIT_RULES)
-    return requests.with_pit_evidence(valid, tables.racing_laps(*inputs.TIRE))
+    laps = racing_laps(narrowed_to(tables.read("laps"), valid, SESSION), *inputs.TIRE)
+    return requests.with_pit_evidence(valid, laps, find_pit_windows(stint_wear(laps)))

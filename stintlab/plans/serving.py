@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import finite_or_null, seconds
-from stintlab.keys import LAP
+from stintlab.keys import LAP, SESSION
 from stintlab.models import strategy
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.operators import forecasts, lookups, narration, requests, styles, training
 from stintlab.operators.decisions import VERDICT
 from stintlab.operators.sequences import SEQUENCE_LAPS
-from stintlab.operators.skew import join_requests
+from stintlab.operators.skew import join_requests, narrowed_to
 from stintlab.plans import inputs
 from stintlab.plans.requests import (
     gather_pit_evidence,
@@ -25,8 +25,8 @@ from stintlab.plans.requests import (
     requested_stint_wear,
 )
 from stintlab.plans.training import saved_classifier, saved_forecaster
-from stintlab.sources.tables import Tables
-from stintlab.sources.workspace import output_folder, publish
+from stintlab.sources.tables import Tables, racing_laps
+from stintlab.sources.workspace import materialize, output_folder, publish
 
 
 def score_pit_probability(
@@ -34,9 +34,12 @@ def score_pit_probability(
 ) -> DataFrame:
     """The classifier's view of the lap that each probability request names, with its inputs."""
     tables = Tables(spark, data_dir)
-    laps = tables.racing_laps("clock_ms", "compound", "tire_age")
-    wanted = lookups.requested_or_latest_lap(inputs.views(tables, "probability"), laps)
-    features = wanted.join(training.scoring_features(laps, tables.read("weather")), LAP)
+    asked = inputs.views(tables, "probability")
+    laps = narrowed_to(tables.read("laps"), asked, SESSION)
+    laps = materialize(racing_laps(laps, "clock_ms", "compound", "tire_age"))
+    wanted = materialize(lookups.requested_or_latest_lap(asked, laps))
+    described = training.scoring_features(wanted, laps, tables.read("weather"))
+    features = join_requests(wanted, described, LAP)
     return strategy.with_pit_call(features, saved_classifier(tables, classifier_dir)).select(
         *("request_id", "lap_number", "compound", "tire_age", "lap_time_s", "race_progress"),
         *("position", "track_temp", "air_temp", "degradation_rate"),

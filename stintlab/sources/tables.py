@@ -1,5 +1,6 @@
 """Reading the input tables, in batch or as streams."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,13 @@ from stintlab.keys import LAP
 from stintlab.sources.schemas import SCHEMAS
 
 
+def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> None:
+    """Raise a ValueError that names every needed column which `rows` lacks."""
+    missing = [name for name in needed if name not in rows.columns]
+    if missing:
+        raise ValueError(f"{purpose} needs the missing columns: {', '.join(missing)}")
+
+
 def distinct_laps(laps: DataFrame, *columns: str) -> DataFrame:
     """The lap key and `columns`, once per lap.
 
@@ -34,6 +42,11 @@ class Tables:
         """A table as delivered, repeated rows included."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def require(self, name: str, columns: Iterable[str]) -> None:
+        """Raise a ValueError if a table's files lack columns, which `read` would fill with nulls."""
+        stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        require_columns(stored, columns, f"the table {name}")
+
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """A table as a stream of its present and future files."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
