@@ -1,0 +1,167 @@
+"""Second-order boosted trees for log loss, grown from histograms that add up over blocks of rows.
+
+The method is that of Chen and Guestrin, "XGBoost: a scalable tree boosting system", 2016. Rows
+are sampled by a hash of their key and gradients are rounded to a fixed grid, so all sums are exact
+and the trees do not depend on how the rows are divided into blocks.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 64
+# Added to every leaf's curvature, which shrinks the leaves that hold few rows.
+RIDGE = 1.0
+GRADIENT_GRID = 2.0**-18
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How the trees are grown.
+
+    Each tree sees a share of the rows and of the features. A split must lower the summed loss by
+    more than `min_gain`, and leave each side a summed curvature of `min_leaf_weight`. Training
+    ends with `max_trees`, or after `patience` trees in a row without a new lowest validation loss.
+    """
+
+    max_trees: int = 200
+    max_depth: int = 6
+    learning_rate: float = 0.1
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    min_leaf_weight: int = 1
+    min_gain: float = 0.0
+    patience: int = 10
+
+
+class Tree(NamedTuple):
+    """A complete binary tree: its inner nodes level by level, and the log-odds of its `leaves`.
+
+    A row goes right where the bin of the node's feature is above its threshold.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray
+
+    def descend(self, bins: np.ndarray) -> np.ndarray:
+        """Where each row ends up below the last level, counted from the left."""
+        cells, starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
+        node = np.zeros(len(bins), np.intp)
+        for _ in range(len(self.features).bit_length()):
+            goes_right = cells.take(starts + self.features.take(node)) > self.thresholds.take(node)
+            node += node + 1
+            node += goes_right
+        return node - len(self.features)
+
+
+class Block(NamedTuple):
+    """Some examples with their log-odds so far, and the sample of them that the next tree sees.
+
+    `weights` are 0 outside the training rows.
+    """
+
+    bins: np.ndarray
+    labels: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+    is_validation: np.ndarray
+    margins: np.ndarray
+    sample: tuple[np.ndarray, np.ndarray] | None = None
+
+    def advanced(self, tree: Tree | None, multiplier: int, row_share: float) -> "Block":
+        """The block after `tree`, with a new sample that an odd `multiplier` draws."""
+        margins = self.margins + (tree.leaves[tree.descend(self.bins)] if tree else 0)
+        draws = (self.keys.view(np.uint64) * np.uint64(multiplier)) >> np.uint64(32)
+        rows = np.flatnonzero((draws < round(row_share * 2**32)) & (self.weights > 0))
+        chances = probabilities(margins[rows])
+        slopes = np.stack([chances - self.labels[rows], chances * (1 - chances)])
+        slopes = np.rint(slopes * self.weights[rows] / GRADIENT_GRID) * GRADIENT_GRID
+        return self._replace(margins=margins, sample=(self.bins.take(rows, axis=0), slopes))
+
+    def right_sums(self, tree: Tree, features: np.ndarray) -> np.ndarray:
+        """Gradient and curvature by node, feature and bin, for the rows that the last level of
+        `tree` sends right; for all rows if it has no level yet."""
+        bins, slopes = self.sample
+        places, nodes = tree.descend(bins), len(tree.features) // 2 + 1
+        if len(tree.features):
+            rows = np.flatnonzero(places & 1)
+            bins, slopes, places = bins.take(rows, 0), slopes.take(rows, 1), places[rows] >> 1
+        sums, firsts = np.empty((2, nodes, len(features), BINS)), places * BINS
+        for at, feature in enumerate(features):
+            cells = firsts + bins[:, feature]
+            for kind, values in enumerate(slopes):
+                sums[kind, :, at] = np.bincount(cells, values, nodes * BINS).reshape(nodes, BINS)
+        return sums
+
+    def validation(self) -> np.ndarray:
+        """The summed log loss of the validation rows, and their number."""
+        margins, labels = self.margins[self.is_validation], self.labels[self.is_validation]
+        return np.array([np.logaddexp(0, np.where(labels, -margins, margins)).sum(), len(labels)])
+
+
+def boost(rows, width: int, settings: TreeSettings, seed: int) -> tuple[list[Tree], list[float]]:
+    """The trees up to the best round, and the mean validation loss of every round.
+
+    `rows` is a `Block` with `width` features, or anything that answers for many blocks at once.
+    Without validation rows, all trees are kept and there are no losses.
+    """
+    rng, trees, losses = np.random.default_rng(seed), [], []
+
+    def advanced(tree: Tree | None):
+        return rows.advanced(tree, 2 * int(rng.integers(2**63)) + 1, settings.row_share)
+
+    rows, best = advanced(None), 0
+    while len(trees) < min(settings.max_trees, best + settings.patience):
+        features = rng.permutation(width)[: max(1, int(width * settings.feature_share))]
+        trees.append(_grow(rows, np.sort(features), settings))
+        rows = advanced(trees[-1])
+        total, count = rows.validation()
+        losses += [float(total / count)] if count else []
+        best = int(np.argmin(losses)) + 1 if losses else len(trees)
+    return trees[:best], losses
+
+
+def to_bins(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """For rows of feature values, how many of each feature's edges lie below the value."""
+    columns = [np.searchsorted(own, column) for own, column in zip(edges, values.T)]
+    return np.stack(columns, axis=1).astype(np.uint8)
+
+
+def probabilities(margins: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities."""
+    return 1 / (1 + np.exp(-margins))
+
+
+def _grow(rows, features: np.ndarray, settings: TreeSettings) -> Tree:
+    """One tree, a level at a time. A left child's histogram is its parent's less its sibling's."""
+    tree, sums = Tree(np.empty(0, np.intp), np.empty(0, np.uint8), np.empty(0), np.empty(0)), None
+    for _ in range(settings.max_depth):
+        right = rows.right_sums(tree, features)
+        sums = right if sums is None else _side_by_side(sums - right, right)
+        below = sums.cumsum(axis=3).reshape(2, sums.shape[1], -1)
+        whole = below[:, :, -1:]
+        above = whole - below
+        gains = _loss_saved(below) + _loss_saved(above) - _loss_saved(whole)
+        gains[np.minimum(below[1], above[1]) < settings.min_leaf_weight] = 0
+        # The last bin of any feature sends all rows left, which leaves a node unsplit.
+        cells = np.where(gains.max(axis=1) > settings.min_gain, gains.argmax(axis=1), BINS - 1)
+        nodes = np.arange(len(cells))
+        gradient, curvature = _side_by_side(below[:, nodes, cells], above[:, nodes, cells])
+        tree = Tree(
+            np.append(tree.features, features[cells // BINS]),
+            np.append(tree.thresholds, (cells % BINS).astype(np.uint8)),
+            np.append(tree.gains, gains[nodes, cells]),
+            -settings.learning_rate * gradient / (curvature + RIDGE),
+        )
+    return tree
+
+
+def _loss_saved(sums: np.ndarray) -> np.ndarray:
+    return sums[0] ** 2 / (2 * (sums[1] + RIDGE))
+
+
+def _side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.stack([left, right], axis=2).reshape(2, -1, *left.shape[2:])

@@ -1,0 +1,119 @@
+"""Running `boosting` over all rows of a table.
+
+MLlib's boosted trees cannot wait out a few bad rounds, nor go on from a fitted model, so they
+cannot stop early with patience.
+
+The examples are dealt into blocks of bounded size, which stay cached on the executors. Every
+level of a tree is then one job that sums the blocks' histograms. Where the examples fill just one
+block there is nothing to sum, and the fits run side by side as tasks instead. The trees are the
+same either way, and so a table can outgrow one block without any change in the model.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from operator import add, methodcaller
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stintlab.models import boosting, tree_tasks
+from stintlab.models.boosting import BINS, Tree
+from stintlab.models.tree_tasks import Fit
+from stintlab.sources.workspace import shared_folder
+
+# The rows in a block, as a Spark setting.
+BLOCK_ROWS_SETTING = "spark.stintlab.blockRows"
+DEFAULT_BLOCK_ROWS = 500_000
+# The bins' edges are quantiles of at most this many rows, those with the lowest keys.
+EDGE_ROWS = 20_000
+CHECKPOINT_EVERY = 10
+PARALLEL_FITS = 8
+
+# Task code travels with the tasks, so executors do not need the library installed.
+cloudpickle.register_pickle_by_value(boosting)
+cloudpickle.register_pickle_by_value(tree_tasks)
+
+
+def bin_edges(examples: DataFrame) -> list[np.ndarray]:
+    """For each place in the `values` arrays, the edges of up to `BINS` equally full bins."""
+    sample = examples.select("key", "values").orderBy("key").limit(EDGE_ROWS).toArrow()
+    shares = np.arange(1, BINS) / BINS
+    columns = tree_tasks.as_matrix(sample["values"].combine_chunks()).T
+    return [np.unique(np.quantile(column, shares, method="lower")) for column in columns]
+
+
+def fit_trees(
+    examples: DataFrame, rows: int, edges: list[np.ndarray], fits: Sequence[Fit]
+) -> list[tuple[list[Tree], list[float]]]:
+    """What `boosting.boost` gives for each fit, on a table of `rows` examples.
+
+    An example has a random bigint `key`, its feature `values`, a 0/1 `label` and the number of
+    its `part`, by which fits choose their rows.
+    """
+    spark = examples.sparkSession
+    count = math.ceil(rows / int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
+    dealt = examples.select("key", "values", "label", "part", F.pmod("key", F.lit(count)).alias("n"))
+    blocks = dealt.groupBy("n").applyInArrow(
+        lambda some: tree_tasks.pack_block(some, edges), tree_tasks.BLOCK_SCHEMA
+    )
+    if count == 1:
+        return _side_by_side(blocks, len(edges), fits)
+
+    def summed(fit: Fit) -> tuple[list[Tree], list[float]]:
+        everywhere = _CachedBlocks(packed.map(fit.block))
+        try:
+            return boosting.boost(everywhere, len(edges), fit.settings, fit.seed)
+        finally:
+            everywhere.release()
+
+    shared_folder(spark)
+    packed, in_session = blocks.rdd, inheritable_thread_target(spark)
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        return [done.result() for done in [pool.submit(in_session(summed), fit) for fit in fits]]
+
+
+def _side_by_side(
+    block: DataFrame, width: int, fits: Sequence[Fit]
+) -> list[tuple[list[Tree], list[float]]]:
+    def run(row) -> tuple[list[tuple], list[float]]:
+        fit = fits[row.fit]
+        trees, losses = boosting.boost(fit.block(row), width, fit.settings, fit.seed)
+        return [tuple(tree) for tree in trees], losses
+
+    copies = block.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
+    models = copies.repartitionById(len(fits), "fit").rdd.map(run).collect()
+    return [([Tree(*tree) for tree in trees], losses) for trees, losses in models]
+
+
+class _CachedBlocks:
+    """Answers for many blocks as one `boosting.Block` does, with a job for each answer."""
+
+    def __init__(self, blocks: RDD) -> None:
+        self._blocks, self._rounds = blocks, 0
+        self._validation = np.zeros(2)
+
+    def advanced(self, *arguments) -> "_CachedBlocks":
+        before, self._rounds = self._blocks, self._rounds + 1
+        self._blocks = before.map(methodcaller("advanced", *arguments))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._rounds % CHECKPOINT_EVERY == 0:
+            self._blocks.checkpoint()
+        self._validation = self._sum(methodcaller("validation"))
+        before.unpersist()
+        return self
+
+    def right_sums(self, *arguments) -> np.ndarray:
+        return self._sum(methodcaller("right_sums", *arguments))
+
+    def validation(self) -> np.ndarray:
+        return self._validation
+
+    def release(self) -> None:
+        self._blocks.unpersist()
+
+    def _sum(self, answer: Callable) -> np.ndarray:
+        return self._blocks.map(answer).treeReduce(add)

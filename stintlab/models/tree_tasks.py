@@ -1,0 +1,56 @@
+"""Between Spark's rows and the arrays that `boosting` works on."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from stintlab.models.boosting import Block, Tree, TreeSettings, probabilities, to_bins
+
+BLOCK_SCHEMA = "keys binary, bins binary, labels binary, parts binary"
+
+
+class Fit(NamedTuple):
+    """One model to fit: the parts that it learns from, and those that only end its training."""
+
+    settings: TreeSettings
+    training_parts: Sequence[int]
+    validation_parts: Sequence[int]
+    seed: int
+    positive_weight: float = 1.0
+
+    def block(self, packed) -> Block:
+        """This fit's view of a row that `pack_block` made."""
+        labels, parts = np.frombuffer(packed.labels, bool), np.frombuffer(packed.parts, np.int32)
+        weights = np.where(labels, self.positive_weight, 1.0)
+        return Block(
+            bins=np.frombuffer(packed.bins, np.uint8).reshape(len(labels), -1),
+            labels=labels,
+            keys=np.frombuffer(packed["keys"], np.int64),
+            weights=weights * np.isin(parts, self.training_parts),
+            is_validation=np.isin(parts, self.validation_parts),
+            margins=np.zeros(len(labels)),
+        )
+
+
+def as_matrix(values: pa.ListArray) -> np.ndarray:
+    """At least one list, all of one length, as the rows of a matrix."""
+    return values.flatten().to_numpy().reshape(len(values), -1)
+
+
+def pack_block(examples: pa.Table, edges: list[np.ndarray]) -> pa.Table:
+    """The examples of one block, binned, as one row."""
+    arrays = {
+        "keys": examples["key"].to_numpy(),
+        "bins": to_bins(as_matrix(examples["values"].combine_chunks()), edges),
+        "labels": examples["label"].to_numpy() == 1,
+        "parts": examples["part"].to_numpy().astype(np.int32),
+    }
+    return pa.table({name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def predict(values: pa.ListArray, edges: list[np.ndarray], trees: Sequence[Tree]) -> pa.Array:
+    """The probability that the trees give for each list of feature values."""
+    bins = to_bins(as_matrix(values), edges)
+    return pa.array(probabilities(sum(tree.leaves[tree.descend(bins)] for tree in trees)))

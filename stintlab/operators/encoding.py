@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlab.keys import LAP
+from stintlab.functions.tires import is_dry
+from stintlab.keys import CAR
 from stintlab.operators import ordering
 from stintlab.operators.skew import salted_join
 
@@ -29,13 +30,32 @@ def number_categories(laps: DataFrame) -> DataFrame:
     return numbered.selectExpr("feature", "value", "int(place - 1) AS code", "laps")
 
 
-def with_codes(rows: DataFrame, codes: DataFrame, spread_by: Sequence[str] = LAP) -> DataFrame:
+def with_codes(rows: DataFrame, codes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add `<category>_code` for each of the `CATEGORIES`; a value without a code gets 0."""
-    for name in CATEGORIES:
-        own = codes.where(F.col("feature") == name)
-        lookup = own.selectExpr(f"value AS {name}", f"code AS {name}_code")
-        rows = salted_join(rows, lookup, [name], "left", spread_by=spread_by)
-    return rows.fillna({f"{name}_code": UNSEEN_CODE for name in CATEGORIES})
+    return _with_compound_code(_with_car_codes(rows, codes, spread_by), codes)
+
+
+def with_lap_codes(laps: DataFrame, codes: DataFrame) -> DataFrame:
+    """`with_codes` for laps. Each car is looked up once, and laps are shuffled only by car."""
+    cars = _with_car_codes(laps.select(*CAR, "race").distinct(), codes, CAR)
+    return _with_compound_code(laps, codes).join(cars.drop("race"), CAR)
+
+
+def _with_car_codes(rows: DataFrame, codes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    for name in ("driver", "race"):
+        rows = salted_join(rows, _codes_of(codes, name), [name], "left", spread_by=spread_by)
+    return rows.fillna(UNSEEN_CODE, ["driver_code", "race_code"])
+
+
+def _with_compound_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """The models know only the three dry compounds."""
+    dry = F.broadcast(_codes_of(codes, "compound").where(is_dry()))
+    return rows.join(dry, "compound", "left").fillna(UNSEEN_CODE, ["compound_code"])
+
+
+def _codes_of(codes: DataFrame, name: str) -> DataFrame:
+    own = codes.where(F.col("feature") == name)
+    return own.selectExpr(f"value AS {name}", f"code AS {name}_code")
 
 
 class Scale(NamedTuple):

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from stintlab.operators.sequences import SEQUENCE_LAPS
 
 SEED = 42
 THREE_WAY = {"train": 0.7, "validation": 0.15, "test": 0.15}
+LOTS = 65_536
 
 
 def with_random_split(
@@ -22,8 +24,7 @@ def with_random_split(
     Rows are shuffled by a seeded hash of the lap key. The draw therefore depends neither on the
     layout of the input nor on which tasks had to be run again.
     """
-    if min(shares.values()) < 0 or abs(sum(shares.values()) - 1) > 1e-9:
-        raise ValueError(f"shares must be at least 0 and add up to 1, not {dict(shares)}")
+    _check(shares)
     drawn = ordering.scan_in_order(
         laps,
         strata,
@@ -38,15 +39,38 @@ def with_random_split(
     return drawn.withColumn("split", F.coalesce(*names)).drop("drawn_as")
 
 
+def with_label_split(examples: DataFrame, shares: Mapping, seed: int = SEED) -> DataFrame:
+    """Add `split`, dealing each `should_pit` label out in `shares` without ranking any rows.
+
+    A seeded hash of the lap key puts each row into one of `LOTS` lots. One count per label and lot
+    tells where to cut, to within half a lot, and the split is then a mere expression.
+    """
+    _check(shares)
+    lot = F.pmod(F.xxhash64(F.lit(seed), *LAP), F.lit(LOTS))
+    counted = examples.groupBy("should_pit", lot.alias("lot")).count().toArrow()
+    counts = np.zeros((2, LOTS + 1), np.int64)
+    counts[counted["should_pit"].to_numpy(), counted["lot"].to_numpy() + 1] = counted["count"]
+    before = counts.cumsum(axis=1)
+    names = []
+    for name, up_to in zip(shares, accumulate(shares.values())):
+        cuts = np.abs(before - up_to * before[:, -1:]).argmin(axis=1)
+        names.append(F.when(lot < F.lit(cuts.tolist())[F.col("should_pit")], name))
+    return examples.withColumn("split", F.coalesce(*names))
+
+
 def with_ordered_split(
-    laps: DataFrame, shares: Mapping[str, float] = THREE_WAY, warm_up: int = SEQUENCE_LAPS
+    laps: DataFrame,
+    shares: Mapping[str, float] = THREE_WAY,
+    warm_up: int = SEQUENCE_LAPS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add `sequence_no` and `split` in driver, race and lap order, which holds out whole drivers.
 
     Each car's first `warm_up` laps are the target of no sequence; they get nulls. Only the
-    cars' lap counts are put in one order, and each car then numbers its own laps.
+    cars' lap counts are put in one order, and each car then numbers its own laps. `counted` may
+    be the same laps in a form that is cheaper to count.
     """
-    cars = laps.groupBy(*CAR, "race").agg(
+    cars = (counted or laps).groupBy(*CAR, "race").agg(
         F.greatest(F.count("*") - warm_up, F.lit(0)).alias("targets")
     )
     offsets = ordering.scan_in_order(
@@ -66,3 +90,8 @@ def with_ordered_split(
         .withColumn("sequence_no", F.when(in_car > 0, F.col("targets_before") + in_car))
         .select(*laps.columns, number, F.coalesce(*names, F.when(number > 0, last)).alias("split"))
     )
+
+
+def _check(shares: Mapping) -> None:
+    if min(shares.values()) < 0 or abs(sum(shares.values()) - 1) > 1e-9:
+        raise ValueError(f"shares must be at least 0 and add up to 1, not {dict(shares)}")

@@ -14,6 +14,9 @@ TRAINING_LAP = [
     *LAP,
     *("race", "lap_time_s", "compound", "tire_age", "stint", "track_temp", "air_temp"),
 ]
+SPLIT_LAP_SCHEMA = """
+    session_id bigint, driver string, lap_number int, race string, lap_time_s double,
+    compound string, tire_age int, stint int, track_temp double, air_temp double, split string"""
 PIT_EXAMPLE = [
     *LAP,
     *("tire_age", "compound", "race_progress", "position", "track_temp", "air_temp"),
@@ -149,6 +152,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.label_balance(training.pit_labels(inputs.race_laps(Tables(spark, data_dir))))
 
 
+def read_split_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """Training laps as `split_training_laps` writes them, with `lap_time_ms` again."""
+    laps = spark.read.schema(SPLIT_LAP_SCHEMA).parquet(folder)
+    return laps.withColumn("lap_time_ms", F.rint(F.col("lap_time_s") * 1000).cast("bigint"))
+
+
 def stored_race_laps(tables: Tables) -> DataFrame:
     """The training laps with temperatures, computed once for the several passes that follow."""
     return materialize(inputs.race_laps(tables, temperatures=True))
@@ -170,7 +179,7 @@ def _steady_laps(spark: SparkSession, data_dir: str, temperatures: bool = False)
 
 def _coded_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     laps = _steady_laps(spark, data_dir, temperatures=True)
-    return encoding.with_codes(laps, codes_of(laps))
+    return encoding.with_lap_codes(laps, codes_of(laps))
 
 
 def _target_laps(spark: SparkSession, data_dir: str, temperatures: bool = False) -> DataFrame:

@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 
 from stintlab.keys import LAP, SESSION, STINT
 from stintlab.models import pit_classifier, tuning
+from stintlab.models.boosting import TreeSettings
 from stintlab.models.lap_forecaster import LapForecaster
-from stintlab.models.pit_classifier import PitClassifier, TreeSettings
+from stintlab.models.pit_classifier import PitClassifier
 from stintlab.models.registry import ModelRegistry
 from stintlab.operators import encoding, metrics, sequences, splits, training
 from stintlab.plans import datasets, inputs
 from stintlab.sources.tables import Tables
 from stintlab.sources.workspace import materialize, output_folder, publish, small_table
 
+REQUIRED_COLUMNS = {
+    "race_sessions": ("session_id", "season", "event_name", "session_name"),
+    "laps": (*LAP, "lap_time_ms", "stint", "compound", "tire_age", "is_accurate"),
+    "weather": ("session_id", "clock_ms", "track_temp", "air_temp"),
+}
 STINT_MODEL_SHARES = {"test": 0.2, "validation": 0.16, "train": 0.64}
 REGISTERED_METRICS = {
     "lap_forecaster": ("mae", "mse", "rmse", "r2", "mape", "median_ae"),
@@ -33,7 +39,8 @@ REGISTERED_METRICS = {
 _CANDIDATE_SCHEMA = """
     candidate int, feature_rows bigint, max_trees int, max_depth int, learning_rate double,
     row_share double, feature_share double, min_leaf_weight int, min_gain double,
-    mean_score double, is_best boolean, fold_scores array<double>"""
+    mean_score double, is_best boolean, fold_scores array<double>, fold_trees array<int>"""
+_CURVE_SCHEMA = "trees int, feature_rows bigint, validation_loss double, is_best boolean"
 _IMPORTANCE_SCHEMA = """
     feature string, feature_rows bigint, importance double, importance_rank int,
     is_top_three boolean"""
@@ -52,23 +59,46 @@ def train_pit_classifier(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    min_improvement: float = TreeSettings.min_improvement,
+    max_trees: int = TreeSettings.max_trees,
 ) -> DataFrame:
-    """Train and save the pit classifier; returns its probability for every example.
-
-    A lower `min_improvement` grows more trees, at seven passes over the examples each.
-    """
+    """Train and save the pit classifier; returns its probability for every example."""
     examples = _split_examples(_pit_examples(Tables(spark, data_dir)))
     folder = output_folder(spark, model_dir, "pit_classifier")
-    classifier = _save_classifier(examples, folder, TreeSettings(min_improvement=min_improvement))
+    classifier = _save_classifier(examples, folder, TreeSettings(max_trees=max_trees))
     return _evaluate_classifier(classifier, examples, folder).predictions
 
 
+def pit_learning_curve(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The pit classifier's validation loss after each tree, until ten in a row bring no new low.
+
+    The best round's model is saved, with a report on the validation rows. There are no rounds
+    without validation rows, or without both labels among the training rows.
+    """
+    examples = _split_examples(_pit_examples(Tables(spark, data_dir)))
+    rows, validation_rows, labels = examples.selectExpr(
+        "count(*)",
+        "count_if(split = 'validation')",
+        "size(collect_set(should_pit) FILTER (WHERE split = 'train'))",
+    ).first()
+    if not validation_rows or labels < 2:
+        return small_table(spark, [], _CURVE_SCHEMA)
+    folder = output_folder(spark, model_dir, "pit_learning_curve")
+    model = _save_classifier(examples, folder)
+    _evaluate_classifier(model, examples.where("split = 'validation'"), folder, "validation")
+    records = [
+        {"trees": n, "feature_rows": rows, "validation_loss": loss, "is_best": n == len(model.trees)}
+        for n, loss in enumerate(model.validation_losses, start=1)
+    ]
+    return small_table(spark, records, _CURVE_SCHEMA)
+
+
 def train_lap_forecaster(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Train and save the lap-time forecaster; returns its prediction for every sequence."""
-    examples, codes = _race_sequences(inputs.race_laps(Tables(spark, data_dir), temperatures=True))
+    examples, codes = _race_sequences(_race_laps(Tables(spark, data_dir)))
     folder = output_folder(spark, model_dir, "lap_forecaster")
     evaluation = _evaluate_forecaster(_save_forecaster(examples, codes, folder), examples, folder)
     return evaluation.predictions.select(*LAP, "split", "target_s", "naive_s", "predicted_s")
@@ -78,18 +108,47 @@ def train_stint_forecaster(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Train and save a forecaster of pure tire wear, whose sequences never span a pit stop."""
-    laps = inputs.race_laps(Tables(spark, data_dir), temperatures=True)
-    examples, codes = _stint_sequences(laps)
+    examples, codes = _stint_sequences(_race_laps(Tables(spark, data_dir)))
     folder = output_folder(spark, model_dir, "stint_forecaster")
     evaluation = _evaluate_forecaster(_save_forecaster(examples, codes, folder), examples, folder)
     return evaluation.predictions
 
 
-def train_and_register_models(
+def evaluate_saved_forecaster(
     spark: SparkSession,
     data_dir: str,
-    models_dir: str | None = None,
-    min_improvement: float = TreeSettings.min_improvement,
+    forecaster_dir: str | None = None,
+    laps_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Judge a saved forecaster, without refitting, on every lap with ten before it in its stint.
+
+    `laps_dir` is any table of training laps with a `split`; by default `split_training_laps`
+    writes one. Without `forecaster_dir`, a stint forecaster is first trained on its 'train' set
+    alone. The predictions and a `report` with a row per split go to `output_dir`.
+    """
+    folder = output_folder(spark, output_dir, "evaluate_saved_forecaster")
+    if not laps_dir:
+        _check_inputs(Tables(spark, data_dir))
+        datasets.split_training_laps(spark, data_dir, folder)
+    laps = datasets.read_split_laps(spark, laps_dir or f"{folder}/laps")
+    if not forecaster_dir:
+        forecaster_dir = f"{folder}/forecaster"
+        steady = datasets.steady_laps(laps.where("split = 'train'"))
+        codes = datasets.codes_of(steady)
+        coded = encoding.with_lap_codes(steady.where("stint IS NOT NULL"), codes)
+        LapForecaster.fit(sequences.to_sequences(coded, STINT), codes).save(spark, forecaster_dir)
+
+    model = LapForecaster.load(spark, forecaster_dir)
+    coded = encoding.with_lap_codes(training.scorable_laps(laps), model.codes)
+    evaluation = _evaluate_forecaster(model, sequences.to_sequences(coded, STINT), folder)
+    return evaluation.predictions.selectExpr(
+        *LAP, "stint", "split", "target_s AS actual_s", "naive_s", "predicted_s"
+    )
+
+
+def train_and_register_models(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
 ) -> DataFrame:
     """Train both models from the raw tables and register them; returns their test metrics.
 
@@ -104,8 +163,7 @@ def train_and_register_models(
         scores = {key: evaluation.test_metrics.get(key) for key in REGISTERED_METRICS[name]}
         return registry.register(name, f"{run}/{name}", scores, evaluation.predictions.count())
 
-    laps = inputs.race_laps(Tables(spark, data_dir), temperatures=True)
-    laps = publish(laps, f"{run}/training_laps")
+    laps = publish(_race_laps(Tables(spark, data_dir)), f"{run}/training_laps")
 
     folder = f"{run}/lap_forecaster"
     examples, codes = _race_sequences(laps)
@@ -115,7 +173,7 @@ def train_and_register_models(
     folder = f"{run}/pit_classifier"
     features = training.pit_examples(laps).select(*datasets.PIT_EXAMPLE)
     examples = _split_examples(publish(features, f"{run}/pit_features"))
-    classifier = _save_classifier(examples, folder, TreeSettings(min_improvement=min_improvement))
+    classifier = _save_classifier(examples, folder)
     second = register("pit_classifier", _evaluate_classifier(classifier, examples, folder))
 
     entries = first.union(second).select("*", F.explode("metrics").alias("metric", "value"))
@@ -153,24 +211,23 @@ def tune_pit_classifier(
     candidates: int = 20,
     folds: int = 3,
     seed: int = splits.SEED,
-    min_improvement: float = tuning.SEARCH_MIN_IMPROVEMENT,
 ) -> DataFrame:
     """Try random settings for the pit classifier and rank them by cross-validation.
 
-    Writes all `candidates` with every fold's score, and the `best` one, into `output_dir`.
+    Writes all `candidates` with every fold's score and trees, and the `best`, into `output_dir`.
     """
     examples = _pit_examples(Tables(spark, data_dir))
-    drawn = tuning.draw_candidates(candidates, seed, min_improvement)
-    scores = tuning.cross_validate(examples, drawn, folds, seed)
-    means, rows = [fmean(per_fold) for per_fold in scores], examples.count()
+    drawn = tuning.draw_candidates(candidates, seed)
+    trials = tuning.cross_validate(examples, drawn, folds, seed)
+    means, rows = [fmean(trial["fold_scores"]) for trial in trials], examples.count()
     records = [
         asdict(settings)
+        | trials[index]
         | {
             "candidate": index + 1,
             "feature_rows": rows,
             "mean_score": means[index],
             "is_best": index == means.index(max(means)),
-            "fold_scores": scores[index],
         }
         for index, settings in enumerate(drawn)
     ]
@@ -178,7 +235,7 @@ def tune_pit_classifier(
     folder = output_folder(spark, output_dir, "tune_pit_classifier")
     results.write.json(f"{folder}/candidates", "overwrite")
     results.where("is_best").write.json(f"{folder}/best", "overwrite")
-    return results.drop("fold_scores")
+    return results.drop("fold_scores", "fold_trees")
 
 
 def saved_classifier(tables: Tables, folder: str | None) -> PitClassifier:
@@ -193,34 +250,45 @@ def saved_forecaster(tables: Tables, folder: str | None) -> LapForecaster:
     """The forecaster in `folder`. Without a folder, one is trained and saved first."""
     if folder:
         return LapForecaster.load(tables.spark, folder)
-    examples, codes = _race_sequences(inputs.race_laps(tables, temperatures=True))
+    examples, codes = _race_sequences(_race_laps(tables))
     return _save_forecaster(examples, codes, output_folder(tables.spark, None, "lap_forecaster"))
 
 
+def _check_inputs(tables: Tables) -> None:
+    for name, columns in REQUIRED_COLUMNS.items():
+        tables.require(name, columns)
+
+
+def _race_laps(tables: Tables) -> DataFrame:
+    _check_inputs(tables)
+    return inputs.race_laps(tables, temperatures=True)
+
+
 def _pit_examples(tables: Tables) -> DataFrame:
-    examples = training.pit_examples(datasets.stored_race_laps(tables))
+    examples = training.pit_examples(materialize(_race_laps(tables)))
     return materialize(examples.select(*datasets.PIT_EXAMPLE))
 
 
 def _split_examples(examples: DataFrame) -> DataFrame:
-    return materialize(splits.with_random_split(examples, ["should_pit"], splits.THREE_WAY))
+    return splits.with_label_split(examples, splits.THREE_WAY)
 
 
 def _race_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sequences per car, split in driver order, and the codes that they use."""
     steady = datasets.steady_laps(laps)
     codes = datasets.codes_of(steady)
-    coded = encoding.with_codes(splits.with_ordered_split(steady), codes)
-    return sequences.to_sequences(coded), codes
+    coded = splits.with_ordered_split(encoding.with_lap_codes(steady, codes), counted=steady)
+    return sequences.to_sequences(materialize(coded.drop("race", "compound"))), codes
 
 
 def _stint_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sequences per stint, split at random within each race, and the codes that they use."""
     steady = datasets.steady_laps(laps)
     codes = datasets.codes_of(steady)
+    steady = steady.where("stint IS NOT NULL")
     targets = materialize(sequences.target_laps(steady, STINT).select(*LAP))
     dealt = splits.with_random_split(targets, SESSION, STINT_MODEL_SHARES)
-    coded = encoding.with_codes(steady.join(dealt, LAP, "left"), codes)
+    coded = encoding.with_lap_codes(steady, codes).join(dealt, LAP, "left")
     return sequences.to_sequences(materialize(coded), STINT), codes
 
 
@@ -236,11 +304,13 @@ def _save_forecaster(examples: DataFrame, codes: DataFrame, folder: str) -> LapF
     return LapForecaster.load(examples.sparkSession, folder)
 
 
-def _evaluate_classifier(model: PitClassifier, examples: DataFrame, folder: str) -> Evaluation:
+def _evaluate_classifier(
+    model: PitClassifier, examples: DataFrame, folder: str, split: str = "test"
+) -> Evaluation:
     scored = model.score(examples).select(*LAP, "should_pit", "split", "pit_probability")
     predictions = publish(scored, f"{folder}/predictions")
-    figures = pit_classifier.evaluate(predictions.where("split = 'test'"))
-    log.info("pit classifier on test rows: %s", figures)
+    figures = pit_classifier.evaluate(predictions.where(F.col("split") == split))
+    log.info("pit classifier of %d trees on %s rows: %s", len(model.trees), split, figures)
     records = [{"metric": name, "value": value} for name, value in figures.items()]
     report = small_table(examples.sparkSession, records, "metric string, value double")
     report.write.json(f"{folder}/report", "overwrite")

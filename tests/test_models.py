@@ -1,19 +1,25 @@
 """Training, saving and serving the models. One training run is shared by all tests."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from stintlab.keys import LAP
 from stintlab.models import tuning
+from stintlab.models.boosting import Block, TreeSettings, boost
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.models.pit_classifier import PitClassifier
 from stintlab.models.registry import ModelRegistry
+from stintlab.models.tree_fits import BLOCK_ROWS_SETTING
 from stintlab.plans import live, serving, training
+from stintlab.plans.datasets import SPLIT_LAP_SCHEMA
 from stintlab.plans.datasets_sql import PIT_FEATURES_SQL
-from stintlab.plans.decisions_sql import TIRE_CONDITION_SQL
+from stintlab.plans.decisions_sql import STRATEGY_VOTES_SQL, TIRE_CONDITION_SQL
 from stintlab.plans.requests_sql import PIT_REQUEST_EVIDENCE_SQL
-from tests.support import deliver, frame, run_sql
+from stintlab.sources.versioned import VersionedFolder
+from stintlab.sources.workspace import small_table
+from tests.support import deliver, frame, run_sql, settings
 
 REQUESTS_SQL = f"""
 SELECT *, replace(season || '_' || event_name, ' ', '_') AS race, current_compound AS compound
@@ -54,7 +60,7 @@ def by_hand(spark, forecaster_dir):
     def predict(request: dict, times: list[float], lap: int, age: int) -> float:
         codes = [known.get((name, request[name]), 0) for name in ("compound", "driver", "race")]
         same = [request["track_temp"], request["air_temp"], *codes]
-        before = [times[0], *times[:-1]]
+        before = [times[-10], *times[-10:-1]]
         steps = [[lap - back, age - back, *same, before[-back]] for back in range(10, 0, -1)]
         return model.intercept + (np.ravel(steps) - model.means) / model.deviations @ model.weights
 
@@ -115,6 +121,80 @@ def test_a_missing_column_is_named(spark):
         PitClassifier.fit(frame(spark, "tire_age int", (1,)))
 
 
+@pytest.mark.parametrize(
+    "table, column", [("laps", "stint"), ("laps", "tire_age"), ("weather", "track_temp")]
+)
+def test_a_column_that_the_files_lack_is_named(spark, odd_data, tmp_path, table, column):
+    for name in training.REQUIRED_COLUMNS:
+        rows = pq.read_table(f"{odd_data}/{name}.parquet")
+        deliver(tmp_path, name, rows.drop_columns([column] if name == table else []))
+    for job in (training.train_pit_classifier, training.train_lap_forecaster):
+        with pytest.raises(ValueError, match=f"{table}.*{column}"):
+            job(spark, str(tmp_path))
+
+
+def test_a_split_needs_its_gain_and_its_leaf_weight():
+    labels = np.arange(16) >= 8
+    bins, nothing = labels.astype(np.uint8)[:, None], np.zeros(16)
+    rows = Block(bins, labels, np.arange(16), nothing + 1, nothing > 0, nothing)
+
+    def leaves(**limits) -> list[float]:
+        [tree], _ = boost(rows, 1, TreeSettings(1, 1, 1.0, 1.0, 1.0, **limits), seed=0)
+        return tree.leaves[tree.descend(bins[[0, -1]])].tolist()
+
+    # Each side has a gradient of 4 and a curvature of 2, so the gain is 16 / 3.
+    assert leaves(min_gain=5.3, min_leaf_weight=2) == pytest.approx([-4 / 3, 4 / 3])
+    assert leaves(min_gain=5.4) == leaves(min_leaf_weight=3) == [0, 0]
+
+
+def test_many_blocks_give_the_same_trees_as_one(spark, odd_data):
+    features = spark.createDataFrame(run_sql(PIT_FEATURES_SQL, odd_data))
+    examples = features.selectExpr("*", "if(lap_number % 5 = 0, 'validation', 'train') AS split")
+    few = TreeSettings(max_trees=11, max_depth=2)
+    whole = PitClassifier.fit(examples, few)
+    with settings(spark, {BLOCK_ROWS_SETTING: "600"}):
+        summed = PitClassifier.fit(examples, few)
+    assert summed.trees == whole.trees and len(whole.trees) == 11
+    assert summed.validation_losses == pytest.approx(whole.validation_losses)
+
+
+def test_training_waits_ten_rounds_and_keeps_the_best(spark, odd_data, tmp_path):
+    curve = training.pit_learning_curve(spark, odd_data, str(tmp_path)).collect()
+    best = min(curve, key=lambda row: row.validation_loss)
+    assert [row for row in curve if row.is_best] == [best]
+    assert [row.trees for row in curve] == list(range(1, min(200, best.trees + 10) + 1))
+    scored = spark.read.parquet(str(tmp_path / "predictions")).toPandas()
+    of_truth = np.where(scored.should_pit, scored.pit_probability, 1 - scored.pit_probability)
+    assert -np.log(of_truth).mean() == pytest.approx(best.validation_loss)
+    report = dict(spark.read.json(str(tmp_path / "report")).collect())
+    assert report["roc_auc"] == pytest.approx(roc_area(scored.should_pit, scored.pit_probability))
+
+
+def test_a_forecaster_trained_on_the_written_set_beats_the_last_lap(spark, data_root, tmp_path):
+    data, folder = str(data_root / "sf0.01"), str(tmp_path)
+    rows = training.evaluate_saved_forecaster(spark, data, output_dir=folder).toPandas()
+    test = rows[rows.split == "test"].rename(columns={"actual_s": "target_s"})
+    assert rows.predicted_s.notna().all() and rmse(test, "predicted_s") < rmse(test, "naive_s")
+    [report] = spark.read.json(f"{folder}/report").where("split = 'test'").collect()
+    assert (report.predictions, report.rmse) == pytest.approx((len(test), rmse(test, "predicted_s")))
+
+
+def test_any_saved_forecaster_is_judged_on_any_laps(spark, tmp_path):
+    codes = small_table(spark, [], "feature string, value string, code int, laps bigint")
+    one_more = LapForecaster([0.0] * 80, [1.0] * 80, [0.0] * 79 + [1.0], 1.0, codes)
+    one_more.save(spark, str(tmp_path / "model"))
+    car = {"session_id": 1, "driver": "A", "race": "R", "compound": "HARD", "stint": 1}
+    rest = {"tire_age": 1, "track_temp": 30.0, "air_temp": 20.0, "split": "test"}
+    laps = [car | rest | {"lap_number": n, "lap_time_s": 80.0 + n} for n in range(1, 14)]
+    laps[4]["lap_time_s"] = 110.001
+    small_table(spark, laps, SPLIT_LAP_SCHEMA).write.parquet(str(tmp_path / "laps"))
+    folders = (str(tmp_path / name) for name in ("none", "model", "laps"))
+    assert sorted(training.evaluate_saved_forecaster(spark, *folders).collect()) == [
+        (1, "A", 12, 1, "test", 92.0, 90.0, 91.0),
+        (1, "A", 13, 1, "test", 93.0, 91.0, 92.0),
+    ]
+
+
 def test_the_registry_keeps_earlier_versions(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "registry"))
     for run in ("first", "second"):
@@ -130,13 +210,20 @@ def test_importances_add_up_to_one(spark, odd_data, classifier_dir):
     assert sum(shares) == pytest.approx(1)
 
 
-def test_tuning_scores_every_fold_and_marks_the_best(spark, odd_data, tmp_path):
+def test_tuning_fits_what_it_reports_and_marks_the_best(spark, odd_data, tmp_path, monkeypatch):
+    fitted, fit_trees = [], tuning.fit_trees
+    monkeypatch.setattr(tuning, "fit_trees", lambda *a: fitted.extend(a[-1]) or fit_trees(*a))
     assert len(set(tuning.draw_candidates(20))) == 20
-    search = {"candidates": 2, "folds": 2, "min_improvement": 0.05}
+    search = {"candidates": 6, "folds": 2}
     rows = training.tune_pit_classifier(spark, odd_data, str(tmp_path), **search).collect()
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.mean_score)]
-    for row in spark.read.json(str(tmp_path / "candidates")).collect():
-        assert len(row.fold_scores) == 2 and -0.25 < row.mean_score < 0
+    assert {fit.settings for fit in fitted} == {TreeSettings(*row[2:9]) for row in rows}
+
+    written = spark.read.json(str(tmp_path / "candidates")).collect()
+    assert len({row.mean_score for row in written}) == 6
+    assert all(len(row.fold_scores) == 2 and -0.25 < row.mean_score < 0 for row in written)
+    slow = [min(row.fold_trees) for row in written if row.learning_rate == 0.01]
+    assert slow and min(slow) >= 100
 
 
 def test_next_lap_predictions_equal_the_model_on_explicit_steps(
@@ -192,7 +279,7 @@ def test_recommendations_and_their_wording_follow_the_evidence(
         assert row.should_pit == (row.pit_probability >= row.threshold) == (headline == "Pit now")
 
 
-def test_every_state_is_decided_even_if_it_cannot_be_scored(spark, odd_data, classifier_dir):
+def test_every_state_is_decided_by_its_probability(spark, odd_data, classifier_dir):
     rows = serving.decide_race_strategy(spark, odd_data, classifier_dir).collect()
     tires = run_sql(TIRE_CONDITION_SQL, odd_data).to_pylist()
     advice = sorted((row.state_id, row.tire_advice) for row in rows)
@@ -201,21 +288,52 @@ def test_every_state_is_decided_even_if_it_cannot_be_scored(spark, odd_data, cla
     assert {row.scored for row in rows if row.state_id <= 3} == {False}
     assert sum(row.scored for row in rows) > len(rows) / 2
 
+    scores = ", ".join(f"({row.state_id}, {row.pit_probability:e})" for row in rows if row.scored)
+    rescored = f"""
+        WITH race_states AS (
+            SELECT * REPLACE (fitted AS pit_score)
+            FROM main.race_states LEFT JOIN (VALUES {scores}) s(state_id, fitted) USING (state_id))
+        SELECT * FROM ({STRATEGY_VOTES_SQL})"""
+    votes = {vote["state_id"]: vote["decision"] for vote in run_sql(rescored, odd_data).to_pylist()}
+    assert {row.state_id: row.decision for row in rows} == votes
 
-def test_live_alerts_end_up_as_the_answers_to_requests(spark, odd_data, classifier_dir, tmp_path):
-    deliver(tmp_path, "weather", pq.read_table(f"{odd_data}/weather.parquet"))
-    laps = pq.read_table(f"{odd_data}/laps.parquet")
-    for start in (1, 0):
-        deliver(tmp_path, "laps", laps.take(list(range(start, len(laps), 2))))
-        table = live.live_pit_alerts(
-            spark, str(tmp_path), str(tmp_path / "live"), classifier_dir=classifier_dir
-        )
+
+def assert_alerts_equal_answers(spark, table, data_dir: str, classifier_dir: str) -> None:
     alerts = table.toPandas()
     assert (alerts.alert == (alerts.pit_probability > 0.5)).all()
-    answers = serving.score_pit_probability(spark, odd_data, classifier_dir).toPandas()
-    cars = run_sql("SELECT request_id, session_id, driver FROM view_requests", odd_data).to_pandas()
+    answers = serving.score_pit_probability(spark, data_dir, classifier_dir).toPandas()
+    cars = run_sql("SELECT request_id, session_id, driver FROM view_requests", data_dir).to_pandas()
     both = answers.merge(cars).merge(alerts, on=LAP, suffixes=("", "_live"))
     modelled = both.scored & (both.lap_number % 3 == 0)
-    assert len(both) == len(answers) and modelled.any()
-    assert (modelled == (both.source == "model")).all()
+    assert len(both) == len(answers) and len(both.drop_duplicates(LAP)) == len(alerts)
+    assert modelled.any() and (modelled == (both.source == "model")).all()
     assert (both.pit_probability == both.pit_probability_live)[modelled].all()
+
+
+def test_live_alerts_keep_one_model_across_a_stop(
+    spark, odd_data, classifier_dir, tmp_path, monkeypatch
+):
+    data, folder = str(tmp_path), str(tmp_path / "live")
+    for name in ("weather", "race_sessions"):
+        deliver(tmp_path, name, pq.read_table(f"{odd_data}/{name}.parquet"))
+    laps = pq.read_table(f"{odd_data}/laps.parquet")
+    every_lap = [
+        row | {"request_id": number, "kind": "probability", "current_lap": row["lap_number"]}
+        for number, row in enumerate(laps.select(LAP).to_pylist())
+    ]
+    deliver(tmp_path, "view_requests", every_lap)
+    number, session = pc.field("lap_number"), pc.field("session_id")
+    is_late = (session == 1000) | (number > 40) | ((number == 9) & (pc.field("driver") < "M"))
+    deliver(tmp_path, "laps", laps.filter(~is_late))
+    live.live_pit_alerts(spark, data, folder)
+
+    deliver(tmp_path, "laps", laps.filter(is_late))
+    write = VersionedFolder.write
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="ZeroDivisionError"):
+        patched.setattr(VersionedFolder, "write", lambda *what: (write(*what), 1 / 0))
+        live.live_pit_alerts(spark, data, folder)
+    resumed = live.live_pit_alerts(spark, data, folder)
+    assert_alerts_equal_answers(spark, resumed, data, f"{folder}/generation=1")
+
+    rescored = live.live_pit_alerts(spark, data, folder, classifier_dir=classifier_dir)
+    assert_alerts_equal_answers(spark, rescored, data, classifier_dir)
