@@ -74,22 +74,29 @@ def threats(rivals: Column, position: Column, tire_age: Column, lap: Column) ->
     }
 
 
-def votes() -> dict[str, Column]:
-    """`pit_votes` and `stay_votes`, from the pit call and the tire, rival and flag advice."""
+def ballots() -> dict[str, list[tuple[str, int, Column]]]:
+    """For `pit_votes` and `stay_votes`: each voter's name and weight, and whether it votes so."""
     should_pit, tire_advice = holds(F.col("should_pit")), F.col("tire_advice")
-    ballots = {
+    return {
         "pit_votes": [
-            (2, should_pit),
-            (1, tire_advice == "Pit now"),
-            (1, F.col("rival_advice") == "Pit early"),
-            (1, F.col("feasibility") == "High"),
-            (3, F.col("pit_window_open")),
+            ("the pit score", 2, should_pit),
+            ("the tires", 1, tire_advice == "Pit now"),
+            ("an undercut chance", 1, F.col("rival_advice") == "Pit early"),
+            ("a small gap to its target", 1, F.col("feasibility") == "High"),
+            ("race control", 3, F.col("pit_window_open")),
+        ],
+        "stay_votes": [
+            ("the pit score", 2, ~should_pit),
+            ("the tires", 1, tire_advice == "Can extend"),
         ],
-        "stay_votes": [(2, ~should_pit), (1, tire_advice == "Can extend")],
     }
+
+
+def votes() -> dict[str, Column]:
+    """`pit_votes` and `stay_votes`, from the pit call and the tire, rival and flag advice."""
     return {
-        side: sum(F.when(in_favour, weight).otherwise(0) for weight, in_favour in voters)
-        for side, voters in ballots.items()
+        side: sum(F.when(in_favour, weight).otherwise(0) for _, weight, in_favour in voters)
+        for side, voters in ballots().items()
     }
 
 

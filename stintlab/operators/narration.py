@@ -7,8 +7,8 @@ function adds a short `headline` and the full `advice`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlab.functions.numbers import as_column
-from stintlab.functions.pit_wall import UNDERCUT_WITHIN_LAPS
+from stintlab.functions.numbers import as_column, holds, nan_to_null
+from stintlab.functions.pit_wall import UNDERCUT_WITHIN_LAPS, ballots
 from stintlab.functions.styles import RACE_LAPS, strategy_impact
 from stintlab.operators.stints import WEAR_THRESHOLD_S
 
@@ -126,12 +126,36 @@ def style_advice(pairs: DataFrame) -> DataFrame:
 
 
 def vote_advice(decided: DataFrame) -> DataFrame:
-    """From race states with their advice and vote: the reasons, the risk and the alternative."""
-    stop = F.col("decision") == "PIT_NOW"
+    """From race states with their advice and vote: the voters, the risk and the alternative."""
+    stop, neutralised = F.col("decision") == "PIT_NOW", F.col("pit_window_open")
+    score, scored_to_stop = nan_to_null("pit_score"), holds(F.col("should_pit"))
+    flag = F.translate("situation", "_", " ")
+    voters = {
+        side: F.concat_ws(", ", *(F.when(so, f"{name} ({weight})") for name, weight, so in some))
+        for side, some in ballots().items()
+    }
+    risk = (
+        F.when(stop & neutralised, _sentence("Rivals can stop as cheaply under the %s.", flag))
+        .when(stop, "A stop at racing speed may cost track position.")
+        .when(neutralised, _sentence("Staying out gives up a cheap stop under the %s.", flag))
+        .when(F.col("cliff_risk") != "Low", "The tires may reach the cliff before the next call.")
+        .otherwise("The tires will keep fading.")
+    )
+    alternative = (
+        F.when(stop & neutralised, "Staying out instead would mean a full-price stop later.")
+        .when(stop, "Staying out instead would be a bet on a safety car.")
+        .when(neutralised, "Stop before the restart if one more voter calls for it.")
+        .when(~scored_to_stop, "Think again if the score reaches the cut-off or a flag falls.")
+    )
     return _told(
         decided,
         F.when(stop, "Pit now").otherwise("Stay out"),
         _sentence("The vote is %d to stop and %d to stay.", "pit_votes", "stay_votes"),
+        F.when(F.col("pit_votes") == F.col("stay_votes"), "A tie keeps the car out."),
+        F.when(F.col("pit_votes") > 0, _sentence("For stopping: %s.", voters["pit_votes"])),
+        F.when(F.col("stay_votes") > 0, _sentence("For staying: %s.", voters["stay_votes"])),
+        _sentence("The pit score is %.3f against a cut-off of %.2f.", score, "threshold"),
+        F.when(score.isNull(), "There is no pit score, which counts for staying."),
         F.when(stop, _sentence("Fit %s tires.", "target_tire")),
         _sentence(
             "The tires score %.1f of 10, with a %s risk of the cliff.",
@@ -144,8 +168,8 @@ def vote_advice(decided: DataFrame) -> DataFrame:
         _sentence("%s may undercut us on lap %d.", "risk_driver", "expected_pit_lap"),
         _sentence("%s.", "opportunity"),
         _sentence("Watch for %s.", "hazard"),
-        F.when(stop, "Stopping may cost track position; a safety car would be a reason to wait."),
-        F.when(~stop, "The tires will keep fading; stop at once if the race is neutralised."),
+        risk,
+        alternative,
     )
 
 
