@@ -2,19 +2,39 @@
 
 Every change goes into a new folder `version=N`, which counts once Spark has marked it complete.
 A writer that was stopped simply writes the same N again. Nothing is changed in place or
-deleted, so readers are never disturbed. Each table expects one writer at a time.
+deleted, so readers are never disturbed; `obsolete_folders` tells the storage's retention job
+what may go. Each table expects one writer at a time.
+
+Within a version, rows lie in folders `bucket=B` of neighbouring sessions, sorted. A reader that
+names its buckets opens no others, so its cost does not grow with the number of past sessions.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintlab.operators.skew import salted_join
 from stintlab.sources.workspace import matching_paths, materialize, small_table
 
+SESSIONS_PER_BUCKET = 128
+
+# A version and a bucket in it.
+Place = tuple[int, int]
+
+
+def bucket_of(rows: DataFrame) -> Column:
+    """The `bucket` of each row. Rows that belong to no session all have the same."""
+    bucket = f"session_id div {SESSIONS_PER_BUCKET}" if "session_id" in rows.columns else "0L"
+    return F.expr(bucket).alias("bucket")
+
+
+def buckets_in(rows: DataFrame) -> set[int]:
+    """The buckets that these rows fall into."""
+    return set(rows.select(bucket_of(rows)).dropna().distinct().toArrow()["bucket"].to_pylist())
+
 
 class VersionedFolder:
     """Numbered batches of rows with one schema."""
@@ -32,28 +52,43 @@ class VersionedFolder:
         """The number after the last complete version."""
         return max(self.versions(), default=-1) + 1
 
+    def places(self, buckets: Collection[int] | None = None) -> set[Place]:
+        """Where complete versions have rows of these buckets, or of any."""
+        names = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
+        folders = matching_paths(self.spark, f"{self.path}/version=*/bucket={names}")
+        found = (re.search(r"=(\d+)/bucket=(-?\d+)$", folder).groups() for folder in folders)
+        complete = set(self.versions())
+        return {(int(version), int(bucket)) for version, bucket in found if int(version) in complete}
+
+    def folders(self, places: Iterable[Place]) -> list[str]:
+        """The paths of these places."""
+        return [f"{self.path}/version={v}/bucket={bucket}" for v, bucket in sorted(places)]
+
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Write one version, replacing an earlier attempt at it, and return it as stored."""
-        writer = rows.select(*self.columns).write
+        folder = f"{self.path}/version={version}"
+        # Rebalancing keeps a small bucket in one file and splits a large one.
+        laid_out = rows.select(*self.columns, bucket_of(rows)).hint("rebalance", "bucket")
+        writer = laid_out.sortWithinPartitions("bucket", *self.columns[:2]).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/version={version}", "overwrite")
-        return self.read([version]).drop("version")
+        writer.parquet(folder, "overwrite", partitionBy="bucket")
+        return self.spark.read.schema(self.schema).parquet(folder).select(*self.columns)
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, or of all complete ones, each with its `version`."""
+    def read(self, places: Collection[Place] | None = None) -> DataFrame:
+        """The rows in these places, or in all complete versions, each with its `version`."""
         schema = f"{self.schema}, version bigint"
-        versions = self.versions() if versions is None else versions
-        if not versions:
+        places = self.places() if places is None else places
+        if not places:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/version={version}" for version in versions))
+        reader = self.spark.read.schema(f"{schema}, bucket bigint").option("basePath", self.path)
+        return reader.parquet(*self.folders(places)).drop("bucket")
 
 
 class KeyedTable:
     """One row per non-null key, kept as upserts and deletions; a key's newest change wins.
 
-    Every `snapshot_every`-th version holds the whole table, which bounds how many folders a
-    reader opens. Folders older than the last snapshot are no longer needed.
+    Every `snapshot_every`-th version holds in full the buckets that changed since the last such
+    version. That bounds how many folders a reader opens, and leaves quiet buckets alone.
     """
 
     def __init__(
@@ -62,7 +97,7 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 100,
+        snapshot_every: int = 20,
     ):
         self._changes = VersionedFolder(spark, path, f"{schema}, is_deleted boolean")
         self._snapshot_every = snapshot_every
@@ -72,12 +107,12 @@ class KeyedTable:
         """The number that the next change should get."""
         return self._changes.next_version()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version."""
-        versions = [v for v in self._changes.versions() if before is None or v < before]
-        snapshots = [v for v in versions if v % self._snapshot_every == 0][-1:]
-        rows = self._changes.read(snapshots)
-        if later := [v for v in versions if v > max(snapshots, default=-1)]:
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now or as it was before a version, whole or only some buckets."""
+        needed = self._needed(before, buckets)
+        later = {place for place in needed if place[0] % self._snapshot_every}
+        rows = self._changes.read(needed - later)
+        if later:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
             changes = self._changes.read(later)
             ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
@@ -87,7 +122,7 @@ class KeyedTable:
         return rows.where("NOT is_deleted").select(*self.columns)
 
     def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
-        """Store `rows` and drop the other keys in `delete`; returns the rows that were written."""
+        """Store `rows` and drop the other keys in `delete`; returns the rows that were stored."""
         changes = rows.select(*self.columns, F.lit(False).alias("is_deleted"))
         if delete is not None:
             gone = delete.select(*self.key, F.lit(True).alias("is_deleted"))
@@ -105,14 +140,27 @@ class KeyedTable:
             version, changed.selectExpr(*self.key, "new.*", "new IS NULL AS is_deleted")
         )
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last change needs."""
+        in_use = self._needed(None) | self._needed(self.next_version() - 1)
+        return self._changes.folders(self._changes.places() - in_use)
+
+    def _needed(self, before: int | None, buckets: Collection[int] | None = None) -> set[Place]:
+        """Each bucket's last snapshot, and its changes since."""
+        places = sorted(p for p in self._changes.places(buckets) if before is None or p[0] < before)
+        since = {bucket: version for version, bucket in places if not version % self._snapshot_every}
+        return {(version, bucket) for version, bucket in places if version >= since.get(bucket, 0)}
+
     def _commit(self, version: int, changes: DataFrame) -> DataFrame:
         if version and version % self._snapshot_every == 0:
             changes = materialize(changes)
-            unchanged = self.read(before=version).join(changes, self.key, "anti")
-            kept = unchanged.withColumn("is_deleted", F.lit(False))
-            changes = kept.unionByName(changes.where("NOT is_deleted"))
-        written = self._changes.write(changes, version)
-        return written.where("NOT is_deleted").select(*self.columns)
+            moved = {bucket for v, bucket in self._needed(version) if v % self._snapshot_every}
+            stored = self.read(version, moved | buckets_in(changes))
+            kept = stored.join(changes, self.key, "anti").withColumn("is_deleted", F.lit(False))
+            self._changes.write(kept.unionByName(changes), version)
+        else:
+            changes = self._changes.write(changes, version)
+        return changes.where("NOT is_deleted").select(*self.columns)
 
 
 class CatalogedStore:
@@ -136,12 +184,13 @@ class CatalogedStore:
             name: VersionedFolder(spark, f"{path}/{name}", schema) for name, schema in parts.items()
         }
 
-    def read(self, part: str) -> DataFrame:
-        """The current rows of one part."""
-        folder = self.parts[part]
-        current = self.catalog.read().selectExpr(self.unit, "data_version AS version")
-        uncommitted = self.catalog.next_version()
-        stored = folder.read([version for version in folder.versions() if version < uncommitted])
+    def read(self, part: str, units: DataFrame | None = None) -> DataFrame:
+        """The current rows of one part, for some units or all, from the places that hold them."""
+        folder, entries = self.parts[part], self.catalog.read()
+        if units is not None:
+            entries = entries.join(units.select(self.unit).distinct(), self.unit, "semi")
+        stored = folder.read(self._places_of(entries) & folder.places())
+        current = entries.selectExpr(self.unit, "data_version AS version")
         keys = [self.unit, "version"]
         rows = salted_join(stored, current, keys, "semi", spread_by=folder.columns[:2])
         return rows.select(*folder.columns)
@@ -152,8 +201,31 @@ class CatalogedStore:
         self.catalog.upsert(version, pointed, delete)
 
     def compact(self) -> None:
-        """Copy all current rows into one version, after which no older part folder is needed."""
-        version = self.catalog.next_version()
-        for name, folder in self.parts.items():
-            folder.write(self.read(name), version)
-        self.commit(version, self.catalog.read())
+        """Copy the current rows out of the places that also hold replaced or deleted ones."""
+        version, entries = self.catalog.next_version(), self.catalog.read()
+        in_use = self._places_of(entries)
+        stale: set[Place] = set()
+        for folder in self.parts.values():
+            stored = folder.read(in_use & folder.places())
+            units = stored.selectExpr(self.unit, "version AS data_version").distinct()
+            stale |= self._places_of(units.join(entries, units.columns, "anti"))
+        if stale:
+            records = [{"data_version": number, "bucket": bucket} for number, bucket in stale]
+            places = small_table(entries.sparkSession, records, "data_version long, bucket long")
+            moving = entries.select("*", bucket_of(entries)).join(places, places.columns, "semi")
+            for name, folder in self.parts.items():
+                folder.write(self.read(name, moving), version)
+            self.commit(version, moving)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders without a current row. After `compact`, no others hold an outdated one."""
+        in_use, uncommitted = self._places_of(self.catalog.read()), self.catalog.next_version()
+        return self.catalog.obsolete_folders() + [
+            path
+            for part in self.parts.values()
+            for path in part.folders(p for p in part.places() - in_use if p[0] < uncommitted)
+        ]
+
+    @staticmethod
+    def _places_of(entries: DataFrame) -> set[Place]:
+        return set(map(tuple, entries.select("data_version", bucket_of(entries)).distinct().collect()))

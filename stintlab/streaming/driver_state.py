@@ -40,7 +40,7 @@ class DriverState(LiveView):
     def update(self, batch: DataFrame, version: int) -> None:
         touched = Touched(batch)
 
-        stored = touched.rows(self._by_car.read(before=version), CAR)
+        stored = touched.read(self._by_car, version, CAR)
         laps = batch.unionByName(stored.select(*batch.columns)).distinct()
         weather = touched.rows(self._weather, spread_by="clock_ms")
         cars = with_nearest_weather(laps, weather, TEMPERATURES).withColumns(
@@ -48,8 +48,8 @@ class DriverState(LiveView):
         )
         self._by_car.replace(version, stored, cars)
 
-        stored = touched.rows(self._by_field.read(before=version), FIELD)
-        fields = touched.rows(self._by_car.read().select(*LAP, "lap_time_ms"), FIELD)
+        stored = touched.read(self._by_field, version, FIELD)
+        fields = touched.read(self._by_car, keys=FIELD).select(*LAP, "lap_time_ms")
         self._by_field.replace(version, stored, with_positions(fields))
 
     def read(self) -> DataFrame:

@@ -57,7 +57,8 @@ class FileIngest(LiveView):
 
     def _load(self, files: DataFrame, version: int) -> DataFrame:
         """Store the files' laps and broken lines, and count both per folder."""
-        rows, rejected = archive.parse_csv(files, archive.LAP_LAYOUT)
+        whole_files = files.withColumn("lines_before", F.lit(0))
+        rows, rejected = archive.parse_csv(whole_files, archive.LAP_LAYOUT)
         laps = self.store.parts["laps"].write(archive.with_plain_seconds(rows), version)
         broken = self.store.parts["quarantine"].write(rejected, version)
         counts = (

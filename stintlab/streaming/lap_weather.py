@@ -1,10 +1,12 @@
 """Laps matched with their nearest weather sample while both are still arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintlab.functions.laps import is_racing_lap
-from stintlab.keys import LAP
-from stintlab.operators.weather import distinct_samples, with_nearest_weather
+from stintlab.keys import LAP, SESSION
+from stintlab.operators.skew import join_sessions
+from stintlab.operators.weather import distinct_samples, sample_spans, with_nearest_weather
 from stintlab.sources.versioned import KeyedTable
 from stintlab.streaming.view import LiveView, Touched
 
@@ -21,7 +23,7 @@ class LapWeather(LiveView):
     """Follows a stream of laps and one of weather; either may run ahead.
 
     A stream-to-stream join cannot take a match back, so both streams feed one query. A batch
-    matches its own laps, and again the stored laps of the sessions that got new samples.
+    matches its own laps, and again the stored laps within reach of its new samples.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,10 +40,16 @@ class LapWeather(LiveView):
 
     def update(self, batch: DataFrame, version: int) -> None:
         new_laps, new_samples = batch.where("is_lap"), batch.where("NOT is_lap")
-        self._samples.upsert(version, distinct_samples(new_samples, READINGS))
-        samples = Touched(batch).rows(self._samples.read(), spread_by="clock_ms")
+        added = self._samples.upsert(version, distinct_samples(new_samples, READINGS))
+        touched = Touched(batch)
+        samples = touched.read(self._samples, spread_by="clock_ms")
 
-        stored = Touched(new_samples).rows(self._matches.read(before=version))
+        new_spans = sample_spans(samples).join(added, self._samples.key, "semi")
+        reach = new_spans.groupBy(*SESSION).agg(
+            F.min("from_ms").alias("from_ms"), F.max("until_ms").alias("until_ms")
+        )
+        stored = join_sessions(touched.read(self._matches, version), reach)
+        stored = stored.where("clock_ms BETWEEN from_ms AND until_ms")
         laps = new_laps.select(*LAP, "clock_ms").union(stored.select(*LAP, "clock_ms")).distinct()
         self._matches.replace(version, stored, with_nearest_weather(laps, samples, READINGS))
 

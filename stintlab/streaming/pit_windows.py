@@ -39,8 +39,8 @@ class PitWindows(LiveView):
     def update(self, batch: DataFrame, version: int) -> None:
         measured = stint_wear(batch.select(*STINT, F.inline("laps")))
         touched = Touched(self._stints.upsert(version, measured))
-        stored = touched.rows(self._windows.read(before=version), spread_by="compound")
-        self._windows.replace(version, stored, find_pit_windows(touched.rows(self._stints.read())))
+        stored = touched.read(self._windows, version, spread_by="compound")
+        self._windows.replace(version, stored, find_pit_windows(touched.read(self._stints)))
 
     def read(self) -> DataFrame:
         return self._windows.read()

@@ -10,9 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stintlab.keys import SESSION
 from stintlab.operators.skew import salted_join
+from stintlab.sources.versioned import KeyedTable, buckets_in
+from stintlab.sources.workspace import cached, configured
 
 # Up to this many sessions are named in a filter, which lets Parquet skip the others' row groups.
 MAX_LISTED_SESSIONS = 200
+# Late rows always count, so a stream's state only grows. It is kept on disk, off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 class LiveView(ABC):
@@ -44,7 +54,13 @@ class LiveView(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).foreachBatch(self.update).start()
+
+        def update(batch: DataFrame, version: int) -> None:
+            with cached(batch):
+                self.update(batch, version)
+
+        with configured(self.spark, STATE_SETTINGS):
+            return writer.trigger(**trigger).foreachBatch(update).start()
 
     def follow(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """`start`, wait until the query ends, and return the table."""
@@ -58,6 +74,16 @@ class Touched:
     def __init__(self, batch: DataFrame):
         self._batch = batch
 
+    def read(
+        self,
+        table: KeyedTable,
+        before: int | None = None,
+        keys: Sequence[str] = SESSION,
+        spread_by: str = "driver",
+    ) -> DataFrame:
+        """`rows` of a table as it is or was `before` a version, from the batch's buckets only."""
+        return self.rows(table.read(before, self._buckets), keys, spread_by)
+
     def rows(
         self, stored: DataFrame, keys: Sequence[str] = SESSION, spread_by: str = "driver"
     ) -> DataFrame:
@@ -70,6 +96,10 @@ class Touched:
         matching = salted_join(stored, touched, keys, "semi", spread_by=[spread_by])
         return matching.select(*stored.columns)
 
+    @cached_property
+    def _buckets(self) -> set[int]:
+        return buckets_in(self._batch)
+
     @cached_property
     def _sessions(self) -> list[int]:
         """The batch's sessions, or just enough of them to show that there are too many to list."""
