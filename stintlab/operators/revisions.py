@@ -29,16 +29,23 @@ def revised_laps(laps: DataFrame, revisions: DataFrame) -> DataFrame:
     return untouched.unionByName(last.where("NOT withdrawn").select(*untouched.columns))
 
 
-def as_revisable(laps: DataFrame) -> DataFrame:
-    """Distinct published laps in `REVISABLE_SCHEMA`, not yet revised."""
-    return laps.selectExpr(
-        *LAP,
-        *REVISED_COLUMNS,
-        "is_accurate",
-        "true AS was_published",
-        "false AS withdrawn",
-        "CAST(NULL AS timestamp_ntz) AS revised_at",
-        "CAST(NULL AS bigint) AS revision_id",
+def arrivals(revisable: DataFrame, laps: DataFrame) -> DataFrame:
+    """The rows to upsert into `revisable` for the distinct published `laps` that it has not seen.
+
+    A lap whose revision came first keeps the revised values, and now counts as published.
+    """
+    stored = F.struct("was_published", "withdrawn", *_STAMP, *REVISED_COLUMNS).alias("stored")
+    return (
+        laps.join(revisable.select(*LAP, stored), LAP, "left")
+        .where("stored.was_published IS NOT TRUE")
+        .selectExpr(
+            *LAP,
+            *(f"if(stored IS NULL, {name}, stored.{name}) AS {name}" for name in REVISED_COLUMNS),
+            "is_accurate",
+            "true AS was_published",
+            "stored.withdrawn IS TRUE AS withdrawn",
+            *(f"stored.{name}" for name in _STAMP),
+        )
     )
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintlab.keys import LAP, SESSION
-from stintlab.operators import commands, revisions
+from stintlab.operators import commands, requests, revisions
+from stintlab.operators.answers import answer_requests
 from stintlab.operators.skew import salted_join
 from stintlab.operators.stints import find_pit_windows, stint_wear
 from stintlab.plans import inputs
+from stintlab.plans.requests import quarantine
 from stintlab.sources.session_store import SessionStore
 from stintlab.sources.tables import Tables, racing_laps
 from stintlab.sources.versioned import KeyedTable
@@ -84,20 +86,41 @@ def apply_session_commands(
     )
 
 
+def answer_from_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Answer history, stint, head-to-head and pit requests from the session store alone.
+
+    With `store_dir`, only the two request tables are read from `data_dir`, and the store is left
+    as it is. Without it, a store is first built from the session commands. Invalid pit requests
+    go to `output_dir/quarantine`, with their violations.
+    """
+    tables, store = Tables(spark, data_dir), _store(spark, store_dir)
+    if not store_dir:
+        apply_session_commands(spark, data_dir, store.path)
+    views, pit_requests = tables.read("view_requests"), tables.read("pit_requests")
+    folder = output_folder(spark, output_dir, "answer_from_store")
+    quarantine(pit_requests, requests.PIT_RULES, folder)
+
+    valid = requests.only_valid(pit_requests, requests.PIT_RULES)
+    sessions = materialize(views.select(*SESSION).union(valid.select(*SESSION)).distinct())
+    stored = {name: store.read(name, sessions) for name in store.parts}
+    return answer_requests(views, valid, store.catalog.read(), **stored)
+
+
 def merge_lap_revisions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """The stored lap table after corrected, added and withdrawn laps are merged into it.
 
-    The first run fills the table from `laps`. After that only changed laps are written, and
-    revisions may come in any batches and any order.
+    Each run writes only the laps that are new or changed. Laps and revisions may come in any
+    batches and any order, a revision even before its lap.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, store_dir, "lap_table")
     table = KeyedTable(spark, folder, revisions.REVISABLE_SCHEMA, LAP)
-    if table.next_version() == 0:
-        published = tables.laps(*revisions.REVISED_COLUMNS, "is_accurate")
-        table.upsert(0, revisions.as_revisable(published))
+    published = tables.laps(*revisions.REVISED_COLUMNS, "is_accurate")
+    table.upsert(table.next_version(), revisions.arrivals(table.read(), published))
     changes = revisions.changes(table.read(), tables.read("lap_revisions"))
     table.upsert(table.next_version(), changes)
     return revisions.standing_laps(table.read())

@@ -1,6 +1,12 @@
 """The results of the store jobs on an empty store, in DuckDB SQL."""
 
 from stintlab.plans.pace_sql import DISTINCT_LAPS_SQL, RACING_LAPS_SQL
+from stintlab.plans.requests_sql import (
+    COMPARE_DRIVERS_SQL,
+    LAP_HISTORY_SQL,
+    PIT_REQUEST_EVIDENCE_SQL,
+    STINT_LOOKUP_SQL,
+)
 from stintlab.plans.stints_sql import PIT_WINDOWS_SQL, STINT_DEGRADATION_SQL
 
 SESSION_CATALOG_SQL = f"""
@@ -62,3 +68,33 @@ SELECT command_id, c.session_id,
 FROM session_commands c LEFT JOIN accepted a USING (command_id)
 LEFT JOIN ends ON ends.session_id = c.session_id LEFT JOIN sizes ON sizes.session_id = c.session_id
 """
+
+STORED_ANSWERS_SQL = f"""
+WITH evidence AS ({PIT_REQUEST_EVIDENCE_SQL}),
+loaded AS (SELECT DISTINCT session_id, stored_at_end FROM ({COMMAND_OUTCOMES_SQL})),
+asked AS (
+    SELECT kind, request_id, stored_at_end IS TRUE AS is_loaded
+    FROM (SELECT kind, request_id, session_id FROM view_requests
+          WHERE kind IN ('history', 'stint', 'compare')
+          UNION ALL
+          SELECT 'pit', request_id, session_id FROM pit_requests SEMI JOIN evidence USING (request_id))
+    LEFT JOIN loaded USING (session_id)),
+answers AS (
+    SELECT 'history' AS kind, request_id, list(lap_number ORDER BY lap_number) AS lap_numbers,
+           list(lap_time_s ORDER BY lap_number) AS lap_times_s,
+           list(track_temp ORDER BY lap_number) AS track_temps
+    FROM ({LAP_HISTORY_SQL}) GROUP BY request_id
+    UNION ALL BY NAME
+    SELECT 'stint' AS kind, request_id, list(stint ORDER BY stint) AS stint_numbers,
+           list(degradation_per_lap_s ORDER BY stint) AS degradations
+    FROM ({STINT_LOOKUP_SQL}) GROUP BY request_id
+    UNION ALL BY NAME
+    SELECT 'compare' AS kind, request_id, avg_1, avg_2, best_1, best_2 FROM ({COMPARE_DRIVERS_SQL})
+    UNION ALL BY NAME
+    SELECT 'pit' AS kind, request_id, last_lap_s, trend, window_start, window_end
+    FROM evidence WHERE status = 'ok')
+SELECT kind, request_id, coalesce(found, if(is_loaded, 'no_data', 'not_loaded')) AS status,
+       a.* EXCLUDE (kind, request_id, is_loaded, found)
+FROM asked LEFT JOIN (SELECT *, true AS is_loaded, 'ok' AS found FROM answers) a
+    USING (kind, request_id, is_loaded)
+"""

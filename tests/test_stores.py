@@ -1,12 +1,17 @@
 """Stored tables under repeats, stops and changes in any order."""
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from stintlab.keys import LAP
 from stintlab.plans import store, store_sql
+from stintlab.plans.pace_sql import RACING_LAPS_SQL
 from stintlab.sources.session_store import SessionStore
-from stintlab.sources.versioned import KeyedTable
+from stintlab.sources.versioned import SESSIONS_PER_BUCKET, KeyedTable
+from stintlab.streaming.view import Touched
 from tests.support import NOON, assert_matches_sql, deliver, frame, lap, session
 
 
@@ -51,15 +56,78 @@ def test_a_session_is_replaced_wholly_or_not_at_all(spark, tmp_path, monkeypatch
     assert [row.lap_time_s for row in stored.read("laps").collect()] == [90.0] * 7
 
 
-def test_revisions_give_the_same_table_when_the_older_one_comes_last(spark, tmp_path):
+def test_laps_and_revisions_give_the_same_table_in_any_order(spark, tmp_path):
     def revision(number: int, lap_number: int, withdrawn: bool) -> dict:
         stamp = {"revision_id": number, "revised_at": NOON + timedelta(hours=number)}
         return lap(1, "A", lap_number, 80_000 + number, withdrawn=withdrawn, **stamp)
 
-    deliver(tmp_path, "laps", [lap(1, "A", n, 90_000) for n in (1, 2, 3)])
-    first = [revision(9, 1, True), revision(2, 2, True)]
+    first = [revision(9, 1, True), revision(2, 2, True), revision(4, 5, False), revision(5, 7, True)]
     second = [revision(1, 1, False), revision(8, 2, False), revision(3, 4, False)]
-    for batch in (first, second):
+    for numbers, batch in (((1, 2, 3), first), ((3, 5, 6, 7), second)):
+        deliver(tmp_path, "laps", [lap(1, "A", n, 90_000) for n in numbers])
         deliver(tmp_path, "lap_revisions", batch)
         merged = store.merge_lap_revisions(spark, str(tmp_path), str(tmp_path / "table"))
     assert_matches_sql(merged, store_sql.MERGED_LAPS_SQL, tmp_path)
+
+
+def test_a_batch_reads_and_rewrites_no_more_with_ten_times_the_history(spark, tmp_path):
+    schema, opened = "session_id bigint, driver string, laps int", []
+    batch = frame(spark, schema, (3, "A", 2))
+    for buckets in (1, 10):
+        table = KeyedTable(spark, str(tmp_path / str(buckets)), schema, ["session_id", "driver"], 1)
+        history = spark.range(buckets * SESSIONS_PER_BUCKET)
+        table.upsert(0, history.selectExpr("id AS session_id", "'A' AS driver", "1 AS laps"))
+        table.upsert(1, batch)
+        touched = Touched(batch).read(table)
+        assert touched.collect() == batch.collect()
+        read = [Path(file.removeprefix("file:")) for file in touched.inputFiles()]
+        written = list((tmp_path / str(buckets) / "version=1").rglob("*.parquet"))
+        opened.append(sum(pq.read_metadata(file).num_rows for file in read + written))
+        assert table.read().count() == buckets * SESSIONS_PER_BUCKET
+    assert opened == [2 * SESSIONS_PER_BUCKET] * 2
+
+
+def test_a_reload_stores_the_revised_laps(spark, odd_data, tmp_path):
+    store.reload_revised_sessions(spark, odd_data, str(tmp_path))
+    revised = f"""
+        SELECT session_id, driver, lap_number, lap_time_ms FROM ({store_sql.MERGED_LAPS_SQL})
+        SEMI JOIN race_sessions USING (session_id) WHERE lap_time_ms BETWEEN 70001 AND 119999"""
+    laps = SessionStore(spark, str(tmp_path)).read("laps")
+    assert_matches_sql(laps.select(*LAP, "lap_time_ms"), revised, odd_data)
+
+
+def test_a_deleted_session_is_not_answered_and_can_be_freed(spark, tmp_path):
+    def command(number: int, session_id: int, action: str) -> dict:
+        return {"command_id": number, "session_id": session_id, "action": action, "issued_at": NOON}
+
+    folder = tmp_path / "store"
+    deliver(tmp_path, "race_sessions", [session(1), session(2)])
+    deliver(tmp_path, "laps", [lap(s, "A", n, 90_000 + n) for s in (1, 2) for n in (1, 2, 3)])
+    deliver(tmp_path, "weather", [])
+    for commands in ([command(1, 1, "load"), command(2, 2, "load")], [command(3, 2, "delete")]):
+        deliver(tmp_path, "session_commands", commands)
+        store.apply_session_commands(spark, str(tmp_path), str(folder))
+
+    stored = SessionStore(spark, str(folder))
+    stored.compact()
+    remaining = f"SELECT session_id, driver, lap_number FROM ({RACING_LAPS_SQL}) WHERE session_id = 1"
+    assert_matches_sql(stored.read("laps").select(*LAP), remaining, tmp_path)
+    obsolete = {Path(path.removeprefix("file:")) for path in stored.obsolete_folders()}
+    needed = [f for f in (folder / "laps").rglob("*.parquet") if f.parent not in obsolete]
+    assert {n for file in needed for n in pq.read_table(file)["session_id"].to_pylist()} == {1}
+
+    cars = [(1, "A"), (1, "B"), (2, "A")]
+    views = [
+        {"request_id": n, "kind": "history", "session_id": s, "driver": driver, "start_lap": 2}
+        for n, (s, driver) in enumerate(cars)
+    ]
+    deliver(tmp_path / "asked", "view_requests", views)
+    deliver(tmp_path / "asked", "pit_requests", [])
+    files = sorted(folder.rglob("*"))
+    answers = store.answer_from_store(spark, str(tmp_path / "asked"), str(folder))
+    assert sorted(row[1:6] for row in answers.collect()) == [
+        (0, "ok", [2, 3], [90.002, 90.003], [None, None]),
+        (1, "no_data", None, None, None),
+        (2, "not_loaded", None, None, None),
+    ]
+    assert sorted(folder.rglob("*")) == files
