@@ -1,7 +1,8 @@
 """The results of the file jobs, in DuckDB SQL."""
 
-from stintlab.plans.pace_sql import DISTINCT_LAPS_SQL
+from stintlab.plans.pace_sql import DISTINCT_LAPS_SQL, LAPS_WITH_WEATHER_SQL
 from stintlab.plans.stints_sql import PIT_WINDOWS_SQL, STINT_DEGRADATION_SQL
+from stintlab.plans.store_sql import SESSION_CATALOG_SQL
 
 NEWEST_FILES_SQL = """
 SELECT * FROM session_files
@@ -119,3 +120,13 @@ LEFT JOIN (SELECT session_id, count(DISTINCT clock_ms) AS samples FROM weather G
     USING (session_id)
 GROUP BY ALL
 """
+
+PROCESSED_EXPORTS_SQL = f"""
+WITH temperatures AS (
+    SELECT session_id, avg(track_temp) AS mean_track_temp
+    FROM ({LAPS_WITH_WEATHER_SQL}) GROUP BY ALL)
+SELECT session_id, e.session_key, lap_rows, weather_rows, e.stints AS strategy_entries,
+       total_lap_ms, total_laps AS kept_laps, c.stints, windows, mean_track_temp
+FROM ({EXPORT_RAW_SESSIONS_SQL}) e JOIN ({SESSION_CATALOG_SQL}) c USING (session_id)
+LEFT JOIN temperatures USING (session_id)
+"""

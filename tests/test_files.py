@@ -2,13 +2,15 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from stintlab.operators.advisor import parse_decisions
-from stintlab.plans.files import export_raw_sessions
+from stintlab.plans import files, requests
+from stintlab.plans.requests_sql import VALIDATE_REQUESTS_SQL
 from stintlab.sources import archive, exports
 from stintlab.sources.workspace import small_table
-from tests.support import deliver, frame, lap, session
+from tests.support import deliver, frame, lap, run_sql, session
 
 
 def test_only_one_well_typed_json_object_is_a_usable_reply(spark):
@@ -36,7 +38,8 @@ def test_stint_sheets_are_typed_and_rejected_as_a_whole(spark, tmp_path):
     for folder, text in sheets.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / archive.STRATEGY_FILE).write_text(text)
-    rows, rejected = archive.parse_stint_sheets(archive.files_on_disk(spark, str(tmp_path)))
+    found = archive.files_on_disk(spark, str(tmp_path), archive.STRATEGY_FILE)
+    rows, rejected = archive.parse_stint_sheets(found)
     assert rows.collect() == [("gö od+1", "A", 1, None, "NaN", None, None, None, None)]
     assert {row.folder for row in rejected.collect()} == {"cut", "no list", "no stint"}
 
@@ -47,11 +50,12 @@ def test_an_export_holds_the_exact_text_and_replaces_the_one_before(spark, tmp_p
         deliver(tmp_path / data, "race_sessions", [session(1)])
         deliver(tmp_path / data, "laps", laps * 2)
         deliver(tmp_path / data, "weather", weather)
-        export_raw_sessions(spark, str(tmp_path / data), str(tmp_path / "out"))
+        files.export_raw_sessions(spark, str(tmp_path / data), str(tmp_path / "out"))
         folder = tmp_path / "out" / "session_id=1"
         assert (folder / "table=weather").exists() == bool(weather)
 
-    [lap_file], [sheet] = folder.glob("table=lap_times/*.csv"), folder.glob("*.txt")
+    [lap_file] = folder.glob("table=lap_times/*.csv")
+    [sheet] = folder.glob("table=tire_strategies/*.txt")
     assert lap_file.read_text().splitlines() == [
         "Time,Driver,LapTime,LapNumber,Stint,Compound,TyreLife,TrackStatus,IsPersonalBest",
         "0 days 00:01:30.000000,A,0 days 00:01:31.251000,1,1,SOFT ,1,,",
@@ -69,10 +73,66 @@ def test_processed_files_read_back_exactly(spark, tmp_path):
         for n, c in enumerate(compounds)
     ]
     stints = small_table(spark, records, f"session_id string, {exports.STINT_FILE_SCHEMA}")
-    document = F.lit('{"session_key": "text", "MEDIUM ": [3, 9]}').alias("document")
-    exports.replace_folders(stints.select("session_id", document).distinct(), str(tmp_path))
-    exports.add_stint_wear(stints, str(tmp_path))
+    sessions = stints.select("session_id").distinct()
+    windows = sessions.withColumn("line", F.lit('{"session_key": "text", "MEDIUM ": [3, 9]}'))
+    tables = {
+        exports.STINT_TABLE: exports.stint_table(stints),
+        exports.WINDOW_TABLE: exports.Table(windows),
+    }
+    exports.write_export(str(tmp_path), sessions, tables)
 
     read = exports.read_processed(spark, str(tmp_path)).sort("stint").collect()
     assert [row[:-2] for row in read] == stints.collect()
     assert [row.window_end for row in read] == [None, 9, None, None, None]
+
+
+def test_a_crowded_session_has_one_sheet_and_reads_back_in_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "PART_LINES", 1000)
+    drivers = [f"D{number:04}" for number in range(2100)]
+    deliver(tmp_path, "race_sessions", [session(1)])
+    deliver(tmp_path, "laps", [lap(1, driver, 1, 90_001) for driver in drivers])
+    deliver(tmp_path, "weather", [{"session_id": 1, "clock_ms": 5, "wind_speed": 1e-5}])
+    data, root = str(tmp_path), str(tmp_path / "out")
+    [report] = files.export_raw_sessions(spark, data, root).collect()
+    assert report[2:] == (2100, 2100, 2100 * 90_001, 2100, 1)
+    [sheet] = (tmp_path / "out").rglob("*.txt")
+    assert list(json.loads(sheet.read_text())) == drivers
+
+    laps = files.read_lap_files(spark, data, archive_dir=root).collect()
+    assert sorted((row.line_no, row.driver) for row in laps) == list(enumerate(drivers, start=2))
+    stints = files.read_strategy_files(spark, data, archive_dir=root).collect()
+    assert sorted(row.driver for row in stints) == drivers
+    [sample] = files.read_weather_files(spark, data, archive_dir=root).collect()
+    assert (sample.folder, sample.clock_s, sample.wind_speed) == ("1", 0.005, 1e-5)
+
+
+def test_an_export_that_fails_leaves_the_one_before(spark, tmp_path):
+    sessions = spark.range(1).toDF("session_id")
+
+    def export(value) -> None:
+        exports.write_export(str(tmp_path), sessions, {"t": exports.Table(sessions, [], [value])})
+
+    export(F.lit("old").alias("value"))
+    with pytest.raises(Exception, match="stopped"):
+        export(F.raise_error("stopped").cast("string").alias("value"))
+    assert exports.read_table(spark, str(tmp_path), "t", "value string").collect() == [("0", "old")]
+
+
+def test_broken_lines_are_set_aside_with_their_numbers(spark, tmp_path):
+    (tmp_path / "tree" / "f").mkdir(parents=True)
+    (tmp_path / "tree" / "f" / archive.LAP_FILE).write_text("Driver,LapNumber\nA,1\n\nA,2,x\n")
+    rows = files.read_lap_files(spark, "", str(tmp_path), str(tmp_path / "tree"))
+    assert [(row.line_no, row.lap_number) for row in rows.collect()] == [(2, 1)]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).collect() == [("f", 4, "A,2,x")]
+
+
+def test_invalid_requests_are_set_aside_with_their_violations(spark, odd_data, tmp_path):
+    invalid = run_sql(f"SELECT * FROM ({VALIDATE_REQUESTS_SQL}) WHERE NOT valid", odd_data)
+    expected = sorted((r["source"], r["request_id"], r["violations"]) for r in invalid.to_pylist())
+    requests.validate_requests(spark, odd_data, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "requests" / "outcome=quarantined"))
+    assert sorted(written.select("source", "request_id", "violations").collect()) == expected
+
+    requests.undercut_evidence(spark, odd_data, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "quarantine")).select("request_id", "violations")
+    assert sorted(written.collect()) == [row[1:] for row in expected if row[0] == "undercut"] != []
