@@ -12,7 +12,7 @@ from stintlab.functions.numbers import round_half_up, seconds
 from stintlab.keys import CAR, SESSION
 from stintlab.operators.lookups import with_both_cars
 from stintlab.operators.pace import car_pace
-from stintlab.operators.skew import join_sessions
+from stintlab.operators.skew import join_requests, join_sessions
 from stintlab.operators.stints import stint_wear
 
 COMPARED = {
@@ -80,6 +80,40 @@ def compare_with_baseline(figures: DataFrame) -> DataFrame:
     )
 
 
+def compare_requested(requests: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each request's `driver` against its `other_driver`, or else against the gentlest rival.
+
+    Gives the `status`, and where that is 'ok' the `baseline_driver`, the differences, their effect
+    on a race and both styles. `own` and `other` are the two cars' figures.
+    """
+    defaults = with_gentlest_rival(figures).selectExpr(*CAR, "baseline.driver AS gentlest")
+    named = join_requests(requests, defaults, CAR, "left").selectExpr(
+        "request_id", *CAR, "coalesce(other_driver, gentlest) AS baseline_driver"
+    )
+    status = (
+        F.when(F.col("own").isNull(), "no_driver_data")
+        .when(F.col("other").isNull(), "no_baseline_data")
+        .otherwise("ok")
+    )
+    differences = {name: F.expr(f"own.{each} - other.{each}") for name, each in COMPARED.items()}
+    pace, wear = differences["pace_diff"], differences["degradation_diff"]
+    findings = {
+        "baseline_driver": F.col("baseline_driver"),
+        **differences,
+        **styles.strategy_impact(pace, wear),
+        "style": styles.against_driver(pace, wear),
+        "baseline_style": styles.against_driver(-pace, -wear),
+    }
+    return with_both_cars(named, figures, other="baseline_driver", how="left").select(
+        "request_id",
+        status.alias("status"),
+        *(F.when(status == "ok", value).alias(name) for name, value in findings.items()),
+        *CAR,
+        "own",
+        "other",
+    )
+
+
 def label_pairs(requests: DataFrame, figures: DataFrame) -> DataFrame:
     """Style labels for `driver` and `other_driver` of each request, against each other."""
     pace, wear = F.col("pace_diff"), F.col("degradation_diff")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlab.keys import CAR
 from stintlab.operators import styles
 from stintlab.plans import inputs
 from stintlab.sources.tables import Tables
@@ -39,6 +40,21 @@ def driving_style_report(
     return publish(_as_doubles(report), f"{folder}/comparisons", "json")
 
 
+def style_vs_baseline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The full style comparison that each head-to-head request asks for, and what it means.
+
+    A request that names no other driver is compared with the session's gentlest. The comparisons
+    are also exported as JSON lines to `output_dir/comparisons`, with both drivers' figures.
+    """
+    requests = inputs.views(Tables(spark, data_dir), "compare")
+    figures = materialize(styles.measure_styles(_laps(spark, data_dir)))
+    compared = _as_doubles(styles.compare_requested(requests, figures))
+    folder = output_folder(spark, output_dir, "style_vs_baseline")
+    return publish(compared, f"{folder}/comparisons", "json").drop(*CAR, "own", "other")
+
+
 def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).racing_laps(*inputs.TIRE)
 

@@ -88,3 +88,32 @@ SELECT session_id, driver, baseline_driver, p::DOUBLE AS pace_diff, d::DOUBLE AS
        (50 * p + cost)::DOUBLE AS race_time_delta_s
 FROM pairs
 """
+
+STYLE_VS_BASELINE_SQL = f"""
+WITH figures AS ({EXACT_STYLE_METRICS_SQL}),
+asked AS (
+    SELECT request_id, kind, session_id, driver,
+           coalesce(other_driver, baseline_driver) AS other_driver
+    FROM view_requests LEFT JOIN ({DRIVING_STYLE_REPORT_SQL}) USING (session_id, driver)
+    WHERE kind = 'compare'),
+labels AS (WITH view_requests AS (SELECT * FROM asked) SELECT * FROM ({STYLE_PAIR_LABELS_SQL})),
+pairs AS (
+    SELECT request_id, b.driver AS baseline_driver, a.avg_pace - b.avg_pace AS p,
+           a.avg_degradation - b.avg_degradation AS d, 11 * (d > 0)::INT AS cost,
+           a.pace_consistency - b.pace_consistency AS c,
+           a.avg_stint_length - b.avg_stint_length AS s,
+           CASE WHEN a.driver IS NULL THEN 'no_driver_data'
+                WHEN b.driver IS NULL THEN 'no_baseline_data' ELSE 'ok' END AS status
+    FROM asked r
+    LEFT JOIN figures a ON a.session_id = r.session_id AND a.driver = r.driver
+    LEFT JOIN figures b ON b.session_id = a.session_id AND b.driver = r.other_driver)
+SELECT request_id, status, baseline_driver, pace_diff, degradation_diff,
+       c::DOUBLE AS consistency_diff, s::DOUBLE AS stint_length_diff,
+       floor(abs(d) * 100)::INT AS pit_shift_laps,
+       CASE WHEN d > 0 THEN 'earlier' WHEN d <= 0 THEN 'later' END AS pit_direction,
+       cost::DOUBLE AS pit_cost_s, (50 * p - cost)::DOUBLE AS net_advantage_s,
+       CASE WHEN 50 * p < cost THEN 'Aggressive style wins'
+            WHEN 50 * p >= cost THEN 'Conservative style wins' END AS verdict,
+       (50 * p + cost)::DOUBLE AS race_time_delta_s, style, other_style AS baseline_style
+FROM pairs LEFT JOIN labels USING (request_id)
+"""

@@ -6,9 +6,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from stintlab.operators import ordering, pace, rivals, runs, stints, training
+from stintlab.operators import forecasts, ordering, pace, race_plans, rivals, runs, stints, training
 from stintlab.operators.skew import salted_join
 from stintlab.operators.weather import with_nearest_weather
+from stintlab.plans.pace import nearest_weather
+from stintlab.plans.pace_sql import NEAREST_WEATHER_SQL
 from stintlab.plans.standings_sql import LAP_RIVAL_THREATS_SQL
 from stintlab.sources.schemas import SCHEMAS
 from stintlab.sources.tables import racing_laps
@@ -51,6 +53,45 @@ def test_the_earlier_of_two_equally_near_samples_wins(spark):
     assert nearest == [60, 60, 60, 120, 120, None]
 
 
+def test_weather_is_matched_at_any_distance_from_one_scan_of_the_laps(spark, tmp_path):
+    draw = random.Random(4)
+    clocks = {1: [-(10**15), *range(0, 400, 2), 10**9, 10**15], 2: [7], 3: []}
+    times = [None, -(10**17), 10**17, 5 * 10**8 + 199, 5 * 10**8 + 200, *draw.sample(range(500), 90)]
+    deliver(tmp_path, "weather", [{"session_id": s, "clock_ms": c} for s in clocks for c in clocks[s]])
+    laps = [lap(s, "A", n, 90_000, clock_ms=time) for s in clocks for n, time in enumerate(times)]
+    deliver(tmp_path, "laps", laps)
+    matched = nearest_weather(spark, str(tmp_path))
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation" in line and "lap_" in line]) == 1
+    assert_matches_sql(matched, NEAREST_WEATHER_SQL, tmp_path)
+
+
+def test_pushing_wins_where_it_avoids_a_cliff(spark):
+    def model(history, _lap, age):
+        last = F.element_at(history, -1)
+        return last + F.when((age == 3) & (last >= 90), 0.6).otherwise(0.0)
+
+    schema = "request_id int, current_lap int, horizon int, last_lap_s double"
+    laps = forecasts.base_and_push_laps(frame(spark, schema, (1, 20, 4, 90.0)), model)
+    [row] = forecasts.weigh_push(laps).collect()
+    assert (row.base_loss_s, row.push_loss_s, row.time_delta_s) == pytest.approx((1.2, 0, -2.4))
+    assert (row.base_cliff_lap, row.push_cliff_lap, row.recommendation) == (22, None, "push")
+
+
+def test_the_stop_comes_earlier_for_the_tire_that_wears_faster(spark):
+    ended = "session_id long, driver string, stint int, compound string, pit_lap int"
+    fitted = "session_id long, event_id long, session_name string, driver string, compound string"
+    plans = race_plans.plan_single_stops(
+        frame(spark, ended, (1, "A", 1, "MEDIUM", 4), (1, "A", 2, "HARD", None), (1, "B", 1, "HARD", 3)),
+        frame(spark, f"{fitted}, slope double", (9, 1, "Practice 1", "A", "MEDIUM", 0.24)),
+        frame(spark, "session_id long, event_id long, scheduled_laps int", (1, 1, 13)),
+    )
+    assert [tuple(row[3:]) for row in sorted(plans.collect())] == [
+        pytest.approx((0.24, 0.08, 1, 3, 22 + 0.24 * 3 + 0.08 * 45, 3, 4, 4, -1)),
+        pytest.approx((0.08, 0.08, 0, 6, 22 + 0.08 * (15 + 21), 6, 6, None, None)),
+    ]
+
+
 def test_breakeven_is_the_first_lap_that_reaches_the_pit_loss(spark):
     slopes = [(0.1,), (0.4,), (22 / 820,), (0.02,), (0.0,), (-1.0,), (None,)]
     laps = runs.with_breakeven(frame(spark, "slope double", *slopes)).collect()
@@ -113,3 +154,17 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000
     assert max(sizes) < 2000
+
+
+def test_adaptive_execution_splits_a_salted_hot_key_further(spark):
+    facts = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, small_tasks):
+        joined = salted_join(facts, spark.range(9).toDF("key"), ["key"], spread_by=["id"], salts=2)
+        assert len(joined.collect()) == 20_006
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
