@@ -28,7 +28,8 @@ from stintlab.llm.bigrams import (
 )
 from stintlab.llm.expressions import ascii_lower, document_id, whole_text, words
 from stintlab.llm.pitman_yor import Sampler, State
-from stintlab.llm.tables import FREE_SHUFFLES, configured, store, text_bytes
+from stintlab.llm.tables import FREE_SHUFFLES, store, text_bytes
+from stintlab.sources.workspace import configured
 
 # With the number of restaurants, this bounds all that is collected or broadcast.
 MAX_COMMON_WORDS = 2**20

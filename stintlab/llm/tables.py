@@ -1,13 +1,12 @@
 """Intermediate tables, and look-ups in them that withstand hot keys."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.llm.expressions import unused_name
-from stintlab.sources.workspace import materialize
+from stintlab.sources.workspace import configured, materialize
 
 # The most rows of a look-up table that are broadcast, as a Spark setting.
 BROADCAST_ROWS_SETTING = "spark.stintlab.llm.broadcastRows"
@@ -25,22 +24,6 @@ LARGE_ROWS = {
 }
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Spark settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def store(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Write `rows` to the shared checkpoint folder, and free the shuffles that led to them.
 
