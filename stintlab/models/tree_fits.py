@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from operator import add, methodcaller
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +50,12 @@ def fit_trees(
 ) -> list[tuple[list[Tree], list[float]]]:
     """What `boosting.boost` gives for each fit, on a table of `rows` examples.
 
-    An example has a random bigint `key`, its feature `values`, a 0/1 `label` and the number of
-    its `part`, by which fits choose their rows.
+    An example has a random bigint `key`, its feature `values`, a 0/1 `label` and `is_validation`.
     """
     spark = examples.sparkSession
     count = math.ceil(rows / int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
-    dealt = examples.select("key", "values", "label", "part", F.pmod("key", F.lit(count)).alias("n"))
-    blocks = dealt.groupBy("n").applyInArrow(
+    dealt = examples.withColumn("block", F.pmod("key", F.lit(count)))
+    blocks = dealt.groupBy("block").applyInArrow(
         lambda some: tree_tasks.pack_block(some, edges), tree_tasks.BLOCK_SCHEMA
     )
     if count == 1:

@@ -8,28 +8,25 @@ import pyarrow as pa
 
 from stintlab.models.boosting import Block, Tree, TreeSettings, probabilities, to_bins
 
-BLOCK_SCHEMA = "keys binary, bins binary, labels binary, parts binary"
+BLOCK_SCHEMA = "keys binary, bins binary, labels binary, validation binary"
 
 
 class Fit(NamedTuple):
-    """One model to fit: the parts that it learns from, and those that only end its training."""
+    """One model to fit. Each example with label 1 weighs `positive_weight`."""
 
     settings: TreeSettings
-    training_parts: Sequence[int]
-    validation_parts: Sequence[int]
     seed: int
     positive_weight: float = 1.0
 
     def block(self, packed) -> Block:
         """This fit's view of a row that `pack_block` made."""
-        labels, parts = np.frombuffer(packed.labels, bool), np.frombuffer(packed.parts, np.int32)
-        weights = np.where(labels, self.positive_weight, 1.0)
+        labels, validates = (np.frombuffer(packed[name], bool) for name in ("labels", "validation"))
         return Block(
             bins=np.frombuffer(packed.bins, np.uint8).reshape(len(labels), -1),
             labels=labels,
             keys=np.frombuffer(packed["keys"], np.int64),
-            weights=weights * np.isin(parts, self.training_parts),
-            is_validation=np.isin(parts, self.validation_parts),
+            weights=np.where(labels, self.positive_weight, 1.0) * ~validates,
+            is_validation=validates,
             margins=np.zeros(len(labels)),
         )
 
@@ -45,7 +42,7 @@ def pack_block(examples: pa.Table, edges: list[np.ndarray]) -> pa.Table:
         "keys": examples["key"].to_numpy(),
         "bins": to_bins(as_matrix(examples["values"].combine_chunks()), edges),
         "labels": examples["label"].to_numpy() == 1,
-        "parts": examples["part"].to_numpy().astype(np.int32),
+        "validation": examples["is_validation"].to_numpy(),
     }
     return pa.table({name: [array.tobytes()] for name, array in arrays.items()})
 
