@@ -11,8 +11,8 @@ from stintlab.plans import inputs
 from stintlab.plans.requests import quarantine
 from stintlab.sources.session_store import SessionStore
 from stintlab.sources.tables import Tables, racing_laps
-from stintlab.sources.versioned import KeyedTable
-from stintlab.sources.workspace import materialize, output_folder
+from stintlab.sources.versioned import KeyedTable, buckets_in
+from stintlab.sources.workspace import materialize, output_folder, small_table
 
 
 def process_sessions(
@@ -56,7 +56,8 @@ def apply_session_commands(
     """Apply a log of load and delete commands to the session store, and report each outcome.
 
     Only the log's net effect is carried out, in one commit, so a session is processed at most
-    once however often it was asked for.
+    once however often it was asked for. Sessions that shared files with a deleted one are then
+    copied out of them, so that `compact_session_store` lists those files as obsolete.
     """
     tables, store = Tables(spark, data_dir), _store(spark, store_dir)
     sessions, stored = tables.read("race_sessions"), store.catalog.read()
@@ -65,12 +66,15 @@ def apply_session_commands(
     )
     effects = materialize(commands.net_effects(outcomes))
     dropped = effects.where("NOT ends_stored")
+    deleted = stored.join(dropped, SESSION, "semi")
     store.process(
         sessions.join(effects.where("needs_processing"), SESSION, "semi"),
         tables.read("laps"),
         tables.read("weather"),
-        delete=stored.join(dropped, SESSION, "semi"),
+        delete=deleted,
     )
+    if vacated := buckets_in(deleted):
+        store.compact(vacated)
 
     # Sessions that were loaded and deleted again never reach the catalog, so count their laps.
     passed_through = racing_laps(inputs.laps_of(tables, dropped)).groupBy(*SESSION).count()
@@ -86,6 +90,22 @@ def apply_session_commands(
     )
 
 
+def compact_session_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Separate the store's current rows from outdated ones, and list the folders that may go.
+
+    Each `folder` is relative to the store, and removing it is left to the storage's retention
+    job. Without `store_dir`, a store is first built and reloaded with the revised sessions.
+    """
+    store = _store(spark, store_dir)
+    if not store_dir:
+        reload_revised_sessions(spark, data_dir, store.path)
+    store.compact()
+    folders = [{"folder": path.removeprefix(f"{store.path}/")} for path in store.obsolete_folders()]
+    return small_table(spark, folders, "folder string")
+
+
 def answer_from_store(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

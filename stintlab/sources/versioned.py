@@ -58,11 +58,13 @@ class VersionedFolder:
         folders = matching_paths(self.spark, f"{self.path}/version=*/bucket={names}")
         found = (re.search(r"=(\d+)/bucket=(-?\d+)$", folder).groups() for folder in folders)
         complete = set(self.versions())
-        return {(int(version), int(bucket)) for version, bucket in found if int(version) in complete}
+        return {(int(v), int(bucket)) for v, bucket in found if int(v) in complete}
 
-    def folders(self, places: Iterable[Place]) -> list[str]:
-        """The paths of these places."""
-        return [f"{self.path}/version={v}/bucket={bucket}" for v, bucket in sorted(places)]
+    def unused(self, in_use: Collection[Place], before: int) -> list[str]:
+        """The folders before a version without a place in use; whole versions if possible."""
+        busy = {version for version, _ in in_use}
+        idle = [f"{self.path}/version={v}" for v in self.versions() if v < before and v not in busy]
+        return idle + self._folders(p for p in self.places() if p[0] in busy and p not in in_use)
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Write one version, replacing an earlier attempt at it, and return it as stored."""
@@ -81,7 +83,10 @@ class VersionedFolder:
         if not places:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(f"{schema}, bucket bigint").option("basePath", self.path)
-        return reader.parquet(*self.folders(places)).drop("bucket")
+        return reader.parquet(*self._folders(places)).drop("bucket")
+
+    def _folders(self, places: Iterable[Place]) -> list[str]:
+        return [f"{self.path}/version={v}/bucket={bucket}" for v, bucket in sorted(places)]
 
 
 class KeyedTable:
@@ -142,14 +147,14 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last change needs."""
-        in_use = self._needed(None) | self._needed(self.next_version() - 1)
-        return self._changes.folders(self._changes.places() - in_use)
+        last = self.next_version() - 1
+        return self._changes.unused(self._needed(None) | self._needed(last), last)
 
     def _needed(self, before: int | None, buckets: Collection[int] | None = None) -> set[Place]:
         """Each bucket's last snapshot, and its changes since."""
         places = sorted(p for p in self._changes.places(buckets) if before is None or p[0] < before)
-        since = {bucket: version for version, bucket in places if not version % self._snapshot_every}
-        return {(version, bucket) for version, bucket in places if version >= since.get(bucket, 0)}
+        since = {bucket: v for v, bucket in places if v % self._snapshot_every == 0}
+        return {(v, bucket) for v, bucket in places if v >= since.get(bucket, 0)}
 
     def _commit(self, version: int, changes: DataFrame) -> DataFrame:
         if version and version % self._snapshot_every == 0:
@@ -200,9 +205,9 @@ class CatalogedStore:
         pointed = entries.withColumn("data_version", F.lit(version).cast("bigint"))
         self.catalog.upsert(version, pointed, delete)
 
-    def compact(self) -> None:
+    def compact(self, buckets: Collection[int] | None = None) -> None:
         """Copy the current rows out of the places that also hold replaced or deleted ones."""
-        version, entries = self.catalog.next_version(), self.catalog.read()
+        version, entries = self.catalog.next_version(), self.catalog.read(buckets=buckets)
         in_use = self._places_of(entries)
         stale: set[Place] = set()
         for folder in self.parts.values():
@@ -220,12 +225,11 @@ class CatalogedStore:
     def obsolete_folders(self) -> list[str]:
         """The folders without a current row. After `compact`, no others hold an outdated one."""
         in_use, uncommitted = self._places_of(self.catalog.read()), self.catalog.next_version()
-        return self.catalog.obsolete_folders() + [
-            path
-            for part in self.parts.values()
-            for path in part.folders(p for p in part.places() - in_use if p[0] < uncommitted)
-        ]
+        of_parts = (part.unused(in_use, uncommitted) for part in self.parts.values())
+        return sum(of_parts, self.catalog.obsolete_folders())
 
     @staticmethod
     def _places_of(entries: DataFrame) -> set[Place]:
-        return set(map(tuple, entries.select("data_version", bucket_of(entries)).distinct().collect()))
+        """The places that catalog entries point at: no more than the store has folders."""
+        places = entries.select("data_version", bucket_of(entries)).distinct()
+        return set(map(tuple, places.collect()))

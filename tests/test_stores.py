@@ -61,7 +61,8 @@ def test_laps_and_revisions_give_the_same_table_in_any_order(spark, tmp_path):
         stamp = {"revision_id": number, "revised_at": NOON + timedelta(hours=number)}
         return lap(1, "A", lap_number, 80_000 + number, withdrawn=withdrawn, **stamp)
 
-    first = [revision(9, 1, True), revision(2, 2, True), revision(4, 5, False), revision(5, 7, True)]
+    first = [revision(9, 1, True), revision(2, 2, True)]
+    first += [revision(4, 5, False), revision(5, 7, True)]
     second = [revision(1, 1, False), revision(8, 2, False), revision(3, 4, False)]
     for numbers, batch in (((1, 2, 3), first), ((3, 5, 6, 7), second)):
         deliver(tmp_path, "laps", [lap(1, "A", n, 90_000) for n in numbers])
@@ -108,12 +109,17 @@ def test_a_deleted_session_is_not_answered_and_can_be_freed(spark, tmp_path):
         deliver(tmp_path, "session_commands", commands)
         store.apply_session_commands(spark, str(tmp_path), str(folder))
 
-    stored = SessionStore(spark, str(folder))
-    stored.compact()
-    remaining = f"SELECT session_id, driver, lap_number FROM ({RACING_LAPS_SQL}) WHERE session_id = 1"
-    assert_matches_sql(stored.read("laps").select(*LAP), remaining, tmp_path)
-    obsolete = {Path(path.removeprefix("file:")) for path in stored.obsolete_folders()}
-    needed = [f for f in (folder / "laps").rglob("*.parquet") if f.parent not in obsolete]
+    remaining = f"SELECT {', '.join(LAP)} FROM ({RACING_LAPS_SQL}) WHERE session_id = 1"
+    laps = SessionStore(spark, str(folder)).read("laps")
+    assert_matches_sql(laps.select(*LAP), remaining, tmp_path)
+    listed = store.compact_session_store(spark, str(tmp_path), str(folder)).collect()
+    obsolete = {folder / row.folder for row in listed}
+    needed = [f for f in (folder / "laps").rglob("*.parquet") if obsolete.isdisjoint(f.parents)]
+    assert sorted(file.as_uri() for file in needed) == sorted(
+        Path(path.removeprefix("file:")).resolve().as_uri()
+        for path in laps.inputFiles()
+        if "/laps/" in path
+    )
     assert {n for file in needed for n in pq.read_table(file)["session_id"].to_pylist()} == {1}
 
     cars = [(1, "A"), (1, "B"), (2, "A")]
