@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,23 +16,29 @@ from stintlab.session import session_builder
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of `(spark, data_dir, ...)` in a module, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every public function of `(spark, data_dir, ...)` in `stintlab.plans`, by name."""
+    """The jobs of all modules in `stintlab.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(function).parameters)
-            if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's further parameters."""
-    parser = argparse.ArgumentParser(prog="stintlab", description="Run a racing analytics job.")
+    parser = argparse.ArgumentParser(prog="stintlab", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -47,9 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, among `jobs` or else among the racing jobs."""
+    arguments = vars(build_parser(jobs or find_jobs()).parse_args(argv))
     job, result_folder = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stintlab").setLevel(logging.INFO)
