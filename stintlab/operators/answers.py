@@ -40,7 +40,10 @@ def answer_requests(
         .where("status = 'ok'")
         .select("request_id", "last_lap_s", "trend", "window_start", "window_end"),
     }
-    parts = [r.selectExpr(f"'{kind}' AS kind", "'ok' AS status", "*") for kind, r in answers.items()]
+    parts = [
+        rows.selectExpr(f"'{kind}' AS kind", "'ok' AS status", "*")
+        for kind, rows in answers.items()
+    ]
     answered = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
     asked = views.where(F.col("kind").isin(*VIEW_KINDS)).select(*_REQUEST, *SESSION)

@@ -46,8 +46,8 @@ def plan_single_stops(stints: DataFrame, curves: DataFrame, races: DataFrame) ->
             for name in RACE_COMPOUNDS
         )
     )
-    long_enough = races.where("scheduled_laps > 1").select("session_id", "event_id", "scheduled_laps")
-    starters = join_sessions(cars.where(F.col("first_compound").isin(*RACE_COMPOUNDS)), long_enough)
+    lengths = races.select("session_id", "event_id", "scheduled_laps").where("scheduled_laps > 1")
+    starters = join_sessions(cars.where(F.col("first_compound").isin(*RACE_COMPOUNDS)), lengths)
     both, starts_on_first = F.array(*RACE_COMPOUNDS), F.col("first_compound") == RACE_COMPOUNDS[0]
 
     def wear(stint: int, shift: float) -> Column:
@@ -89,7 +89,8 @@ def transfer_errors(curves: DataFrame, race_laps: DataFrame, races: DataFrame) -
         F.regr_syy(y, x).alias("yy"),
     )
     per_driver = (
-        per_run.where((F.col("laps") >= runs.MIN_FIT_LAPS) & F.col("compound").isin(*RACE_COMPOUNDS))
+        per_run.where(F.col("laps") >= runs.MIN_FIT_LAPS)
+        .where(F.col("compound").isin(*RACE_COMPOUNDS))
         .groupBy(*CAR, "compound")
         .agg(F.count("*").alias("runs"), *(F.sum(n).alias(n) for n in ("laps", "xx", "xy", "yy")))
     )

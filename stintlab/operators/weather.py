@@ -55,9 +55,8 @@ def sample_spans(samples: DataFrame) -> DataFrame:
     """Add to distinct samples their neighbours' clocks, `earlier_ms` and `later_ms`, and the span
     in which each is nearest, `from_ms` to `until_ms`. A session's outer spans are infinite."""
     in_time = Window.partitionBy(*SESSION).orderBy("clock_ms")
-    return samples.withColumns(
-        {"earlier_ms": F.lag("clock_ms").over(in_time), "later_ms": F.lead("clock_ms").over(in_time)}
-    ).selectExpr(
+    earlier, later = F.lag("clock_ms").over(in_time), F.lead("clock_ms").over(in_time)
+    return samples.withColumns({"earlier_ms": earlier, "later_ms": later}).selectExpr(
         "*",
         "coalesce((double(earlier_ms) + clock_ms) / 2 - 1, double('-inf')) AS from_ms",
         "coalesce((double(later_ms) + clock_ms) / 2 + 1, double('inf')) AS until_ms",

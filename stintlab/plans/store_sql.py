@@ -77,7 +77,8 @@ asked AS (
     FROM (SELECT kind, request_id, session_id FROM view_requests
           WHERE kind IN ('history', 'stint', 'compare')
           UNION ALL
-          SELECT 'pit', request_id, session_id FROM pit_requests SEMI JOIN evidence USING (request_id))
+          SELECT 'pit', request_id, session_id
+          FROM pit_requests SEMI JOIN evidence USING (request_id))
     LEFT JOIN loaded USING (session_id)),
 answers AS (
     SELECT 'history' AS kind, request_id, list(lap_number ORDER BY lap_number) AS lap_numbers,

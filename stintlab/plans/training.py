@@ -87,8 +87,9 @@ def pit_learning_curve(
     folder = output_folder(spark, model_dir, "pit_learning_curve")
     model = _save_classifier(examples, folder)
     _evaluate_classifier(model, examples.where("split = 'validation'"), folder, "validation")
+    best = len(model.trees)
     records = [
-        {"trees": n, "feature_rows": rows, "validation_loss": loss, "is_best": n == len(model.trees)}
+        {"trees": n, "feature_rows": rows, "validation_loss": loss, "is_best": n == best}
         for n, loss in enumerate(model.validation_losses, start=1)
     ]
     return small_table(spark, records, _CURVE_SCHEMA)

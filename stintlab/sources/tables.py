@@ -43,7 +43,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def require(self, name: str, columns: Iterable[str]) -> None:
-        """Raise a ValueError if a table's files lack columns, which `read` would fill with nulls."""
+        """Raise a ValueError if a table's files lack columns, which `read` fills with nulls."""
         stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         require_columns(stored, columns, f"the table {name}")
 

@@ -176,7 +176,8 @@ def test_a_forecaster_trained_on_the_written_set_beats_the_last_lap(spark, data_
     test = rows[rows.split == "test"].rename(columns={"actual_s": "target_s"})
     assert rows.predicted_s.notna().all() and rmse(test, "predicted_s") < rmse(test, "naive_s")
     [report] = spark.read.json(f"{folder}/report").where("split = 'test'").collect()
-    assert (report.predictions, report.rmse) == pytest.approx((len(test), rmse(test, "predicted_s")))
+    assert report.predictions == len(test)
+    assert report.rmse == pytest.approx(rmse(test, "predicted_s"))
 
 
 def test_any_saved_forecaster_is_judged_on_any_laps(spark, tmp_path):

@@ -56,8 +56,10 @@ def test_the_earlier_of_two_equally_near_samples_wins(spark):
 def test_weather_is_matched_at_any_distance_from_one_scan_of_the_laps(spark, tmp_path):
     draw = random.Random(4)
     clocks = {1: [-(10**15), *range(0, 400, 2), 10**9, 10**15], 2: [7], 3: []}
-    times = [None, -(10**17), 10**17, 5 * 10**8 + 199, 5 * 10**8 + 200, *draw.sample(range(500), 90)]
-    deliver(tmp_path, "weather", [{"session_id": s, "clock_ms": c} for s in clocks for c in clocks[s]])
+    halfway = 5 * 10**8 + 199
+    times = [None, -(10**17), 10**17, halfway, halfway + 1, *draw.sample(range(500), 90)]
+    samples = [{"session_id": s, "clock_ms": clock} for s in clocks for clock in clocks[s]]
+    deliver(tmp_path, "weather", samples)
     laps = [lap(s, "A", n, 90_000, clock_ms=time) for s in clocks for n, time in enumerate(times)]
     deliver(tmp_path, "laps", laps)
     matched = nearest_weather(spark, str(tmp_path))
@@ -81,8 +83,9 @@ def test_pushing_wins_where_it_avoids_a_cliff(spark):
 def test_the_stop_comes_earlier_for_the_tire_that_wears_faster(spark):
     ended = "session_id long, driver string, stint int, compound string, pit_lap int"
     fitted = "session_id long, event_id long, session_name string, driver string, compound string"
+    driven = [(1, "A", 1, "MEDIUM", 4), (1, "A", 2, "HARD", None), (1, "B", 1, "HARD", 3)]
     plans = race_plans.plan_single_stops(
-        frame(spark, ended, (1, "A", 1, "MEDIUM", 4), (1, "A", 2, "HARD", None), (1, "B", 1, "HARD", 3)),
+        frame(spark, ended, *driven),
         frame(spark, f"{fitted}, slope double", (9, 1, "Practice 1", "A", "MEDIUM", 0.24)),
         frame(spark, "session_id long, event_id long, scheduled_laps int", (1, 1, 13)),
     )
