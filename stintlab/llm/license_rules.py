@@ -55,7 +55,7 @@ bsd: redistribution: redistribution and use in source and binary forms with or w
 bsd-3-clause: endorse: neither the name of (_ ){1,12}may be used to endorse or promote products
 bsd-3-clause-clear: patent: no express or implied licenses to any party s patent rights are granted
 bsd-4-clause: advertising: all advertising materials mentioning features or use of this software
-bsl-1.0: organization: to any person or organization obtaining a copy of the software and accompanying
+bsl-1.0: organization: to any person or organization obtaining a copy of the software
 bsl-1.0: boost: boost org license 1 0 txt
 busl-1.1: grant: may make an additional use grant above permitting limited production use
 cc-by: creativecommons: creativecommons org licenses by [1-4] [05]

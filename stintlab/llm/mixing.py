@@ -139,7 +139,7 @@ def _with_targets(sources: DataFrame, recipe: Recipe, corpus_words: int) -> Data
 
 
 def _cuts(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per `source_id` its `cut`: whole `epochs`, and the `key` and `words` at which the next ends."""
+    """Per `source_id` its `cut`: whole `epochs`, and the `key` and `words` that end the next."""
     counted = sized.groupBy("source_id", "source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("rows")
     )

@@ -133,7 +133,7 @@ def _link_cells(ring: Ring, starts: np.ndarray, cells: pa.ListArray) -> pa.Recor
 def _near_pairs(
     ring: Ring, starts: np.ndarray, sizes: np.ndarray, members: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """Two rows of places in `members`: pairs in one cell that are near by a chain from its start."""
+    """Pairs of places in `members` that share a cell and are near by a chain from its start."""
     # Of the chains with the same budget, the longest is the strictest.
     lengths = {ring.budget(length): length for length in range(1, ring.segments)}
     chains = {

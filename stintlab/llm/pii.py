@@ -50,6 +50,7 @@ FIRST_DATE, DATE_RADICES = date(1900, 1, 1), (17, 4297)
 
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 
 
@@ -201,7 +202,7 @@ def _email(value: Column, key: Column) -> Column:
 FORMATS = (
     Format(
         "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
+        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
         _email,
     ),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),

@@ -12,7 +12,7 @@ SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 # The commonest function words of each language.
 STOP_WORDS = {
-    "de": "als auch auf das dem den der des die ein eine es für im in ist mit nicht sich und von zu",
+    "de": "als auf das dem den der des die ein eine es für im in ist mit nicht sich und von zu",
     "en": "a and are as at be by for from have in is it not of on that the this to was with",
     "es": "al como con de del el en es la las lo los no para por que se su un una y",
     "fr": "à au dans de des du en est et il la le les par pas pour que qui sur un une",

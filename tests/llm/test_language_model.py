@@ -47,7 +47,8 @@ def test_the_concentration_of_simulated_restaurants_is_recovered():
 
 def test_the_probabilities_after_a_context_add_up_to_one():
     draw, vocabulary = random.Random(0), [f"w{n}" for n in range(40)]
-    training = " ".join(vocabulary + draw.choices(vocabulary, [1 / n for n in range(1, 41)], k=9000))
+    weights = [1 / rank for rank in range(1, 41)]
+    training = " ".join(vocabulary + draw.choices(vocabulary, weights, k=9000))
     probes = [f"w0 {word}" for word in [*vocabulary, "unknown", ""]]
     texts = [training, *probes]
     shard = pa.record_batch(
@@ -68,7 +69,10 @@ def test_the_probabilities_after_a_context_add_up_to_one():
         states.append(sampler.advance(first, tally, states[-1]))
 
     context = word_hashes([b"w0"])[0] % 4096
-    chances = [sampler.predict(n, b, first, states)[b.contexts == context] for n, b in buckets.items()]
+    chances = [
+        sampler.predict(number, bucket, first, states)[bucket.contexts == context]
+        for number, bucket in buckets.items()
+    ]
     assert np.concatenate(chances).sum() == pytest.approx(1)
     assert states[-1].parent_customers < states[0].parent_customers
 

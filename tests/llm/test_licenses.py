@@ -48,7 +48,7 @@ def test_no_keyword_gate_hides_a_match(data):
 
 
 def test_a_long_match_suppresses_more_than_its_neighbours(spark):
-    rules = [*parse_signatures("long: a: a (b )*c", 2, 1.0), *parse_signatures("short: b: b", 1, 0.5)]
+    rules = parse_signatures("long: a: a (b )*c", 2, 1.0) + parse_signatures("short: b: b", 1, 0.5)
     texts = ["a " + "b " * 200 + "c", "b " * 30_000]
     inside, alone = scan_licenses(documents(spark, *texts), rules).sort("doc_id").collect()
     assert inside.licenses == ["long"] and len(inside.detections) == 201

@@ -111,7 +111,8 @@ def test_the_job_hides_contacts_and_changes_nothing_else(spark, corpus, corpus_d
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
     rows = result.collect()
     before, after = [row["text"] for row in corpus], [row.text for row in rows]
-    contacts = re.findall(r"\S+@\S+|\+1 \(\d+\) [\d-]+|\d+\.\d+\.\d+\.\d+", " ".join(map(str, before)))
+    contact = re.compile(r"\S+@\S+|\+1 \(\d+\) [\d-]+|\d+\.\d+\.\d+\.\d+")
+    contacts = contact.findall(" ".join(map(str, before)))
     everything = " ".join(map(str, after))
     assert len(rows) == len(corpus) and contacts
     assert not [value for value in contacts if value in everything]

@@ -61,7 +61,8 @@ def test_the_job_matches_its_sql(spark, data_root, tmp_path):
 
 def test_many_blocks_with_short_vectors_and_repeated_ids(spark):
     points = clusters(90)
-    rows = [*enumerate(points.tolist()), (3, points[3].tolist()), (None, [9.0]), (90, []), (91, [2])]
+    rows = list(enumerate(points.tolist()))
+    rows += [rows[3], (None, [9.0]), (90, []), (91, [2])]
     records = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in rows]
     vectors = small_table(spark, records, SCHEMA)
     found = top_inner_products(vectors, vectors, 100, block_rows=25, trees_per_task=2).collect()

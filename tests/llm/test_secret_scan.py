@@ -14,7 +14,7 @@ from stintlab.llm import checksums, jobs
 from stintlab.llm.secret_scan import Scanner
 from tests.llm.corpus import tally
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 FRAGMENTS = [
     *("token", "PassWord", "api_key", "ApiKey", "secre", "toKen", "=", ": ", '"', " ", "\n", "😀"),
     *("İ", "AKIA", "akia", "Q7Q7Q7", "0123456789abcdef", "x.y"),
