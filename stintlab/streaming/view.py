@@ -54,11 +54,8 @@ class LiveView(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-
-        def update(batch: DataFrame, version: int) -> None:
-            with cached(batch):
-                self.update(batch, version)
-
+        # A view that aggregates in Spark's state writes its batch straight out, and needs no cache.
+        update = self._update_from_cache if self.output_mode == "append" else self.update
         with configured(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).foreachBatch(update).start()
 
@@ -67,6 +64,10 @@ class LiveView(ABC):
         self.start(*streams, every=every).awaitTermination()
         return self.read()
 
+    def _update_from_cache(self, batch: DataFrame, version: int) -> None:
+        with cached(batch):
+            self.update(batch, version)
+
 
 class Touched:
     """Narrows stored tables down to what one batch can affect."""
