@@ -81,6 +81,8 @@ class Menu(NamedTuple):
 def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, dict[int, Pairs]]:
     """A shard's postings, and its pairs by bucket. The postings follow the buckets' order."""
     vocabulary, tokens, rows = _tokens(shard["text"])
+    # NumPy cannot use the memory that Arrow's allocator would hold on to.
+    pa.default_memory_pool().release_unused()
     # One sortable number per token: its bucket, its word and its context.
     context = np.roll((vocabulary % layout.contexts).astype(np.int32)[tokens], 1)
     is_common = layout.common_places(vocabulary) >= 0
@@ -93,7 +95,7 @@ def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, dict[i
     rows = rows[np.argsort(keys)]
     keys.sort()
 
-    starts, uses = runs(keys)
+    starts, uses = (numbers.astype(np.int32) for numbers in runs(keys))
     is_training = shard["is_training"].to_numpy(zero_copy_only=False)
     counts = np.add.reduceat(is_training[rows], starts, dtype=np.int32)
     keys = keys[starts]
@@ -110,7 +112,7 @@ def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, dict[i
     ids = shard["doc_id"]
     has_id = ids.is_valid().to_numpy(zero_copy_only=False)
     doc_ids = ids.fill_null(0).to_numpy()
-    return Postings(doc_ids, has_id, is_training, uses.astype(np.int32), rows), by_bucket
+    return Postings(doc_ids, has_id, is_training, uses, rows), by_bucket
 
 
 class Bucket:

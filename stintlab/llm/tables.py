@@ -14,8 +14,9 @@ DEFAULT_BROADCAST_ROWS = 200_000
 SALTS = 4096
 
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# Parquet by default buffers a hundred rows before it looks at their size.
+# By default Parquet buffers a hundred rows before it looks at their size, and Arrow 64 MB.
 LARGE_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20),
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
