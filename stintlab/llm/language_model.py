@@ -94,7 +94,7 @@ def score_documents(
         tally = first + _sweep(buckets, sampler, states[-1])
         states = [*states[-settings.samples :], sampler.advance(first, tally, states[-1])]
 
-    train_tokens, vocabulary = states[0].parent_customers, states[0].vocabulary
+    train_tokens, vocabulary = int(first[: layout.contexts].sum()), states[0].vocabulary
     postings = counted.where("address < 0").selectExpr("address", "-1L AS sender", "content")
     scored = (
         postings.union(_answers(buckets, sampler, first, states))
