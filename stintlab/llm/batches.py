@@ -65,6 +65,16 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """The values as consecutive lists of these lengths, without a copy."""
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """The values of all lists, end to end."""
+    return pc.list_flatten(lists).to_numpy()
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Flat arrays as one binary value, so that Spark moves them as one row and not as millions.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from stintlab.llm.batches import offsets_of, runs
+from stintlab.llm.batches import runs
 
 HASH_SEED = 42
 # No word is empty, so the empty word ends a text and is the context of its first word.
@@ -53,6 +53,14 @@ class Pairs(NamedTuple):
     counts: np.ndarray
 
 
+class Routes(NamedTuple):
+    """For consecutive stretches of `Pairs`: their other party, and their runs and pairs."""
+
+    addresses: np.ndarray
+    run_counts: np.ndarray
+    pair_counts: np.ndarray
+
+
 class Postings(NamedTuple):
     """A shard's documents, how many `uses` each of its pairs has, and the `rows` of these uses."""
 
@@ -78,8 +86,8 @@ class Menu(NamedTuple):
     dish_counts: np.ndarray
 
 
-def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, dict[int, Pairs]]:
-    """A shard's postings, and its pairs by bucket. The postings follow the buckets' order."""
+def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, Routes, Pairs]:
+    """A shard's postings, and its pairs in the same order: bucket by bucket."""
     vocabulary, tokens, rows = _tokens(shard["text"])
     # NumPy cannot use the memory that Arrow's allocator would hold on to.
     pa.default_memory_pool().release_unused()
@@ -102,17 +110,16 @@ def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, dict[i
     contexts = (keys % layout.contexts).astype(np.int32)
     keys //= layout.contexts
 
-    by_bucket = {}
-    for low, size in zip(*runs(keys // len(vocabulary))):
-        own = slice(low, low + size)
-        firsts, lengths = runs(keys[own])
-        bucket, words = divmod(keys[own][firsts], len(vocabulary))
-        pairs = Pairs(vocabulary[words], lengths.astype(np.int32), contexts[own], counts[own])
-        by_bucket[int(bucket[0])] = pairs
+    firsts, lengths = runs(keys)
+    buckets, words = divmod(keys[firsts], len(vocabulary))
+    pairs = Pairs(vocabulary[words], lengths.astype(np.int32), contexts, counts)
+    firsts, run_counts = runs(buckets)
+    routes = Routes(buckets[firsts], run_counts, np.add.reduceat(lengths, firsts))
+
     ids = shard["doc_id"]
     has_id = ids.is_valid().to_numpy(zero_copy_only=False)
     doc_ids = ids.fill_null(0).to_numpy()
-    return Postings(doc_ids, has_id, is_training, uses, rows), by_bucket
+    return Postings(doc_ids, has_id, is_training, uses, rows), routes, pairs
 
 
 class Bucket:

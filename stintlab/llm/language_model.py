@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlab.llm.batches import offsets_of, pack, pools, unpack
+from stintlab.llm.batches import as_lists, flat, offsets_of, pack, pools, unpack
 from stintlab.llm.bigrams import (
     END,
     Bucket,
@@ -23,6 +24,7 @@ from stintlab.llm.bigrams import (
     Menu,
     Pairs,
     Postings,
+    Routes,
     count_pairs,
     word_hashes,
 )
@@ -37,6 +39,19 @@ MAX_COMMON_WORDS = 2**20
 # which such a word shows up SIGHTINGS times is enough to tell.
 COMMON_SHARE, SIGHTINGS = 1 / 32, 64
 TALLY_SLICE = 2**16
+# The JVM copies a row several times over, so rows are kept to a few megabytes: a task's share of
+# the pairs is stored as several buckets, and a shard's postings in pieces.
+BUCKETS_PER_TASK, PIECE_BYTES = 4, 2**19
+
+# Buckets have addresses from 0, and shards negative ones. A shard's postings are letters to itself.
+PAIRS_SCHEMA = (
+    "address bigint, sender bigint, postings binary, "
+    "words array<bigint>, lengths array<int>, contexts array<int>, counts array<int>"
+)
+ANSWER_SCHEMA = (
+    "address bigint, sender bigint, "
+    "word_counts array<bigint>, lengths array<int>, scores array<float>"
+)
 
 
 @dataclass(frozen=True)
@@ -95,9 +110,9 @@ def score_documents(
         states = [*states[-settings.samples :], sampler.advance(first, tally, states[-1])]
 
     train_tokens, vocabulary = int(first[: layout.contexts].sum()), states[0].vocabulary
-    postings = counted.where("address < 0").selectExpr("address", "-1L AS sender", "content")
+    postings = counted.where("address < 0").drop("menu")
     scored = (
-        postings.union(_answers(buckets, sampler, first, states))
+        postings.unionByName(_answers(buckets, sampler, first, states), allowMissingColumns=True)
         .groupBy("address")
         .applyInArrow(
             lambda letters: _score_shard(letters, train_tokens + vocabulary + 1),
@@ -114,7 +129,7 @@ def score_documents(
 def _plan_layout(texts: DataFrame, settings: ModelSettings) -> Layout:
     """Size the buckets and find the words to spread. The sample decides only where pairs go."""
     size, cores = text_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(size / settings.task_bytes))
+    buckets = max(cores, math.ceil(size / settings.task_bytes * BUCKETS_PER_TASK))
     one_in = max(1, int(size / buckets / 6 * COMMON_SHARE / SIGHTINGS))
     sample = texts.where(F.xxhash64("doc_id", "text") % one_in == 0)
     common = (
@@ -130,38 +145,42 @@ def _plan_layout(texts: DataFrame, settings: ModelSettings) -> Layout:
     return Layout(buckets, settings.restaurants, hashes)
 
 
-def _letters(addresses: list[int], sender: int, contents: list[bytes]) -> pa.RecordBatch:
-    """Packed arrays on their way. Buckets have addresses from 0, and shards negative ones."""
-    senders = np.full(len(addresses), sender, np.int64)
-    return pa.record_batch({"address": addresses, "sender": senders, "content": contents})
-
-
 def _count(texts: DataFrame, layout: Layout, shard_bytes: int) -> DataFrame:
-    """A row per shard with its postings, and one per bucket with its `menu` and its sent pairs."""
+    """The pieces of each shard's postings, and per bucket its `menu` and the pairs sent to it."""
+
+    def letters_of(shard: pa.RecordBatch, address: int) -> pa.Table:
+        postings, routes, pairs = count_pairs(shard, layout)
+        packed = pack(*postings)
+        pieces = [packed[at : at + PIECE_BYTES] for at in range(0, len(packed), PIECE_BYTES)]
+        own = {"address": [address] * len(pieces), "sender": range(len(pieces)), "postings": pieces}
+        sizes = [routes.run_counts] * 2 + [routes.pair_counts] * 2
+        sent = _addressed(routes, address) | dict(zip(Pairs._fields, map(as_lists, pairs, sizes)))
+        return pa.concat_tables([pa.table(own), pa.table(sent)], promote_options="default")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, shard in enumerate(pools(batches, shard_bytes), first + 1):
-            postings, by_bucket = count_pairs(shard, layout)
-            yield _letters([-number], -number, [pack(*postings)])
-            yield _letters(list(by_bucket), -number, [pack(*some) for some in by_bucket.values()])
+            yield from letters_of(shard, -number).to_batches(max(layout.buckets // 8, 4))
 
     def receive(letters: pa.Table) -> pa.Table:
-        address, menu, content = letters["address"][:1], [None], letters["content"]
-        if address[0].as_py() >= 0:
-            parts = [Pairs(*unpack(value)) for value in content]
-            sent = Pairs(*map(np.concatenate, zip(*parts)))
-            sizes = np.array([(len(part.words), len(part.counts)) for part in parts]).T
-            menu = [pack(*Bucket(sent, layout).menu)]
-            content = [pack(letters["sender"].to_numpy(), *sizes, *sent)]
-        columns = {"address": address, "menu": pa.array(menu, pa.binary()), "content": content}
-        return pa.table(columns)
+        menus, contents = pa.nulls(len(letters), pa.binary()), letters["postings"]
+        if letters["address"][0].as_py() >= 0:
+            sent = Pairs(*(flat(letters[name]) for name in Pairs._fields))
+            sizes = (pc.list_value_length(letters[name]).to_numpy() for name in ("words", "counts"))
+            menus = [pack(*Bucket(sent, layout).menu)]
+            contents = [pack(*Routes(letters["sender"].to_numpy(), *sizes), *sent)]
+        heads = {name: letters[name][: len(menus)] for name in ("address", "sender")}
+        return pa.table(heads | {"menu": menus, "content": contents})
 
     # A retried task must cut the same shards, even if its rows arrive in another order.
     ordered = texts.sortWithinPartitions("doc_id", "text", "is_training")
-    letters = ordered.mapInArrow(send, "address bigint, sender bigint, content binary")
-    by_address = letters.groupBy("address")
-    return by_address.applyInArrow(receive, "address bigint, menu binary, content binary")
+    by_address = ordered.mapInArrow(send, PAIRS_SCHEMA).groupBy("address")
+    schema = "address bigint, sender bigint, menu binary, content binary"
+    return by_address.applyInArrow(receive, schema)
+
+
+def _addressed(routes: Routes, sender: int) -> dict[str, np.ndarray]:
+    return {"address": routes.addresses, "sender": np.full(len(routes.addresses), sender)}
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
@@ -190,8 +209,8 @@ def _tally(buckets: DataFrame, size: int, add: Callable[[int, dict, np.ndarray],
         yield pa.record_batch({"start": batch["start"][:1], "sums": [pack(sums)]})
 
     schema = "start bigint, sums binary"
-    slices = buckets.mapInArrow(add_up, schema).groupBy("start").applyInArrow(reduce, schema)
     with configured(buckets.sparkSession, FREE_SHUFFLES):
+        slices = buckets.mapInArrow(add_up, schema).groupBy("start").applyInArrow(reduce, schema)
         found = slices.toArrow()
     tally = np.zeros(size, np.int64)
     for start, sums in zip(found["start"].to_pylist(), found["sums"]):
@@ -219,32 +238,31 @@ def _answers(
     model = buckets.sparkSession.sparkContext.broadcast((first, *map(tuple, states)))
 
     def answer(number: int, content: pa.BinaryScalar) -> pa.RecordBatch:
-        shards, run_counts, pair_counts, *arrays = unpack(content)
-        sent = Pairs(*arrays)
+        arrays = unpack(content)
+        routes, sent = Routes(*arrays[:3]), Pairs(*arrays[3:])
         bucket = Bucket(sent, sampler.layout)
         tally, *samples = model.value
         chances = sampler.predict(number, bucket, tally, [State(*each) for each in samples])
         scores = np.log10(chances).astype(np.float32)
-        run_cuts, pair_cuts = offsets_of(run_counts)[1:-1], offsets_of(pair_counts)[1:-1]
-        parts = zip(
-            np.split(sampler.word_counts(bucket.menu, tally)[bucket.run_words], run_cuts),
-            np.split(sent.lengths, run_cuts),
-            np.split(scores[bucket.merged], pair_cuts),
-        )
-        return _letters(shards.tolist(), number, [pack(*part) for part in parts])
+        word_counts = sampler.word_counts(bucket.menu, tally)[bucket.run_words]
+        contents = {
+            "word_counts": as_lists(word_counts, routes.run_counts),
+            "lengths": as_lists(sent.lengths, routes.run_counts),
+            "scores": as_lists(scores[bucket.merged], routes.pair_counts),
+        }
+        return pa.record_batch(_addressed(routes, number) | contents)
 
     return buckets.drop("menu").mapInArrow(
         lambda batches: (answer(number, row["content"]) for number, row in _rows(batches)),
-        "address bigint, sender bigint, content binary",
+        ANSWER_SCHEMA,
     )
 
 
 def _score_shard(letters: pa.Table, base_total: int) -> pa.Table:
-    """Add the buckets' answers up by document. The shard's own postings sort first."""
-    contents = letters["content"]
-    own, *answers = (unpack(contents[at]) for at in np.argsort(letters["sender"]).tolist())
-    postings = Postings(*own)
-    word_counts, lengths, scores = map(np.concatenate, zip(*answers))
+    """Add the buckets' answers up by document."""
+    letters = letters.sort_by("sender")
+    postings = Postings(*unpack(pa.scalar(b"".join(letters["content"].drop_null().to_pylist()))))
+    word_counts, lengths, scores = (flat(letters[n]) for n in ("word_counts", "lengths", "scores"))
     word_uses = np.add.reduceat(postings.uses, offsets_of(lengths)[:-1])
 
     def by_document(values: np.ndarray, uses: np.ndarray) -> np.ndarray:

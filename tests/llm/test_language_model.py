@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintlab.llm import jobs
-from stintlab.llm.bigrams import END, Bucket, Layout, count_pairs, word_hashes
+from stintlab.llm.bigrams import END, Bucket, Layout, Pairs, count_pairs, word_hashes
 from stintlab.llm.language_model import ModelSettings, score_documents
 from stintlab.llm.pitman_yor import Sampler
 from stintlab.llm.seating import Seating, log_stirling_numbers
@@ -55,7 +55,10 @@ def test_the_probabilities_after_a_context_add_up_to_one():
         {"doc_id": range(len(texts)), "text": texts, "is_training": [t is training for t in texts]}
     )
     layout = Layout(3, 4096, np.sort(word_hashes([END, b"w0", b"w5"])))
-    sampler, (_, sent) = Sampler(layout, 0.7, seed=1), count_pairs(shard, layout)
+    sampler, (_, routes, pairs) = Sampler(layout, 0.7, seed=1), count_pairs(shard, layout)
+    sizes = [routes.run_counts] * 2 + [routes.pair_counts] * 2
+    parts = (np.split(values, np.cumsum(counts)) for values, counts in zip(pairs, sizes))
+    sent = dict(zip(routes.addresses, map(Pairs, *parts)))
     buckets = {number: Bucket(pairs, layout) for number, pairs in sent.items()}
 
     first = np.zeros(sampler.tally_size, np.int64)
@@ -112,7 +115,7 @@ def test_the_job_counts_like_a_loop_and_predicts_better(spark, corpus, corpus_di
     rows = jobs.language_model_scores(spark, corpus_dir).collect()
     found = sorted((row[:6] for row in rows), key=str)
     for row, wanted in zip(found, sorted(expected, key=str), strict=True):
-        assert row == pytest.approx(wanted, rel=1e-11)
+        assert row[:5] == wanted[:5] and row[5] == pytest.approx(wanted[5], rel=1e-11)
     assert all(-math.inf < row.score < 0 for row in rows)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
