@@ -1,5 +1,8 @@
 """Token ids for many texts at once."""
 
+from array import array
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,15 +10,16 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from stintlab.llm.batches import offsets_of
 
-# Latin letters, which normalisation only lower-cases, and any sentence punctuation after them.
-PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
+# Latin letters, which normalisation only lower-cases, and any marks after them that can start
+# neither a contraction nor a special token.
+PLAIN_WORD = r"""^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!"#$%&)*+,./:;=?|-]*)$"""
 # A tokenizer is run word by word only if that changes nothing for these texts.
 PROBES = (
     "  The QUICK brown\tfox,\r\njumps... over it!? Élan, Größe; AÑO: ÿÞ",
     "it's 12.5% <|endoftext|> é ́x ΟΔΟΣ İ a b 漢字 don't x,y",
     "",
 )
-WORDS_PER_CALL = 512
+WORDS_AT_ONCE = 4096
 TEXTS_PER_CALL = 64
 
 
@@ -31,10 +35,8 @@ class TextEncoder:
         self._full = Tokenizer.from_str(definition)
         self._full.no_truncation()
         self._full.no_padding()
-        self._merges_only = Tokenizer(self._full.model)
-        self._merges_only.pre_tokenizer = pre_tokenizers.ByteLevel(
-            add_prefix_space=False, use_regex=False
-        )
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_spellings = [spell(chr(code))[0][0] for code in range(256)]
         probes = pa.array(PROBES)
         self.by_word = self._by_word(probes).equals(self._by_text(probes))
 
@@ -56,29 +58,32 @@ class TextEncoder:
         letters = pc.utf8_lower(pc.struct_field(plain, "letters")).fill_null("")
         others = pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary)
         halves = pa.concat_arrays(
-            [_encode_words(self._merges_only, letters), _encode_words(self._full, others)]
+            [_once_each(letters, self._merge_letters), _once_each(others, self._by_text)]
         )
         in_pairs = np.arange(len(halves)).reshape(2, -1).T.ravel()
         word_ids = _joined(halves.take(in_pairs), np.full(len(letters), 2))
         return _joined(word_ids.take(words.indices), word_counts)
 
+    def _merge_letters(self, words: pa.StringArray) -> pa.LargeListArray:
+        """The ids of words that need nothing of the tokenizer but its model."""
+        merge, ids, offsets = self._full.model.tokenize, array("I"), array("q", [0])
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = "-".join(words.slice(at, WORDS_AT_ONCE).to_pylist())
+            for tokens in map(merge, some.translate(self._byte_spellings).split("-")):
+                for token in tokens:
+                    ids.append(token.id)
+                offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+
 
 def _distinct_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     return split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> pa.LargeListArray:
-    """The ids of each word. Equal words are tokenized once."""
+def _once_each(words: pa.StringArray, encode: Callable) -> pa.LargeListArray:
     coded = words.dictionary_encode()
-    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for at in range(0, len(coded.dictionary), WORDS_PER_CALL):
-        some = coded.dictionary.slice(at, WORDS_PER_CALL).to_pylist()
-        found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(found.ids, np.uint32))
-        lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-    offsets = offsets_of(np.concatenate(lengths))
-    return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids)).take(coded.indices)
+    return encode(coded.dictionary).take(coded.indices)
 
 
 def _joined(lists: pa.LargeListArray, counts: np.ndarray) -> pa.LargeListArray:
