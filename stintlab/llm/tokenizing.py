@@ -42,7 +42,10 @@ class TextEncoder:
 
     def encode(self, texts: pa.StringArray) -> pa.LargeListArray:
         """The ids of each of the non-null texts."""
-        return self._by_word(texts) if self.by_word else self._by_text(texts)
+        ids = self._by_word(texts) if self.by_word else self._by_text(texts)
+        # Arrow's allocator would hold on to several times the texts' size, even between tasks.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _by_text(self, texts: pa.StringArray) -> pa.LargeListArray:
         parts = []
@@ -54,15 +57,17 @@ class TextEncoder:
 
     def _by_word(self, texts: pa.StringArray) -> pa.LargeListArray:
         words, word_counts = _distinct_words(texts)
-        plain = pc.extract_regex(words.dictionary, PLAIN_WORD)
+        distinct = words.chunks[-1].dictionary
+        plain = pc.extract_regex(distinct, PLAIN_WORD)
         letters = pc.utf8_lower(pc.struct_field(plain, "letters")).fill_null("")
-        others = pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary)
+        others = pc.coalesce(pc.struct_field(plain, "marks"), distinct)
         halves = pa.concat_arrays(
             [_once_each(letters, self._merge_letters), _once_each(others, self._by_text)]
         )
         in_pairs = np.arange(len(halves)).reshape(2, -1).T.ravel()
         word_ids = _joined(halves.take(in_pairs), np.full(len(letters), 2))
-        return _joined(word_ids.take(words.indices), word_counts)
+        parts = zip(words.chunks, word_counts, strict=True)
+        return pa.concat_arrays([_joined(word_ids.take(some.indices), n) for some, n in parts])
 
     def _merge_letters(self, words: pa.StringArray) -> pa.LargeListArray:
         """The ids of words that need nothing of the tokenizer but its model."""
@@ -76,9 +81,12 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 
-def _distinct_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
-    return split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+def _distinct_words(texts: pa.StringArray) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+    """For a few texts at a time: their words, coded in one dictionary, and how many each has."""
+    steps = range(0, len(texts), TEXTS_PER_CALL)
+    split = [pc.ascii_split_whitespace(texts.slice(at, TEXTS_PER_CALL)) for at in steps]
+    words = pa.chunked_array([some.flatten() for some in split]).dictionary_encode()
+    return words, [some.value_lengths().to_numpy() for some in split]
 
 
 def _once_each(words: pa.StringArray, encode: Callable) -> pa.LargeListArray:
