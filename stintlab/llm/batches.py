@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What a row counts for beside its text, so that empty texts cannot pile up either.
+ROW_BYTES = 64
 # Before each packed array: its type code and its length.
 _HEADER = "<cI"
 
@@ -16,8 +18,8 @@ def pools(batches: Iterable[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.Rec
     waiting, room = [], pool_bytes
     for batch in batches:
         while batch.num_rows:
-            # Every row counts for something, so that empty texts cannot pile up either.
-            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 64)
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+            filled = np.cumsum(sizes + ROW_BYTES)
             rows = min(int(np.searchsorted(filled, room)) + 1, batch.num_rows)
             waiting.append(batch.slice(0, rows))
             batch, room = batch.slice(rows), room - int(filled[rows - 1])

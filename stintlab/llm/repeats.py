@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintlab.llm.batches import offsets_of, ranges, whole_groups
+from stintlab.llm.batches import ROW_BYTES, offsets_of, ranges, whole_groups
 from stintlab.llm.expressions import document_id, whole_text
 from stintlab.llm.suffix_arrays import (
     anchored_runs,
@@ -31,7 +31,6 @@ from stintlab.llm.suffix_arrays import (
     merge_spans,
     suffix_array,
 )
-from stintlab.llm.tables import text_bytes
 
 ANCHOR_SCHEMA = "shard int, anchor bigint, stretches int, recurs boolean"
 # A distinct stretch of a shard, with all its `starts` there and the document of the first.
@@ -69,12 +68,8 @@ def remove_repeats(
     """
     if min_bytes < 2:
         raise ValueError("a passage has at least two bytes")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(cores, math.ceil(text_bytes(docs) / shard_bytes))
-    texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shard_count)).cast("int")
     # All three passes over the texts read this one shuffle.
-    texts = texts.withColumn("shard", shard).repartition("shard")
+    texts = deal_shards(docs, shard_bytes).repartition("shard")
 
     def with_texts(other: DataFrame, function, schema: str) -> DataFrame:
         both = texts.toDF(*texts.columns).groupBy("shard").cogroup(other.groupBy("shard"))
@@ -105,6 +100,27 @@ def remove_repeats(
     )
 
 
+def deal_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each row's `doc_id`, binary `text` and `shard`, with about `shard_bytes` in every shard.
+
+    Rows go by their hash, which cannot part exact repeats. If the repeats of some row would
+    overfill a shard, rows go by their place in their sorted partition instead.
+    """
+    texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
+    key = F.xxhash64("doc_id", "text")
+    piles = texts.groupBy(key).agg(
+        F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes"), F.count("*").alias("rows")
+    )
+    total, largest = piles.selectExpr("sum(bytes)", "max(bytes) FILTER (WHERE rows > 1)").first()
+    if (largest or 0) > shard_bytes:
+        # The sort makes a retried task deal alike, even if its rows arrive in another order.
+        texts = texts.sortWithinPartitions("doc_id", "text")
+        key = F.xxhash64(F.monotonically_increasing_id())
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil((total or 0) / shard_bytes))
+    return texts.withColumn("shard", F.pmod(key, F.lit(shards)).cast("int"))
+
+
 class Shard:
     """The texts of one shard, laid end to end in an order that every pass reproduces."""
 

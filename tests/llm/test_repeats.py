@@ -12,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stintlab.llm import jobs
-from stintlab.llm.repeats import remove_repeats
+from stintlab.llm.repeats import deal_shards, remove_repeats
 from stintlab.llm.suffix_arrays import longest_previous_factors, suffix_array
-from tests.llm.corpus import documents, tally
+from stintlab.sources.workspace import small_table
+from tests.llm.corpus import SCHEMA, document, documents, prose, tally, write_corpus
 
 
 def plainly_removed(texts: list[bytes], width: int, keep_first: bool) -> list[tuple[list, bytes]]:
@@ -70,6 +71,27 @@ def test_the_job_removes_every_copy_and_shuffles_the_texts_once(spark, corpus, c
     assert plan.split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+@pytest.mark.parametrize("repeated", [document(None, None), document(5, prose(40, 0))])
+def test_the_repeats_of_one_row_are_spread_alike_in_any_order(spark, repeated):
+    rows = [repeated] * 600 + [document(n, prose(40, n)) for n in range(1, 60)]
+    forward, backward = (
+        deal_shards(small_table(spark, some, SCHEMA), 4000) for some in (rows, rows[::-1])
+    )
+    assert max(tally(forward, "shard").values()) < 100
+    assert tally(forward) == tally(backward)
+
+
+def test_one_of_many_repeats_of_a_row_stays(spark, tmp_path):
+    repeated, other = prose(40, 0), prose(40, 1)
+    rows = [document(5, repeated)] * 200 + [document(6, f"{other}{repeated}")]
+    docs = jobs.read_documents(spark, write_corpus(tmp_path, rows))
+    result = remove_repeats(docs, shard_bytes=4000).select("doc_id", "kept")
+    expected = {(5, repeated.encode()): 1, (5, b""): 199, (6, other.encode()): 1}
+    assert Counter(map(tuple, result.collect())) == expected
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_matches_do_not_cross_documents(spark):
     docs = documents(spark, "abc", "def", "abcdef", "xabcd")
     assert tally(remove_repeats(docs, 4), "kept") == Counter(zip([b"abc", b"def", b"abcdef", b"x"]))
