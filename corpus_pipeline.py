@@ -62,8 +62,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, storing each result as Parquet in the shared folder."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but gives the padded sequences with their token ids instead of listing pieces."""
+    return jobs.padded_sequences(_apply(STAGES[:-1], spark, sf_dir))
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir))
     return docs
 

@@ -16,7 +16,7 @@ from stintlab.llm.language_model import score_documents
 from stintlab.llm.license_rules import SIGNATURES
 from stintlab.llm.licenses import scan_licenses
 from stintlab.llm.mixing import Recipe, plan_mix
-from stintlab.llm.packing import pack_sequences, sequence_pieces
+from stintlab.llm.packing import pack_sequences, pad_sequences, sequence_pieces
 from stintlab.llm.pii import pseudonymize
 from stintlab.llm.quality import judge_quality
 from stintlab.llm.repeats import remove_repeats
@@ -60,14 +60,25 @@ def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
-    pieces = sequence_pieces(pack_sequences(docs, tokenizer, END_ID, SEQUENCE_TOKENS))
+    pieces = sequence_pieces(_packed(docs, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
+def padded_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `piece_report` describes, with their ids, padded with the end id."""
+    return pad_sequences(_packed(docs, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into padded sequences of token ids, as a trainer reads them."""
+    return padded_sequences(read_documents(spark, data_dir), tokenizer_dir)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -184,5 +195,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _packed(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
+    return pack_sequences(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")

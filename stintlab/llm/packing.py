@@ -122,6 +122,18 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", own_ids)
 
 
+def pad_sequences(sequences: DataFrame, window: int, pad_id: int) -> DataFrame:
+    """Fill the `ids` of packed sequences up to `window` with `pad_id`, and add their `n_tokens`.
+
+    A sequence whose length is a power of two is a batch shape of its own, and stays as it is.
+    """
+    tokens = F.col("n_tokens")
+    padded = F.rpad("ids", window * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    ids = F.when(F.bit_count(tokens) == 1, F.col("ids")).otherwise(padded)
+    counted = sequences.withColumn("n_tokens", F.expr(f"octet_length(ids) div {ID_BYTES}"))
+    return counted.withColumn("ids", ids)
+
+
 def _with_ends(encoded: pa.LargeListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids with `end_id` after each document, and how many each document then has."""
     lengths = encoded.value_lengths().to_numpy()

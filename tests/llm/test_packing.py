@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stintlab.llm import jobs
-from stintlab.llm.packing import best_fit_decreasing, pack_sequences, sequence_pieces
+from stintlab.llm.packing import best_fit_decreasing, pack_sequences, pad_sequences, sequence_pieces
 from stintlab.llm.tokenizing import TextEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import frame
 
 TOKENIZER = Path(os.environ["TOKENIZER_DIR"]) / jobs.TOKENIZER_FILE
 
@@ -85,3 +86,16 @@ def test_small_pools_and_windows_give_the_documents_back(spark, ids_of):
         places |= {(piece.sequence_id, piece.offset + at) for at in range(piece.length)}
     assert restored == {n: [*ids_of(text), 9] for n, text in enumerate(texts)}
     assert len(places) == sum(map(len, restored.values()))
+
+
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    rows = [(np.arange(length, dtype="<u4").tobytes(),) for length in range(1, 7)]
+    padded = pad_sequences(frame(spark, "ids binary", *rows), window=6, pad_id=70_000)
+    assert {row.n_tokens: np.frombuffer(row.ids, "<u4").tolist() for row in padded.collect()} == {
+        1: [0],
+        2: [0, 1],
+        3: [0, 1, 2, 70_000, 70_000, 70_000],
+        4: [0, 1, 2, 3],
+        5: [0, 1, 2, 3, 4, 70_000],
+        6: [0, 1, 2, 3, 4, 5],
+    }
