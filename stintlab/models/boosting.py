@@ -46,21 +46,30 @@ class Tree(NamedTuple):
     gains: np.ndarray
     leaves: np.ndarray
 
-    def descend(self, bins: np.ndarray) -> np.ndarray:
-        """Where each row ends up below the last level, counted from the left."""
-        cells, starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
-        node = np.zeros(len(bins), np.intp)
-        for _ in range(len(self.features).bit_length()):
-            goes_right = cells.take(starts + self.features.take(node)) > self.thresholds.take(node)
-            node += node + 1
-            node += goes_right
-        return node - len(self.features)
+    def descend(self, bins: np.ndarray, above: np.ndarray | None = None) -> np.ndarray:
+        """Where each row ends up below the last level, counted from the left.
+
+        `above` may tell where the rows were one level higher. Every node tests all rows, which on
+        single bytes is faster than looking up each row's test.
+        """
+        levels = range(len(self.features).bit_length())
+        places = np.zeros(bins.shape[1], np.min_scalar_type(len(self.features)))
+        if above is not None:
+            places[:], levels = above, levels[-1:]
+        for level in levels:
+            nodes, goes_right = slice(2**level - 1, 2 * 2**level - 1), False
+            tests = zip(self.features[nodes].tolist(), self.thresholds[nodes].tolist())
+            for place, (feature, threshold) in enumerate(tests):
+                goes_right |= (places == place) & (bins[feature] > threshold)
+            places += places + goes_right
+        return places
 
 
 class Block(NamedTuple):
     """Some examples with their log-odds so far, and the sample of them that the next tree sees.
 
-    `weights` are 0 outside the training rows.
+    `bins` holds one array per feature, and `weights` are 0 outside the training rows. The
+    sample remembers where the last level left its rows; a fresh copy works that out again.
     """
 
     bins: np.ndarray
@@ -69,32 +78,33 @@ class Block(NamedTuple):
     weights: np.ndarray
     is_validation: np.ndarray
     margins: np.ndarray
-    sample: tuple[np.ndarray, np.ndarray] | None = None
+    sample: tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]] | None = None
 
     def advanced(self, tree: Tree | None, multiplier: int, row_share: float) -> "Block":
         """The block after `tree`, with a new sample that an odd `multiplier` draws."""
-        margins = self.margins + (tree.leaves[tree.descend(self.bins)] if tree else 0)
+        margins = self.margins + (tree.leaves.take(tree.descend(self.bins)) if tree else 0)
         draws = (self.keys.view(np.uint64) * np.uint64(multiplier)) >> np.uint64(32)
         rows = np.flatnonzero((draws < round(row_share * 2**32)) & (self.weights > 0))
         chances = probabilities(margins[rows])
-        slopes = np.stack([chances - self.labels[rows], chances * (1 - chances)])
-        slopes = np.rint(slopes * self.weights[rows] / GRADIENT_GRID) * GRADIENT_GRID
-        return self._replace(margins=margins, sample=(self.bins.take(rows, axis=0), slopes))
+        # Gradient and curvature are one complex number, so that one pass sums both.
+        slopes, steps = np.empty(len(rows), complex), self.weights[rows] / GRADIENT_GRID
+        slopes.real = np.rint((chances - self.labels[rows]) * steps) * GRADIENT_GRID
+        slopes.imag = np.rint(chances * (1 - chances) * steps) * GRADIENT_GRID
+        return self._replace(margins=margins, sample=(self.bins.take(rows, axis=1), slopes, {}))
 
     def right_sums(self, tree: Tree, features: np.ndarray) -> np.ndarray:
         """Gradient and curvature by node, feature and bin, for the rows that the last level of
         `tree` sends right; for all rows if it has no level yet."""
-        bins, slopes = self.sample
-        places, nodes = tree.descend(bins), len(tree.features) // 2 + 1
-        if len(tree.features):
-            rows = np.flatnonzero(places & 1)
-            bins, slopes, places = bins.take(rows, 0), slopes.take(rows, 1), places[rows] >> 1
-        sums, firsts = np.empty((2, nodes, len(features), BINS)), places * BINS
-        for at, feature in enumerate(features):
-            cells = firsts + bins[:, feature]
-            for kind, values in enumerate(slopes):
-                sums[kind, :, at] = np.bincount(cells, values, nodes * BINS).reshape(nodes, BINS)
-        return sums
+        bins, slopes, reached = self.sample
+        depth, nodes = len(tree.features).bit_length(), len(tree.features) // 2 + 1
+        places = reached[depth] = tree.descend(bins, reached.pop(depth - 1, None))
+        rows = np.flatnonzero((places & 1) == 1) if depth else slice(None)
+        slopes, firsts = slopes[rows], (places[rows] >> 1).astype(np.intp) * BINS
+        sums = np.zeros((len(features), nodes * BINS), complex)
+        for own, feature in zip(sums, features):
+            np.add.at(own, firsts + bins[feature][rows], slopes)
+        sums = sums.reshape(len(features), nodes, BINS).swapaxes(0, 1)
+        return np.stack([sums.real, sums.imag])
 
     def validation(self) -> np.ndarray:
         """The summed log loss of the validation rows, and their number."""
@@ -125,9 +135,9 @@ def boost(rows, width: int, settings: TreeSettings, seed: int) -> tuple[list[Tre
 
 
 def to_bins(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    """For rows of feature values, how many of each feature's edges lie below the value."""
+    """For each feature, how many of its edges lie below its value in each row of `values`."""
     columns = [np.searchsorted(own, column) for own, column in zip(edges, values.T)]
-    return np.stack(columns, axis=1).astype(np.uint8)
+    return np.stack(columns).astype(np.uint8)
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:

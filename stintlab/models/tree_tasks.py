@@ -22,7 +22,7 @@ class Fit(NamedTuple):
         """This fit's view of a row that `pack_block` made."""
         labels, validates = (np.frombuffer(packed[name], bool) for name in ("labels", "validation"))
         return Block(
-            bins=np.frombuffer(packed.bins, np.uint8).reshape(len(labels), -1),
+            bins=np.frombuffer(packed.bins, np.uint8).reshape(-1, len(labels)),
             labels=labels,
             keys=np.frombuffer(packed["keys"], np.int64),
             weights=np.where(labels, self.positive_weight, 1.0) * ~validates,
@@ -50,4 +50,4 @@ def pack_block(examples: pa.Table, edges: list[np.ndarray]) -> pa.Table:
 def predict(values: pa.ListArray, edges: list[np.ndarray], trees: Sequence[Tree]) -> pa.Array:
     """The probability that the trees give for each list of feature values."""
     bins = to_bins(as_matrix(values), edges)
-    return pa.array(probabilities(sum(tree.leaves[tree.descend(bins)] for tree in trees)))
+    return pa.array(probabilities(sum(tree.leaves.take(tree.descend(bins)) for tree in trees)))

@@ -7,7 +7,7 @@ import pytest
 
 from stintlab.keys import LAP
 from stintlab.models import tuning
-from stintlab.models.boosting import Block, TreeSettings, boost
+from stintlab.models.boosting import Block, Tree, TreeSettings, boost
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.models.pit_classifier import PitClassifier
 from stintlab.models.registry import ModelRegistry
@@ -135,18 +135,35 @@ def test_a_column_that_the_files_lack_is_named(spark, odd_data, tmp_path, table,
 
 def test_a_split_needs_its_gain_and_its_leaf_weight():
     labels = np.arange(16) >= 8
-    bins, nothing = labels.astype(np.uint8)[:, None], np.zeros(16)
+    bins, nothing = labels.astype(np.uint8)[None], np.zeros(16)
     rows = Block(bins, labels, np.arange(16), nothing + 1, nothing > 0, nothing)
 
     def leaves(**limits) -> list[float]:
         [tree], _ = boost(rows, 1, TreeSettings(1, 1, 1.0, 1.0, 1.0, **limits), seed=0)
-        return tree.leaves[tree.descend(bins[[0, -1]])].tolist()
+        return tree.leaves[tree.descend(bins[:, [0, -1]])].tolist()
 
     # Each side has a gradient of 4 and a curvature of 2, so the gain is 16 / 3.
     assert leaves(min_gain=5.3, min_leaf_weight=2) == pytest.approx([-4 / 3, 4 / 3])
     assert leaves(min_gain=5.4) == leaves(min_leaf_weight=3) == [0, 0]
 
 
+@pytest.mark.parametrize("depth", [1, 8, 9])
+def test_rows_descend_a_tree_as_they_would_one_by_one(depth):
+    rng, nodes = np.random.default_rng(depth), 2**depth - 1
+    bins = rng.integers(64, size=(9, 500), dtype=np.uint8)
+    tree = Tree(rng.integers(9, size=nodes), rng.integers(64, size=nodes), None, None)
+
+    def walk(row) -> int:
+        node = 0
+        while node < nodes:
+            node = 2 * node + 1 + (row[tree.features[node]] > tree.thresholds[node])
+        return node - nodes
+
+    places = np.array([walk(row) for row in bins.T])
+    assert tree.descend(bins).tolist() == places.tolist()
+    assert tree.descend(bins, above=places // 2).tolist() == places.tolist()
+
+
 def test_many_blocks_give_the_same_trees_as_one(spark, odd_data):
     features = spark.createDataFrame(run_sql(PIT_FEATURES_SQL, odd_data))
     examples = features.selectExpr("*", "if(lap_number % 5 = 0, 'validation', 'train') AS split")
