@@ -47,7 +47,31 @@ DATE_LAYOUTS = (
 )
 # The years 1900 to 2099 have 17 * 4297 days.
 FIRST_DATE, DATE_RADICES = date(1900, 1, 1), (17, 4297)
-
+# The countries whose IBANs have so many characters. Those of others are told by shape alone.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
@@ -205,7 +229,11 @@ FORMATS = (
         rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
         _email,
     ),
-    Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
+    Format(
+        "iban",
+        _alone(rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN}|(?: ?[A-Z\d]{{4}}){{3,8}}(?: ?\d{{1,3}})?)"),
+        _iban,
+    ),
     Format(
         "card",
         _alone(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")

@@ -17,6 +17,9 @@ VALID = {
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
+    "LY83 0020 4800 0020 1001 2036 1": "iban",
     "+1 (017) 555-7713": "phone",
     "017-555-7713": "phone",
     "+44 20 7946 0958": "phone",
@@ -95,6 +98,13 @@ def test_a_value_has_one_pseudonym_in_all_its_layouts(replaced):
     assert 1900 <= day.year <= 2099 and day != datetime(1999, 12, 31)
 
 
+def test_an_account_ends_where_its_country_says(spark, replaced):
+    account, tails = "BE68 5390 0754 7034", [" 250 EUR", " 2020", " SWIFT"]
+    docs = documents(spark, *(account + tail for tail in tails))
+    rows = pseudonymize(docs, "one key").sort("doc_id").collect()
+    assert [row.text for row in rows] == [replaced[account][0] + tail for tail in tails]
+
+
 def test_invalid_values_stay(replaced):
     assert [replaced[value] for value in INVALID] == [(value, []) for value in INVALID]
 
