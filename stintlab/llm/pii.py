@@ -76,6 +76,8 @@ _YEAR = r"(?:19|20)\d\d"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+# Four or more groups of four digits, of which the last is not the year that begins a date.
+_GROUPS_OF_FOUR = r"\d{4}(?:[ -]\d{4}){3}(?:(?:[ -]\d{4})+(?![-/]\d\d[-/]\d\d))?"
 
 
 class Format(NamedTuple):
@@ -132,6 +134,21 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(_luhn_remainder(digits) == 0, _refill(value, r"\d", let(body, checked)))
 
 
+def _cards_apart(run: Column) -> Column:
+    """A run of four-digit groups in pieces, of which each card, found from the left, is one."""
+
+    def marked(groups: Column) -> Column:
+        def mark(group: Column, at: Column) -> Column:
+            digits = _numbers(F.array_join(F.slice(groups, at + 1, 4), ""))
+            begins_card = (F.size(digits) == 16) & (_luhn_remainder(digits) == 0)
+            return F.when(begins_card, F.concat(F.lit("#"), group)).otherwise(group)
+
+        return F.array_join(F.transform(groups, mark), "")
+
+    pieces = matches(let(matches(run, r"\d+\D?"), marked), r"#\d+(?:\D+\d+){3}|\d+|\D")
+    return F.transform(pieces, lambda piece: F.replace(piece, F.lit("#")))
+
+
 def _iban_remainder(value: Column) -> Column:
     def fold(remainder: Column, character: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")
@@ -236,8 +253,7 @@ FORMATS = (
     ),
     Format(
         "card",
-        _alone(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")
-        + "(?![A-Za-z])",
+        _alone(r"\d{13,19}", _GROUPS_OF_FOUR, r"\d{4}[ -]\d{6}[ -]\d{4,5}") + "(?![A-Za-z])",
         _card,
     ),
     Format("ip_address", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
@@ -290,12 +306,18 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     def replacement(match: Column) -> Column:
         return F.coalesce(*(attempt(form, match) for form in formats), entry(None, match))
 
+    def replacements(match: Column) -> Column:
+        is_run = match.rlike(rf"^\d{{4}}[ -]{_GROUPS_OF_FOUR}$")
+        pieces = F.when(is_run, _cards_apart(match)).otherwise(F.array(match))
+        return F.transform(pieces, replacement)
+
     def result(new_text: Column, kinds: Column) -> Column:
         return F.struct(new_text.alias("text"), kinds.cast("array<string>").alias("pii_kinds"))
 
-    rewritten = let(
-        F.transform(matches(text, anything), replacement),
-        lambda new: result(_refill(text, anything, new["value"]), F.array_compact(new["kind"])),
-    )
+    def filled_in(new: Column) -> Column:
+        values = F.transform(new, lambda pieces: F.array_join(pieces["value"], ""))
+        return result(_refill(text, anything, values), F.array_compact(F.flatten(new)["kind"]))
+
+    rewritten = let(F.transform(matches(text, anything), replacements), filled_in)
     untouched = result(text, F.array())
     return with_fields(docs, F.when(text.rlike("[0-9@]"), rewritten).otherwise(untouched))

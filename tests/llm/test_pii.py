@@ -105,6 +105,26 @@ def test_an_account_ends_where_its_country_says(spark, replaced):
     assert [row.text for row in rows] == [replaced[account][0] + tail for tail in tails]
 
 
+def test_a_card_is_found_among_other_groups_of_four(spark, replaced):
+    values = {"card": "4111 1111 1111 1111", "date": "1999-12-31"}
+    layouts = [
+        "2020 {card}",
+        "2020-{card} 0427",
+        "2020 {card} {card} 2020 {card}",
+        "{card} {date}",
+        "{card} 12345",
+        "{card} 1234th",
+        "1111 " * 20_000 + "2020 {card}",
+        "1111 " * 6,
+    ]
+    docs = documents(spark, *(layout.format(**values) for layout in layouts))
+    rows = pseudonymize(docs, "one key").sort("doc_id").collect()
+    pseudonyms = {kind: replaced[value][0] for kind, value in values.items()}
+    for layout, row in zip(layouts, rows, strict=True):
+        assert row.pii_kinds == re.findall(r"{(\w+)}", layout)
+        assert row.text == layout.format(**pseudonyms)
+
+
 def test_invalid_values_stay(replaced):
     assert [replaced[value] for value in INVALID] == [(value, []) for value in INVALID]
 
