@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stintlab.llm.batches import offsets_of, pools, ranges, runs
 from stintlab.llm.expressions import document_id, whole_text
@@ -101,11 +102,12 @@ def pack_sequences(
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
-    # One vocabulary, whatever the size of the corpus.
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # One vocabulary, whatever the size of the corpus. A worker loads it once for all its tasks:
+    # the memory of a tokenizer that each task built anew would never be given back in full.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file)))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_id = TextEncoder(definition.value), TaskContext.get().partitionId() << 32
+        encoder, next_id = TextEncoder(tokenizer.value), TaskContext.get().partitionId() << 32
         for pool in pools(batches, pool_bytes):
             ids, doc_tokens = _with_ends(encoder.encode(pool["text"]), end_id)
             for batch in _pack_pool(pool["doc_id"], ids, doc_tokens, window, next_id):

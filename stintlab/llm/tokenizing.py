@@ -28,11 +28,11 @@ class TextEncoder:
 
     A byte-level tokenizer that lower-cases and drops white space treats every word alone. Each
     distinct word is then tokenized only once, which is about ten times faster. Any other
-    tokenizer gets the whole texts.
+    tokenizer gets the whole texts. The tokenizer's own truncation and padding are switched off.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._full = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._full = tokenizer
         self._full.no_truncation()
         self._full.no_padding()
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -43,8 +43,7 @@ class TextEncoder:
     def encode(self, texts: pa.StringArray) -> pa.LargeListArray:
         """The ids of each of the non-null texts."""
         ids = self._by_word(texts) if self.by_word else self._by_text(texts)
-        # Arrow's allocator would hold on to several times the texts' size, even between tasks.
-        pa.default_memory_pool().release_unused()
+        _return_spare_memory()
         return ids
 
     def _by_text(self, texts: pa.StringArray) -> pa.LargeListArray:
@@ -57,7 +56,14 @@ class TextEncoder:
 
     def _by_word(self, texts: pa.StringArray) -> pa.LargeListArray:
         words, word_counts = _distinct_words(texts)
-        distinct = words.chunks[-1].dictionary
+        _return_spare_memory()
+        word_ids = self._of_words(words.chunks[-1].dictionary)
+        _return_spare_memory()
+        parts = zip(words.chunks, word_counts, strict=True)
+        return pa.concat_arrays([_joined(word_ids.take(some.indices), n) for some, n in parts])
+
+    def _of_words(self, distinct: pa.StringArray) -> pa.LargeListArray:
+        """The ids of each word, with its letters and its marks tokenized apart where possible."""
         plain = pc.extract_regex(distinct, PLAIN_WORD)
         letters = pc.utf8_lower(pc.struct_field(plain, "letters")).fill_null("")
         others = pc.coalesce(pc.struct_field(plain, "marks"), distinct)
@@ -65,9 +71,7 @@ class TextEncoder:
             [_once_each(letters, self._merge_letters), _once_each(others, self._by_text)]
         )
         in_pairs = np.arange(len(halves)).reshape(2, -1).T.ravel()
-        word_ids = _joined(halves.take(in_pairs), np.full(len(letters), 2))
-        parts = zip(words.chunks, word_counts, strict=True)
-        return pa.concat_arrays([_joined(word_ids.take(some.indices), n) for some, n in parts])
+        return _joined(halves.take(in_pairs), np.full(len(letters), 2))
 
     def _merge_letters(self, words: pa.StringArray) -> pa.LargeListArray:
         """The ids of words that need nothing of the tokenizer but its model."""
@@ -81,6 +85,11 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 
+def _return_spare_memory() -> None:
+    """Arrow's allocator would hold on to several times the texts' size, even between tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def _distinct_words(texts: pa.StringArray) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
     """For a few texts at a time: their words, coded in one dictionary, and how many each has."""
     steps = range(0, len(texts), TEXTS_PER_CALL)

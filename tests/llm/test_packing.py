@@ -29,7 +29,7 @@ def ids_of():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder(TOKENIZER.read_text("utf-8"))
+    return TextEncoder(Tokenizer.from_file(str(TOKENIZER)))
 
 
 @settings(deadline=None, database=None)
@@ -53,7 +53,7 @@ def test_tokenizing_by_word_changes_no_id(encoder, ids_of, texts):
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     definition = TOKENIZER.with_name("byte_bpe_50k.json").read_text("utf-8")
-    encoder, texts = TextEncoder(definition), ODD_TEXTS[1:9]
+    encoder, texts = TextEncoder(Tokenizer.from_str(definition)), ODD_TEXTS[1:9]
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert not encoder.by_word
     assert encoder.encode(pa.array(texts)).to_pylist() == [each.ids for each in expected]
