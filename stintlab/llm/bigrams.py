@@ -1,9 +1,9 @@
 """Counting word pairs in shards of text, and merging the counts in buckets of the vocabulary.
 
-A word is its XXH64, which Spark's `xxhash64` also gives, and its context is a hash of the word
-before it. A shard sends each distinct pair once, and keeps the postings that say which of its
-documents use it. All pairs of a word go to one bucket, except those of the common words, which
-are spread by context.
+A word is its XXH64, which Spark's `xxhash64` also gives, and its context is the word before it.
+A shard sends each distinct pair once, and keeps the postings that say which of its documents use
+it. All pairs of a word go to one bucket, except those of the common words, which are spread by
+context. A context's totals are kept in one district, which hears of it once from each bucket.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from stintlab.llm.batches import runs
+from stintlab.llm.batches import offsets_of, ranges, runs
 
 HASH_SEED = 42
 # No word is empty, so the empty word ends a text and is the context of its first word.
@@ -34,7 +34,7 @@ class Layout:
     """Where pairs go. `common_words` are sorted hashes, among them that of the end."""
 
     buckets: int
-    contexts: int
+    districts: int
     common_words: np.ndarray
 
     def common_places(self, words: np.ndarray) -> np.ndarray:
@@ -42,6 +42,10 @@ class Layout:
         places = np.searchsorted(self.common_words, words) % len(self.common_words)
         return np.where(self.common_words[places] == words, places, -1)
 
+    def district_addresses(self, contexts: np.ndarray) -> np.ndarray:
+        """Each context's district, numbered after the buckets and in the order of the hashes."""
+        return self.buckets + (((contexts >> 32) + 2**31) * self.districts >> 32)
+
 
 class Pairs(NamedTuple):
     """Pairs in runs of one word: the `words`, the `lengths` of their runs, and for each pair its
@@ -75,8 +79,8 @@ class Menu(NamedTuple):
     """What a bucket knows of the training texts.
 
     Per word: its count and its place among the common words, or -1. Per dish, which is a pair
-    that occurs more than once: its word, as a place in those arrays, its context and its count.
-    A pair that occurs once always has one table and needs no entry.
+    that occurs more than once: its word, as a place in those arrays, its context, as a place in
+    `districts`, and its count. A pair that occurs once always has one table and needs no entry.
     """
 
     word_counts: np.ndarray
@@ -84,6 +88,44 @@ class Menu(NamedTuple):
     dish_words: np.ndarray
     dish_contexts: np.ndarray
     dish_counts: np.ndarray
+    districts: np.ndarray
+
+
+class Bucket(NamedTuple):
+    """The pairs that all shards sent to one bucket, laid end to end, and their merged counts.
+
+    `run_words` numbers the word of each run. `words`, `contexts` and `counts` describe the
+    distinct pairs, by places in the bucket's `Menu` and `Contexts`, and `merged` tells which of
+    them each sent pair is.
+    """
+
+    run_words: np.ndarray
+    lengths: np.ndarray
+    merged: np.ndarray
+    words: np.ndarray
+    contexts: np.ndarray
+    counts: np.ndarray
+
+
+class Contexts(NamedTuple):
+    """A bucket's sorted contexts, with their customers there and whether they have a dish."""
+
+    hashes: np.ndarray
+    customers: np.ndarray
+    has_dish: np.ndarray
+
+
+class District(NamedTuple):
+    """The `customers` of some restaurants, and which `buckets` use which `places` among them."""
+
+    customers: np.ndarray
+    buckets: np.ndarray
+    places: np.ndarray
+
+    def tables(self, shared: np.ndarray) -> np.ndarray:
+        """Each restaurant's tables, given how many customers joined another's in each use."""
+        joined = np.bincount(self.places, shared, len(self.customers))
+        return self.customers - joined.astype(np.int64)
 
 
 def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, Routes, Pairs]:
@@ -91,28 +133,29 @@ def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, Routes
     vocabulary, tokens, rows = _tokens(shard["text"])
     # NumPy cannot use the memory that Arrow's allocator would hold on to.
     pa.default_memory_pool().release_unused()
-    # One sortable number per token: its bucket, its word and its context.
-    context = np.roll((vocabulary % layout.contexts).astype(np.int32)[tokens], 1)
-    is_common = layout.common_places(vocabulary) >= 0
-    keys = (vocabulary >> 32)[tokens]
-    keys += context * is_common[tokens]
-    keys %= layout.buckets
-    for radix, digit in ((len(vocabulary), tokens), (layout.contexts, context)):
-        keys *= radix
-        keys += digit
+    vocabulary, ranks = _numbered(vocabulary)
+    tokens = ranks[tokens]
+    # One sortable number per token: its word and its context.
+    keys = tokens * np.int64(len(vocabulary))
+    keys += np.roll(tokens, 1)
     rows = rows[np.argsort(keys)]
     keys.sort()
-
     starts, uses = (numbers.astype(np.int32) for numbers in runs(keys))
+    words, contexts = (x.astype(np.int32) for x in divmod(keys[starts], len(vocabulary)))
+    del keys, tokens
+
+    is_common = layout.common_places(vocabulary) >= 0
+    homes = (vocabulary % layout.buckets).astype(np.int32)
+    buckets = (homes[words] + homes[contexts] * is_common[words]) % layout.buckets
+    order = np.argsort(buckets.astype(np.min_scalar_type(layout.buckets)), kind="stable")
+    buckets, words, contexts, uses = (x[order] for x in (buckets, words, contexts, uses))
+    rows = rows[ranges(starts[order], uses)]
     is_training = shard["is_training"].to_numpy(zero_copy_only=False)
-    counts = np.add.reduceat(is_training[rows], starts, dtype=np.int32)
-    keys = keys[starts]
-    contexts = (keys % layout.contexts).astype(np.int32)
-    keys //= layout.contexts
-
-    firsts, lengths = runs(keys)
-    buckets, words = divmod(keys[firsts], len(vocabulary))
-    pairs = Pairs(vocabulary[words], lengths.astype(np.int32), contexts, counts)
+    counts = np.add.reduceat(is_training[rows], offsets_of(uses)[:-1], dtype=np.int32)
+
+    firsts, lengths = runs(buckets * np.int64(len(vocabulary)) + words)
+    pairs = Pairs(vocabulary[words[firsts]], lengths.astype(np.int32), vocabulary[contexts], counts)
+    buckets = buckets[firsts].astype(np.int64)
     firsts, run_counts = runs(buckets)
     routes = Routes(buckets[firsts], run_counts, np.add.reduceat(lengths, firsts))
 
@@ -122,25 +165,39 @@ def count_pairs(shard: pa.RecordBatch, layout: Layout) -> tuple[Postings, Routes
     return Postings(doc_ids, has_id, is_training, uses, rows), routes, pairs
 
 
-class Bucket:
-    """The pairs that all shards sent to one bucket, laid end to end, and their merged counts.
-
-    `run_words` numbers the word of each run. `words`, `contexts` and `counts` describe the
-    distinct pairs, and `merged` tells which of them each sent pair is.
-    """
-
-    def __init__(self, sent: Pairs, layout: Layout) -> None:
-        vocabulary, self.run_words = np.unique(sent.words, return_inverse=True)
-        keys = np.repeat(self.run_words * layout.contexts, sent.lengths) + sent.contexts
-        keys, self.merged = np.unique(keys, return_inverse=True)
-        self.words, self.contexts = (x.astype(np.int32) for x in divmod(keys, layout.contexts))
-        self.counts = np.bincount(self.merged, sent.counts).astype(np.int64)
-        self.is_dish = self.counts > 1
-        self.menu = Menu(
-            np.bincount(self.words, self.counts).astype(np.int64),
-            layout.common_places(vocabulary).astype(np.int32),
-            *(values[self.is_dish] for values in (self.words, self.contexts, self.counts)),
-        )
+def merge_pairs(sent: Pairs, layout: Layout) -> tuple[Bucket, Menu, Contexts]:
+    """Add up the pairs that all shards sent to one bucket."""
+    vocabulary, run_words = _numbered(sent.words)
+    hashes, contexts = _numbered(sent.contexts)
+    keys, merged = _numbered(np.repeat(run_words * np.int64(len(hashes)), sent.lengths) + contexts)
+    words, contexts = (x.astype(np.int32) for x in divmod(keys, len(hashes)))
+    counts = np.bincount(merged, sent.counts).astype(np.int64)
+    is_dish = counts > 1
+    has_dish = np.bincount(contexts, is_dish) > 0
+    menu = Menu(
+        word_counts=np.bincount(words, counts).astype(np.int64),
+        common_places=layout.common_places(vocabulary).astype(np.int32),
+        dish_words=words[is_dish],
+        dish_contexts=_numbered(contexts[is_dish])[1],
+        dish_counts=counts[is_dish],
+        districts=layout.district_addresses(hashes[has_dish]),
+    )
+    bucket = Bucket(run_words, sent.lengths, merged, words, contexts, counts)
+    return bucket, menu, Contexts(hashes, np.bincount(contexts, counts).astype(np.int64), has_dish)
+
+
+def merge_contexts(buckets: np.ndarray, sent: Contexts) -> tuple[District, District]:
+    """A district that these buckets sent these contexts: with all uses, and with the dishes'."""
+    _, places = _numbered(sent.hashes)
+    customers = np.bincount(places, sent.customers).astype(np.int64)
+    of_dishes = District(customers, buckets[sent.has_dish], places[sent.has_dish])
+    return District(customers, buckets, places), of_dishes
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each value's place among them."""
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, places.astype(np.int32)
 
 
 def _tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,13 +1,16 @@
 """Scoring documents with a hierarchical Pitman-Yor language model learned from the corpus.
 
-The counts of all word pairs stay distributed (`bigrams`) and are shuffled once. Each Gibbs sweep
-(`pitman_yor`) scans the repeated pairs, and only sums of a fixed size travel. Finally every
-bucket sends each shard the probabilities of its pairs, and the shard adds them up by document.
+The counts of all word pairs stay distributed in buckets, and the totals of all contexts in
+districts (`bigrams`). In each Gibbs sweep (`pitman_yor`) the two exchange a number for each context
+of a repeated pair. Finally every bucket sends each shard the probabilities of its pairs, and the
+shard adds them up by document.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +18,51 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from stintlab.llm.batches import as_lists, flat, offsets_of, pack, pools, unpack
+from stintlab.llm.batches import as_lists, flat, offsets_of, pack, pools, runs, unpack
 from stintlab.llm.bigrams import (
     END,
     Bucket,
+    Contexts,
+    District,
     Layout,
     Menu,
     Pairs,
     Postings,
     Routes,
     count_pairs,
+    merge_contexts,
+    merge_pairs,
     word_hashes,
 )
 from stintlab.llm.expressions import ascii_lower, document_id, whole_text, words
-from stintlab.llm.pitman_yor import Sampler, State
+from stintlab.llm.pitman_yor import Sampler, Seats, State, Tally
 from stintlab.llm.tables import FREE_SHUFFLES, store, text_bytes
 from stintlab.sources.workspace import configured
 
-# With the number of restaurants, this bounds all that is collected or broadcast.
+# This bounds all that is broadcast. Any further word is kept whole in one bucket.
 MAX_COMMON_WORDS = 2**20
 # A word is common if it would fill this share of a bucket, at six bytes a word. A sample in
 # which such a word shows up SIGHTINGS times is enough to tell.
 COMMON_SHARE, SIGHTINGS = 1 / 32, 64
-TALLY_SLICE = 2**16
 # The JVM copies a row several times over, so rows are kept to a few megabytes: a task's share of
 # the pairs is stored as several buckets, and a shard's postings in pieces.
 BUCKETS_PER_TASK, PIECE_BYTES = 4, 2**19
 
-# Buckets have addresses from 0, and shards negative ones. A shard's postings are letters to itself.
+# Buckets have addresses from 0, districts the next ones, and shards negative ones. A shard's
+# postings are letters to itself.
 PAIRS_SCHEMA = (
     "address bigint, sender bigint, postings binary, "
-    "words array<bigint>, lengths array<int>, contexts array<int>, counts array<int>"
+    "words array<bigint>, lengths array<int>, contexts array<bigint>, counts array<int>"
 )
+CONTEXTS_SCHEMA = (
+    "address bigint, sender bigint, "
+    "hashes array<bigint>, customers array<bigint>, has_dish array<boolean>"
+)
+# The tables of a bucket or a district, and the `sums` that it adds to the tally under `keys`.
+SEATED_SCHEMA = "address bigint, seats binary, keys array<bigint>, sums array<bigint>"
 ANSWER_SCHEMA = (
     "address bigint, sender bigint, "
     "word_counts array<bigint>, lengths array<int>, scores array<float>"
@@ -58,21 +73,19 @@ ANSWER_SCHEMA = (
 class ModelSettings:
     """The model and its sampling.
 
-    The previous word is hashed to one of `restaurants` contexts, so rare words may share one.
     After `burn_in` sweeps, the predictions of `samples` further sweeps are averaged. The
     concentration is sampled too. A task holds the pairs of about `task_bytes` of text.
     """
 
     discount: float = 0.8
-    restaurants: int = 2**20
     burn_in: int = 4
     samples: int = 3
     seed: int = 0
     task_bytes: int = 12 * 2**20
 
     def __post_init__(self) -> None:
-        if min(self.restaurants, self.samples, self.task_bytes) < 1 or self.burn_in < 0:
-            raise ValueError("restaurants, samples and task_bytes must be positive")
+        if min(self.samples, self.task_bytes) < 1 or self.burn_in < 0:
+            raise ValueError("samples and task_bytes must be positive")
 
 
 def score_documents(
@@ -97,28 +110,27 @@ def score_documents(
     )
     layout = _plan_layout(texts, settings)
     sampler = Sampler(layout, settings.discount, settings.seed)
-    counted = store(_count(texts, layout, settings.task_bytes), large_rows=True)
+    counted = store(_count(texts, sampler, settings.task_bytes), large_rows=True)
     buckets = counted.where("address >= 0")
+    districts = store(_districts(buckets, layout), large_rows=True)
+    model = seated = buckets.select(districts.columns).union(districts)
 
-    def count(_: int, row: dict, tally: np.ndarray) -> None:
-        sampler.count(Menu(*unpack(row["menu"])), Pairs(*unpack(row["content"])[3:]), tally)
-
-    first = _tally(buckets, sampler.tally_size, count)
-    states = [sampler.advance(first, first, None)]
+    first = _tally(seated, layout)
+    state, samples = sampler.advance(first, first, None), []
     for _ in range(settings.burn_in + settings.samples):
-        tally = first + _sweep(buckets, sampler, states[-1])
-        states = [*states[-settings.samples :], sampler.advance(first, tally, states[-1])]
-
-    train_tokens, vocabulary = int(first[: layout.contexts].sum()), states[0].vocabulary
-    postings = counted.where("address < 0").drop("menu")
-    scored = (
-        postings.unionByName(_answers(buckets, sampler, first, states), allowMissingColumns=True)
-        .groupBy("address")
-        .applyInArrow(
-            lambda letters: _score_shard(letters, train_tokens + vocabulary + 1),
-            "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, "
-            "base_score double, score double",
-        )
+        seated = _sweep(model, seated, sampler, state)
+        state = sampler.advance(first, _tally(seated, layout), state)
+        samples = [*samples, (seated, state)][-settings.samples :]
+
+    train_tokens, vocabulary = int(np.dot(*first.tables)), state.vocabulary
+    scored = _deliver(
+        [
+            counted.where("address < 0").select("address", "sender", "content"),
+            _answers(model, sampler, first, samples),
+        ],
+        lambda _, letters: _score_shard(letters, train_tokens + vocabulary + 1),
+        "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, "
+        "base_score double, score double",
     )
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
     return scored.withColumns(
@@ -142,15 +154,16 @@ def _plan_layout(texts: DataFrame, settings: ModelSettings) -> Layout:
         .toArrow()
     )
     hashes = np.union1d(common["word"].to_numpy(), word_hashes([END]))
-    return Layout(buckets, settings.restaurants, hashes)
+    return Layout(buckets, max(cores, math.ceil(buckets / BUCKETS_PER_TASK)), hashes)
 
 
-def _count(texts: DataFrame, layout: Layout, shard_bytes: int) -> DataFrame:
-    """The pieces of each shard's postings, and per bucket its `menu` and the pairs sent to it."""
+def _count(texts: DataFrame, sampler: Sampler, shard_bytes: int) -> DataFrame:
+    """The pieces of each shard's postings, and per bucket its merged pairs and first seating."""
+    layout = sampler.layout
 
     def letters_of(shard: pa.RecordBatch, address: int) -> pa.Table:
         postings, routes, pairs = count_pairs(shard, layout)
-        packed = pack(*postings)
+        packed = _shrink(*postings)
         pieces = [packed[at : at + PIECE_BYTES] for at in range(0, len(packed), PIECE_BYTES)]
         own = {"address": [address] * len(pieces), "sender": range(len(pieces)), "postings": pieces}
         sizes = [routes.run_counts] * 2 + [routes.pair_counts] * 2
@@ -162,106 +175,229 @@ def _count(texts: DataFrame, layout: Layout, shard_bytes: int) -> DataFrame:
         for number, shard in enumerate(pools(batches, shard_bytes), first + 1):
             yield from letters_of(shard, -number).to_batches(max(layout.buckets // 8, 4))
 
-    def receive(letters: pa.Table) -> pa.Table:
-        menus, contents = pa.nulls(len(letters), pa.binary()), letters["postings"]
-        if letters["address"][0].as_py() >= 0:
-            sent = Pairs(*(flat(letters[name]) for name in Pairs._fields))
-            sizes = (pc.list_value_length(letters[name]).to_numpy() for name in ("words", "counts"))
-            menus = [pack(*Bucket(sent, layout).menu)]
-            contents = [pack(*Routes(letters["sender"].to_numpy(), *sizes), *sent)]
-        heads = {name: letters[name][: len(menus)] for name in ("address", "sender")}
-        return pa.table(heads | {"menu": menus, "content": contents})
+    def receive(address: int, letters: pa.Table) -> pa.Table:
+        if address < 0:
+            pieces = letters.select(["address", "sender", "postings"])
+            return pieces.rename_columns({"postings": "content"})
+        sent = Pairs(*(flat(letters[name]) for name in Pairs._fields))
+        sizes = (pc.list_value_length(letters[name]).to_numpy() for name in ("words", "counts"))
+        bucket, menu, contexts = merge_pairs(sent, layout)
+        content = _shrink(*Routes(letters["sender"].to_numpy(), *sizes), *bucket)
+        seats = sampler.first_seats(menu)
+        packed = {"menu": _shrink(*menu), "content": content, "contexts": _shrink(*contexts)}
+        return _seated(address, _shrink(*seats), *sampler.word_sums(menu, seats), **packed)
 
     # A retried task must cut the same shards, even if its rows arrive in another order.
     ordered = texts.sortWithinPartitions("doc_id", "text", "is_training")
-    by_address = ordered.mapInArrow(send, PAIRS_SCHEMA).groupBy("address")
-    schema = "address bigint, sender bigint, menu binary, content binary"
-    return by_address.applyInArrow(receive, schema)
+    schema = f"{SEATED_SCHEMA}, sender bigint, menu binary, content binary, contexts binary"
+    return _deliver([ordered.mapInArrow(send, PAIRS_SCHEMA)], receive, schema)
+
+
+def _districts(buckets: DataFrame, layout: Layout) -> DataFrame:
+    """Per district its first seating, its uses by dishes as `menu` and all uses as `content`."""
+
+    def send(number: int, row: dict) -> pa.Table:
+        contexts = Contexts(*_expand(row["contexts"]))
+        return _letters(layout.district_addresses(contexts.hashes), number, **contexts._asdict())
+
+    def receive(number: int, letters: pa.Table) -> pa.Table:
+        sent = Contexts(*(flat(letters[name]) for name in Contexts._fields))
+        sizes = pc.list_value_length(letters["hashes"]).to_numpy()
+        whole, of_dishes = merge_contexts(np.repeat(letters["sender"].to_numpy(), sizes), sent)
+        packed = {"menu": _shrink(*of_dishes), "content": _shrink(*whole)}
+        return _district_row(number, whole.customers, **packed)
+
+    letters = _send(buckets.select("address", "contexts"), send, CONTEXTS_SCHEMA)
+    return _deliver([letters], receive, f"{SEATED_SCHEMA}, menu binary, content binary")
+
+
+def _seated(
+    address: int, seats: bytes, keys: np.ndarray, sums: np.ndarray, **packed: bytes
+) -> pa.Table:
+    row = {"address": address, "seats": seats, "keys": keys, "sums": sums} | packed
+    return pa.table({name: [value] for name, value in row.items()})
+
+
+def _district_row(address: int, tables: np.ndarray, **packed: bytes) -> pa.Table:
+    return _seated(address, _shrink(tables), *np.unique(tables, return_counts=True), **packed)
 
 
 def _addressed(routes: Routes, sender: int) -> dict[str, np.ndarray]:
     return {"address": routes.addresses, "sender": np.full(len(routes.addresses), sender)}
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
-    """Each row's address, and its values as Arrow scalars."""
-    for batch in batches:
-        for at, address in enumerate(batch["address"].to_pylist()):
-            yield address, {name: batch[name][at] for name in batch.column_names}
+def _letters(addresses: np.ndarray, sender: int, **columns: np.ndarray) -> pa.Table:
+    """One letter for each run of equal `addresses`, with the values of that run."""
+    starts, lengths = runs(addresses)
+    heads = {"address": addresses[starts], "sender": np.full(len(starts), sender)}
+    return pa.table(heads | {name: as_lists(values, lengths) for name, values in columns.items()})
 
 
-def _tally(buckets: DataFrame, size: int, add: Callable[[int, dict, np.ndarray], None]):
-    """The sum of what `add` puts into an array for each bucket, reduced slice by slice."""
+def _shrink(*arrays: np.ndarray) -> bytes:
+    """Packed and entropy-coded, which the codec of Spark's shuffles does not do."""
+    packed = pack(*arrays)
+    return len(packed).to_bytes(8) + pa.compress(packed, "zstd", asbytes=True)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(size, np.int64)
-        for number, row in _rows(batches):
-            add(number, row, tally)
-        starts = [at for at in range(0, size, TALLY_SLICE) if tally[at : at + TALLY_SLICE].any()]
-        if starts:
-            sums = [pack(tally[at : at + TALLY_SLICE]) for at in starts]
-            yield pa.record_batch({"start": starts, "sums": sums})
-
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = 0
+
+def _expand(value: pa.BinaryScalar) -> list[np.ndarray]:
+    """The arrays that `_shrink` was given."""
+    data = value.as_buffer()
+    size = int.from_bytes(data[:8].to_pybytes())
+    return unpack(pa.scalar(pa.decompress(data[8:], size, "zstd", asbytes=True)))
+
+
+def _unpacked(letters: pa.Table, name: str) -> list[np.ndarray]:
+    """The arrays in the one letter that has this column."""
+    return _expand(letters[name].drop_null()[0])
+
+
+def _send(rows: DataFrame, write: Callable[[int, dict], pa.Table], schema: str) -> DataFrame:
+    """What `write` makes of each row's address, and its values as Arrow scalars."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums += sum(unpack(value)[0] for value in batch["sums"])
-        yield pa.record_batch({"start": batch["start"][:1], "sums": [pack(sums)]})
+            for at, address in enumerate(batch["address"].to_pylist()):
+                row = {name: batch[name][at] for name in batch.column_names}
+                yield from write(address, row).to_batches()
 
-    schema = "start bigint, sums binary"
-    with configured(buckets.sparkSession, FREE_SHUFFLES):
-        slices = buckets.mapInArrow(add_up, schema).groupBy("start").applyInArrow(reduce, schema)
-        found = slices.toArrow()
-    tally = np.zeros(size, np.int64)
-    for start, sums in zip(found["start"].to_pylist(), found["sums"]):
-        tally[start : start + TALLY_SLICE] = unpack(sums)[0]
-    return tally
+    return rows.mapInArrow(send, schema)
 
 
-def _sweep(buckets: DataFrame, sampler: Sampler, state: State) -> np.ndarray:
-    """How the seating that all buckets draw from `state` differs from the first."""
-    # A broadcast value cannot bring its class along, as task code can.
-    shared = buckets.sparkSession.sparkContext.broadcast(tuple(state))
+def _deliver(
+    letters: list[DataFrame], read: Callable[[int, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What `read` makes of each address and its letters, by sender. Missing columns are null."""
+    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-    def reseat(number: int, row: dict, tally: np.ndarray) -> None:
-        sampler.reseat(number, Menu(*unpack(row["menu"])), State(*shared.value), tally)
+    def receive(own: pa.Table) -> pa.Table:
+        made = read(own["address"][0].as_py(), own.sort_by("sender"))
+        return pa.concat_tables([empty, made], promote_options="default")
 
-    change = _tally(buckets.drop("content"), sampler.tally_size, reseat)
-    shared.destroy()
-    return change
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), letters)
+    return together.groupBy("address").applyInArrow(receive, schema)
+
+
+def _tally(seated: DataFrame, layout: Layout) -> Tally:
+    """The sums of a seating. N tokens give at most sqrt(2 N) different numbers of tables."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_sums, tables = np.zeros(len(layout.common_words) + 1, np.int64), Counter()
+        for batch in batches:
+            for address, *lists in zip(*batch.columns):
+                keys, sums = (own.values.to_numpy() for own in lists)
+                if address.as_py() < layout.buckets:
+                    word_sums[keys] += sums
+                else:
+                    tables.update(dict(zip(keys.tolist(), sums.tolist())))
+        places = np.flatnonzero(word_sums)
+        keys = np.append(places, np.fromiter(tables, np.int64))
+        sums = np.append(word_sums[places], np.fromiter(tables.values(), np.int64))
+        of_words = np.arange(len(keys)) < len(places)
+        yield pa.record_batch({"of_words": of_words, "keys": keys, "sums": sums})
+
+    schema = "of_words boolean, keys bigint, sums bigint"
+    entries = seated.select("address", "keys", "sums").mapInArrow(add_up, schema)
+    with configured(seated.sparkSession, FREE_SHUFFLES):
+        found = entries.groupBy("of_words", "keys").sum("sums").toArrow().sort_by("keys")
+    is_word, keys, sums = (column.to_numpy() for column in found.columns)
+    word_sums = np.zeros(len(layout.common_words) + 1, np.int64)
+    word_sums[keys[is_word]] = sums[is_word]
+    return Tally(word_sums, (keys[~is_word], sums[~is_word]))
+
+
+def _sweep(model: DataFrame, seated: DataFrame, sampler: Sampler, state: State) -> DataFrame:
+    """The stored seating of all buckets and districts, one sweep after `seated`."""
+    # A broadcast value cannot bring its class along, as task code can.
+    known = model.sparkSession.sparkContext.broadcast(tuple(state))
+
+    def invite(number: int, row: dict) -> pa.Table:
+        district = District(*_expand(row["menu"]))
+        readiness = sampler.readiness(number, *_expand(row["seats"]), State(*known.value))
+        return _letters(district.buckets, number, readiness=readiness[district.places])
+
+    def reseat(number: int, letters: pa.Table) -> pa.Table:
+        menu = Menu(*_unpacked(letters, "menu"))
+        seats = sampler.first_seats(menu)
+        seats = sampler.reseat(number, menu, seats, flat(letters["readiness"]), State(*known.value))
+        own = _seated(number, _shrink(*seats), *sampler.word_sums(menu, seats))
+        sent = _letters(menu.districts, number, shared=sampler.shared(menu, seats))
+        return pa.concat_tables([own, sent], promote_options="default")
+
+    def add_up(number: int, letters: pa.Table) -> pa.Table:
+        if number < sampler.layout.buckets:
+            return letters.drop_columns(["sender", "shared"])
+        district = District(*_unpacked(letters, "menu"))
+        tables = district.tables(flat(letters["shared"]))
+        return _district_row(number, tables, menu=letters["menu"].drop_null()[0].as_py())
+
+    is_bucket, menus = F.col("address") < sampler.layout.buckets, model.select("address", "menu")
+    invitations = _send(
+        seated.where(~is_bucket).select("address", "menu", "seats"),
+        invite,
+        "address bigint, sender bigint, readiness array<float>",
+    )
+    drawn = _deliver(
+        [menus.where(is_bucket), invitations],
+        reseat,
+        f"{SEATED_SCHEMA}, sender bigint, shared array<bigint>",
+    )
+    summed = _deliver([menus.where(~is_bucket), drawn], add_up, f"{SEATED_SCHEMA}, menu binary")
+    stored = store(summed, large_rows=True)
+    known.destroy()
+    return stored
 
 
 def _answers(
-    buckets: DataFrame, sampler: Sampler, first: np.ndarray, states: list[State]
+    model: DataFrame, sampler: Sampler, first: Tally, samples: list[tuple[DataFrame, State]]
 ) -> DataFrame:
     """For the pairs of each shard and bucket: word counts, run lengths and log10 probabilities."""
-    model = buckets.sparkSession.sparkContext.broadcast((first, *map(tuple, states)))
-
-    def answer(number: int, content: pa.BinaryScalar) -> pa.RecordBatch:
-        arrays = unpack(content)
-        routes, sent = Routes(*arrays[:3]), Pairs(*arrays[3:])
-        bucket = Bucket(sent, sampler.layout)
-        tally, *samples = model.value
-        chances = sampler.predict(number, bucket, tally, [State(*each) for each in samples])
-        scores = np.log10(chances).astype(np.float32)
-        word_counts = sampler.word_counts(bucket.menu, tally)[bucket.run_words]
+    plain = tuple(first), *(tuple(state) for _, state in samples)
+    known = model.sparkSession.sparkContext.broadcast(plain)
+
+    def report(number: int, letters: pa.Table) -> pa.Table:
+        district = District(*_unpacked(letters, "content"))
+        tables = [_expand(seats)[0] for seats in letters["seats"].drop_null()]
+        totals = np.stack([district.customers, *tables], axis=1)[district.places]
+        return _letters(np.repeat(district.buckets, totals.shape[1]), number, totals=totals.ravel())
+
+    def predict(number: int, letters: pa.Table) -> pa.Table:
+        arrays, menu = _unpacked(letters, "content"), Menu(*_unpacked(letters, "menu"))
+        routes, bucket = Routes(*arrays[:3]), Bucket(*arrays[3:])
+        tally, *states = known.value
+        stored = zip(letters["seats"].drop_null(), states, strict=True)
+        drawn = [(Seats(*_expand(seats)), State(*state)) for seats, state in stored]
+        totals = flat(letters["totals"]).reshape(-1, len(states) + 1)
+        scores = np.log10(sampler.predict(bucket, menu, totals, drawn)).astype(np.float32)
+        word_counts = sampler.word_counts(menu, Tally(*tally))[bucket.run_words]
+        content = _shrink(*routes, word_counts, bucket.lengths, scores, bucket.merged)
+        return pa.table({"address": [number], "content": [content]})
+
+    def answer(number: int, row: dict) -> pa.Table:
+        *routes, word_counts, lengths, scores, merged = _expand(row["content"])
+        routes = Routes(*routes)
         contents = {
             "word_counts": as_lists(word_counts, routes.run_counts),
-            "lengths": as_lists(sent.lengths, routes.run_counts),
-            "scores": as_lists(scores[bucket.merged], routes.pair_counts),
+            "lengths": as_lists(lengths, routes.run_counts),
+            "scores": as_lists(scores[merged], routes.pair_counts),
         }
-        return pa.record_batch(_addressed(routes, number) | contents)
+        return pa.table(_addressed(routes, number) | contents)
 
-    return buckets.drop("menu").mapInArrow(
-        lambda batches: (answer(number, row["content"]) for number, row in _rows(batches)),
-        ANSWER_SCHEMA,
-    )
+    is_bucket = F.col("address") < sampler.layout.buckets
+    parts = [model.select("address", "menu", "content")] + [
+        seated.select("address", F.lit(state.sweep).cast("bigint").alias("sender"), "seats")
+        for seated, state in samples
+    ]
+    schema = "address bigint, sender bigint, totals array<bigint>"
+    reports = _deliver([part.where(~is_bucket) for part in parts], report, schema)
+    to_buckets = [*(part.where(is_bucket) for part in parts), reports]
+    # Storing frees the shuffle of the buckets before that of the answers begins.
+    predicted = _deliver(to_buckets, predict, "address bigint, content binary")
+    return _send(store(predicted, large_rows=True), answer, ANSWER_SCHEMA)
 
 
 def _score_shard(letters: pa.Table, base_total: int) -> pa.Table:
     """Add the buckets' answers up by document."""
-    letters = letters.sort_by("sender")
-    postings = Postings(*unpack(pa.scalar(b"".join(letters["content"].drop_null().to_pylist()))))
+    postings = Postings(*_expand(pa.scalar(b"".join(letters["content"].drop_null().to_pylist()))))
     word_counts, lengths, scores = (flat(letters[n]) for n in ("word_counts", "lengths", "scores"))
     word_uses = np.add.reduceat(postings.uses, offsets_of(lengths)[:-1])
 

@@ -5,18 +5,18 @@ the parent restaurant that all contexts share, whose own tables draw uniformly f
 words and one unknown word (Teh, "A hierarchical Bayesian language model based on Pitman-Yor
 processes", 2006).
 
-A Gibbs sweep has two halves. Given the `State`, the buckets are independent, and each seats its
-dishes and its words. Given their summed tallies, the next `State` is drawn. A bucket's seating
-follows from the state and a seed, so it is never stored and a lost task only draws it again.
+A Gibbs sweep has two halves. Given the `State` and the readiness of their restaurants, the buckets
+are independent, and each seats its dishes and its words. Given the summed tables, the next `State`
+and readiness are drawn. All draws follow from a seed, so a lost task only draws them again.
 """
 
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from stintlab.llm.bigrams import Bucket, Layout, Menu, Pairs
-from stintlab.llm.seating import Seating
+from stintlab.llm.bigrams import Bucket, Layout, Menu
+from stintlab.llm.seating import Histogram, Seating
 
 PARENT_CONCENTRATION = 1.0
 # How often a bucket alternates between its dishes and its words within a sweep.
@@ -26,14 +26,12 @@ INNER_STEPS = 2
 class State(NamedTuple):
     """What buckets share. Its size depends on the layout alone, and not on the corpus.
 
-    Per context: `tables` and the `readiness` to open one. Per common word: its `common_weight` in
-    the parent, which is its customers less the discount on its tables.
+    Per common word: its `common_weight` in the parent, which is its customers less the discount
+    on its tables.
     """
 
     sweep: int
     concentration: float
-    tables: np.ndarray
-    readiness: np.ndarray
     common_weight: np.ndarray
     parent_customers: int
     parent_tables: int
@@ -41,100 +39,119 @@ class State(NamedTuple):
     vocabulary: int
 
 
-class Sampler:
-    """The two halves of a sweep, and the predictions that follow from them.
+class Seats(NamedTuple):
+    """A bucket's seating: the tables of each dish, and the parent's of each word not common."""
+
+    tables: np.ndarray
+    word_tables: np.ndarray
 
-    A tally is one array: the tables of each context, the parent's customers of each common word,
-    and last the parent's tables of all other words. Tallies add up over buckets.
+
+class Tally(NamedTuple):
+    """A seating, summed over all buckets and districts.
+
+    `words` has the parent's customers of each common word, and last the parent's tables of all
+    other words. `tables` tells how many restaurants have each number of tables.
     """
 
+    words: np.ndarray
+    tables: Histogram
+
+
+class Sampler:
+    """The two halves of a sweep, and the predictions that follow from them."""
+
     def __init__(self, layout: Layout, discount: float, seed: int) -> None:
         self.layout, self.seating, self.seed = layout, Seating(discount), seed
-        self.tally_size = layout.contexts + len(layout.common_words) + 1
 
-    def count(self, menu: Menu, sent: Pairs, tally: np.ndarray) -> None:
-        """Add a bucket's first seating: a table per token, and one in the parent per word."""
+    def first_seats(self, menu: Menu) -> Seats:
+        """A table per token, and one in the parent per word."""
+        return Seats(menu.dish_counts, np.minimum(menu.word_counts, menu.common_places < 0))
+
+    def readiness(self, number: int, tables: np.ndarray, state: State) -> np.ndarray:
+        """How ready each restaurant of district `number` is to open a table."""
+        rng = np.random.default_rng([self.seed, state.sweep, number + 1])
+        return self.seating.readiness(tables, state.concentration, rng).astype(np.float32)
+
+    def reseat(
+        self, number: int, menu: Menu, seats: Seats, readiness: np.ndarray, state: State
+    ) -> Seats:
+        """The seating of bucket `number` after `seats`, given the readiness of its contexts."""
+        rng = np.random.default_rng([self.seed, state.sweep, number + 1])
+        readiness = readiness[menu.dish_contexts].astype(float)
+        readiness /= PARENT_CONCENTRATION + state.parent_customers
+        appeal = state.parent_readiness / (state.vocabulary + 1)
+        for _ in range(INNER_STEPS):
+            parent = rng.standard_gamma(self._parent_weights(menu, seats, state))
+            tables = self.seating.tables(menu.dish_counts, readiness * parent[menu.dish_words], rng)
+            customers = self._parent_customers(menu, tables) * (menu.common_places < 0)
+            seats = Seats(tables, self.seating.tables(customers, appeal, rng))
+        return seats
+
+    def shared(self, menu: Menu, seats: Seats) -> np.ndarray:
+        """For each context of a bucket's dishes, the customers who joined another's table."""
+        return np.bincount(menu.dish_contexts, menu.dish_counts - seats.tables).astype(np.int64)
+
+    def word_sums(self, menu: Menu, seats: Seats) -> tuple[np.ndarray, np.ndarray]:
+        """Places in a tally's `words`, and what a bucket adds to them."""
         is_common = menu.common_places >= 0
-        np.add.at(tally, sent.contexts, sent.counts.astype(np.int64))
-        tally[self.layout.contexts + menu.common_places[is_common]] += menu.word_counts[is_common]
-        tally[-1] += np.count_nonzero(menu.word_counts[~is_common])
-
-    def reseat(self, number: int, menu: Menu, state: State, tally: np.ndarray) -> None:
-        """Add how the seating that bucket `number` draws from `state` differs from its first."""
-        tables, _, word_tables = self._draw(number, menu, state)
-        change, places = tables - menu.dish_counts, menu.common_places[menu.dish_words]
-        np.add.at(tally, menu.dish_contexts, change)
-        np.add.at(tally, self.layout.contexts + places[places >= 0], change[places >= 0])
-        tally[-1] += np.maximum(word_tables - 1, 0).sum()
-
-    def advance(self, first: np.ndarray, tally: np.ndarray, before: State | None) -> State:
+        customers = self._parent_customers(menu, seats.tables)[is_common]
+        places = np.append(menu.common_places[is_common], len(self.layout.common_words))
+        return places.astype(np.int64), np.append(customers, seats.word_tables.sum())
+
+    def advance(self, first: Tally, tally: Tally, before: State | None) -> State:
         """The state after `before`, given the tallies of the `first` and of the latest seating."""
         sweep = before.sweep + 1 if before else 0
         rng = np.random.default_rng([self.seed, sweep])
-        tables, common_customers = np.split(tally[:-1], [self.layout.contexts])
-        vocabulary = int(first[-1] + np.count_nonzero(common_customers))
+        common_customers = tally.words[:-1]
+        vocabulary = int(first.words[-1] + np.count_nonzero(common_customers))
         concentration, appeal = 1.0, 0.0
         if before:
-            concentration = self.seating.concentration(first[: len(tables)], tables, rng)
+            concentration = self.seating.concentration(first.tables, tally.tables, rng)
             appeal = before.parent_readiness / (vocabulary + 1)
         common_tables = self.seating.tables(common_customers, appeal, rng)
-        parent_tables = int(tally[-1] + common_tables.sum())
+        parent_tables = int(tally.words[-1] + common_tables.sum())
         return State(
             sweep=sweep,
             concentration=concentration,
-            tables=tables.astype(np.min_scalar_type(tables.max())),
-            readiness=self.seating.readiness(tables, concentration, rng).astype(np.float32),
             common_weight=common_customers - self.seating.discount * common_tables,
-            parent_customers=int(tables.sum()),
+            parent_customers=int(np.dot(*tally.tables)),
             parent_tables=parent_tables,
             parent_readiness=self.seating.readiness(parent_tables, PARENT_CONCENTRATION, rng),
             vocabulary=vocabulary,
         )
 
-    def word_counts(self, menu: Menu, first: np.ndarray) -> np.ndarray:
+    def word_counts(self, menu: Menu, first: Tally) -> np.ndarray:
         """How often each word of a bucket occurs in all training texts, given the first tally."""
-        in_all_buckets = first[self.layout.contexts + menu.common_places]
-        return np.where(menu.common_places < 0, menu.word_counts, in_all_buckets)
+        return np.where(menu.common_places < 0, menu.word_counts, first.words[menu.common_places])
 
     def predict(
-        self, number: int, bucket: Bucket, first: np.ndarray, states: list[State]
+        self, bucket: Bucket, menu: Menu, totals: np.ndarray, samples: Sequence[tuple[Seats, State]]
     ) -> np.ndarray:
         """The probability of each distinct pair's word in its context, averaged over samples.
 
-        Two consecutive states make a sample: the seating drawn from the earlier is the one that
-        the later has summed up. The `first` tally has each context's customers.
+        `totals` has a row per context of the bucket: its customers, and its tables in each sample.
         """
         discount, total = self.seating.discount, np.zeros(len(bucket.counts))
-        tables = np.minimum(bucket.counts, 1)
-        for before, state in pairwise(states):
-            tables[bucket.is_dish], weight, _ = self._draw(number, bucket.menu, before)
-            parent = self._parent_weights(bucket.menu, weight, state)
+        tables, customers = np.minimum(bucket.counts, 1), totals[bucket.contexts, 0]
+        for column, (seats, state) in enumerate(samples, 1):
+            tables[bucket.counts > 1] = seats.tables
+            parent = self._parent_weights(menu, seats, state)
             parent /= PARENT_CONCENTRATION + state.parent_customers
-            chance = state.concentration + discount * state.tables[bucket.contexts]
+            chance = state.concentration + discount * totals[bucket.contexts, column]
             chance *= parent[bucket.words]
             chance += bucket.counts - discount * tables
-            total += chance / (state.concentration + first[bucket.contexts])
-        return total / (len(states) - 1)
+            total += chance / (state.concentration + customers)
+        return total / len(samples)
 
-    def _draw(self, number: int, menu: Menu, state: State) -> tuple[np.ndarray, ...]:
-        """The tables of each dish, and the weight and the tables of each word in the parent."""
-        rng = np.random.default_rng([self.seed, state.sweep, number + 1])
-        own_counts = np.where(menu.common_places < 0, menu.word_counts, 0)
-        weight = own_counts - self.seating.discount * np.minimum(own_counts, 1)
-        readiness = state.readiness[menu.dish_contexts].astype(float)
-        readiness /= PARENT_CONCENTRATION + state.parent_customers
-        for _ in range(INNER_STEPS):
-            parent = rng.standard_gamma(self._parent_weights(menu, weight, state))
-            tables = self.seating.tables(menu.dish_counts, readiness * parent[menu.dish_words], rng)
-            shared = np.bincount(menu.dish_words, menu.dish_counts - tables, len(own_counts))
-            customers = np.maximum(own_counts - shared.astype(np.int64), 0)
-            appeal = state.parent_readiness / (state.vocabulary + 1)
-            word_tables = self.seating.tables(customers, appeal, rng)
-            weight = customers - self.seating.discount * word_tables
-        return tables, weight, word_tables
-
-    def _parent_weights(self, menu: Menu, own_weight: np.ndarray, state: State) -> np.ndarray:
+    def _parent_customers(self, menu: Menu, tables: np.ndarray) -> np.ndarray:
+        """How many of a bucket's tables serve each word, given those of its dishes."""
+        shared = np.bincount(menu.dish_words, menu.dish_counts - tables, len(menu.word_counts))
+        return menu.word_counts - shared.astype(np.int64)
+
+    def _parent_weights(self, menu: Menu, seats: Seats, state: State) -> np.ndarray:
         """Each word's weight in the parent, with its share of a new table."""
+        customers = self._parent_customers(menu, seats.tables)
+        own_weight = customers - self.seating.discount * seats.word_tables
         seated = np.where(
             menu.common_places < 0, own_weight, state.common_weight[menu.common_places]
         )

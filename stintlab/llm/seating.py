@@ -18,6 +18,9 @@ EXACT_CUSTOMERS = 128
 # The concentrations that a restaurant may have, equally likely beforehand.
 CONCENTRATIONS = np.logspace(-1, 5, 61)
 
+# Some numbers, and how many restaurants have each.
+Histogram = tuple[np.ndarray, np.ndarray]
+
 
 def log_stirling_numbers(discount: float, most: int = EXACT_CUSTOMERS) -> np.ndarray:
     """The logarithm of `S(c, t)` at `[c, t]`, for up to `most` customers."""
@@ -61,17 +64,17 @@ class Seating:
         return tables
 
     def concentration(
-        self, customers: np.ndarray, tables: np.ndarray, rng: np.random.Generator
+        self, customers: Histogram, tables: Histogram, rng: np.random.Generator
     ) -> float:
         """The concentration that restaurants with these customers and tables share."""
 
-        def log_rising(bases: np.ndarray, steps: np.ndarray) -> np.ndarray:
-            values, counts = np.unique(steps[steps > 0], return_counts=True)
+        def log_rising(bases: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            steps, counts = numbers[numbers > 1] - 1, counts[numbers > 1]
             log_gamma = np.vectorize(math.lgamma, otypes=[float])
-            return (log_gamma(bases[:, None] + values) - log_gamma(bases)[:, None]) @ counts
+            return (log_gamma(bases[:, None] + steps) - log_gamma(bases)[:, None]) @ counts
 
-        fit = log_rising(CONCENTRATIONS / self.discount + 1, tables - 1)
-        fit -= log_rising(CONCENTRATIONS + 1, customers - 1)
+        fit = log_rising(CONCENTRATIONS / self.discount + 1, *tables)
+        fit -= log_rising(CONCENTRATIONS + 1, *customers)
         return float(CONCENTRATIONS[np.argmax(fit + rng.gumbel(size=len(fit)))])
 
     def _exact_tables(self, seated: int, appeal: np.ndarray, rng: np.random.Generator):

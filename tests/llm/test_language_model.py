@@ -11,13 +11,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintlab.llm import jobs
-from stintlab.llm.bigrams import END, Bucket, Layout, Pairs, count_pairs, word_hashes
+from stintlab.llm.bigrams import (
+    END,
+    Contexts,
+    Layout,
+    Pairs,
+    count_pairs,
+    merge_contexts,
+    merge_pairs,
+    word_hashes,
+)
 from stintlab.llm.language_model import ModelSettings, score_documents
-from stintlab.llm.pitman_yor import Sampler
+from stintlab.llm.pitman_yor import Sampler, Tally
 from stintlab.llm.seating import Seating, log_stirling_numbers
 from tests.llm.corpus import documents, lower_ascii, split_words
 
-QUICK = ModelSettings(restaurants=4096, burn_in=1, samples=2, task_bytes=4000)
+QUICK = ModelSettings(burn_in=1, samples=2, task_bytes=4000)
 
 
 def test_stirling_numbers_weigh_all_seatings():
@@ -42,7 +51,8 @@ def test_the_concentration_of_simulated_restaurants_is_recovered():
     rng, tables = np.random.default_rng(0), np.ones(3000, np.int64)
     for seated in range(1, 60):
         tables += rng.random(3000) < (20 + 0.5 * tables) / (20 + seated)
-    assert Seating(0.5).concentration(np.full(3000, 60), tables, rng) == pytest.approx(20, rel=0.2)
+    histograms = np.unique_counts(np.full(3000, 60)), np.unique_counts(tables)
+    assert Seating(0.5).concentration(*histograms, rng) == pytest.approx(20, rel=0.2)
 
 
 def test_the_probabilities_after_a_context_add_up_to_one():
@@ -54,32 +64,54 @@ def test_the_probabilities_after_a_context_add_up_to_one():
     shard = pa.record_batch(
         {"doc_id": range(len(texts)), "text": texts, "is_training": [t is training for t in texts]}
     )
-    layout = Layout(3, 4096, np.sort(word_hashes([END, b"w0", b"w5"])))
+    layout = Layout(3, 1, np.sort(word_hashes([END, b"w0", b"w5"])))
     sampler, (_, routes, pairs) = Sampler(layout, 0.7, seed=1), count_pairs(shard, layout)
     sizes = [routes.run_counts] * 2 + [routes.pair_counts] * 2
     parts = (np.split(values, np.cumsum(counts)) for values, counts in zip(pairs, sizes))
     sent = dict(zip(routes.addresses, map(Pairs, *parts)))
-    buckets = {number: Bucket(pairs, layout) for number, pairs in sent.items()}
+    buckets, menus, contexts = zip(*(merge_pairs(pairs, layout) for pairs in sent.values()))
+    senders = np.repeat(range(len(sent)), [len(own.hashes) for own in contexts])
+    district, of_dishes = merge_contexts(senders, Contexts(*map(np.concatenate, zip(*contexts))))
 
-    first = np.zeros(sampler.tally_size, np.int64)
-    for number, bucket in buckets.items():
-        sampler.count(bucket.menu, sent[number], first)
+    def tally(seats, tables) -> Tally:
+        places, sums = map(np.concatenate, zip(*map(sampler.word_sums, menus, seats)))
+        return Tally(np.bincount(places, sums).astype(np.int64), np.unique_counts(tables))
+
+    seats, tables = [list(map(sampler.first_seats, menus))], [district.customers]
+    first = tally(seats[0], tables[0])
     states = [sampler.advance(first, first, None)]
     for _ in range(4):
-        tally = first.copy()
-        for number, bucket in buckets.items():
-            sampler.reseat(number, bucket.menu, states[-1], tally)
-        states.append(sampler.advance(first, tally, states[-1]))
-
-    context = word_hashes([b"w0"])[0] % 4096
-    chances = [
-        sampler.predict(number, bucket, first, states)[bucket.contexts == context]
-        for number, bucket in buckets.items()
-    ]
+        ready = sampler.readiness(layout.buckets, tables[-1], states[-1])[of_dishes.places]
+        drawn = [
+            sampler.reseat(number, menu, own, ready[of_dishes.buckets == number], states[-1])
+            for number, (menu, own) in enumerate(zip(menus, seats[-1]))
+        ]
+        seats.append(drawn)
+        tables.append(of_dishes.tables(np.concatenate(list(map(sampler.shared, menus, drawn)))))
+        states.append(sampler.advance(first, tally(drawn, tables[-1]), states[-1]))
+
+    context, chances = word_hashes([b"w0"])[0], []
+    for number, (bucket, menu, own) in enumerate(zip(buckets, menus, contexts)):
+        totals = np.stack(tables, axis=1)[district.places[district.buckets == number]]
+        samples = [(drawn[number], state) for drawn, state in zip(seats[1:], states[1:])]
+        of_pairs = sampler.predict(bucket, menu, totals, samples)
+        chances.append(of_pairs[own.hashes[bucket.contexts] == context])
     assert np.concatenate(chances).sum() == pytest.approx(1)
     assert states[-1].parent_customers < states[0].parent_customers
 
 
+def test_words_with_similar_hashes_keep_their_own_successors(spark):
+    names = np.array([f"w{n}" for n in range(300_000)])
+    low_bits = word_hashes([name.encode() for name in names]) % 2**32
+    values, counts = np.unique_counts(low_bits)
+    one, other = names[low_bits == values[counts.argmax()]]
+    seen = [f"{one} left", f"{other} right"]
+    docs = documents(spark, seen[0], f"{one} right", *seen * 50)
+    own, crossed = score_documents(docs, F.col("doc_id") > 1, QUICK).sort("doc_id").take(2)
+    assert own.base_score == pytest.approx(crossed.base_score)
+    assert own.score > crossed.score + 1
+
+
 def test_held_out_text_beats_unigrams_and_its_own_shuffle(spark):
     draw = random.Random(0)
     successors = {n: draw.sample(range(60), 3) for n in range(60)}
