@@ -139,7 +139,11 @@ def score_documents(
 
 
 def _plan_layout(texts: DataFrame, settings: ModelSettings) -> Layout:
-    """Size the buckets and find the words to spread. The sample decides only where pairs go."""
+    """Size the buckets and find the words to spread.
+
+    The sample decides where pairs go, and so whether a word's weight passes from sweep to sweep
+    in its bucket's seating or in the shared state.
+    """
     size, cores = text_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(size / settings.task_bytes * BUCKETS_PER_TASK))
     one_in = max(1, int(size / buckets / 6 * COMMON_SHARE / SIGHTINGS))
@@ -316,8 +320,7 @@ def _sweep(model: DataFrame, seated: DataFrame, sampler: Sampler, state: State)
         return _letters(district.buckets, number, readiness=readiness[district.places])
 
     def reseat(number: int, letters: pa.Table) -> pa.Table:
-        menu = Menu(*_unpacked(letters, "menu"))
-        seats = sampler.first_seats(menu)
+        menu, seats = Menu(*_unpacked(letters, "menu")), Seats(*_unpacked(letters, "seats"))
         seats = sampler.reseat(number, menu, seats, flat(letters["readiness"]), State(*known.value))
         own = _seated(number, _shrink(*seats), *sampler.word_sums(menu, seats))
         sent = _letters(menu.districts, number, shared=sampler.shared(menu, seats))
@@ -337,7 +340,7 @@ def _sweep(model: DataFrame, seated: DataFrame, sampler: Sampler, state: State)
         "address bigint, sender bigint, readiness array<float>",
     )
     drawn = _deliver(
-        [menus.where(is_bucket), invitations],
+        [menus.where(is_bucket), seated.where(is_bucket).select("address", "seats"), invitations],
         reseat,
         f"{SEATED_SCHEMA}, sender bigint, shared array<bigint>",
     )

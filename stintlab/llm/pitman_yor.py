@@ -7,7 +7,8 @@ processes", 2006).
 
 A Gibbs sweep has two halves. Given the `State` and the readiness of their restaurants, the buckets
 are independent, and each seats its dishes and its words. Given the summed tables, the next `State`
-and readiness are drawn. All draws follow from a seed, so a lost task only draws them again.
+and readiness are drawn. Each sweep goes on from the stored `Seats` of the last, so all words follow
+one chain. All draws follow from a seed, so a lost task only draws them again.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stintlab.llm import jobs
+from stintlab.llm import jobs, language_model
 from stintlab.llm.bigrams import (
     END,
     Contexts,
@@ -112,6 +112,18 @@ def test_words_with_similar_hashes_keep_their_own_successors(spark):
     assert own.score > crossed.score + 1
 
 
+def test_each_sweep_goes_on_from_the_seating_of_the_last(spark, monkeypatch):
+    class OneTableLess(Sampler):
+        def reseat(self, number, menu, seats, readiness, state):
+            if (seats.tables != np.maximum(menu.dish_counts - state.sweep, 1)).any():
+                raise ValueError("the seating was reset")
+            return seats._replace(tables=np.maximum(seats.tables - 1, 1))
+
+    monkeypatch.setattr(language_model, "Sampler", OneTableLess)
+    rows = score_documents(documents(spark, *["a b"] * 9), F.lit(True), QUICK).collect()
+    assert len(rows) == 9 and all(-math.inf < row.score < 0 for row in rows)
+
+
 def test_held_out_text_beats_unigrams_and_its_own_shuffle(spark):
     draw = random.Random(0)
     successors = {n: draw.sample(range(60), 3) for n in range(60)}
