@@ -48,7 +48,7 @@ def has_signed_header(token: str) -> bool:
     """Whether a web token's first part is JSON that names a signing algorithm."""
     try:
         header = json.loads(base64.urlsafe_b64decode(token.partition(".")[0] + "=="))
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and header.get("alg") not in (None, "none")
 

@@ -6,6 +6,7 @@ test, which for many kinds is the checksum that the credential embeds.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from stintlab.llm import checksums
 from stintlab.llm.expressions import whole_text
 
 SECRETS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, verified: boolean>>"
+KEY_LABEL = r"((?:[A-Z0-9]{2,10} ){0,2}PRIVATE KEY(?: BLOCK)?)"
 
 
 class Detector(NamedTuple):
@@ -26,6 +28,7 @@ class Detector(NamedTuple):
     Every match of `pattern` starts with one of the space-separated `keywords`, in either case.
     A kind without any fixed text names instead a `run`: some ASCII characters, and how many of
     them in a row start a match. `accepts` judges the match, and `checksum` verifies its text.
+    If a match of `closing` with the same first group follows, however far, the secret ends there.
     """
 
     kind: str
@@ -34,11 +37,12 @@ class Detector(NamedTuple):
     accepts: Callable[[re.Match], bool] | None = None
     checksum: Callable[[str], bool] | None = None
     run: tuple[str, int] | None = None
+    closing: str | None = None
 
 
-def _token(kind: str, keywords: str, pattern: str, checksum=None) -> Detector:
+def _token(kind: str, keywords: str, pattern: str, checksum=None, accepts=None) -> Detector:
     """A detector for a token that is no part of a longer word."""
-    return Detector(kind, keywords, rf"(?<!\w)(?:{pattern})(?!\w)", checksum=checksum)
+    return Detector(kind, keywords, rf"(?<!\w)(?:{pattern})(?!\w)", accepts, checksum)
 
 
 DETECTORS = (
@@ -78,8 +82,10 @@ DETECTORS = (
     _token(
         "web_token",
         "eyJ",
-        r"eyJ[\w-]{8,1000}\.[\w-]{2,8000}\.[\w-]{16,2000}",
+        # A header alone matches and is turned down, so that keywords inside it are passed over.
+        r"eyJ[\w-]{8,}+(\.[\w-]{2,}+\.[\w-]{16,}+)?",
         checksums.has_signed_header,
+        accepts=lambda match: bool(match[1]),
     ),
     _token("github_fine_grained_token", "github_pat_", r"github_pat_\w{82}"),
     _token("gitlab_legacy_token", "glpat-", r"glpat-[\w-]{20}(?!-)"),
@@ -88,13 +94,13 @@ DETECTORS = (
     _token("slack_token", "xoxb- xoxp-", r"xox[bp]-(?:\d{8,14}-){1,3}[A-Za-z0-9]{24,34}"),
     _token("stripe_key", "sk_live_ rk_live_", r"[sr]k_live_[A-Za-z0-9]{24,99}"),
     _token("sendgrid_key", "SG.", r"SG\.[\w-]{22}\.[\w-]{43}"),
-    _token("pypi_token", "pypi-AgE", r"pypi-AgE[\w-]{50,1000}"),
-    Detector("url_password", "://", r"://[\w.%+-]{1,64}:[^\s/@:]{4,128}@"),
+    _token("pypi_token", "pypi-AgE", r"pypi-AgE[\w-]{50,}+"),
+    Detector("url_password", "://", r"://[\w.%+-]++:[^\s/@:]{4,}+@"),
     Detector(
         "private_key",
         "-----BEGIN",
-        r"-----BEGIN ((?:[A-Z0-9]{2,10} ){0,2}PRIVATE KEY(?: BLOCK)?)-----"
-        r"(?:[\s\S]{0,16000}?-----END \1-----|(?:\s+[A-Za-z0-9+/=]{16,})*)",
+        rf"-----BEGIN {KEY_LABEL}-----(?:\s++[A-Za-z0-9+/=]{{16,}}+)*+",
+        closing=rf"-----END {KEY_LABEL}-----",
     ),
 )
 
@@ -119,14 +125,20 @@ class Scanner:
 
     def scan(self, text: str) -> list[dict]:
         """The secrets by start, then by the order of the detectors; leftmost for each kind."""
-        found, resume = [], [0] * len(self._detectors)
+        found, resume, closings = [], [0] * len(self._detectors), {}
         for start, number in sorted(self._hits(text)):
             if start < resume[number] or not (match := self._patterns[number].match(text, start)):
                 continue
             resume[number] = match.end()
-            kind, _, _, accepts, checksum, _ = self._detectors[number]
+            kind, _, _, accepts, checksum, _, closing = self._detectors[number]
+            if closing:
+                if number not in closings:
+                    closings[number] = _spans_by_label(closing, text)
+                spans = closings[number].get(match[1], [])
+                if (at := bisect_left(spans, (match.end(),))) < len(spans):
+                    resume[number] = spans[at][1]
             if (not accepts or accepts(match)) and (not checksum or checksum(match[0])):
-                span = {"start": start, "end": match.end()}
+                span = {"start": start, "end": resume[number]}
                 found.append({"kind": kind, **span, "verified": bool(checksum)})
         return found
 
@@ -145,6 +157,14 @@ class Scanner:
                 end = flags.index(0, start)
 
 
+def _spans_by_label(pattern: str, text: str) -> dict[str, list[tuple[int, int]]]:
+    """The spans of all matches, overlapping ones too, by their first group."""
+    spans = {}
+    for match in re.finditer(f"(?=({pattern}))", text, re.ASCII):
+        spans.setdefault(match[2], []).append(match.span(1))
+    return spans
+
+
 def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each, and whether a checksum `verified` it.
 

@@ -78,6 +78,31 @@ def test_a_private_key_is_found_whole_or_cut_off():
         assert (span["kind"], span["end"]) == ("private_key", len(text))
 
 
+def long_secrets() -> dict[str, str]:
+    # Made up for the test, like the others.
+    filler, label = "MadeUpForTheTests" * 3000, "PGP PRIVATE KEY BLOCK"
+    header = base64.urlsafe_b64encode(f'{{"alg":"RS256","x5c":"{filler}"}}'.encode()).decode()
+    return {
+        "url_password": f"://{filler}:{filler}@",
+        "web_token": f"{header.rstrip('=')}.{filler}.{filler}",
+        "pypi_token": f"pypi-AgE{filler}",
+        "private_key": f"-----BEGIN {label}-----\nVersion: 1\n\n{filler}\n-----END {label}-----",
+    }
+
+
+@pytest.mark.parametrize("kind, secret", long_secrets().items(), ids=list(long_secrets()))
+def test_long_secrets_are_found_whole(kind, secret):
+    found = [(s["kind"], s["start"], s["end"]) for s in Scanner().scan(f"{secret} {secret}")]
+    assert found == [(kind, 0, len(secret)), (kind, len(secret) + 1, 2 * len(secret) + 1)]
+
+
+def test_many_false_starts_and_a_deeply_nested_header_are_no_tokens():
+    # Broken on purpose, and made up for the test.
+    nested = base64.urlsafe_b64encode(b'{"a": ' + b"[" * 300_000).decode()
+    assert Scanner().scan(f"{'eyJ-' * 100_000} {nested}.e30.MadeUpForTheTests") == []
+    assert len(Scanner().scan("-----BEGIN PRIVATE KEY-----\n" * 20_000)) == 20_000
+
+
 def test_the_job_equals_plain_regular_expressions(spark, corpus, corpus_dir):
     expected = Counter()
     for row in corpus:
