@@ -16,7 +16,7 @@ from operator import add, methodcaller
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab.models import boosting, tree_tasks
@@ -27,8 +27,8 @@ from stintlab.sources.workspace import shared_folder
 # The rows in a block, as a Spark setting.
 BLOCK_ROWS_SETTING = "spark.stintlab.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
-# The bins' edges are quantiles of at most this many rows, those with the lowest keys.
-EDGE_ROWS = 20_000
+# Distinct values are ranked in narrow slices of their logarithm, so no task sorts a whole feature.
+VALUE_SLICE = "rint(signum(value) * log1p(abs(value)) * 1024)"
 CHECKPOINT_EVERY = 10
 PARALLEL_FITS = 8
 
@@ -38,11 +38,23 @@ cloudpickle.register_pickle_by_value(tree_tasks)
 
 
 def bin_edges(examples: DataFrame) -> list[np.ndarray]:
-    """For each place in the `values` arrays, the edges of up to `BINS` equally full bins."""
-    sample = examples.select("key", "values").orderBy("key").limit(EDGE_ROWS).toArrow()
-    shares = np.arange(1, BINS) / BINS
-    columns = tree_tasks.as_matrix(sample["values"].combine_chunks()).T
-    return [np.unique(np.quantile(column, shares, method="lower")) for column in columns]
+    """For each place in the `values` arrays, the edges of up to `BINS` equally full bins.
+
+    The edges are exact lower quantiles of all values other than NaN.
+    """
+    cells = examples.select(F.posexplode("values").alias("place", "value")).where(~F.isnan("value"))
+    counts = cells.groupBy("place", "value").count().withColumn("slice", F.expr(VALUE_SLICE))
+    of_place, of_slice = Window.partitionBy("place"), Window.partitionBy("place", "slice")
+    sizes = counts.groupBy("place", "slice").agg(F.sum("count").alias("size"))
+    earlier = F.sum("size").over(of_place.orderBy("slice")) - F.col("size")
+    slices = sizes.withColumns({"earlier": earlier, "total": F.sum("size").over(of_place)})
+    reached = F.col("earlier") + F.sum("count").over(of_slice.orderBy("value"))
+    ranked = counts.join(slices, ["place", "slice"]).withColumn("reached", reached)
+    holds_rank = f"k * (total - 1) div {BINS} BETWEEN reached - count AND reached - 1"
+    edges = ranked.where(f"exists(sequence(1, {BINS - 1}), k -> {holds_rank})")
+    places, values = (own.to_numpy() for own in edges.select("place", "value").toArrow().columns)
+    width = examples.select(F.size("values")).first()[0]
+    return [np.unique(values[places == place]) for place in range(width)]
 
 
 def fit_trees(

@@ -7,11 +7,11 @@ import pytest
 
 from stintlab.keys import LAP
 from stintlab.models import tuning
-from stintlab.models.boosting import Block, Tree, TreeSettings, boost
+from stintlab.models.boosting import BINS, Block, Tree, TreeSettings, boost
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.models.pit_classifier import PitClassifier
 from stintlab.models.registry import ModelRegistry
-from stintlab.models.tree_fits import BLOCK_ROWS_SETTING
+from stintlab.models.tree_fits import BLOCK_ROWS_SETTING, bin_edges
 from stintlab.plans import live, serving, training
 from stintlab.plans.datasets import SPLIT_LAP_SCHEMA
 from stintlab.plans.datasets_sql import PIT_FEATURES_SQL
@@ -164,6 +164,15 @@ def test_rows_descend_a_tree_as_they_would_one_by_one(depth):
     assert tree.descend(bins, above=places // 2).tolist() == places.tolist()
 
 
+def test_bin_edges_are_exact_quantiles_of_all_rows(spark):
+    columns = "array(double(id - 9000) / 7, double(id % 3), if(id < 500, id, double('NaN')))"
+    examples = spark.range(30_000).selectExpr("id AS key", f"{columns} AS values")
+    ids, shares = np.arange(30_000), np.arange(1, BINS) / BINS
+    known = [(ids - 9000) / 7, ids % 3, ids[:500]]
+    expected = [np.unique(np.quantile(own, shares, method="lower")).tolist() for own in known]
+    assert [edges.tolist() for edges in bin_edges(examples)] == expected
+
+
 def test_many_blocks_give_the_same_trees_as_one(spark, odd_data):
     features = spark.createDataFrame(run_sql(PIT_FEATURES_SQL, odd_data))
     examples = features.selectExpr("*", "if(lap_number % 5 = 0, 'validation', 'train') AS split")
