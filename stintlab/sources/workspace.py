@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+# The folder that `materialize` made for each of its results.
+_intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -49,7 +53,7 @@ def publish(
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table that lasts as long as the application.
+    """Compute `rows` once into a table that lasts until it is released or the application ends.
 
     Unlike a cache it outlives any executor, and its real size is known when Spark decides
     whether to broadcast it.
@@ -59,9 +63,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     written = publish(rows, folder)
     file_system, path = _hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
+    _intermediates[written] = folder
     return written
 
 
+def release(*tables: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Any other table is a KeyError."""
+    for table in tables:
+        file_system, path = _hadoop_path(table.sparkSession, _intermediates.pop(table))
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block."""
