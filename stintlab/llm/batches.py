@@ -72,6 +72,25 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of non-null texts, end to end, and the `offsets_of` the texts in them."""
+    wide = texts.cast(pa.large_string())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    """The texts between `offsets` in UTF-8 bytes, without a copy."""
+    buffers = pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
+def code_points(data: np.ndarray) -> np.ndarray:
+    """The characters of UTF-8 bytes, as numbers."""
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+
+
 def flat(lists: pa.ChunkedArray) -> np.ndarray:
     """The values of all lists, end to end."""
     return pc.list_flatten(lists).to_numpy()

@@ -12,17 +12,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlab.llm.collocations import mine_collocations, strongest
 from stintlab.llm.language_model import score_documents
 from stintlab.llm.license_rules import SIGNATURES
 from stintlab.llm.licenses import scan_licenses
 from stintlab.llm.mixing import Recipe, plan_mix
 from stintlab.llm.packing import pack_sequences, pad_sequences, sequence_pieces
+from stintlab.llm.pieces import decode_ids, encode_texts
 from stintlab.llm.pii import pseudonymize
 from stintlab.llm.quality import judge_quality
 from stintlab.llm.repeats import remove_repeats
 from stintlab.llm.search import top_inner_products
 from stintlab.llm.secret_scan import find_secrets
 from stintlab.llm.simhash import near_duplicates
+from stintlab.llm.spelling import group_spellings, letter_runs
 
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 VECTOR_SCALE, QUERY_STRIDE, NEIGHBOURS = 64, 20, 20
@@ -30,6 +33,9 @@ RECIPE = Recipe(weights=(5, 2, 1), share=1.5, max_epochs=2)
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 REPEAT_BYTES = 200
 FOLDS, HELD_OUT_FOLD = 7, 2
+PHRASE_COUNT, PHRASE_WORDS, ABSORBED_PERCENT, TOP_PHRASES = 100, 5, 100, 2000
+WORD_LETTERS, WORD_COUNT, FORM_RATIO = 5, 3, 2
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 # What the reports count apart, so that they stay comparable while the rule tables grow.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 BASE_SECRETS = ("assign", "access", "hex")
@@ -195,10 +201,46 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, among those that occur a hundred times."""
+    docs = read_documents(spark, data_dir)
+    found = mine_collocations(docs, PHRASE_COUNT, PHRASE_WORDS, ABSORBED_PERCENT)
+    counts = ["a", "l", "r", "n"]
+    return strongest(found, TOP_PHRASES).select("lang", "rank", "phrase", *counts, "score")
+
+
+def spelling_report(occurrences: DataFrame) -> DataFrame:
+    """Group the spellings of the words that have five letters and occur three times."""
+    return group_spellings(occurrences, WORD_LETTERS, WORD_COUNT, FORM_RATIO)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the more frequent spelling that it probably stands for."""
+    return spelling_report(letter_runs(read_documents(spark, data_dir)))
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every text as SentencePiece ids and decode them again; gives digests of both."""
+    model = _tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE)
+    digests = {
+        "n_tokens": F.size("ids").cast("bigint"),
+        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+    }
+    encoded = encode_texts(read_documents(spark, data_dir), model).withColumns(digests)
+    decoded = F.sha2("text", 256).alias("decoded_sha256")
+    return decode_ids(encoded, model).select("doc_id", *digests, decoded)
+
+
 def _packed(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
+    tokenizer = _tokenizer_file(tokenizer_dir, TOKENIZER_FILE)
     return pack_sequences(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
 
 
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")

@@ -37,13 +37,22 @@ def store(rows: DataFrame, large_rows: bool = False) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column) -> DataFrame:
     """Left-join a stored `table` of fixed-width rows, one per key, onto `rows`.
 
-    A table that is counted to be small is broadcast. Otherwise `rows` are salted by `spread_by`,
-    and each table row is copied to just the salts that ask for it: a hot key is spread over
-    thousands of tasks, while a rare one is not copied at all.
+    A table that is counted to be small is broadcast; any other goes through `salted_look_up`.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     if table.count() <= limit:
         return rows.join(F.broadcast(table), list(on), "left")
+    return salted_look_up(rows, table, on, spread_by)
+
+
+def salted_look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column
+) -> DataFrame:
+    """Left-join a `table` of any size, with one row per key, onto `rows`.
+
+    `rows` are salted by `spread_by`, and each table row is copied to just the salts that ask for
+    it: a hot key is spread over thousands of tasks, while a rare one is not copied at all.
+    """
     salt = unused_name(rows, "salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(*on, salt).distinct().join(table, list(on))
