@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import nan_to_null
@@ -11,6 +11,12 @@ from stintlab.operators.skew import join_sessions
 
 TEMPERATURES = ("track_temp", "air_temp")
 LAP_READINGS = ("air_temp", "track_temp", "humidity", "wind_speed")
+# Samples are sorted in stretches of the clock of 17 minutes, and so a million at most.
+STRETCH_BITS = 20
+# The sizes of time cells are the powers of 16.
+SIZE_STEP_BITS = 4
+
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 def with_nearest_weather(
@@ -21,68 +27,82 @@ def with_nearest_weather(
     This is an as-of join in both directions, at any distance. The earlier sample wins a tie,
     and a lap without a clock or without weather keeps its row, with nulls.
 
-    Each sample holds until halfway to its neighbours, and is copied to the time buckets that this
-    span covers. Laps are read once and never sorted: they join on session and bucket, which also
-    spreads a crowded session.
+    Each sample holds until halfway to its neighbours, and is filed under the few `time_cells` that
+    this span covers. A lap asks for its own cell in each size that its session uses, which is one
+    or two as a rule, and meets at most six samples there, however they crowd elsewhere. Laps are
+    read once and never sorted, and the cells also spread a crowded session.
     """
-    spans = sample_spans(distinct_samples(weather, readings))
-    grids = _time_grids(spans)
-    covered = F.sequence(_bucket(F.col("from_ms")), _bucket(F.col("until_ms")))
-    candidates = spans.join(grids, SESSION).select(
-        F.col("session_id").alias("_session"),
-        F.explode(covered).alias("_covered"),
-        F.col("earlier_ms").alias("_earlier"),
-        F.col("later_ms").alias("_later"),
-        F.col("clock_ms").alias("sample_clock_ms"),
+    cells = time_cells(distinct_samples(weather, readings))
+    extents = cells.groupBy(*SESSION).agg(
+        F.min("clock_ms").alias("_first"),
+        F.max("clock_ms").alias("_last"),
+        F.collect_set("size_bits").alias("_sizes"),
+    )
+    candidates = cells.selectExpr(
+        *(f"{name} AS _{name}" for name in ("session_id", "size_bits", "cell", "from_ms", "until_ms")),
+        "clock_ms AS sample_clock_ms",
         *readings,
     )
-    # Laps that can match nothing get scattered buckets of their own.
-    placed = F.col("clock_ms").isNotNull() & F.col("_grid").isNotNull()
-    bucket = F.when(placed, _bucket(F.col("clock_ms"))).otherwise(F.hash("driver") - F.lit(2**32))
-    is_nearest = """
-        session_id = _session AND _bucket = _covered
-        AND (_earlier IS NULL OR clock_ms - _earlier > sample_clock_ms - clock_ms)
-        AND (_later IS NULL OR clock_ms - sample_clock_ms <= _later - clock_ms)"""
-    return (
-        join_sessions(laps, grids, "left")
-        .withColumn("_bucket", bucket)
-        .join(candidates, F.expr(is_nearest), "left")
-        .select(*laps.columns, "sample_clock_ms", *readings)
+    probes = join_sessions(laps, extents, "left").selectExpr(
+        "*",
+        "least(greatest(clock_ms, _first), _last) AS _at",
+        "explode_outer(if(clock_ms IS NULL, NULL, _sizes)) AS _size",
     )
+    # Laps that can match nothing ask for scattered cells of a size that does not exist.
+    holds = """
+        session_id = _session_id AND coalesce(_size, -1) = _size_bits
+        AND coalesce(shiftright(_at, _size), hash(driver)) = _cell
+        AND _at BETWEEN _from_ms AND _until_ms"""
+    answered = probes.join(candidates, F.expr(holds), "left")
+    once = answered.where("_size IS NULL OR sample_clock_ms IS NOT NULL")
+    return once.select(*laps.columns, "sample_clock_ms", *readings)
+
+
+def time_cells(samples: DataFrame) -> DataFrame:
+    """Each of the `sample_spans` once per `cell` that it touches, of 2 ** `size_bits` milliseconds.
+
+    The size is chosen for each span, between a quarter of its length and four times that. Spans do
+    not overlap, so a cell has at most six, and a span at most five cells. A session's first and
+    last span count only up to their own sample.
+    """
+    start = "if(earlier_ms IS NULL, clock_ms, from_ms)"
+    end = "if(later_ms IS NULL, clock_ms, until_ms)"
+    length = f"coalesce(try_subtract({end}, {start}), {_LATEST}) + 1D"
+    steps = f"int(log2({length}) / {SIZE_STEP_BITS} + 0.5)"
+    sized = sample_spans(samples).selectExpr("*", f"least({SIZE_STEP_BITS} * {steps}, 62) AS size_bits")
+    cells = f"sequence(shiftright({start}, size_bits), shiftright({end}, size_bits))"
+    return sized.selectExpr("*", f"explode({cells}) AS cell")
 
 
 def sample_spans(samples: DataFrame) -> DataFrame:
     """Add to distinct samples their neighbours' clocks, `earlier_ms` and `later_ms`, and the span
-    in which each is nearest, `from_ms` to `until_ms`. A session's outer spans are infinite."""
-    in_time = Window.partitionBy(*SESSION).orderBy("clock_ms")
-    earlier, later = F.lag("clock_ms").over(in_time), F.lead("clock_ms").over(in_time)
-    return samples.withColumns({"earlier_ms": earlier, "later_ms": later}).selectExpr(
-        "*",
-        "coalesce((double(earlier_ms) + clock_ms) / 2 - 1, double('-inf')) AS from_ms",
-        "coalesce((double(later_ms) + clock_ms) / 2 + 1, double('inf')) AS until_ms",
-    )
-
-
-def _time_grids(samples: DataFrame) -> DataFrame:
-    """Per session, a `_grid` of buckets that hold about one sample each, however dense those are.
+    in which each is nearest, `from_ms` to `until_ms`. A session's outer spans have no end.
 
-    It is fitted to the middle half of the samples, so that a stray clock cannot stretch it.
+    Only the first and last clock of each stretch are put in order for the whole session.
     """
-    quartiles = samples.groupBy(*SESSION).agg(
-        F.percentile("clock_ms", [0.25, 0.75]).alias("q"), F.count("*").alias("samples")
+    stretch = [*SESSION, "stretch"]
+    placed = samples.withColumn("stretch", F.shiftright("clock_ms", STRETCH_BITS))
+    within = Window.partitionBy(*stretch).orderBy("clock_ms")
+    across = Window.partitionBy(*SESSION).orderBy("stretch")
+    borders = placed.groupBy(*stretch).agg(
+        F.lag(F.max("clock_ms")).over(across).alias("before"),
+        F.lead(F.min("clock_ms")).over(across).alias("after"),
     )
-    return quartiles.selectExpr(
-        *SESSION,
-        """named_struct('start', q[0] - 1.5 * (q[1] - q[0]),
-                        'width', greatest(2 * (q[1] - q[0]) / samples, 1),
-                        'last', 2 * samples) AS _grid""",
+    linked = placed.repartition(*stretch).join(borders, stretch).select(
+        *samples.columns,
+        F.coalesce(F.lag("clock_ms").over(within), "before").alias("earlier_ms"),
+        F.coalesce(F.lead("clock_ms").over(within), "after").alias("later_ms"),
     )
 
+    def halfway(other: str) -> str:
+        """The mean with `clock_ms`, rounded down, in a form that cannot overflow."""
+        return f"(clock_ms & {other}) + shiftright(clock_ms ^ {other}, 1)"
 
-def _bucket(clock: Column) -> Column:
-    """The bucket of a time. All times beyond the grid fall into its first or last."""
-    place = (clock - F.col("_grid.start")) / F.col("_grid.width")
-    return F.floor(F.least(F.greatest(place, F.lit(0)), F.col("_grid.last")))
+    return linked.selectExpr(
+        "*",
+        f"coalesce({halfway('earlier_ms')} + 1, {_EARLIEST}L) AS from_ms",
+        f"coalesce({halfway('later_ms')}, {_LATEST}L) AS until_ms",
+    )
 
 
 def median_temperatures(weather: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stintlab.operators import forecasts, ordering, pace, race_plans, rivals, runs, stints, training
 from stintlab.operators.skew import salted_join
-from stintlab.operators.weather import with_nearest_weather
+from stintlab.operators.weather import time_cells, with_nearest_weather
 from stintlab.plans.pace import nearest_weather
 from stintlab.plans.pace_sql import NEAREST_WEATHER_SQL
 from stintlab.plans.standings_sql import LAP_RIVAL_THREATS_SQL
@@ -68,6 +68,23 @@ def test_weather_is_matched_at_any_distance_from_one_scan_of_the_laps(spark, tmp
     assert_matches_sql(matched, NEAREST_WEATHER_SQL, tmp_path)
 
 
+def test_a_lap_meets_few_samples_however_the_weather_bursts(spark):
+    bursts = [*range(20_000), *range(10**6, 10**6 + 30_000, 7), *range(0, 10**8, 60_000)]
+    clocks = sorted({-(2**63), *bursts, *(3**power for power in range(39)), 2**63 - 1})
+    weather = frame(spark, "session_id bigint, clock_ms bigint", *((1, at) for at in clocks))
+    cells = time_cells(weather).toPandas()
+    assert cells.groupby(["size_bits", "cell"]).size().max() <= 6
+    assert cells.groupby("clock_ms").size().max() <= 5 and cells.size_bits.nunique() <= 17
+
+    times = [-(2**62), 2**62, *random.Random(5).sample(range(2 * 10**6), 500)]
+    schema = "session_id bigint, driver string, clock_ms bigint"
+    laps = frame(spark, schema, *((1, "A", at) for at in times))
+    matched = with_nearest_weather(laps, weather, ()).collect()
+    assert sorted(row.clock_ms for row in matched) == sorted(times)
+    for row in matched:
+        assert row.sample_clock_ms == min(clocks, key=lambda at: abs(at - row.clock_ms))
+
+
 def test_pushing_wins_where_it_avoids_a_cliff(spark):
     def model(history, _lap, age):
         last = F.element_at(history, -1)
