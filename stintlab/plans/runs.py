@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintlab.keys import CAR, LAP, STINT
-from stintlab.operators import backtests, runs
+from stintlab.operators import backtests, runs, traffic, wear_curves
 from stintlab.operators.stints import stint_endings
 from stintlab.plans import inputs
 from stintlab.sources.tables import Tables, distinct_laps
+from stintlab.sources.workspace import materialize, output_folder, publish
 
 _RUN_COLUMNS = ("stint", "compound", "is_accurate")
 
@@ -73,5 +74,31 @@ def practice_race_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_air_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long run's wear without the laps close behind another car, and whether that matters."""
+    fits = wear_curves.refit_in_clean_air(_laps_in_traffic(Tables(spark, data_dir).read("laps")))
+    return fits.drop("stint", "compound")
+
+
+def select_wear_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whether wear on each long run of second and third practice is linear or takes a curve.
+
+    The same rows with the chosen curves' coefficients are written to `output_dir/curves`.
+    """
+    tables = Tables(spark, data_dir)
+    laps = inputs.laps_of(tables, inputs.sessions_named(tables, "Practice 2", "Practice 3"))
+    curves = wear_curves.choose_curves(materialize(_laps_in_traffic(laps))).drop("stint")
+    folder = output_folder(spark, output_dir, "select_wear_curves")
+    return publish(curves, f"{folder}/curves").drop("a", "b", "c")
+
+
+def _laps_in_traffic(laps: DataFrame) -> DataFrame:
+    """The laps that can be part of a long run, with their gaps to all laps, accurate or not."""
+    own = laps.where(laps.is_accurate & laps.compound.isin(*wear_curves.DURABLE_COMPOUNDS))
+    return traffic.with_gap_ahead(distinct_laps(own, "lap_time_ms", "clock_ms", *_RUN_COLUMNS), laps)
+
+
 def _timed_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).laps("lap_time_ms", *_RUN_COLUMNS).where("is_accurate")

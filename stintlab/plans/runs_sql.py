@@ -93,3 +93,29 @@ FROM stops s JOIN practice p USING (event_id, driver, compound)
 QUALIFY row_number() OVER (PARTITION BY s.session_id, driver, s.stint
                            ORDER BY p.session_name DESC, p.session_id DESC) = 1
 """
+
+LONG_RUN_LAPS_SQL = f"""
+WITH followers AS (
+    SELECT *, clock_ms - (SELECT max(o.clock_ms) FROM laps o WHERE o.session_id = l.session_id
+                          AND o.driver <> l.driver AND o.clock_ms <= l.clock_ms) AS gap_ms
+    FROM ({RUN_LAPS_SQL}) l WHERE compound IN ('MEDIUM', 'HARD'))
+SELECT *, if(clock_ms IS NOT NULL AND coalesce(gap_ms > 1000, true), corrected_s, NULL) AS clean_s,
+       if(clock_ms IS NOT NULL AND coalesce(gap_ms > 1500, true), corrected_s, NULL) AS wide_s
+FROM followers QUALIFY count(*) OVER (PARTITION BY session_id, driver, start_lap) >= 8
+"""
+
+_LINE = """
+    count({y}) AS {laps}, if({laps} >= 3, regr_slope({y}, stint_lap), NULL) AS {prefix}slope,
+    if({laps} >= 3 AND count(DISTINCT {y}) > 1, corr({y}, stint_lap) ** 2, NULL) AS {prefix}r2"""
+
+CLEAN_AIR_WEAR_SQL = f"""
+SELECT session_id, driver, start_lap,
+       {_LINE.format(y="corrected_s", laps="timed_laps", prefix="")},
+       {_LINE.format(y="clean_s", laps="clean_laps", prefix="clean_")},
+       {_LINE.format(y="wide_s", laps="wide_laps", prefix="wide_")},
+       if(wide_r2 > clean_r2 + 1e-9, 1500, 1000) AS best_gap_ms,
+       CASE WHEN clean_r2 - r2 IS NULL THEN 'unfit'
+            WHEN clean_r2 - r2 > 0.10 + 1e-9 THEN 'necessary'
+            WHEN abs(clean_r2 - r2) < 0.05 - 1e-9 THEN 'optional' ELSE 'unclear' END AS verdict
+FROM ({LONG_RUN_LAPS_SQL}) GROUP BY session_id, driver, start_lap HAVING timed_laps >= 3
+"""
