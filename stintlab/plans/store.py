@@ -1,6 +1,9 @@
 """Jobs that maintain stored tables. Each can be stopped at any point and run again."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintlab.keys import LAP, SESSION
 from stintlab.operators import commands, requests, revisions
@@ -11,8 +14,8 @@ from stintlab.plans import inputs
 from stintlab.plans.requests import quarantine
 from stintlab.sources.session_store import SessionStore
 from stintlab.sources.tables import Tables, racing_laps
-from stintlab.sources.versioned import KeyedTable, buckets_in
-from stintlab.sources.workspace import materialize, output_folder, small_table
+from stintlab.sources.versioned import KeyedTable
+from stintlab.sources.workspace import materialize, output_folder
 
 
 def process_sessions(
@@ -56,8 +59,8 @@ def apply_session_commands(
     """Apply a log of load and delete commands to the session store, and report each outcome.
 
     Only the log's net effect is carried out, in one commit, so a session is processed at most
-    once however often it was asked for. Sessions that shared files with a deleted one are then
-    copied out of them, so that `compact_session_store` lists those files as obsolete.
+    once however often it was asked for. No reader sees a deleted session again, and
+    `compact_session_store` gives a store whose files do not hold it either.
     """
     tables, store = Tables(spark, data_dir), _store(spark, store_dir)
     sessions, stored = tables.read("race_sessions"), store.catalog.read()
@@ -73,8 +76,6 @@ def apply_session_commands(
         tables.read("weather"),
         delete=deleted,
     )
-    if vacated := buckets_in(deleted):
-        store.compact(vacated)
 
     # Sessions that were loaded and deleted again never reach the catalog, so count their laps.
     passed_through = racing_laps(inputs.laps_of(tables, dropped)).groupBy(*SESSION).count()
@@ -91,19 +92,25 @@ def apply_session_commands(
 
 
 def compact_session_store(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Separate the store's current rows from outdated ones, and list the folders that may go.
+    """Copy the current sessions into a new store, without the rows that were replaced or deleted.
 
-    Each `folder` is relative to the store, and removing it is left to the storage's retention
-    job. Without `store_dir`, a store is first built and reloaded with the revised sessions.
+    Returns each session's `stored_rows` and `kept_rows`, per `part` of the store. The old store is
+    left as it is. Without `store_dir`, one is first built and reloaded with the revised sessions.
     """
-    store = _store(spark, store_dir)
+    old, new = _store(spark, store_dir), _store(spark, output_dir)
+    if new.catalog.next_version():
+        raise ValueError(f"{new.path} already holds a store")
     if not store_dir:
-        reload_revised_sessions(spark, data_dir, store.path)
-    store.compact()
-    folders = [{"folder": path.removeprefix(f"{store.path}/")} for path in store.obsolete_folders()]
-    return small_table(spark, folders, "folder string")
+        reload_revised_sessions(spark, data_dir, old.path)
+    tagged = []
+    for name, part in old.parts.items():
+        for rows, is_kept in ((part.read(), False), (new.parts[name].write(old.read(name), 0), True)):
+            tagged.append(rows.selectExpr(*SESSION, f"'{name}' AS part", f"{is_kept} AS is_kept"))
+    new.commit(0, old.catalog.read())
+    counts = ("count_if(NOT is_kept) AS stored_rows", "count_if(is_kept) AS kept_rows")
+    return reduce(DataFrame.union, tagged).groupBy(*SESSION, "part").agg(*map(F.expr, counts))
 
 
 def answer_from_store(

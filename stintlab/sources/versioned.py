@@ -1,28 +1,26 @@
 """Parquet tables that change over time and survive a stop at any moment.
 
-Every change goes into a new folder `version=N`, which counts once Spark has marked it complete.
-A writer that was stopped simply writes the same N again. Nothing is changed in place or
-deleted, so readers are never disturbed; `obsolete_folders` tells the storage's retention job
-what may go. Each table expects one writer at a time.
-
-Within a version, rows lie in folders `bucket=B` of neighbouring sessions, sorted. A reader that
-names its buckets opens no others, so its cost does not grow with the number of past sessions.
+Rows lie in folders `bucket=B` of neighbouring sessions. A change writes the buckets that it touches
+anew, under `version=N`, and last of all the list of every bucket's current folder. Overwriting the
+buckets in place would lose their only copy if the job stopped halfway. A change opens one list and
+its own buckets, so its cost does not grow with the changes before it. There is one writer at a time.
 """
 
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintlab.operators.skew import salted_join
-from stintlab.sources.workspace import matching_paths, materialize, small_table
+from stintlab.sources.workspace import OwnFolders, matching_paths, small_table
 
 SESSIONS_PER_BUCKET = 128
 
-# A version and a bucket in it.
-Place = tuple[int, int]
+_LIST_SCHEMA = "bucket bigint, folder string"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def bucket_of(rows: DataFrame) -> Column:
@@ -43,88 +41,50 @@ class VersionedFolder:
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
 
-    def versions(self) -> list[int]:
-        """The completely written versions, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-
     def next_version(self) -> int:
         """The number after the last complete version."""
-        return max(self.versions(), default=-1) + 1
-
-    def places(self, buckets: Collection[int] | None = None) -> set[Place]:
-        """Where complete versions have rows of these buckets, or of any."""
-        names = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
-        folders = matching_paths(self.spark, f"{self.path}/version=*/bucket={names}")
-        found = (re.search(r"=(\d+)/bucket=(-?\d+)$", folder).groups() for folder in folders)
-        complete = set(self.versions())
-        return {(int(v), int(bucket)) for v, bucket in found if int(v) in complete}
-
-    def unused(self, in_use: Collection[Place], before: int) -> list[str]:
-        """The folders before a version without a place in use; whole versions if possible."""
-        busy = {version for version, _ in in_use}
-        idle = [f"{self.path}/version={v}" for v in self.versions() if v < before and v not in busy]
-        return idle + self._folders(p for p in self.places() if p[0] in busy and p not in in_use)
+        return max(_complete_versions(self.spark, self.path), default=-1) + 1
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Write one version, replacing an earlier attempt at it, and return it as stored."""
         folder = f"{self.path}/version={version}"
-        # Rebalancing keeps a small bucket in one file and splits a large one.
-        laid_out = rows.select(*self.columns, bucket_of(rows)).hint("rebalance", "bucket")
-        writer = laid_out.sortWithinPartitions("bucket", *self.columns[:2]).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, "overwrite", partitionBy="bucket")
+        _write_buckets(rows.select(*self.columns), folder)
         return self.spark.read.schema(self.schema).parquet(folder).select(*self.columns)
 
-    def read(self, places: Collection[Place] | None = None) -> DataFrame:
-        """The rows in these places, or in all complete versions, each with its `version`."""
-        schema = f"{self.schema}, version bigint"
-        places = self.places() if places is None else places
-        if not places:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, bucket bigint").option("basePath", self.path)
-        return reader.parquet(*self._folders(places)).drop("bucket")
-
-    def _folders(self, places: Iterable[Place]) -> list[str]:
-        return [f"{self.path}/version={v}/bucket={bucket}" for v, bucket in sorted(places)]
+    def read(self, places: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+        """The rows in these pairs of version and bucket, or all, each with its `version`."""
+        if places is None:
+            places = [(version, "*") for version in _complete_versions(self.spark, self.path)]
+        patterns = (f"{self.path}/version={version}/bucket={bucket}" for version, bucket in places)
+        folders = [found for pattern in patterns for found in matching_paths(self.spark, pattern)]
+        schema = f"{self.schema}, version bigint, bucket bigint"
+        return _open(self.spark, folders, schema, basePath=self.path).drop("bucket")
 
 
 class KeyedTable:
-    """One row per non-null key, kept as upserts and deletions; a key's newest change wins.
+    """One row per non-null key. Changes are numbered from 0, without gaps.
 
-    Every `snapshot_every`-th version holds in full the buckets that changed since the last such
-    version. That bounds how many folders a reader opens, and leaves quiet buckets alone.
+    A writer removes the versions that it made itself, `grace` changes after their last bucket was
+    replaced. So a running stream piles up nothing, and readers have that long to finish.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        snapshot_every: int = 20,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], grace: int = 30
     ):
-        self._changes = VersionedFolder(spark, path, f"{schema}, is_deleted boolean")
-        self._snapshot_every = snapshot_every
-        self.key, self.columns = list(key), self._changes.columns[:-1]
+        self._spark, self._path, self._schema = spark, path, f"{schema}, is_deleted boolean"
+        self.key, self.columns = list(key), StructType.fromDDL(schema).names
+        self._folders_before = lru_cache(2)(self._read_list)
+        self._grace, self._own, self._last_needed = grace, OwnFolders(spark), {}
 
     def next_version(self) -> int:
         """The number that the next change should get."""
-        return self._changes.next_version()
+        return max(_complete_versions(self._spark, self._path, "/current"), default=-1) + 1
 
     def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """The table as it is now or as it was before a version, whole or only some buckets."""
-        needed = self._needed(before, buckets)
-        later = {place for place in needed if place[0] % self._snapshot_every}
-        rows = self._changes.read(needed - later)
-        if later:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            changes = self._changes.read(later)
-            ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
-            # Few changes are broadcast, and then the snapshot is read without a shuffle.
-            unchanged = rows.join(changes, self.key, "anti")
-            rows = unchanged.unionByName(ranked.where("_rank = 1").drop("_rank"))
-        return rows.where("NOT is_deleted").select(*self.columns)
+        folders = self._folders_before(self.next_version() if before is None else before)
+        wanted = folders if buckets is None else folders.keys() & buckets
+        return self._standing(self._rows(folders[bucket] for bucket in wanted))
 
     def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Store `rows` and drop the other keys in `delete`; returns the rows that were stored."""
@@ -135,7 +95,7 @@ class KeyedTable:
         return self._commit(version, changes)
 
     def replace(self, version: int, current: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Turn a `current` part of the table into `wanted`, writing only the difference."""
+        """Turn a `current` part of the table into `wanted`; returns the new and changed rows."""
         values = F.struct(*(name for name in self.columns if name not in self.key))
         both = wanted.select(*self.key, values.alias("new")).join(
             current.select(*self.key, values.alias("old")), self.key, "full"
@@ -145,27 +105,55 @@ class KeyedTable:
             version, changed.selectExpr(*self.key, "new.*", "new IS NULL AS is_deleted")
         )
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the last change needs."""
-        last = self.next_version() - 1
-        return self._changes.unused(self._needed(None) | self._needed(last), last)
-
-    def _needed(self, before: int | None, buckets: Collection[int] | None = None) -> set[Place]:
-        """Each bucket's last snapshot, and its changes since."""
-        places = sorted(p for p in self._changes.places(buckets) if before is None or p[0] < before)
-        since = {bucket: v for v, bucket in places if v % self._snapshot_every == 0}
-        return {(v, bucket) for v, bucket in places if v >= since.get(bucket, 0)}
-
     def _commit(self, version: int, changes: DataFrame) -> DataFrame:
-        if version and version % self._snapshot_every == 0:
-            changes = materialize(changes)
-            moved = {bucket for v, bucket in self._needed(version) if v % self._snapshot_every}
-            stored = self.read(version, moved | buckets_in(changes))
-            kept = stored.join(changes, self.key, "anti").withColumn("is_deleted", F.lit(False))
-            self._changes.write(kept.unionByName(changes), version)
-        else:
-            changes = self._changes.write(changes, version)
-        return changes.where("NOT is_deleted").select(*self.columns)
+        name = f"version={version}"
+        if matching_paths(self._spark, f"{self._path}/{name}/current/_SUCCESS"):
+            # A stream repeats its last batch after a stop, and has to compute it for its state.
+            changes.write.format("noop").mode("append").save()
+            return self._standing(self._rows(self._buckets_under(f"{name}/changes").values()))
+
+        if self._own.create(f"{self._path}/{name}"):
+            self._last_needed[name] = version
+        old, changed = self._folders_before(version), self._write(changes, f"{name}/changes")
+        current = old | changed
+        if revised := old.keys() & changed.keys():
+            newer = self._rows(changed[bucket] for bucket in revised)
+            kept = self._rows(old[bucket] for bucket in revised).join(newer, self.key, "anti")
+            current |= self._write(kept.unionByName(newer).where("NOT is_deleted"), f"{name}/merged")
+        records = ({"bucket": bucket, "folder": folder} for bucket, folder in current.items())
+        writer = small_table(self._spark, records, _LIST_SCHEMA).write.options(**_MARK_SUCCESS)
+        writer.parquet(f"{self._path}/{name}/current", "overwrite")
+
+        self._retire(version, {name, *(folder.partition("/")[0] for folder in current.values())})
+        return self._standing(self._rows(changed.values()))
+
+    def _retire(self, version: int, needed: set[str]) -> None:
+        for name, last_needed in list(self._last_needed.items()):
+            if name in needed:
+                self._last_needed[name] = version
+            elif version - last_needed > self._grace:
+                self._own.remove(f"{self._path}/{name}")
+                del self._last_needed[name]
+
+    def _read_list(self, before: int) -> dict[int, str]:
+        listed = [f"{self._path}/version={before - 1}/current"]
+        return dict(_open(self._spark, listed, _LIST_SCHEMA).collect()) if before else {}
+
+    def _write(self, rows: DataFrame, name: str) -> dict[int, str]:
+        _write_buckets(rows.select(*self.columns, "is_deleted"), f"{self._path}/{name}")
+        return self._buckets_under(name)
+
+    def _buckets_under(self, name: str) -> dict[int, str]:
+        found = matching_paths(self._spark, f"{self._path}/{name}/bucket=*")
+        buckets = (int(folder.rpartition("=")[2]) for folder in found)
+        return {bucket: f"{name}/bucket={bucket}" for bucket in buckets}
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        return _open(self._spark, paths, self._schema, recursiveFileLookup="true")
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT is_deleted").select(*self.columns)
 
 
 class CatalogedStore:
@@ -190,11 +178,11 @@ class CatalogedStore:
         }
 
     def read(self, part: str, units: DataFrame | None = None) -> DataFrame:
-        """The current rows of one part, for some units or all, from the places that hold them."""
+        """The current rows of one part, for some units or all, from the folders that hold them."""
         folder, entries = self.parts[part], self.catalog.read()
         if units is not None:
             entries = entries.join(units.select(self.unit).distinct(), self.unit, "semi")
-        stored = folder.read(self._places_of(entries) & folder.places())
+        stored = folder.read(entries.select("data_version", bucket_of(entries)).distinct().collect())
         current = entries.selectExpr(self.unit, "data_version AS version")
         keys = [self.unit, "version"]
         rows = salted_join(stored, current, keys, "semi", spread_by=folder.columns[:2])
@@ -205,31 +193,20 @@ class CatalogedStore:
         pointed = entries.withColumn("data_version", F.lit(version).cast("bigint"))
         self.catalog.upsert(version, pointed, delete)
 
-    def compact(self, buckets: Collection[int] | None = None) -> None:
-        """Copy the current rows out of the places that also hold replaced or deleted ones."""
-        version, entries = self.catalog.next_version(), self.catalog.read(buckets=buckets)
-        in_use = self._places_of(entries)
-        stale: set[Place] = set()
-        for folder in self.parts.values():
-            stored = folder.read(in_use & folder.places())
-            units = stored.selectExpr(self.unit, "version AS data_version").distinct()
-            stale |= self._places_of(units.join(entries, units.columns, "anti"))
-        if stale:
-            records = [{"data_version": number, "bucket": bucket} for number, bucket in stale]
-            places = small_table(entries.sparkSession, records, "data_version long, bucket long")
-            moving = entries.select("*", bucket_of(entries)).join(places, places.columns, "semi")
-            for name, folder in self.parts.items():
-                folder.write(self.read(name, moving), version)
-            self.commit(version, moving)
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders without a current row. After `compact`, no others hold an outdated one."""
-        in_use, uncommitted = self._places_of(self.catalog.read()), self.catalog.next_version()
-        of_parts = (part.unused(in_use, uncommitted) for part in self.parts.values())
-        return sum(of_parts, self.catalog.obsolete_folders())
-
-    @staticmethod
-    def _places_of(entries: DataFrame) -> set[Place]:
-        """The places that catalog entries point at: no more than the store has folders."""
-        places = entries.select("data_version", bucket_of(entries)).distinct()
-        return set(map(tuple, places.collect()))
+
+def _complete_versions(spark: SparkSession, path: str, last_written: str = "") -> list[int]:
+    markers = matching_paths(spark, f"{path}/version=*{last_written}/_SUCCESS")
+    return [int(re.findall(r"version=(\d+)", marker)[-1]) for marker in markers]
+
+
+def _write_buckets(rows: DataFrame, folder: str) -> None:
+    # Rebalancing keeps a small bucket in one file and splits a large one.
+    laid_out = rows.select("*", bucket_of(rows)).hint("rebalance", "bucket")
+    writer = laid_out.sortWithinPartitions("bucket", *rows.columns[:2]).write
+    writer.options(**_MARK_SUCCESS).parquet(folder, "overwrite", partitionBy="bucket")
+
+
+def _open(spark: SparkSession, folders: list[str], schema: str, **options: str) -> DataFrame:
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(*sorted(folders))

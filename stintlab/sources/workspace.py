@@ -75,6 +75,27 @@ def release(*tables: DataFrame) -> None:
         file_system.cancelDeleteOnExit(path)
 
 
+class OwnFolders:
+    """Makes folders, and can remove those again, but no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def create(self, folder: str) -> bool:
+        """Make a folder unless it exists; tells whether it is new."""
+        file_system, path = _hadoop_path(self._spark, folder)
+        is_new = not file_system.exists(path) and file_system.mkdirs(path)
+        if is_new:
+            self._made.add(folder)
+        return is_new
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that `create` made. Any other is a KeyError."""
+        self._made.remove(folder)
+        file_system, path = _hadoop_path(self._spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block."""

@@ -49,7 +49,7 @@ class DriverState(LiveView):
         self._by_car.replace(version, stored, cars)
 
         stored = touched.read(self._by_field, version, FIELD)
-        fields = touched.read(self._by_car, keys=FIELD).select(*LAP, "lap_time_ms")
+        fields = touched.read(self._by_car, version + 1, FIELD).select(*LAP, "lap_time_ms")
         self._by_field.replace(version, stored, with_positions(fields))
 
     def read(self) -> DataFrame:

@@ -42,7 +42,7 @@ class LapWeather(LiveView):
         new_laps, new_samples = batch.where("is_lap"), batch.where("NOT is_lap")
         added = self._samples.upsert(version, distinct_samples(new_samples, READINGS))
         touched = Touched(batch)
-        samples = touched.read(self._samples, spread_by="clock_ms")
+        samples = touched.read(self._samples, version + 1, spread_by="clock_ms")
 
         new_spans = sample_spans(samples).join(added, self._samples.key, "semi")
         reach = new_spans.groupBy(*SESSION).agg(

@@ -40,7 +40,8 @@ class PitWindows(LiveView):
         measured = stint_wear(batch.select(*STINT, F.inline("laps")))
         touched = Touched(self._stints.upsert(version, measured))
         stored = touched.read(self._windows, version, spread_by="compound")
-        self._windows.replace(version, stored, find_pit_windows(touched.read(self._stints)))
+        windows = find_pit_windows(touched.read(self._stints, version + 1))
+        self._windows.replace(version, stored, windows)
 
     def read(self) -> DataFrame:
         return self._windows.read()

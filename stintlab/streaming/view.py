@@ -25,6 +25,11 @@ STATE_SETTINGS = {
 }
 
 
+def trigger(every: str | None) -> dict:
+    """A batch `every` so often, or else only until the streams are drained."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 class LiveView(ABC):
     """A live table, with its stored rows and its stream's checkpoint in one folder.
 
@@ -53,11 +58,10 @@ class LiveView(ABC):
         """Follow the streams with a batch `every` so often, or only until they are drained."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         # A view that aggregates in Spark's state writes its batch straight out, and needs no cache.
         update = self._update_from_cache if self.output_mode == "append" else self.update
         with configured(self.spark, STATE_SETTINGS):
-            return writer.trigger(**trigger).foreachBatch(update).start()
+            return writer.trigger(**trigger(every)).foreachBatch(update).start()
 
     def follow(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """`start`, wait until the query ends, and return the table."""
@@ -76,13 +80,9 @@ class Touched:
         self._batch = batch
 
     def read(
-        self,
-        table: KeyedTable,
-        before: int | None = None,
-        keys: Sequence[str] = SESSION,
-        spread_by: str = "driver",
+        self, table: KeyedTable, before: int, keys: Sequence[str] = SESSION, spread_by: str = "driver"
     ) -> DataFrame:
-        """`rows` of a table as it is or was `before` a version, from the batch's buckets only."""
+        """`rows` of a table as it was `before` a version, from the batch's buckets only."""
         return self.rows(table.read(before, self._buckets), keys, spread_by)
 
     def rows(

@@ -9,15 +9,17 @@ import pytest
 from stintlab.keys import LAP
 from stintlab.plans import store, store_sql
 from stintlab.plans.pace_sql import RACING_LAPS_SQL
+from stintlab.sources import versioned
 from stintlab.sources.session_store import SessionStore
 from stintlab.sources.versioned import SESSIONS_PER_BUCKET, KeyedTable
+from stintlab.sources.workspace import matching_paths
 from stintlab.streaming.view import Touched
 from tests.support import NOON, assert_matches_sql, deliver, frame, lap, session
 
 
-def test_a_keyed_table_follows_upserts_and_deletions_across_a_snapshot(spark, tmp_path):
+def test_a_keyed_table_follows_upserts_and_deletions(spark, tmp_path):
     schema = "key int, value string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     assert table.read().collect() == []
     table.upsert(0, frame(spark, schema, (1, "a"), (2, "b"), (3, "c")))
     table.upsert(1, frame(spark, schema, (1, None)), delete=frame(spark, "key int", (2,)))
@@ -26,6 +28,52 @@ def test_a_keyed_table_follows_upserts_and_deletions_across_a_snapshot(spark, tm
     assert written.collect() == [(4, "e")]
     assert sorted(table.read().collect()) == [(1, None), (4, "e")]
     assert sorted(table.read(before=2).collect()) == [(1, None), (3, "c")]
+    table.replace(4, table.read(), frame(spark, schema))
+    assert table.read().collect() == []
+
+
+def test_a_change_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    schema, write = "key int, value string", KeyedTable._write
+
+    def upsert(version: int, *rows: tuple) -> list:
+        table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+        assert table.next_version() == version
+        table.upsert(version, frame(spark, schema, *rows))
+        return sorted(table.read().collect())
+
+    def stop_after_merging(table, rows, name):
+        written = write(table, rows, name)
+        if name.endswith("merged"):
+            raise InterruptedError
+        return written
+
+    upsert(0, (1, "a"), (2, "b"))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedTable, "_write", stop_after_merging)
+        upsert(1, (1, "lost"))
+    assert upsert(1, (2, "c")) == [(1, "a"), (2, "c")]
+
+
+def test_a_late_batch_lists_and_opens_no_more_than_an_early_one(spark, tmp_path, monkeypatch):
+    schema, listed, costs = "session_id bigint, driver string, laps int", [], []
+    earlier_run = KeyedTable(spark, str(tmp_path), schema, ["session_id", "driver"])
+    earlier_run.upsert(0, frame(spark, schema, (3, "A", 0)))
+
+    def list_and_count(*arguments):
+        listed.extend(found := matching_paths(*arguments))
+        return found
+
+    monkeypatch.setattr(versioned, "matching_paths", list_and_count)
+    table = KeyedTable(spark, str(tmp_path), schema, ["session_id", "driver"], grace=2)
+    table.upsert(1, frame(spark, schema, (SESSIONS_PER_BUCKET, "quiet", 1)))
+    for version in range(2, 25):
+        listed.clear()
+        batch = table.upsert(version, frame(spark, schema, (3, "A", version)))
+        opened = table.read(version + 1, {0}).inputFiles() + batch.inputFiles()
+        costs.append((len(listed), len(opened), len(list(tmp_path.iterdir()))))
+    assert set(costs[3:]) == {(2, 2, 5)}
+    assert (tmp_path / "version=0").exists()
+    assert sorted(table.read().collect()) == [(3, "A", 24), (SESSIONS_PER_BUCKET, "quiet", 1)]
 
 
 def test_a_session_is_replaced_wholly_or_not_at_all(spark, tmp_path, monkeypatch):
@@ -52,7 +100,6 @@ def test_a_session_is_replaced_wholly_or_not_at_all(spark, tmp_path, monkeypatch
 
     store.process_sessions(spark, steady, folder, force=True)
     assert stored.read("windows").collect() == []
-    stored.compact()
     assert [row.lap_time_s for row in stored.read("laps").collect()] == [90.0] * 7
 
 
@@ -75,14 +122,14 @@ def test_a_batch_reads_and_rewrites_no_more_with_ten_times_the_history(spark, tm
     schema, opened = "session_id bigint, driver string, laps int", []
     batch = frame(spark, schema, (3, "A", 2))
     for buckets in (1, 10):
-        table = KeyedTable(spark, str(tmp_path / str(buckets)), schema, ["session_id", "driver"], 1)
+        table = KeyedTable(spark, str(tmp_path / str(buckets)), schema, ["session_id", "driver"])
         history = spark.range(buckets * SESSIONS_PER_BUCKET)
         table.upsert(0, history.selectExpr("id AS session_id", "'A' AS driver", "1 AS laps"))
         table.upsert(1, batch)
-        touched = Touched(batch).read(table)
+        touched = Touched(batch).read(table, 2)
         assert touched.collect() == batch.collect()
         read = [Path(file.removeprefix("file:")) for file in touched.inputFiles()]
-        written = list((tmp_path / str(buckets) / "version=1").rglob("*.parquet"))
+        written = list((tmp_path / str(buckets) / "version=1" / "merged").rglob("*.parquet"))
         opened.append(sum(pq.read_metadata(file).num_rows for file in read + written))
         assert table.read().count() == buckets * SESSIONS_PER_BUCKET
     assert opened == [2 * SESSIONS_PER_BUCKET] * 2
@@ -112,15 +159,12 @@ def test_a_deleted_session_is_not_answered_and_can_be_freed(spark, tmp_path):
     remaining = f"SELECT {', '.join(LAP)} FROM ({RACING_LAPS_SQL}) WHERE session_id = 1"
     laps = SessionStore(spark, str(folder)).read("laps")
     assert_matches_sql(laps.select(*LAP), remaining, tmp_path)
-    listed = store.compact_session_store(spark, str(tmp_path), str(folder)).collect()
-    obsolete = {folder / row.folder for row in listed}
-    needed = [f for f in (folder / "laps").rglob("*.parquet") if obsolete.isdisjoint(f.parents)]
-    assert sorted(file.as_uri() for file in needed) == sorted(
-        Path(path.removeprefix("file:")).resolve().as_uri()
-        for path in laps.inputFiles()
-        if "/laps/" in path
-    )
-    assert {n for file in needed for n in pq.read_table(file)["session_id"].to_pylist()} == {1}
+    copy = tmp_path / "copy"
+    report = store.compact_session_store(spark, str(tmp_path), str(folder), str(copy))
+    assert sorted(report.where("part = 'laps'").collect()) == [(1, "laps", 3, 3), (2, "laps", 3, 0)]
+    assert_matches_sql(SessionStore(spark, str(copy)).read("laps").select(*LAP), remaining, tmp_path)
+    copied = copy.rglob("bucket=*/*.parquet")
+    assert {n for file in copied for n in pq.read_table(file)["session_id"].to_pylist()} == {1}
 
     cars = [(1, "A"), (1, "B"), (2, "A")]
     views = [
