@@ -48,7 +48,9 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
             flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
             if isinstance(default, bool):
                 command.add_argument(flag, action="store_true")
-            else:
+            elif isinstance(default, tuple):
+                command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
+            elif parameter.kind != parameter.VAR_KEYWORD:
                 kind = str if default is None else type(default)
                 command.add_argument(flag, type=kind, default=default)
     return parser

@@ -1,5 +1,6 @@
 """A table of trained models, so that runs can be compared and the newest model found."""
 
+import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
@@ -14,6 +15,11 @@ ENTRY_SCHEMA = """
     metrics map<string, double>, location string"""
 
 
+def new_run(home: str) -> str:
+    """A folder under `home/runs` that no other training run uses."""
+    return f"{home}/runs/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 class ModelRegistry:
     """Entries are only ever added, one commit each."""
 

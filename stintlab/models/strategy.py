@@ -28,14 +28,12 @@ def with_pit_call(features: DataFrame, classifier: PitClassifier) -> DataFrame:
     return classifier.score(features).withColumns(tires.pit_call(*map(F.col, inputs)))
 
 
-def with_forecast_inputs(
-    evidence: DataFrame, sessions: DataFrame, forecaster: LapForecaster
-) -> DataFrame:
-    """Add to pit requests the forecaster's codes for their own compound, driver and race."""
+def with_forecast_inputs(evidence: DataFrame, sessions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add to pit requests a forecaster's `codes` for their own compound, driver and race."""
     races = sessions.select("session_id", race_name().alias("race"))
     named = join_requests(evidence, races, SESSION, "left")
     categorized = named.withColumn("compound", F.col("current_compound"))
-    return encoding.with_codes(categorized, forecaster.codes, spread_by=["request_id"])
+    return encoding.with_codes(categorized, codes, spread_by=["request_id"])
 
 
 def recommend(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.keys import CAR, in_lap_order
@@ -35,17 +35,42 @@ def target_laps(
 
 
 def to_sequences(
-    laps: DataFrame, series: Sequence[str] = CAR, length: int = SEQUENCE_LAPS
+    laps: DataFrame,
+    series: Sequence[str] = CAR,
+    length: int = SEQUENCE_LAPS,
+    at_least: int | None = None,
 ) -> DataFrame:
     """The `target_laps` among coded laps, each with its time as `target_s` and its `steps`.
 
-    `steps` holds the `STEP_FEATURES` of the rows before it, oldest first. The arrays are built
+    `steps` holds the `STEP_FEATURES` of the rows before it, oldest first. With `at_least`, laps
+    with that many rows before them are targets too, and have fewer steps. The arrays are built
     after the shuffle, so only narrow laps cross the network.
     """
     ordered = in_lap_order(series)
     step = F.array(*(F.col(name).cast("double") for name in STEP_FEATURES))
     steps = F.array(*(F.lag("step", back).over(ordered) for back in range(length, 0, -1)))
     stacked = with_previous_lap(laps, series).withColumn("step", step).withColumn("steps", steps)
-    return target_laps(stacked, series, length).select(
-        *laps.columns, "steps", F.col("lap_time_s").alias("target_s")
+    present = F.array_compact("steps") if at_least else F.col("steps")
+    return target_laps(stacked, series, at_least or length).select(
+        *laps.columns, present.alias("steps"), F.col("lap_time_s").alias("target_s")
     )
+
+
+def newest_time() -> Column:
+    """The newest lap time among a sequence's `steps`: the forecast that needs no model."""
+    return F.element_at(F.element_at("steps", -1), -1)
+
+
+def steps_before(history: Column, lap: Column, age: Column, length: int = SEQUENCE_LAPS) -> Column:
+    """The `steps` that lead up to a lap, from the last `length` lap times in `history`.
+
+    Lap numbers and tire ages count back from `lap` and `age`; temperatures and codes are the row's
+    own on every step. A step carries the time of the lap before it, but the first its own.
+    """
+
+    def step(back: Column) -> Column:
+        before = F.element_at(history, F.greatest(back - 1, F.lit(-length)))
+        moving = {"lap_number": lap + back, "tire_age": age + back, "prev_lap_s": before}
+        return F.array(*(moving.get(name, F.col(name)).cast("double") for name in STEP_FEATURES))
+
+    return F.transform(F.sequence(F.lit(-length), F.lit(-1)), step)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.keys import CAR, LAP, in_lap_order
@@ -92,6 +92,12 @@ def with_ordered_split(
     )
 
 
+def consecutive_fold(rows: int, folds: int) -> Column:
+    """The fold, from 0, of each `sequence_no` up to `rows`. The first folds take the odd rows."""
+    ends = accumulate(rows // folds + (fold < rows % folds) for fold in range(folds))
+    return sum((F.col("sequence_no") > end).cast("int") for end in ends)
+
+
 def _check(shares: Mapping) -> None:
     if min(shares.values()) < 0 or abs(sum(shares.values()) - 1) > 1e-9:
         raise ValueError(f"shares must be at least 0 and add up to 1, not {dict(shares)}")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.functions.numbers import finite_or_null, seconds
-from stintlab.keys import LAP, SESSION
+from stintlab.keys import LAP, SESSION, in_lap_order
 from stintlab.models import strategy
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.operators import forecasts, lookups, narration, requests, styles, training
@@ -18,6 +18,7 @@ from stintlab.operators.decisions import VERDICT
 from stintlab.operators.sequences import SEQUENCE_LAPS
 from stintlab.operators.skew import join_requests, narrowed_to
 from stintlab.plans import inputs
+from stintlab.plans.experiments import saved_tree_forecaster
 from stintlab.plans.requests import (
     gather_pit_evidence,
     gather_undercut_evidence,
@@ -113,6 +114,31 @@ def compare_forecasts(
     return forecasts.weigh_push(publish(laps, f"{folder}/laps"))
 
 
+def tree_stint_scenarios(
+    spark: SparkSession, data_dir: str, forecaster_dir: str | None = None
+) -> DataFrame:
+    """Each requested stint lap by lap, at normal pace and pushing, as boosted trees foresee it.
+
+    Unlike a linear forecast this one can bend, so the advice differs from request to request. Every
+    lap repeats its request's verdict. `forecaster_dir` may hold any model that was saved by
+    `select_lap_forecaster` or `tune_lap_forecaster`.
+    """
+    tables = Tables(spark, data_dir)
+    model = saved_tree_forecaster(tables, forecaster_dir)
+    ready = gather_pit_evidence(tables).where(forecasts.is_forecastable())
+    asked = strategy.with_forecast_inputs(ready, tables.read("race_sessions"), model.codes).select(
+        *("request_id", "current_lap", "horizon", "last_lap_s", "track_temp", "air_temp"),
+        *("compound_code", "driver_code", "race_code"),
+    )
+    laps = materialize(forecasts.base_and_push_laps_stepwise(asked, model.transform, model.length))
+    step = F.row_number().over(in_lap_order(["request_id"]))
+    return laps.join(forecasts.weigh_push(laps).drop("baseline_s"), "request_id").select(
+        *("request_id", step.alias("step"), "lap_number", step.alias("tire_age")),
+        *("baseline_s", "base_s", "push_s", "delta_s"),
+        *("loss_delta_s", "base_cliff_lap", "push_cliff_lap", "recommendation"),
+    )
+
+
 def recommend_pit_strategy(
     spark: SparkSession,
     data_dir: str,
@@ -175,7 +201,7 @@ def narrate_strategy_advice(
 def _forecaster_and_requests(tables: Tables, folder: str | None) -> tuple[LapForecaster, DataFrame]:
     forecaster = saved_forecaster(tables, folder)
     evidence, sessions = gather_pit_evidence(tables), tables.read("race_sessions")
-    return forecaster, strategy.with_forecast_inputs(evidence, sessions, forecaster)
+    return forecaster, strategy.with_forecast_inputs(evidence, sessions, forecaster.codes)
 
 
 def _recommendations(

@@ -5,11 +5,8 @@ its `predictions` for all examples, made by the model as loaded again, and a `re
 """
 
 import logging
-import uuid
 from collections.abc import Mapping
 from dataclasses import asdict
-from datetime import UTC, datetime
-from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stintlab.keys import LAP, SESSION, STINT
 from stintlab.models import pit_classifier, tuning
-from stintlab.models.boosting import TreeSettings
+from stintlab.models.boosted_trees import TreeSettings, best_round
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.models.pit_classifier import PitClassifier
-from stintlab.models.registry import ModelRegistry
+from stintlab.models.registry import ModelRegistry, new_run
 from stintlab.operators import encoding, metrics, sequences, splits, training
 from stintlab.plans import datasets, inputs
 from stintlab.sources.tables import Tables
@@ -39,7 +36,7 @@ REGISTERED_METRICS = {
 _CANDIDATE_SCHEMA = """
     candidate int, feature_rows bigint, max_trees int, max_depth int, learning_rate double,
     row_share double, feature_share double, min_leaf_weight int, min_gain double,
-    mean_score double, is_best boolean, fold_scores array<double>, fold_trees array<int>"""
+    mean_score double, is_best boolean, fold_scores array<double>"""
 _CURVE_SCHEMA = "trees int, feature_rows bigint, validation_loss double, is_best boolean"
 _IMPORTANCE_SCHEMA = """
     feature string, feature_rows bigint, importance double, importance_rank int,
@@ -62,7 +59,7 @@ def train_pit_classifier(
     max_trees: int = TreeSettings.max_trees,
 ) -> DataFrame:
     """Train and save the pit classifier; returns its probability for every example."""
-    examples = _split_examples(_pit_examples(Tables(spark, data_dir)))
+    examples = split_examples(pit_examples(Tables(spark, data_dir)))
     folder = output_folder(spark, model_dir, "pit_classifier")
     classifier = _save_classifier(examples, folder, TreeSettings(max_trees=max_trees))
     return _evaluate_classifier(classifier, examples, folder).predictions
@@ -76,7 +73,7 @@ def pit_learning_curve(
     The best round's model is saved, with a report on the validation rows. There are no rounds
     without validation rows, or without both labels among the training rows.
     """
-    examples = _split_examples(_pit_examples(Tables(spark, data_dir)))
+    examples = split_examples(pit_examples(Tables(spark, data_dir)))
     rows, validation_rows, labels = examples.selectExpr(
         "count(*)",
         "count_if(split = 'validation')",
@@ -87,7 +84,7 @@ def pit_learning_curve(
     folder = output_folder(spark, model_dir, "pit_learning_curve")
     model = _save_classifier(examples, folder)
     _evaluate_classifier(model, examples.where("split = 'validation'"), folder, "validation")
-    best = len(model.trees)
+    best = best_round(model.validation_losses)
     records = [
         {"trees": n, "feature_rows": rows, "validation_loss": loss, "is_best": n == best}
         for n, loss in enumerate(model.validation_losses, start=1)
@@ -99,7 +96,7 @@ def train_lap_forecaster(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Train and save the lap-time forecaster; returns its prediction for every sequence."""
-    examples, codes = _race_sequences(_race_laps(Tables(spark, data_dir)))
+    examples, codes = _race_sequences(race_laps(Tables(spark, data_dir)))
     folder = output_folder(spark, model_dir, "lap_forecaster")
     evaluation = _evaluate_forecaster(_save_forecaster(examples, codes, folder), examples, folder)
     return evaluation.predictions.select(*LAP, "split", "target_s", "naive_s", "predicted_s")
@@ -109,7 +106,7 @@ def train_stint_forecaster(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Train and save a forecaster of pure tire wear, whose sequences never span a pit stop."""
-    examples, codes = _stint_sequences(_race_laps(Tables(spark, data_dir)))
+    examples, codes = _stint_sequences(race_laps(Tables(spark, data_dir)))
     folder = output_folder(spark, model_dir, "stint_forecaster")
     evaluation = _evaluate_forecaster(_save_forecaster(examples, codes, folder), examples, folder)
     return evaluation.predictions
@@ -157,14 +154,13 @@ def train_and_register_models(
     `models_dir/registry` only after it has been saved, loaded again and evaluated.
     """
     home = output_folder(spark, models_dir, "models")
-    run = f"{home}/runs/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-    registry = ModelRegistry(spark, f"{home}/registry")
+    run, registry = new_run(home), ModelRegistry(spark, f"{home}/registry")
 
     def register(name: str, evaluation: Evaluation) -> DataFrame:
         scores = {key: evaluation.test_metrics.get(key) for key in REGISTERED_METRICS[name]}
         return registry.register(name, f"{run}/{name}", scores, evaluation.predictions.count())
 
-    laps = publish(_race_laps(Tables(spark, data_dir)), f"{run}/training_laps")
+    laps = publish(race_laps(Tables(spark, data_dir)), f"{run}/training_laps")
 
     folder = f"{run}/lap_forecaster"
     examples, codes = _race_sequences(laps)
@@ -173,7 +169,7 @@ def train_and_register_models(
 
     folder = f"{run}/pit_classifier"
     features = training.pit_examples(laps).select(*datasets.PIT_EXAMPLE)
-    examples = _split_examples(publish(features, f"{run}/pit_features"))
+    examples = split_examples(publish(features, f"{run}/pit_features"))
     classifier = _save_classifier(examples, folder)
     second = register("pit_classifier", _evaluate_classifier(classifier, examples, folder))
 
@@ -185,11 +181,11 @@ def pit_feature_importance(
     spark: SparkSession, data_dir: str, classifier_dir: str | None = None
 ) -> DataFrame:
     """Which features the pit classifier leans on. It is trained first unless a folder is given."""
-    examples = _pit_examples(Tables(spark, data_dir))
+    examples = pit_examples(Tables(spark, data_dir))
     if classifier_dir:
         classifier = PitClassifier.load(spark, classifier_dir)
     else:
-        classifier = PitClassifier.fit(_split_examples(examples))
+        classifier = PitClassifier.fit(split_examples(examples))
     ranked = sorted(classifier.importances().items(), key=lambda item: (-item[1], item[0]))
     rows = examples.count()
     records = [
@@ -215,20 +211,20 @@ def tune_pit_classifier(
 ) -> DataFrame:
     """Try random settings for the pit classifier and rank them by cross-validation.
 
-    Writes all `candidates` with every fold's score and trees, and the `best`, into `output_dir`.
+    Writes all `candidates` with every fold's score, and the `best`, into `output_dir`. The best is
+    also refitted on all rows, and saved there as `classifier`.
     """
-    examples = _pit_examples(Tables(spark, data_dir))
-    drawn = tuning.draw_candidates(candidates, seed)
-    trials = tuning.cross_validate(examples, drawn, folds, seed)
-    means, rows = [fmean(trial["fold_scores"]) for trial in trials], examples.count()
+    examples = pit_examples(Tables(spark, data_dir))
+    drawn, rows = tuning.draw_candidates(candidates, seed), examples.count()
+    search = tuning.search_pit_classifier(examples, drawn, folds, seed)
     records = [
         asdict(settings)
-        | trials[index]
         | {
             "candidate": index + 1,
             "feature_rows": rows,
-            "mean_score": means[index],
-            "is_best": index == means.index(max(means)),
+            "mean_score": search.mean_scores[index],
+            "is_best": index == search.best,
+            "fold_scores": search.fold_scores[index],
         }
         for index, settings in enumerate(drawn)
     ]
@@ -236,14 +232,15 @@ def tune_pit_classifier(
     folder = output_folder(spark, output_dir, "tune_pit_classifier")
     results.write.json(f"{folder}/candidates", "overwrite")
     results.where("is_best").write.json(f"{folder}/best", "overwrite")
-    return results.drop("fold_scores", "fold_trees")
+    PitClassifier(search.model).save(spark, f"{folder}/classifier")
+    return results.drop("fold_scores")
 
 
 def saved_classifier(tables: Tables, folder: str | None) -> PitClassifier:
     """The classifier in `folder`. Without a folder, one is trained and saved first."""
     if folder:
         return PitClassifier.load(tables.spark, folder)
-    examples = _split_examples(_pit_examples(tables))
+    examples = split_examples(pit_examples(tables))
     return _save_classifier(examples, output_folder(tables.spark, None, "pit_classifier"))
 
 
@@ -251,35 +248,47 @@ def saved_forecaster(tables: Tables, folder: str | None) -> LapForecaster:
     """The forecaster in `folder`. Without a folder, one is trained and saved first."""
     if folder:
         return LapForecaster.load(tables.spark, folder)
-    examples, codes = _race_sequences(_race_laps(tables))
+    examples, codes = _race_sequences(race_laps(tables))
     return _save_forecaster(examples, codes, output_folder(tables.spark, None, "lap_forecaster"))
 
 
-def _check_inputs(tables: Tables) -> None:
-    for name, columns in REQUIRED_COLUMNS.items():
-        tables.require(name, columns)
-
-
-def _race_laps(tables: Tables) -> DataFrame:
+def race_laps(tables: Tables) -> DataFrame:
+    """The training laps with their temperatures, from tables that have all required columns."""
     _check_inputs(tables)
     return inputs.race_laps(tables, temperatures=True)
 
 
-def _pit_examples(tables: Tables) -> DataFrame:
-    examples = training.pit_examples(materialize(_race_laps(tables)))
+def pit_examples(tables: Tables) -> DataFrame:
+    """The pit classifier's examples, computed once for the passes that follow."""
+    examples = training.pit_examples(materialize(race_laps(tables)))
     return materialize(examples.select(*datasets.PIT_EXAMPLE))
 
 
-def _split_examples(examples: DataFrame) -> DataFrame:
+def split_examples(examples: DataFrame) -> DataFrame:
+    """Pit examples with the `split` that all classifiers share."""
     return splits.with_label_split(examples, splits.THREE_WAY)
 
 
-def _race_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sequences per car, split in driver order, and the codes that they use."""
+def coded_laps(
+    laps: DataFrame, length: int = sequences.SEQUENCE_LAPS
+) -> tuple[DataFrame, DataFrame]:
+    """The steady laps, coded and split in driver order for sequences of `length`, and the codes."""
     steady = datasets.steady_laps(laps)
     codes = datasets.codes_of(steady)
-    coded = splits.with_ordered_split(encoding.with_lap_codes(steady, codes), counted=steady)
-    return sequences.to_sequences(materialize(coded.drop("race", "compound"))), codes
+    coded = encoding.with_lap_codes(steady, codes)
+    dealt = splits.with_ordered_split(coded, warm_up=length, counted=steady)
+    return materialize(dealt.drop("race", "compound")), codes
+
+
+def _check_inputs(tables: Tables) -> None:
+    for name, columns in REQUIRED_COLUMNS.items():
+        tables.require(name, columns)
+
+
+def _race_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sequences per car, split in driver order, and the codes that they use."""
+    coded, codes = coded_laps(laps)
+    return sequences.to_sequences(coded), codes
 
 
 def _stint_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -296,7 +305,8 @@ def _stint_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _save_classifier(
     examples: DataFrame, folder: str, settings: TreeSettings = TreeSettings()
 ) -> PitClassifier:
-    PitClassifier.fit(examples, settings).save(examples.sparkSession, folder)
+    learner = pit_classifier.boosted_classifier(settings)
+    PitClassifier.fit(examples, learner).save(examples.sparkSession, folder)
     return PitClassifier.load(examples.sparkSession, folder)
 
 
@@ -311,7 +321,7 @@ def _evaluate_classifier(
     scored = model.score(examples).select(*LAP, "should_pit", "split", "pit_probability")
     predictions = publish(scored, f"{folder}/predictions")
     figures = pit_classifier.evaluate(predictions.where(F.col("split") == split))
-    log.info("pit classifier of %d trees on %s rows: %s", len(model.trees), split, figures)
+    log.info("pit classifier on %s rows: %s", split, figures)
     records = [{"metric": name, "value": value} for name, value in figures.items()]
     report = small_table(examples.sparkSession, records, "metric string, value double")
     report.write.json(f"{folder}/report", "overwrite")
@@ -324,7 +334,7 @@ def _evaluate_forecaster(model: LapForecaster, examples: DataFrame, folder: str)
         *LAP,
         "stint",
         "target_s",
-        F.element_at(F.element_at("steps", -1), -1).alias("naive_s"),
+        sequences.newest_time().alias("naive_s"),
         "split",
         model.predict(F.col("steps")).alias("predicted_s"),
     )

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stintlab.plans.requests_sql import PIT_REQUEST_EVIDENCE_SQL
 from stintlab.sources.schemas import SCHEMAS
 from stintlab.sources.workspace import small_table
 
 NOON = datetime(2024, 5, 1, 12)
+REQUESTS_SQL = f"""
+SELECT *, replace(season || '_' || event_name, ' ', '_') AS race, current_compound AS compound
+FROM ({PIT_REQUEST_EVIDENCE_SQL}) JOIN pit_requests USING (request_id)
+LEFT JOIN race_sessions USING (session_id)
+"""
 
 
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
@@ -84,6 +90,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert _close(list(got.values()), list(wanted.values())), f"{got} != {wanted}"
 
 
+def roc_area(labels, scores) -> float:
+    """The area under the ROC curve of two pandas series, from ranks."""
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / positives / negatives
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(map(_close, got, wanted))

@@ -4,28 +4,22 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 
 from stintlab.keys import LAP
 from stintlab.models import tuning
-from stintlab.models.boosting import BINS, Block, Tree, TreeSettings, boost
+from stintlab.models.boosted_trees import TreeSettings, best_round, spread
 from stintlab.models.lap_forecaster import LapForecaster
-from stintlab.models.pit_classifier import PitClassifier
+from stintlab.models.pit_classifier import FEATURES, PitClassifier, boosted_classifier
 from stintlab.models.registry import ModelRegistry
-from stintlab.models.tree_fits import BLOCK_ROWS_SETTING, bin_edges
 from stintlab.plans import live, serving, training
 from stintlab.plans.datasets import SPLIT_LAP_SCHEMA
 from stintlab.plans.datasets_sql import PIT_FEATURES_SQL
 from stintlab.plans.decisions_sql import STRATEGY_VOTES_SQL, TIRE_CONDITION_SQL
-from stintlab.plans.requests_sql import PIT_REQUEST_EVIDENCE_SQL
-from stintlab.sources.versioned import VersionedFolder
+from stintlab.sources.versioned import KeyedTable
 from stintlab.sources.workspace import small_table
-from tests.support import deliver, frame, run_sql, settings
-
-REQUESTS_SQL = f"""
-SELECT *, replace(season || '_' || event_name, ' ', '_') AS race, current_compound AS compound
-FROM ({PIT_REQUEST_EVIDENCE_SQL}) JOIN pit_requests USING (request_id)
-LEFT JOIN race_sessions USING (session_id)
-"""
+from tests.support import REQUESTS_SQL, deliver, frame, roc_area, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -80,10 +74,15 @@ def stints_by_hand(requests, by_hand):
     return stints
 
 
-def roc_area(labels, scores) -> float:
-    positives, negatives = labels.sum(), (1 - labels).sum()
-    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
-    return wins / positives / negatives
+@pytest.fixture(scope="module")
+def examples(spark, odd_data):
+    features = spark.createDataFrame(run_sql(PIT_FEATURES_SQL, odd_data))
+    return features.selectExpr("*", "if(lap_number % 5 = 0, 'validation', 'train') AS split")
+
+
+def log_loss(scored) -> float:
+    of_truth = np.where(scored.should_pit, scored.pit_probability, 1 - scored.pit_probability)
+    return -np.log(of_truth).mean()
 
 
 def rmse(rows, column: str) -> float:
@@ -133,55 +132,47 @@ def test_a_column_that_the_files_lack_is_named(spark, odd_data, tmp_path, table,
             job(spark, str(tmp_path))
 
 
-def test_a_split_needs_its_gain_and_its_leaf_weight():
-    labels = np.arange(16) >= 8
-    bins, nothing = labels.astype(np.uint8)[None], np.zeros(16)
-    rows = Block(bins, labels, np.arange(16), nothing + 1, nothing > 0, nothing)
+def test_a_split_needs_its_gain_and_its_leaf_weight(examples):
+    def nodes(**limits) -> int:
+        fitted = PitClassifier.fit(examples, boosted_classifier(TreeSettings(1, 1, **limits)))
+        assert set(fitted.importances()) == set(FEATURES)
+        return fitted.pipeline.stages[-1].totalNumNodes
 
-    def leaves(**limits) -> list[float]:
-        [tree], _ = boost(rows, 1, TreeSettings(1, 1, 1.0, 1.0, 1.0, **limits), seed=0)
-        return tree.leaves[tree.descend(bins[:, [0, -1]])].tolist()
+    assert nodes() == 3
+    assert nodes(min_gain=1.0) == nodes(min_leaf_weight=10_000) == 1
 
-    # Each side has a gradient of 4 and a curvature of 2, so the gain is 16 / 3.
-    assert leaves(min_gain=5.3, min_leaf_weight=2) == pytest.approx([-4 / 3, 4 / 3])
-    assert leaves(min_gain=5.4) == leaves(min_leaf_weight=3) == [0, 0]
 
+def test_the_tenth_round_can_still_improve_and_the_eleventh_cannot():
+    assert best_round([5.0, *[5.0] * 9, 5 - 1e-15, 6.0]) == 11
+    assert best_round([5.0, *[5.0] * 10, 1.0, 0.5]) == 1
 
-@pytest.mark.parametrize("depth", [1, 8, 9])
-def test_rows_descend_a_tree_as_they_would_one_by_one(depth):
-    rng, nodes = np.random.default_rng(depth), 2**depth - 1
-    bins = rng.integers(64, size=(9, 500), dtype=np.uint8)
-    tree = Tree(rng.integers(9, size=nodes), rng.integers(64, size=nodes), None, None)
 
-    def walk(row) -> int:
-        node = 0
-        while node < nodes:
-            node = 2 * node + 1 + (row[tree.features[node]] > tree.thresholds[node])
-        return node - nodes
+def test_trees_are_cut_back_to_their_best_round_whatever_the_layout(spark, examples, tmp_path):
+    noise = examples.withColumn("should_pit", (examples.lap_time_s * 1000 % 7 < 2).cast("int"))
+    greedy = {"max_depth": 3, "learning_rate": 1.0}
+    cut = PitClassifier.fit(noise, boosted_classifier(TreeSettings(25, **greedy)))
+    best = best_round(cut.validation_losses)
+    assert len(cut.validation_losses) == best + 10 < 25
+    cut.save(spark, str(tmp_path))
+    assert PipelineModel.load(str(tmp_path / "model")).stages[-1].getNumTrees == best
 
-    places = np.array([walk(row) for row in bins.T])
-    assert tree.descend(bins).tolist() == places.tolist()
-    assert tree.descend(bins, above=places // 2).tolist() == places.tolist()
+    held_out, others = noise.where("split = 'validation'"), noise.where("split = 'train'")
+    short = PitClassifier.fit(others.repartition(5), boosted_classifier(TreeSettings(best, **greedy)))
+    for model in (PitClassifier.load(spark, str(tmp_path)), short):
+        assert log_loss(model.score(held_out).toPandas()) == pytest.approx(min(cut.validation_losses))
 
 
-def test_bin_edges_are_exact_quantiles_of_all_rows(spark):
-    columns = "array(double(id - 9000) / 7, double(id % 3), if(id < 500, id, double('NaN')))"
-    examples = spark.range(30_000).selectExpr("id AS key", f"{columns} AS values")
-    ids, shares = np.arange(30_000), np.arange(1, BINS) / BINS
-    known = [(ids - 9000) / 7, ids % 3, ids[:500]]
-    expected = [np.unique(np.quantile(own, shares, method="lower")).tolist() for own in known]
-    assert [edges.tolist() for edges in bin_edges(examples)] == expected
+def test_no_task_holds_all_examples(examples):
+    sizes = spread(examples).selectExpr("spark_partition_id() AS task").toPandas().value_counts()
+    assert sizes.max() < 0.7 * sizes.sum()
 
 
-def test_many_blocks_give_the_same_trees_as_one(spark, odd_data):
-    features = spark.createDataFrame(run_sql(PIT_FEATURES_SQL, odd_data))
-    examples = features.selectExpr("*", "if(lap_number % 5 = 0, 'validation', 'train') AS split")
-    few = TreeSettings(max_trees=11, max_depth=2)
-    whole = PitClassifier.fit(examples, few)
-    with settings(spark, {BLOCK_ROWS_SETTING: "600"}):
-        summed = PitClassifier.fit(examples, few)
-    assert summed.trees == whole.trees and len(whole.trees) == 11
-    assert summed.validation_losses == pytest.approx(whole.validation_losses)
+def test_any_classifier_can_be_trained_and_scores_without_python(spark, examples, tmp_path):
+    PitClassifier.fit(examples, LogisticRegression(maxIter=5)).save(spark, str(tmp_path))
+    scored = PitClassifier.load(spark, str(tmp_path)).score(examples)
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+    rows = scored.toPandas()
+    assert roc_area(rows.should_pit, rows.pit_probability) > 0.7
 
 
 def test_training_waits_ten_rounds_and_keeps_the_best(spark, odd_data, tmp_path):
@@ -190,8 +181,7 @@ def test_training_waits_ten_rounds_and_keeps_the_best(spark, odd_data, tmp_path)
     assert [row for row in curve if row.is_best] == [best]
     assert [row.trees for row in curve] == list(range(1, min(200, best.trees + 10) + 1))
     scored = spark.read.parquet(str(tmp_path / "predictions")).toPandas()
-    of_truth = np.where(scored.should_pit, scored.pit_probability, 1 - scored.pit_probability)
-    assert -np.log(of_truth).mean() == pytest.approx(best.validation_loss)
+    assert log_loss(scored) == pytest.approx(best.validation_loss)
     report = dict(spark.read.json(str(tmp_path / "report")).collect())
     assert report["roc_auc"] == pytest.approx(roc_area(scored.should_pit, scored.pit_probability))
 
@@ -238,19 +228,39 @@ def test_importances_add_up_to_one(spark, odd_data, classifier_dir):
 
 
 def test_tuning_fits_what_it_reports_and_marks_the_best(spark, odd_data, tmp_path, monkeypatch):
-    fitted, fit_trees = [], tuning.fit_trees
-    monkeypatch.setattr(tuning, "fit_trees", lambda *a: fitted.extend(a[-1]) or fit_trees(*a))
+    fitted, fit = [], GBTClassifier._fit
+
+    def fit_and_record(trees, rows):
+        model = fit(trees, rows)
+        assert model.getNumTrees == trees.getMaxIter()
+        fitted.append({name: trees.getOrDefault(name) for name in TreeSettings().params()})
+        return model
+
+    monkeypatch.setattr(GBTClassifier, "_fit", fit_and_record)
     assert len(set(tuning.draw_candidates(20))) == 20
+    monkeypatch.setitem(tuning.SEARCH_SPACE, "max_trees", (2, 3, 4, 5))
     search = {"candidates": 6, "folds": 2}
     rows = training.tune_pit_classifier(spark, odd_data, str(tmp_path), **search).collect()
-    assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.mean_score)]
-    assert {fit.settings for fit in fitted} == {TreeSettings(*row[2:9]) for row in rows}
+    [best] = [row for row in rows if row.is_best]
+    assert best == max(rows, key=lambda row: row.mean_score)
+    for row in rows:
+        assert fitted.count(TreeSettings(*row[2:9]).params()) == 2 + row.is_best
 
     written = spark.read.json(str(tmp_path / "candidates")).collect()
     assert len({row.mean_score for row in written}) == 6
     assert all(len(row.fold_scores) == 2 and -0.25 < row.mean_score < 0 for row in written)
-    slow = [min(row.fold_trees) for row in written if row.learning_rate == 0.01]
-    assert slow and min(slow) >= 100
+    saved = PitClassifier.load(spark, str(tmp_path / "classifier"))
+    assert saved.pipeline.stages[-1].getNumTrees == best.max_trees
+
+
+def test_fold_scores_equal_separate_fits(examples):
+    candidates = [TreeSettings(3, 2), TreeSettings(2, 3, 0.2, 0.6, 1.0, 5)]
+    search, dealt = tuning.search_pit_classifier(examples, candidates, 2), tuning.pit_folds(examples, 2)
+    for settings, scores in zip(candidates, search.fold_scores):
+        for fold, score in enumerate(scores):
+            model = GBTClassifier(**settings.params()).fit(dealt.where(dealt.fold != fold))
+            rows = model.transform(dealt.where(dealt.fold == fold)).collect()
+            assert score == pytest.approx(-np.mean([(r.probability[1] - r.label) ** 2 for r in rows]))
 
 
 def test_next_lap_predictions_equal_the_model_on_explicit_steps(
@@ -355,9 +365,9 @@ def test_live_alerts_keep_one_model_across_a_stop(
     live.live_pit_alerts(spark, data, folder)
 
     deliver(tmp_path, "laps", laps.filter(is_late))
-    write = VersionedFolder.write
+    write = KeyedTable._commit
     with monkeypatch.context() as patched, pytest.raises(Exception, match="ZeroDivisionError"):
-        patched.setattr(VersionedFolder, "write", lambda *what: (write(*what), 1 / 0))
+        patched.setattr(KeyedTable, "_commit", lambda *what: (write(*what), 1 / 0))
         live.live_pit_alerts(spark, data, folder)
     resumed = live.live_pit_alerts(spark, data, folder)
     assert_alerts_equal_answers(spark, resumed, data, f"{folder}/generation=1")
