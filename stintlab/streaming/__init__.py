@@ -3,4 +3,6 @@
 Rows may arrive in any order, any number of times and days late, and all of them count. So there
 is no watermark: each batch corrects the stored rows that it affects, with the same operators as
 the batch jobs, and a live table always equals the batch result over what has arrived.
+
+`ordered_laps` makes the opposite trade: it sets late laps aside, and never corrects a row.
 """
