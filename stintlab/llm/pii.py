@@ -1,35 +1,24 @@
 """Format-preserving pseudonyms for personal data, with built-in functions only.
 
-One regular expression finds candidates. Each format then validates its candidate, reads it as a
-mixed-radix number, permutes that under a key, and writes it back in the same layout. A pseudonym
-is again a valid value of its format, and depends only on the key and the value. So equal values
-stay linked across documents, also where their separators differ, without any table or shuffle.
+Each format searches on its own whatever the formats before it have not replaced. It validates a
+candidate, reads it as a mixed-radix number, permutes that under a key, and writes it back in the
+same layout. A pseudonym is again a valid value of its format, and depends only on the key and the
+value. So equal values stay linked across documents, also where their separators differ, without
+any table or shuffle.
 """
 
 import hashlib
-import string
 from collections.abc import Callable, Sequence
-from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlab.llm.expressions import let, matches, with_fields
+from stintlab.llm.alphabets import permute_letters
+from stintlab.llm.expressions import let, matches, unused_name, with_fields
 from stintlab.llm.feistel import permute
 
-# A character of an e-mail address is replaced by one of the same alphabet.
-ALPHABETS = (
-    string.digits,
-    string.ascii_lowercase,
-    string.ascii_uppercase,
-    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß",
-    "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞŸẞ",
-    "αβγδεζηθικλμνξοπρστυφχψω",
-    "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
-    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
-    "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
-)
 # The first layout that reads a date also writes its pseudonym.
 DATE_LAYOUTS = (
     "yyyy-MM-dd",
@@ -45,8 +34,19 @@ DATE_LAYOUTS = (
     "d MMMM yyyy",
     "d MMM yyyy",
 )
-# The years 1900 to 2099 have 17 * 4297 days.
-FIRST_DATE, DATE_RADICES = date(1900, 1, 1), (17, 4297)
+# A date stays within its span of two centuries, such as 1900 to 2099.
+ERA_START, ERA_YEARS = 1900, 200
+# About a fifth of the steps at least land on a fitting date, so that this many never all miss.
+WALK_STEPS = 256
+# How the card numbers of 16 digits begin that are really issued.
+ISSUERS = "^(?:[456]|35|2[2-7])"
+# The calling codes whose national numbers have so many digits, or at most so many.
+PHONE_LENGTHS = {
+    8: "45 47 65 356 357 370 371 372 386 852 853 965 974",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 212 254 351 353 359 380 385 420 421 886 966 971 972",
+    10: "1 7 20 30 39 44 52 57 60 63 64 81 82 84 90 91 92 98 234 880",
+    11: "54 55 86",
+}
 # The countries whose IBANs have so many characters. Those of others are told by shape alone.
 IBAN_LENGTHS = {
     15: "NO",
@@ -72,20 +72,39 @@ _IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
     for length, countries in IBAN_LENGTHS.items()
 )
-_YEAR = r"(?:19|20)\d\d"
+_PHONE_DIGIT = r"(?:(?:[ .-]|\)[ .-]?|[ .-]?\()?\d)"
+_PHONE = "|".join(
+    rf"\+(?:{codes.replace(' ', '|')})(?: ?\(0\))?+{_PHONE_DIGIT}{{{length}}}"
+    for length, codes in PHONE_LENGTHS.items()
+)
+_YEAR = r"[12]\d{3}"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
-_LABEL = r"[\p{L}\p{N}-]{1,63}+"
-_MAILBOX = r"[\p{L}\p{N}._%+-]"
+_LABEL, _TOP_LEVEL = r"[\p{L}\p{M}\p{N}-]++", r"\p{L}[\p{L}\p{M}]"
+_DOMAIN = rf"{_LABEL}(?:(?:\.(?!{_TOP_LEVEL}){_LABEL})*+\.(?={_TOP_LEVEL}){_LABEL})++"
+# In scripts that are written without spaces, a change of script is all that begins an address.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_MAILBOXES = (rf"[[\p{{L}}\p{{M}}\p{{N}}._%+\-]&&[^{_UNSPACED}]]", rf"[{_UNSPACED}ー\p{{N}}._%+\-]")
 # Four or more groups of four digits, of which the last is not the year that begins a date.
-_GROUPS_OF_FOUR = r"\d{4}(?:[ -]\d{4}){3}(?:(?:[ -]\d{4})+(?![-/]\d\d[-/]\d\d))?"
+_GROUPS_OF_FOUR = r"\d{4}(?:[ .-]\d{4}){3}(?:(?:[ .-]\d{4})+(?![-/]\d\d[-/]\d\d))?"
+# Stands for a replaced value while a text is cut apart.
+_CUT = "\0"
 
 
 class Format(NamedTuple):
-    """A kind of value. `pseudonym` takes a match and the key, and is null for an invalid match."""
+    """A kind of value. `pseudonym` takes a match and the key, and is null for an invalid match.
+
+    A match may first be cut into `pieces`. Each is a struct of the `text` that it had and the
+    `value` that goes to `pseudonym`.
+    """
 
     kind: str
     pattern: str
     pseudonym: Callable[[Column, Column], Column]
+    pieces: Callable[[Column], Column] = lambda match: F.array(_piece(match, match))
+
+
+def _piece(text: Column, value: Column) -> Column:
+    return F.struct(text.alias("text"), value.alias("value"))
 
 
 def _alone(*patterns: str) -> str:
@@ -134,19 +153,42 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(_luhn_remainder(digits) == 0, _refill(value, r"\d", let(body, checked)))
 
 
+def _card_or_remnant(value: Column, key: Column) -> Column:
+    remnant = _refill(value, r"\d", _permute_decimals(_numbers(value), F.lit(0), key))
+    return F.when(F.length(value) == 4, remnant).otherwise(_card(value, key))
+
+
 def _cards_apart(run: Column) -> Column:
-    """A run of four-digit groups in pieces, of which each card, found from the left, is one."""
+    """The pieces of a run of four-digit groups.
 
-    def marked(groups: Column) -> Column:
+    Any four groups that pass the Luhn test are a card. Where they overlap, one that begins like an
+    issued card wins, and then the leftmost. If an issued one loses, each group that remains of it is
+    a value by itself, so that none of its digits stays in clear.
+    """
+
+    def grades(groups: Column) -> Column:
+        def grade(_: Column, at: Column) -> Column:
+            four = F.array_join(F.slice(groups, at + 1, 4), "")
+            passes = (at + 4 <= F.size(groups)) & (_luhn_remainder(_numbers(four)) == 0)
+            return F.when(~passes, "").when(four.rlike(ISSUERS), "I").otherwise("L")
+
+        return F.transform(groups, grade)
+
+    def marked(groups: Column, marks: Column) -> Column:
         def mark(group: Column, at: Column) -> Column:
-            digits = _numbers(F.array_join(F.slice(groups, at + 1, 4), ""))
-            begins_card = (F.size(digits) == 16) & (_luhn_remainder(digits) == 0)
-            return F.when(begins_card, F.concat(F.lit("#"), group)).otherwise(group)
+            before = F.array(*(F.get(marks, at - back) for back in (1, 2, 3)))
+            is_inside = (marks[at] != "I") & F.array_contains(before, "I")
+            return F.concat(F.when(is_inside, "R").otherwise(marks[at]), group)
 
         return F.array_join(F.transform(groups, mark), "")
 
-    pieces = matches(let(matches(run, r"\d+\D?"), marked), r"#\d+(?:\D+\d+){3}|\d+|\D")
-    return F.transform(pieces, lambda piece: F.replace(piece, F.lit("#")))
+    def unmarked(piece: Column) -> Column:
+        text = F.translate(piece, "ILR", "")
+        return _piece(text, F.when(piece.startswith("R") | (F.length(text) > 4), text))
+
+    text = let(matches(run, r"\d+\D?"), lambda groups: let(grades(groups), partial(marked, groups)))
+    pieces = matches(text, r"I\d+(?:\D+\d+){3}|L\d+(?:\DL?\d+){3}|[LR]?\d+|\D")
+    return F.transform(pieces, unmarked)
 
 
 def _iban_remainder(value: Column) -> Column:
@@ -171,11 +213,12 @@ def _iban(value: Column, key: Column) -> Column:
 
 
 def _phone(value: Column, key: Column) -> Column:
-    """A number keeps its country code, or the first two digits of one that has three."""
-    digits = _numbers(value)
+    """A number keeps any '(0)', and its country code or the first two digits of one with three."""
+    dialled = r"(?!(?<=\()0\))\d"
+    digits = _numbers(value, dialled)
     abroad = F.when(digits[0].isin(1, 7), 1).otherwise(2)
     kept = F.when(value.startswith("+"), abroad).otherwise(F.size(digits) - 10)
-    return _refill(value, r"\d", _permute_decimals(digits, kept, key))
+    return _refill(value, dialled, _permute_decimals(digits, kept, key))
 
 
 def _social_security(value: Column, key: Column) -> Column:
@@ -186,7 +229,8 @@ def _social_security(value: Column, key: Column) -> Column:
 
     def written(new: Column) -> Column:
         new_area = new[0] + 1 + (new[0] >= 665).cast("int")
-        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
+        digits = F.format_string("%03d%02d%04d", new_area, new[1] + 1, new[2] + 1)
+        return _refill(value, r"\d", _numbers(digits))
 
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     return F.when(valid, let(permute(ranks, F.lit([898, 99, 9999]), key), written))
@@ -204,68 +248,67 @@ def _ip_address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """A date that the calendar has becomes another of the years 1900 to 2099."""
-    first, radix = F.lit(FIRST_DATE), DATE_RADICES[1]
+    """A date that the calendar has becomes another of its era, by cycle walking.
+
+    Only a day above 12 shows that it stands before the month, so such days stay among themselves;
+    else two dates could be written alike. 'May' counts as a month's full name.
+    """
 
     def read(layout: Column) -> Column:
         return F.call_function("try_to_date", value, layout)
 
+    def other(day: Column) -> Column:
+        era = F.year(day) - F.pmod(F.year(day) - ERA_START, F.lit(ERA_YEARS))
+
+        def as_date(parts: Column) -> Column:
+            spelled = F.format_string("%04d-%d-%d", era + parts[0], parts[1] + 1, parts[2] + 1)
+            is_alike = ((parts[2] >= 12) == (F.day(day) > 12)) & (era + parts[0]).between(1000, 2999)
+            return F.when(is_alike, spelled.try_cast("date"))
+
+        def walk(state: Column, _: Column) -> Column:
+            onward = permute(state["parts"], F.lit([ERA_YEARS, 12, 31]), key)
+            moved = let(onward, lambda parts: _walk(parts, as_date(parts)))
+            return F.when(state["found"].isNull(), moved).otherwise(state)
+
+        parts = F.array(F.year(day) - era, F.month(day) - 1, F.day(day) - 1).cast("array<bigint>")
+        turns = F.sequence(F.lit(1), F.lit(WALK_STEPS))
+        return F.aggregate(turns, _walk(parts, F.lit(None).cast("date")), walk)["found"]
+
     def rewritten(layout: Column) -> Column:
-        day = F.date_diff(read(layout), first)
-        moved = permute(F.array(F.floor(day / radix), day % radix), F.lit(list(DATE_RADICES)), key)
-        other = let(moved, lambda new: F.date_add(first, (new[0] * radix + new[1]).cast("int")))
-        return F.when(layout.isNotNull(), F.call_function("date_format", other, layout))
+        written = F.call_function("date_format", let(read(layout), other), layout)
+        return F.when(layout.isNotNull(), written)
 
     fitting = F.filter(F.lit(list(DATE_LAYOUTS)), lambda layout: read(layout).isNotNull())
     return let(F.get(fitting, 0), rewritten)
 
 
-def _email(value: Column, key: Column) -> Column:
-    """An address keeps its top-level domain, and the characters that no alphabet has."""
-    characters = matches(F.regexp_extract(value, r"^(.*)\.", 1), ".")
+def _walk(parts: Column, found: Column) -> Column:
+    return F.struct(parts.alias("parts"), found.alias("found"))
 
-    def alphabet(character: Column) -> Column:
-        own = F.filter(F.lit(list(ALPHABETS)), lambda letters: letters.contains(character))
-        return F.coalesce(F.get(own, 0), character)
 
-    def respelled(alphabets: Column) -> Column:
-        ranks = F.zip_with(characters, alphabets, lambda c, letters: F.position(c, letters) - 1)
-        moved = permute(ranks, F.transform(alphabets, lambda letters: F.length(letters)), key)
-        return F.zip_with(
-            alphabets, moved, lambda letters, at: F.substr(letters, at.cast("int") + 1, F.lit(1))
-        )
-
-    name = F.array_join(let(F.transform(characters, alphabet), respelled), "")
+def _email(value: Column, key: Column) -> Column:
+    """An address keeps its top-level domain and its punctuation."""
+    name = permute_letters(F.regexp_extract(value, r"^(.*)\.", 1), key)
     return F.concat_ws(".", name, F.substring_index(value, ".", -1))
 
 
-# Where two formats match at the same place, the earlier one takes the match.
+# Where valid values of two formats overlap, the earlier format takes its own.
 FORMATS = (
-    Format(
-        "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
-        _email,
-    ),
-    Format(
-        "iban",
-        _alone(rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN}|(?: ?[A-Z\d]{{4}}){{3,8}}(?: ?\d{{1,3}})?)"),
-        _iban,
-    ),
-    Format(
-        "card",
-        _alone(r"\d{13,19}", _GROUPS_OF_FOUR, r"\d{4}[ -]\d{6}[ -]\d{4,5}") + "(?![A-Za-z])",
-        _card,
-    ),
-    Format("ip_address", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("social_security", _alone(r"\d{3}-\d\d-\d{4}"), _social_security),
+    Format("email", "|".join(f"(?<!{box}){box}++@{_DOMAIN}" for box in _MAILBOXES), _email),
+    Format("iban", _alone(rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN})"), _iban),
+    Format("iban", _alone(r"(?=[A-Z]{2}\d\d)(?: ?[A-Z\d]{4}){3,8}(?: ?\d{1,3})?"), _iban),
+    Format("card", _alone(r"(?<!\+)\d{13,19}", r"\d{4}[ .-]\d{6}[ .-]\d{4,5}") + "(?![A-Za-z])", _card),
+    Format("card", _alone(_GROUPS_OF_FOUR) + "(?![A-Za-z])", _card_or_remnant, _cards_apart),
+    Format("ip_address", _alone(r"(?<!\+)\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format(
         "phone",
         _alone(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
-            r"\+[1-9](?:[ .()-]{0,2}\d){7,14}",
+            rf"(?=\+)(?:{_PHONE}|\+[1-9]{_PHONE_DIGIT}{{7,14}}(?![-/]\d))",
         ),
         _phone,
     ),
+    Format("social_security", _alone(r"\d{3}(?:-\d\d-| \d\d )\d{4}"), _social_security),
     Format(
         "date",
         _alone(
@@ -283,7 +326,8 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     """Replace the personal data in `text`, and list the kind of each replacement in `pii_kinds`.
 
     Whoever has `key` can undo the pseudonyms, and so can whoever reads the query plan, which holds
-    its hash. Every value of a format must contain a digit or an at sign.
+    its hash. Every value of a format must contain a digit or an at sign. Like any permutation, the
+    key maps a rare value to itself, which then counts as no replacement.
 
     Rows are rewritten one by one, in time linear in their length: repeated rows agree, and an
     empty table stays empty. A null text stays null, and like an empty one has no kinds. Other
@@ -292,32 +336,46 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     if not key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    anything = "|".join(f"(?:{form.pattern})" for form in formats)
-    text = F.col("text")
+    text, name = F.col("text"), unused_name(docs, "stretches")
+
+    uncut = F.transform(matches(text, f"{_CUT}|[^{_CUT}]+"), lambda run: _stretch(run, run != _CUT))
+    rows, stretches = docs.withColumn(name, F.when(text.rlike("[0-9@]"), uncut)), F.col(name)
+    for form in formats:
+        search = partial(_searched, form, F.lit(f"{secret}:{form.kind}"))
+        rows = rows.withColumn(name, F.flatten(F.transform(stretches, search)))
+
+    new_text = F.coalesce(F.array_join(stretches["text"], ""), text).alias("text")
+    kinds = F.coalesce(F.array_compact(stretches["kind"]), F.array()).alias("pii_kinds")
+    return with_fields(rows, F.struct(new_text, kinds)).drop(name)
+
+
+def _stretch(text: Column, is_open: Column | bool, kind: Column | None = None) -> Column:
+    """A part of a text, which is still open to search or else the pseudonym of some `kind`."""
+    named = F.lit(is_open).alias("is_open"), F.lit(kind).cast("string").alias("kind")
+    return F.struct(text.alias("text"), *named)
 
-    def entry(kind: str | None, value: Column) -> Column:
-        return F.struct(F.lit(kind).cast("string").alias("kind"), value.alias("value"))
 
-    def attempt(form: Format, match: Column) -> Column:
-        pseudonym = form.pseudonym(match, F.lit(f"{secret}:{form.kind}"))
-        valid = let(pseudonym, lambda value: F.when(value.isNotNull(), entry(form.kind, value)))
-        return F.when(match.rlike(f"^(?:{form.pattern})$"), valid)
+def _searched(form: Format, key: Column, stretch: Column) -> Column:
+    """A stretch as an array of the pseudonyms of one format, and the open stretches between them."""
+    text = stretch["text"]
 
-    def replacement(match: Column) -> Column:
-        return F.coalesce(*(attempt(form, match) for form in formats), entry(None, match))
+    def attempt(piece: Column) -> Column:
+        pseudonym = F.when(piece["value"].isNotNull(), form.pseudonym(piece["value"], key))
+        return _piece(piece["text"], pseudonym)
 
-    def replacements(match: Column) -> Column:
-        is_run = match.rlike(rf"^\d{{4}}[ -]{_GROUPS_OF_FOUR}$")
-        pieces = F.when(is_run, _cards_apart(match)).otherwise(F.array(match))
-        return F.transform(pieces, replacement)
+    def left_open(pieces: Column) -> Column:
+        shown = F.transform(pieces, lambda p: F.when(p["value"].isNull(), p["text"]).otherwise(_CUT))
+        return F.array_join(shown, "")
 
-    def result(new_text: Column, kinds: Column) -> Column:
-        return F.struct(new_text.alias("text"), kinds.cast("array<string>").alias("pii_kinds"))
+    def in_turn(gap: Column, piece: Column) -> Column:
+        kind = F.when(piece["value"] != piece["text"], form.kind)
+        return F.array(_stretch(gap, True), _stretch(piece["value"], False, kind))
 
-    def filled_in(new: Column) -> Column:
-        values = F.transform(new, lambda pieces: F.array_join(pieces["value"], ""))
-        return result(_refill(text, anything, values), F.array_compact(F.flatten(new)["kind"]))
+    def cut(attempts: Column) -> Column:
+        gaps = F.split(_refill(text, form.pattern, F.transform(attempts, left_open)), _CUT)
+        replaced = F.filter(F.flatten(attempts), lambda piece: piece["value"].isNotNull())
+        parts = F.flatten(F.zip_with(gaps, replaced, in_turn))
+        return F.when(F.size(attempts) > 0, parts).otherwise(F.array(stretch))
 
-    rewritten = let(F.transform(matches(text, anything), replacements), filled_in)
-    untouched = result(text, F.array())
-    return with_fields(docs, F.when(text.rlike("[0-9@]"), rewritten).otherwise(untouched))
+    found = F.when(stretch["is_open"], matches(text, form.pattern))
+    return let(F.transform(found, lambda match: F.transform(form.pieces(match), attempt)), cut)

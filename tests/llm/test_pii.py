@@ -1,7 +1,9 @@
 """Pseudonyms. Every address, number and date here is made up for the tests."""
 
+import random
 import re
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from stintlab.llm import jobs
 from stintlab.llm.feistel import permute
 from stintlab.llm.pii import pseudonymize
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, tally
+from tests.llm.plain_pseudonyms import passes_luhn, plain_pseudonyms
 
 VALID = {
     "4111111111111111": "card",
@@ -27,6 +30,13 @@ VALID = {
     "192.0.2.77": "ip_address",
     "192.000.002.077": "ip_address",
     "Élan.34@mail7.example.com": "email",
+    "张伟@例子.中国": "email",
+    "محمد@مثال.com": "email",
+    "Łukasz@a.b.c.d.e.f.g.h.i.example": "email",
+    "x" * 300 + "@example.com": "email",
+    "078 05 1120": "social_security",
+    "4111.1111.1111.1111": "card",
+    "+44 (0)20 7946 0958": "phone",
 }
 DATES = {
     "1999-12-31": "%Y-%m-%d",
@@ -50,11 +60,6 @@ def shape(text: str) -> list:
     return [(c.isdigit(), c.isupper()) if c.isalnum() else c for c in text]
 
 
-def passes_luhn(number: str) -> bool:
-    terms = (sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits(number)[::-1]))
-    return sum(terms) % 10 == 0
-
-
 @pytest.fixture(scope="module")
 def replaced(spark):
     """Each value's replacement and kinds, where it stands inside a sentence."""
@@ -109,6 +114,9 @@ def test_a_card_is_found_among_other_groups_of_four(spark, replaced):
     values = {"card": "4111 1111 1111 1111", "date": "1999-12-31"}
     layouts = [
         "2020 {card}",
+        "2028 {card}",
+        "PO12 {card}",
+        "\0{card}\0\0{date}",
         "2020-{card} 0427",
         "2020 {card} {card} 2020 {card}",
         "{card} {date}",
@@ -125,6 +133,56 @@ def test_a_card_is_found_among_other_groups_of_four(spark, replaced):
         assert row.text == layout.format(**pseudonyms)
 
 
+def test_neighbours_neither_hide_a_value_nor_change_its_pseudonym(spark, replaced):
+    cases = {
+        "PO12 {}": "4111111111111111",
+        "{} 24 hours": "+44 20 7946 0958",
+        "XX12 {}": "DE89 3704 0044 0532 0130 00",
+        "请联系{}": "Élan.34@mail7.example.com",
+    }
+    docs = documents(spark, *(layout.format(value) for layout, value in cases.items()))
+    rows = pseudonymize(docs, "one key").sort("doc_id").collect()
+    assert [row.text for row in rows] == [s.format(replaced[v][0]) for s, v in cases.items()]
+    assert replaced["+44 (0)20 7946 0958"][0].replace("(0)", "") == replaced["+44 20 7946 0958"][0]
+
+
+def test_no_group_stays_of_two_cards_that_overlap(spark):
+    groups = ["4111", "4111", "1111", "", ""]
+    groups[3] = next(f"111{n}" for n in range(10) if passes_luhn("".join(groups[:3]) + f"111{n}"))
+    groups[4] = next(f"222{n}" for n in range(10) if passes_luhn("".join(groups[1:4]) + f"222{n}"))
+    [row] = pseudonymize(documents(spark, " ".join(groups)), "one key").collect()
+    assert not [old for old, new in zip(groups, row.text.split(), strict=True) if old == new]
+
+
+def test_different_dates_are_never_written_alike(spark):
+    days = [datetime(1981, 1, 1) + timedelta(n) for n in range(3000)]
+    values = {day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")}
+    docs = documents(spark, " ".join(values), "1899-05-17")
+    many, old = pseudonymize(docs, "one key").sort("doc_id").collect()
+    assert len(set(many.text.split())) == len(values)
+    assert old.pii_kinds == ["date"] and 1700 <= datetime.fromisoformat(old.text).year <= 1899
+
+
+def test_values_side_by_side_and_the_corpus_equal_a_plain_version(spark, corpus):
+    draw = random.Random(1)
+
+    def part() -> str:
+        number = str(draw.randrange(10_000)).zfill(4)
+        value = draw.choice([*VALID, *DATES, *INVALID, "1 May 1990", "3.4.1066", "+49 30 901820"])
+        return draw.choice([value, number, f"{number} {number[::-1]}"]) + draw.choice("    -.,/\n")
+
+    texts = ["".join(part() for _ in range(6)) for _ in range(600)] + [r["text"] for r in corpus]
+    rows = pseudonymize(documents(spark, *texts), "one key").sort("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        assert (row.text, row.pii_kinds) == plain_pseudonyms(text, "one key"), text
+
+
+def test_repeated_rows_agree_and_an_empty_table_stays_empty(spark, empty_dir, replaced):
+    twice = pseudonymize(documents(spark, "192.0.2.77", "192.0.2.77", None), "one key")
+    assert tally(twice, "text") == Counter({(replaced["192.0.2.77"][0],): 2, (None,): 1})
+    assert jobs.pseudonymized_texts(spark, empty_dir).collect() == []
+
+
 def test_invalid_values_stay(replaced):
     assert [replaced[value] for value in INVALID] == [(value, []) for value in INVALID]
 
