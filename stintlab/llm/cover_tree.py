@@ -4,6 +4,8 @@ A node is a ball around one of its points. No query in a ball of radius `a` arou
 more than `q.r + a|r| + b|q| + ab` with a point in a ball of radius `b` around `r` (Curtin and
 Ram, "Dual-tree fast exact max-kernel search", 2014). A pair of nodes is pruned when that is below
 the worst k-th score of the queries in the first.
+
+Bounds are computed in doubles, and err on the safe side. Scores of integer vectors are exact.
 """
 
 import math
@@ -53,7 +55,7 @@ def build_tree(points: np.ndarray, ids: np.ndarray) -> CoverTree:
     while len(radius) < len(first):
         start, count = first[len(radius)], size[len(radius)]
         rows = order[start : start + count]
-        centred = points[rows] - points[rows[0]]
+        centred = points[rows].astype(float) - points[rows[0]]
         radius.append(float(np.linalg.norm(centred, axis=1).max()))
         first_child.append(len(first))
         if count > LEAF_POINTS and radius[-1] > 0:
@@ -85,16 +87,29 @@ def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     return ball
 
 
+def highest_scores(
+    centres: np.ndarray, radii: np.ndarray, other_centres: np.ndarray, other_radii: np.ndarray
+) -> np.ndarray:
+    """For each pair of a ball and another ball, a bound on the inner products of their points."""
+    own, other = centres.astype(float), other_centres.astype(float)
+    own_norm, other_norm = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)
+    reach = np.outer((own_norm + radii) * (1 + SLACK), other_norm + other_radii)
+    return own @ other.T + reach - np.outer(own_norm, other_norm)
+
+
 class DualTreeSearch:
     """The `k` best candidates so far for each query of a tree, over any number of data trees.
 
     A candidate with the query's own id is skipped, and ties go to the smaller id.
-    `pairs_scored` counts the pairs of points that pruning did not spare.
+    Places that are still empty score `nothing`. `pairs_scored` counts the pairs of points that
+    pruning did not spare.
     """
 
     def __init__(self, queries: CoverTree, k: int) -> None:
         self.queries = queries
-        self.scores = np.full((len(queries.ids), k), -np.inf)
+        self.is_integral = queries.points.dtype == np.int64
+        self.nothing = -np.iinfo(np.int64).max if self.is_integral else -np.inf
+        self.scores = np.full((len(queries.ids), k), self.nothing)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.pairs_scored = 0
 
@@ -138,25 +153,34 @@ class DualTreeSearch:
     def _bounds(self, groups: np.ndarray, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
         """The highest score that is possible for each pair of a query node and a data node."""
         own, other = self.queries.points[self.queries.first[groups]], data.points[data.first[nodes]]
-        own_norm, other_norm = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)
-        own_reach = (own_norm + self.queries.radius[groups]) * (1 + SLACK)
-        reach = np.outer(own_reach, other_norm + data.radius[nodes])
-        return own @ other.T + reach - np.outer(own_norm, other_norm)
+        return highest_scores(own, self.queries.radius[groups], other, data.radius[nodes])
+
+    def kth(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The k-th score of these queries as a double; minus infinity while they have fewer."""
+        return np.where(self.scores[rows, -1] == self.nothing, -np.inf, self.scores[rows, -1])
 
     def _worst(self, groups: np.ndarray) -> np.ndarray:
         """The lowest k-th score among the queries of each node."""
-        kth = self.scores[self.queries.rows(groups), -1]
+        kth = self.kth(self.queries.rows(groups))
         return np.minimum.reduceat(kth, offsets_of(self.queries.size[groups])[:-1])
 
     def _score(self, asking: np.ndarray, data: CoverTree, rows: np.ndarray) -> None:
         """Score queries against points, and merge the results into the best so far."""
-        scores = self.queries.points[asking] @ data.points[rows].T
-        self.pairs_scored += scores.size
+        own, other = self.queries.points[asking], data.points[rows]
+        rough = own.astype(float) @ other.astype(float).T
+        self.pairs_scored += rough.size
+        reach = np.linalg.norm(own, axis=1).max() * np.linalg.norm(other, axis=1).max()
         is_other = self.queries.ids[asking, None] != data.ids[rows]
-        query, point = np.nonzero((scores >= self.scores[asking, -1:]) & is_other)
+        query, point = np.nonzero((rough >= self.kth(asking)[:, None] - SLACK * reach) & is_other)
+        scores = rough[query, point]
+        if self.is_integral and reach >= 2**52:
+            # Doubles no longer hold every sum.
+            scores = (own.astype(object) @ other.astype(object).T)[query, point]
+            if np.abs(scores).max(initial=0) >= -self.nothing:
+                raise OverflowError("an inner product does not fit into 64 bits")
         k = self.scores.shape[1]
         owners = np.concatenate([np.repeat(np.arange(len(asking)), k), query])
-        all_scores = np.concatenate([self.scores[asking].ravel(), scores[query, point]])
+        all_scores = np.concatenate([self.scores[asking].ravel(), scores.astype(own.dtype)])
         all_ids = np.concatenate([self.ids[asking].ravel(), data.ids[rows[point]]])
         order = np.lexsort((all_ids, -all_scores, owners))
         best = order[offsets_of(np.bincount(owners))[:-1, None] + np.arange(k)]

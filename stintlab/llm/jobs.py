@@ -95,18 +95,20 @@ def packed_pieces(
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product.
 
-    Components are first scaled by 64 and rounded down, which makes scores and ties exact.
+    Components are first scaled by 64 and rounded down, which makes scores and ties exact. A
+    component or a score that does not fit into 64 bits is an error.
     """
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * VECTOR_SCALE
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        too_large = F.raise_error("a scaled component does not fit into 64 bits")
+        fitting = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return fitting.when(F.abs(scaled) < float("inf"), too_large)
 
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     vectors = vectors.select("vec_id", F.transform("embedding", whole).alias("embedding"))
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
-    best = top_inner_products(queries, vectors, NEIGHBOURS)
-    return best.withColumn("score", F.col("score").try_cast("bigint"))
+    return top_inner_products(queries, vectors, NEIGHBOURS)
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:

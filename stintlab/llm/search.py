@@ -1,20 +1,41 @@
 """Exact top-k search by inner product, with cover trees on both the queries and the data.
 
-Both sides are dealt into blocks by a hash of the id, so that a vector which a third of the rows
-share is spread like any other. Each block is indexed once. A task then walks one query tree
-against a few data trees, and Spark merges the tasks' best candidates.
+The top level of the trees is shared: every vector belongs to the cell of its nearest centre. A cell
+is dealt into blocks by a hash of the id, so that a vector which a third of the rows share is spread
+like any other, and each block is indexed once. Each query block first searches one block of its most
+promising cell. Its worst k-th score there rules out whole cells, whose blocks it is never sent to.
+A task then walks one query tree against a few data trees, and Spark merges the best candidates.
 """
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stintlab.llm.batches import pack, unpack
-from stintlab.llm.cover_tree import CoverTree, DualTreeSearch, build_tree
-from stintlab.llm.expressions import indexes
+from stintlab.llm.cover_tree import CoverTree, DualTreeSearch, build_tree, highest_scores
+from stintlab.llm.tables import store
+
+# This bounds all that is collected and broadcast. The sample decides only where vectors go.
+MAX_CELLS, SAMPLE_PER_CELL = 1024, 16
+
+
+class Cells(NamedTuple):
+    """Each cell's centre, the radius that covers its vectors, and how many blocks they fill."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    blocks: np.ndarray
+
+    def bounds(self, queries: CoverTree) -> np.ndarray:
+        """The highest score that any of the queries can have in each cell that is not empty."""
+        highest = highest_scores(queries.points[:1], queries.radius[:1], self.centres, self.radii)
+        return np.where(self.blocks > 0, highest[0], np.nan)
 
 
 def top_inner_products(
@@ -23,8 +44,8 @@ def top_inner_products(
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have a `vec_id` and a numeric array `embedding`. A query never finds its own id,
-    ties go to the smaller id, and a query with fewer candidates gets them all. Scores are doubles,
-    which is exact for integer vectors whose norms multiply to less than 2**53.
+    ties go to the smaller id, and a query with fewer candidates gets them all. If both tables hold
+    integers, scores are exact bigints, and one that does not fit is an error. Else they are doubles.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter
     vector, even an empty one, goes on with zeros. An id counts once; if its rows differ, with the
@@ -32,48 +53,60 @@ def top_inner_products(
     """
     if min(k, block_rows, trees_per_task) < 1:
         raise ValueError("k, block_rows and trees_per_task must be positive")
-    queries, data = _usable(queries), _usable(data)
-    (query_count, query_width), (data_count, data_width) = _shape(queries), _shape(data)
-    width = max(query_width, data_width)
-    query_blocks, data_blocks = (math.ceil(n / block_rows) for n in (query_count, data_count))
-    lanes = math.ceil(data_blocks / trees_per_task)
-
-    def search(asking: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
-        for tree in asking["tree"]:
-            best = DualTreeSearch(_load(tree, width), k)
-            for other in asked["tree"]:
-                best.search(_load(other, width))
-            query, place = np.nonzero(best.scores > -np.inf)
-            found = [best.queries.ids[query], best.ids[query, place], best.scores[query, place]]
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        return pa.table(found, schema) if found else schema.empty_table()
-
-    query_trees = _trees(queries, query_blocks, width).select(
-        F.col("block").alias("query_block"), F.explode(indexes(F.lit(lanes))).alias("lane"), "tree"
-    )
-    data_trees = _trees(data, data_blocks, width).select(
-        F.explode(indexes(F.lit(query_blocks))).alias("query_block"),
-        (F.col("block") % lanes).alias("lane"),
-        "tree",
-    )
-    task = ["query_block", "lane"]
-    candidates = (
-        query_trees.groupBy(task)
-        .cogroup(data_trees.groupBy(task))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    )
+    components = (side.schema["embedding"].dataType.elementType for side in (queries, data))
+    kind = "bigint" if all(isinstance(own, IntegralType) for own in components) else "double"
+    queries, data = _usable(queries, kind), _usable(data, kind)
+    (_, query_width), (data_count, data_width) = _shape(queries), _shape(data)
+    count = min(math.ceil(data_count / block_rows), MAX_CELLS)
+    centres = _centres(data, count, width := max(query_width, data_width))
+    data_trees, cells = _index(data, centres, block_rows)
+    query_trees, _ = _index(queries, centres, block_rows, cells)
+
+    def searched(asking: pa.Table, asked: pa.Table) -> DualTreeSearch:
+        best = DualTreeSearch(_load(asking["tree"][0], width), k)
+        for other in asked["tree"]:
+            best.search(_load(other, width))
+        return best
+
+    def admitted_cells(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        best = searched(asking, asked)
+        in_play = np.flatnonzero(cells.bounds(best.queries) >= best.kth().min())
+        return pa.table({"asker": pa.repeat(asking["asker"][0], len(in_play)), "cell": in_play})
+
+    def candidates(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        best = searched(asking, asked)
+        found = best.scores != best.nothing
+        ids = np.repeat(best.queries.ids, found.sum(axis=1))
+        return pa.table({"query_id": ids, "vec_id": best.ids[found], "score": best.scores[found]})
+
+    askers = query_trees.selectExpr("block AS asker", "best_cell AS cell", "tree")
+    blocks = data_trees.selectExpr("block", "cell", "part", f"part div {trees_per_task} AS lane")
+    first = askers.drop("tree").join(blocks.where("part = 0"), "cell", "left")
+    admitted = _meet(first, askers, data_trees, admitted_cells, "asker bigint, cell bigint")
+    schema = f"query_id bigint, vec_id bigint, score {kind}"
+    found = _meet(store(admitted).join(blocks, "cell"), askers, data_trees, candidates, schema)
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _meet(
+    pairs: DataFrame, askers: DataFrame, trees: DataFrame, search: Callable, schema: str
+) -> DataFrame:
+    """Bring together the trees of `pairs` of an asker and a block, a lane of a cell at a time."""
+    task = ["asker", "cell", "lane"]
+    asking = pairs.select(*task).distinct().join(askers.drop("cell"), "asker")
+    asked = pairs.join(trees.select("block", "tree"), "block")
+    left, right = (side.select(*task, "tree").toDF(*task, "tree") for side in (asking, asked))
+    return left.groupBy(*task).cogroup(right.groupBy(*task)).applyInArrow(search, schema)
+
+
+def _usable(vectors: DataFrame, kind: str) -> DataFrame:
     typed = vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
+        "bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{kind}>) AS embedding"
     )
     # NaN sorts above infinity, so this rules out both.
-    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
     return typed.where(F.col("vec_id").isNotNull() & finite)
 
 
@@ -83,20 +116,60 @@ def _shape(vectors: DataFrame) -> tuple[int, int]:
     return count or 1, width or 1
 
 
-def _trees(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
-    """One row per `block` of the vectors, with its packed `tree`."""
+def _centres(data: DataFrame, count: int, width: int) -> np.ndarray:
+    """A level of a cover tree on a sample: each centre is the point farthest from those before."""
+    sample = data.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_CELL).toArrow()
+    if not sample.num_rows:
+        return np.zeros((1, width))
+    points = _matrix(sample["embedding"].combine_chunks(), width).astype(float)
+    chosen, distances = [], np.full(len(points), np.inf)
+    while len(chosen) < count and distances.max() > 0:
+        chosen.append(points[distances.argmax()])
+        distances = np.minimum(distances, np.linalg.norm(points - chosen[-1], axis=1))
+    return np.array(chosen)
+
+
+def _index(
+    vectors: DataFrame, centres: np.ndarray, block_rows: int, searched: Cells | None = None
+) -> tuple[DataFrame, Cells]:
+    """A row for each `block`, which is a `part` of a `cell`, with its packed `tree`; and the cells.
+
+    `best_cell` is the one among the `searched` in which the block's vectors may score highest.
+    """
+    width = centres.shape[1]
+
+    @F.arrow_udf("cell bigint, distance double")
+    def nearest(lists: pa.Array) -> pa.Array:
+        points = _matrix(lists, width).astype(float)
+        cell = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+        distance = np.linalg.norm(points - centres[cell], axis=1)
+        return pa.record_batch({"cell": cell, "distance": distance}).to_struct_array()
 
     def index(rows: pa.Table) -> pa.Table:
-        lists = rows["embedding"].combine_chunks()
-        points = np.zeros((len(lists), width))
-        points[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
+        points = _matrix(rows["embedding"].combine_chunks(), width)
         tree = build_tree(points, rows["vec_id"].to_numpy())
-        return pa.table({"block": rows["block"][:1], "tree": [pack(*map(np.ravel, tree))]})
+        best = np.nan_to_num(searched.bounds(tree), nan=-np.inf).argmax() if searched else 0
+        own = {"cell": rows["cell"][:1], "part": rows["part"][:1], "best_cell": [int(best)]}
+        return pa.table(own | {"tree": [pack(*map(np.ravel, tree))]})
 
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     once = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    by_block = once.withColumn("block", block).groupBy("block")
-    return by_block.applyInArrow(index, "block int, tree binary")
+    placed = store(once.withColumn("place", nearest("embedding")).select(*once.columns, "place.*"))
+    cells = Cells(centres, np.zeros(len(centres)), np.zeros(len(centres), np.int64))
+    for cell, radius, rows in placed.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+        cells.radii[cell], cells.blocks[cell] = radius, math.ceil(rows / block_rows)
+
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(cells.blocks)[F.col("cell")])
+    by_block = placed.withColumn("part", part).groupBy("cell", "part")
+    trees = by_block.applyInArrow(index, "cell bigint, part bigint, best_cell bigint, tree binary")
+    numbered = trees.withColumn("block", F.col("part") * MAX_CELLS + F.col("cell"))
+    return store(numbered, large_rows=True), cells
+
+
+def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    values = lists.flatten().to_numpy()
+    points = np.zeros((len(lists), width), values.dtype)
+    points[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = values
+    return points
 
 
 def _load(packed: pa.BinaryScalar, width: int) -> CoverTree:

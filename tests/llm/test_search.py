@@ -4,8 +4,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PythonException
 
-from stintlab.llm import jobs
+from stintlab.llm import jobs, search
 from stintlab.llm.cover_tree import DualTreeSearch, build_tree
 from stintlab.llm.jobs_sql import NEAREST_VECTORS_SQL
 from stintlab.llm.search import top_inner_products
@@ -75,6 +77,43 @@ def test_many_blocks_with_short_vectors_and_repeated_ids(spark):
     assert sorted(found) == expected
 
 
+def by_all_pairs(points: list[list[int]], k: int) -> list[tuple]:
+    found = []
+    for query, own in enumerate(points):
+        scores = [sum(a * b for a, b in zip(own, other)) for other in points]
+        others = sorted(set(range(len(points))) - {query}, key=lambda at: (-scores[at], at))
+        found += [(query, rank, other, scores[other]) for rank, other in enumerate(others[:k], 1)]
+    return found
+
+
+def integer_vectors(spark, points: list[list[int]]):
+    records = [{"vec_id": vec_id, "embedding": point} for vec_id, point in enumerate(points)]
+    return small_table(spark, records, "vec_id bigint, embedding array<bigint>")
+
+
+def test_integer_scores_are_exact_beyond_doubles_and_never_wrap(spark):
+    points = [[sign * 2**31, n % 7, n % 3] for sign in (1, -1) for n in range(20)]
+    vectors = integer_vectors(spark, points)
+    assert sorted(top_inner_products(vectors, vectors, 25).collect()) == by_all_pairs(points, 25)
+    huge = integer_vectors(spark, [[2**32], [2**32]])
+    with pytest.raises(PythonException, match="OverflowError"):
+        top_inner_products(huge, huge, 1).collect()
+
+
+def test_most_pairs_of_blocks_of_clustered_vectors_are_never_shuffled(spark, monkeypatch):
+    shares, meet = [], search._meet
+
+    def count_and_meet(pairs, askers, trees, *rest):
+        shares.append(pairs.count() / askers.count() / trees.count())
+        return meet(pairs, askers, trees, *rest)
+
+    monkeypatch.setattr(search, "_meet", count_and_meet)
+    points = clusters(900).astype(int).tolist()
+    vectors = integer_vectors(spark, points)
+    found = top_inner_products(vectors, vectors, 3, block_rows=20).collect()
+    assert sorted(found) == by_all_pairs(points, 3) and sum(shares) < 0.15
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one = small_table(spark, [{"vec_id": 1, "embedding": [1.0]}], SCHEMA)
     assert top_inner_products(one, one.limit(0), 3).collect() == []
