@@ -1,45 +1,29 @@
 """Collocations: frequent phrases whose parts meet far more often than chance would have it.
 
-The texts are read once, into stored blocks. A block holds a `stream` of codes and a `tally` of what
-each code stands for and how often it occurs. Spark sums the tallies, ranks the frequent entries and
-joins these ranks back to the blocks. Each block then counts its pairs of neighbouring ranks in
-tiles, and becomes a stream of pairs. The same step makes longer phrases, since a phrase is the pair
-of itself without its last word and itself without its first.
-
-A phrase is only counted where both of these are frequent, which loses none and shrinks the blocks
-with every step. No vocabulary is collected, and however hot a phrase is, a block sends one row of it.
+Tasks count the words of their texts, and Spark sums these counts and ranks the frequent words. The
+texts are rewritten in those ranks (`rank_streams`), whose neighbouring pairs are counted in tiles
+(`pair_tiles`), summed and ranked in turn. The same step makes longer phrases, since a phrase is the
+pair of itself without its last word and itself without its first. It is only counted where both of
+these are frequent, which loses no phrase and shrinks the streams with every step.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintlab.llm.batches import as_lists, as_strings, bytes_of, offsets_of, pack, pools, unpack
 from stintlab.llm.expressions import whole_text
-from stintlab.llm.pair_tiles import count_pairs
+from stintlab.llm.rank_streams import ANY_WORD, WORD_KEY, Level, word_blocks
 from stintlab.llm.tables import look_up, salted_look_up, store
 from stintlab.operators import ordering
 from stintlab.sources.workspace import configured, release
 
-# Words end at a blank, and phrases at a break.
-BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
 BLOCK_BYTES = 8 * 2**20
+# The most of a ranking that is broadcast, and what an entry counts for beside its letters.
+TOP_BYTES, ENTRY_BYTES = 32 * 2**20, 24
 
-# Codes and ranks count from 1. In a stream, this stands where no phrase can pass.
-_GAP = 0
-_WORD_BLOCKS = """
-    block bigint, stream binary, tally array<struct<lang: string, word: string, times: bigint>>,
-    lang string, n bigint"""
-_PAIR_BLOCKS = """
-    block bigint, stream binary, tally array<struct<head: bigint, tail: bigint, times: bigint>>"""
 # Decimals hold the products, which may pass 64 bits.
 _WEAKEST_CUT = """array_min(transform(sequence(1, words - 1), k -> named_struct(
     'score', (1000 * CAST(a AS DECIMAL(19)) * n) div (CAST(heads[k - 1] AS DECIMAL(19)) * tails[k]),
@@ -52,30 +36,31 @@ def mine_collocations(
     max_words: int = 5,
     absorbed_percent: int = 100,
     block_bytes: int = BLOCK_BYTES,
+    top_bytes: int = TOP_BYTES,
 ) -> DataFrame:
     """Per `lang`, every `phrase` of two to `max_words` words that occurs `min_count` times or more.
 
-    A-Z is lower-cased, and no phrase passes one of the `BREAKS`. `a` counts a phrase's occurrences,
+    A-Z is lower-cased, and no phrase passes a line end or .,;:!?. `a` counts a phrase's occurrences,
     overlapping ones too, and `n` the language's words. Cutting the phrase after `cut` words leaves
     parts that occur `l` and `r` times. `score` is 1000 * a * n // (l * r), exactly, at the cut where
     that is lowest, the first among equals. A phrase is left out if it lies within a longer frequent
     one that occurs at least `absorbed_percent` percent as often.
 
     A null text is empty and a null language is 'und'. A text longer than `block_bytes` is counted
-    whole, and a repeated row counts again. Only `text` and `lang` are read; an empty table gives an
+    whole, and a repeated row counts again. Only `text` and `lang` are read, twice; an empty table gives an
     empty one.
     """
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
     language = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(language.alias("lang"), whole_text().alias("text"))
-    blocks = texts.mapInArrow(partial(_word_blocks, block_bytes=block_bytes), _WORD_BLOCKS)
-    blocks = store(blocks, large_rows=True)
-    sizes = store(blocks.groupBy("lang").agg(F.sum("n").alias("n")))
+    words = Level(texts, partial(word_blocks, block_bytes=block_bytes), WORD_KEY)
+    frequent_words, *frequent_pairs = _rankings(words, min_count, max_words, top_bytes)
+    sizes = frequent_words.where(F.col("word") == ANY_WORD).selectExpr("lang", "a AS n")
 
-    levels = []
-    for ranked in _frequent_levels(blocks, min_count, max_words):
-        levels.append(_spell_pairs(ranked, levels[-1]) if levels else _spell_words(ranked))
+    levels = [_spell_words(frequent_words)]
+    for ranked in frequent_pairs:
+        levels.append(_spell_pairs(ranked, levels[-1]))
     phrases = reduce(DataFrame.unionByName, levels[1:])
     standing = look_up(_not_absorbed(phrases, absorbed_percent), sizes, ["lang"], F.col("rank"))
     return standing.withColumn("weakest", F.expr(_WEAKEST_CUT)).select(
@@ -94,31 +79,25 @@ def strongest(collocations: DataFrame, top: int) -> DataFrame:
     return kept.withColumn("rank", F.col("rank").cast("bigint"))
 
 
-def _frequent_levels(blocks: DataFrame, min_count: int, max_words: int) -> Iterator[DataFrame]:
+def _rankings(level: Level, min_count: int, max_words: int, top_bytes: int) -> Iterator[DataFrame]:
     """The frequent words, then the frequent phrases of each length, with `a` and their `rank`.
 
     A phrase is given by the ranks of its `head` and its `tail` on the level before.
     """
-    keys = ["lang", "word"]
     for words in range(1, max_words + 1):
-        entries = blocks.select("block", F.posexplode("tally").alias("index", "entry"))
-        tally = entries.select("block", "index", "entry.*")
-        totals = tally.groupBy(*keys).agg(F.sum("times").alias("a"))
-        frequent = store(totals.where(F.col("a") >= min_count))
-        order = [-F.col("a"), *keys]
-        ranked = store(ordering.scan_in_order(frequent, [], order, rank=ordering.place()))
-        release(frequent)
+        frequent = store(level.totals().where(F.col("a") >= min_count))
+        size = ENTRY_BYTES + (F.octet_length(F.concat(*level.keys)) if words == 1 else F.lit(0))
+        measures = {"rank": ordering.place(), "bytes_before": ordering.sum_before(size)}
+        ranked = store(ordering.scan_in_order(frequent, [], [-F.col("a"), *level.keys], **measures))
         yield ranked
-        if words == max_words or (words > 1 and ranked.isEmpty()):
-            break
 
-        own_ranks = F.collect_list(F.struct("index", "rank")).alias("ranks")
-        ranks = store(tally.join(ranked, keys).groupBy("block").agg(own_ranks), large_rows=True)
-        streams = blocks.select("block", "stream").join(ranks, "block")
-        paired = store(streams.mapInArrow(_pair_blocks, _PAIR_BLOCKS), large_rows=True)
-        release(blocks, ranks)
-        blocks, keys = paired, ["head", "tail"]
-    release(blocks)
+        used = [frequent, level.source] if words > 1 else [frequent]
+        if goes_on := words == 1 or (words < max_words and not ranked.isEmpty()):
+            is_top = F.col("bytes_before") + size <= top_bytes
+            level = level.paired(ranked.where(is_top), ranked.where(~is_top))
+        release(*used)
+        if not goes_on:
+            return
 
 
 def _spell_words(ranked: DataFrame) -> DataFrame:
@@ -150,56 +129,3 @@ def _not_absorbed(phrases: DataFrame, percent: int) -> DataFrame:
     longer = parts.groupBy("words", "rank").agg(F.max("a").alias("longer"))
     compared = phrases.join(longer, ["words", "rank"], "left")
     return compared.where(F.col("longer").isNull() | (100 * F.col("longer") < percent * F.col("a")))
-
-
-def _word_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A block for each language in each pool of texts."""
-    numbers = count(TaskContext.get().partitionId() << 32)
-    for pool in pools(batches, block_bytes):
-        for language in pool["lang"].unique():
-            texts = pc.ascii_lower(pool["text"].filter(pc.equal(pool["lang"], language)))
-            words, after_break = _split(texts)
-            codes = words.indices.to_numpy()
-            tally = {
-                "lang": pa.repeat(language, len(words.dictionary)),
-                "word": words.dictionary.cast(pa.string()),
-                "times": np.bincount(codes),
-            }
-            block = _block(next(numbers), np.insert(codes + 1, after_break, _GAP), tally)
-            yield pa.record_batch(block | {"lang": [language], "n": [len(codes)]})
-
-
-def _split(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, and the indexes of those that follow a break or the end of a text."""
-    data, _ = bytes_of(pc.binary_join_element_wise(texts, "", "\n"))
-    is_break = np.isin(np.arange(256), list(BREAKS))[data]
-    in_word = ~np.isin(np.arange(256), list(BLANKS + BREAKS))[data]
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-    words = as_strings(data[in_word], offsets_of(ends - starts)).dictionary_encode()
-    return words, np.flatnonzero(np.bincount(np.searchsorted(starts, np.flatnonzero(is_break))))
-
-
-def _pair_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From blocks with the `ranks` of their frequent entries, the blocks of their pairs."""
-    for batch in batches:
-        for number, stream, known in zip(batch["block"], batch["stream"], batch["ranks"]):
-            [codes] = unpack(stream)
-            indexes, known_ranks = (field.to_numpy() for field in known.values.flatten())
-            rank_of = np.full(max(codes.max(initial=0), indexes.max() + 1) + 1, _GAP)
-            rank_of[indexes + 1] = known_ranks
-            ranks = rank_of[codes]
-
-            at = np.flatnonzero((ranks[:-1] != _GAP) & (ranks[1:] != _GAP))
-            pairs = count_pairs(ranks[at], ranks[at + 1])
-            paired = np.insert(pairs.codes + 1, np.flatnonzero(np.diff(at) > 1) + 1, _GAP)
-            tally = {"head": pairs.left, "tail": pairs.right, "times": pairs.counts}
-            yield pa.record_batch(_block(number.as_py(), paired, tally))
-
-
-def _block(number: int, stream: np.ndarray, tally: dict) -> dict:
-    entries = pa.record_batch(tally).to_struct_array()
-    return {
-        "block": [number],
-        "stream": [pack(stream.astype(np.int32))],
-        "tally": as_lists(entries, [len(entries)]),
-    }

@@ -55,7 +55,7 @@ def test_the_job_equals_brute_force(spark, corpus, corpus_dir):
     assert in_order(jobs.top_collocations(spark, corpus_dir)) == expected
 
 
-def test_small_blocks_hot_phrases_and_ties_without_broadcasts(spark, no_broadcasts):
+def test_small_blocks_hot_phrases_and_ties_with_most_ranks_joined(spark, no_broadcasts):
     draw = random.Random(1)
     words = ["New York City", "of", "OF the", "é", "É", "😀", "￮", "a.", "b\tc", "x\x0by", "?"]
     words += [f"w{n}" for n in range(300)]
@@ -67,7 +67,7 @@ def test_small_blocks_hot_phrases_and_ties_without_broadcasts(spark, no_broadcas
     ]
     rows += [document(None, "la " * 9000), document(None, None) | {"lang": "mute"}, *rows[:9]]
     docs = small_table(spark, rows, SCHEMA).repartition(3)
-    found = mine_collocations(docs, min_count=3, absorbed_percent=80, block_bytes=30_000)
+    found = mine_collocations(docs, 3, absorbed_percent=80, block_bytes=30_000, top_bytes=2000)
     assert in_order(strongest(found, 1500)) == by_brute_force(rows, 3, 80, 1500)
 
 
