@@ -18,7 +18,7 @@ from stintlab.llm.license_rules import SIGNATURES
 from stintlab.llm.licenses import scan_licenses
 from stintlab.llm.mixing import Recipe, plan_mix
 from stintlab.llm.packing import pack_sequences, pad_sequences, sequence_pieces
-from stintlab.llm.pieces import decode_ids, encode_texts
+from stintlab.llm.pieces import encode_texts
 from stintlab.llm.pii import pseudonymize
 from stintlab.llm.quality import judge_quality
 from stintlab.llm.repeats import remove_repeats
@@ -226,13 +226,12 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode every text as SentencePiece ids and decode them again; gives digests of both."""
     model = _tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE)
-    digests = {
-        "n_tokens": F.size("ids").cast("bigint"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-    }
-    encoded = encode_texts(read_documents(spark, data_dir), model).withColumns(digests)
-    decoded = F.sha2("text", 256).alias("decoded_sha256")
-    return decode_ids(encoded, model).select("doc_id", *digests, decoded)
+    return encode_texts(read_documents(spark, data_dir), model, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def _packed(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:

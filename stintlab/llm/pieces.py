@@ -27,11 +27,14 @@ SPACE_MARGIN = 128
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
-def encode_texts(docs: DataFrame, model_file: str | Path, pool_bytes: int = POOL_BYTES) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_file: str | Path, round_trip: bool = False, pool_bytes: int = POOL_BYTES
+) -> DataFrame:
     """Each row's `doc_id` and the `ids` of its whole `text`, without begin or end ids.
 
     The ids are those that the model's own library gives. The file is read where the job starts;
-    `read_model` tells which models can be used.
+    `read_model` tells which models can be used. A `round_trip` adds what `decode_ids` would give as
+    `text`, without a second Python worker for each task.
 
     A null or empty text has no ids. A text longer than `pool_bytes` is encoded whole. Merges of
     equal score go from left to right. Repeated rows and null ids each keep their row, other columns
@@ -40,13 +43,16 @@ def encode_texts(docs: DataFrame, model_file: str | Path, pool_bytes: int = POOL
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _space_block(shared.value)
+        model = shared.value
+        block, spellings = _space_block(model), _spellings(model)
         for pool in pools(batches, pool_bytes):
-            ids = _encode(pool["text"], shared.value, block)
-            yield pa.record_batch({"doc_id": pool["doc_id"], "ids": ids})
+            ids = _encode(pool["text"], model, block)
+            decoded = {"text": _decode(ids, model, spellings)} if round_trip else {}
+            yield pa.record_batch({"doc_id": pool["doc_id"], "ids": ids} | decoded)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(document_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>" + ", text string" * round_trip)
 
 
 def decode_ids(rows: DataFrame, model_file: str | Path) -> DataFrame:
@@ -131,7 +137,7 @@ def _spellings(model: PieceModel) -> pa.BinaryArray:
     """Every piece as it reads within a text, and then every piece as it reads at the start."""
     opening = (
         surface.removeprefix(model.prefix.encode()) if kind == NORMAL else surface
-        for surface, kind in zip(model.surfaces, model.kinds)
+        for surface, kind in zip(model.surfaces, model.kinds.tolist())
     )
     return pa.array([*model.surfaces, *opening], pa.binary())
 
