@@ -208,15 +208,17 @@ def tune_pit_classifier(
     candidates: int = 20,
     folds: int = 3,
     seed: int = splits.SEED,
+    all_trees: bool = False,
 ) -> DataFrame:
     """Try random settings for the pit classifier and rank them by cross-validation.
 
     Writes all `candidates` with every fold's score, and the `best`, into `output_dir`. The best is
-    also refitted on all rows, and saved there as `classifier`.
+    also refitted on all rows, and saved there as `classifier`. A fit ends with the first tree that
+    does harm on rows set aside, unless `all_trees` are wanted, which takes several times as long.
     """
     examples = pit_examples(Tables(spark, data_dir))
     drawn, rows = tuning.draw_candidates(candidates, seed), examples.count()
-    search = tuning.search_pit_classifier(examples, drawn, folds, seed)
+    search = tuning.search_pit_classifier(examples, drawn, folds, seed, all_trees)
     records = [
         asdict(settings)
         | {

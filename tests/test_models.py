@@ -239,7 +239,7 @@ def test_tuning_fits_what_it_reports_and_marks_the_best(spark, odd_data, tmp_pat
     monkeypatch.setattr(GBTClassifier, "_fit", fit_and_record)
     assert len(set(tuning.draw_candidates(20))) == 20
     monkeypatch.setitem(tuning.SEARCH_SPACE, "max_trees", (2, 3, 4, 5))
-    search = {"candidates": 6, "folds": 2}
+    search = {"candidates": 6, "folds": 2, "all_trees": True}
     rows = training.tune_pit_classifier(spark, odd_data, str(tmp_path), **search).collect()
     [best] = [row for row in rows if row.is_best]
     assert best == max(rows, key=lambda row: row.mean_score)
@@ -254,11 +254,15 @@ def test_tuning_fits_what_it_reports_and_marks_the_best(spark, odd_data, tmp_pat
 
 
 def test_fold_scores_equal_separate_fits(examples):
-    candidates = [TreeSettings(3, 2), TreeSettings(2, 3, 0.2, 0.6, 1.0, 5)]
-    search, dealt = tuning.search_pit_classifier(examples, candidates, 2), tuning.pit_folds(examples, 2)
+    candidates = [TreeSettings(3, 2), TreeSettings(30, 3, 1.0, 0.6, 1.0, 5)]
+    search = tuning.search_pit_classifier(examples, candidates, 2)
+    dealt = tuning.pit_folds(examples, 2)
+    ending = {"validationIndicatorCol": "validates", "validationTol": 0.0}
     for settings, scores in zip(candidates, search.fold_scores):
         for fold, score in enumerate(scores):
-            model = GBTClassifier(**settings.params()).fit(dealt.where(dealt.fold != fold))
+            trees = GBTClassifier(**settings.params(), **ending)
+            model = trees.fit(dealt.where(dealt.fold != fold))
+            assert model.getNumTrees < 30
             rows = model.transform(dealt.where(dealt.fold == fold)).collect()
             assert score == pytest.approx(-np.mean([(r.probability[1] - r.label) ** 2 for r in rows]))
 
