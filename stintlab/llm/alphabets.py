@@ -93,7 +93,7 @@ def _shifted(value: Column, shifts: dict[int, int]) -> Column:
 
 
 def _last_up_to(ascending: Column, value: Column) -> Column:
-    """A binary search among some thousand numbers: the index of the last that is at most `value`."""
+    """By binary search among some thousand numbers, the index of the last up to `value`."""
 
     def halve(at: Column, step: Column) -> Column:
         return F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at)

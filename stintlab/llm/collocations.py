@@ -40,15 +40,15 @@ def mine_collocations(
 ) -> DataFrame:
     """Per `lang`, every `phrase` of two to `max_words` words that occurs `min_count` times or more.
 
-    A-Z is lower-cased, and no phrase passes a line end or .,;:!?. `a` counts a phrase's occurrences,
-    overlapping ones too, and `n` the language's words. Cutting the phrase after `cut` words leaves
-    parts that occur `l` and `r` times. `score` is 1000 * a * n // (l * r), exactly, at the cut where
-    that is lowest, the first among equals. A phrase is left out if it lies within a longer frequent
-    one that occurs at least `absorbed_percent` percent as often.
+    A-Z is lower-cased, and no phrase passes a line end or any of `.,;:!?`. `a` counts a phrase's
+    occurrences, overlapping ones too, and `n` the language's words. Cutting the phrase after `cut`
+    words leaves parts that occur `l` and `r` times. `score` is exactly 1000 * a * n // (l * r), at
+    the cut where that is lowest, the first among equals. A phrase is left out if it lies within a
+    longer frequent one that occurs at least `absorbed_percent` percent as often.
 
     A null text is empty and a null language is 'und'. A text longer than `block_bytes` is counted
-    whole, and a repeated row counts again. Only `text` and `lang` are read, twice; an empty table gives an
-    empty one.
+    whole, and a repeated row counts again. Only `text` and `lang` are read, twice. An empty table
+    gives an empty one.
     """
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
@@ -69,7 +69,7 @@ def mine_collocations(
 
 
 def strongest(collocations: DataFrame, top: int) -> DataFrame:
-    """Each language's first `top` by falling `score`, falling `a` and `phrase`, with their `rank`."""
+    """Each language's first `top` by falling `score`, falling `a` and `phrase`, with a `rank`."""
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = collocations.withColumn("rank", F.row_number().over(best_first))
     # Up to this limit, Spark has each task drop all but its own best before a language is gathered.

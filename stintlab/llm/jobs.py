@@ -53,9 +53,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms or, with a warning, a key that everyone knows."""
+def pseudonym_key(spark: SparkSession, required: bool = False) -> str:
+    """The session's key for pseudonyms. Unless one is `required`, a public key may stand in."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key and required:
+        raise ValueError(f"set {PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
     if not key:
         log.warning("%s is not set, so anyone can undo the pseudonyms", PSEUDONYM_KEY_SETTING)
     return key or PUBLIC_KEY

@@ -49,7 +49,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     `taken` counts repeats, and adds up to each source's target, rounded down. A null text has no
     words, and a null source is a source of its own. Rows equal in id and text each count and get
     the same; if the cut falls on them, they share the last words equally, rounded down. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is counted whole.
     """
     sized = _sized(docs, recipe)
     rows = look_up(sized, _cuts(sized, recipe), ["source_id"], F.col("key"))
@@ -66,6 +66,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The document on which a source's cut falls ends after its last taken word. Rows without words
     give nothing and are left out. All other columns pass unchanged, except one named `epoch`.
+    A very long text is taken whole like any other, unless the cut falls on it.
     """
     source_id, name = unused_name(docs, "source_id"), unused_name(docs, "cut")
     cuts = _cuts(_sized(docs, recipe), recipe).toDF(source_id, name)

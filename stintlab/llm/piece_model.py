@@ -47,7 +47,7 @@ class PieceModel(NamedTuple):
 
 
 def read_model(path: str | Path) -> PieceModel:
-    """Read a `.model` file: BPE with byte fallback, which changes no characters and drops no spaces.
+    """Read a `.model` file: BPE with byte fallback, which keeps all characters and spaces.
 
     Any other model raises a ValueError rather than being encoded differently from its own library.
     """

@@ -120,7 +120,9 @@ def _space_block(model: PieceModel) -> int:
     return len(model.surfaces[merge_rounds(symbols, places[-1:], model)[0]])
 
 
-def _block_ends(data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
+def _block_ends(
+    data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, block: int
+) -> np.ndarray:
     """The symbols with which such pieces end.
 
     Runs of spaces may all have one score, and then grow by a single merge a round. Cut like this,

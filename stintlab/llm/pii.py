@@ -43,7 +43,8 @@ ISSUERS = "^(?:[456]|35|2[2-7])"
 # The calling codes whose national numbers have so many digits, or at most so many.
 PHONE_LENGTHS = {
     8: "45 47 65 356 357 370 371 372 386 852 853 965 974",
-    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 212 254 351 353 359 380 385 420 421 886 966 971 972",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 "
+    "212 254 351 353 359 380 385 420 421 886 966 971 972",
     10: "1 7 20 30 39 44 52 57 60 63 64 81 82 84 90 91 92 98 234 880",
     11: "54 55 86",
 }
@@ -162,7 +163,7 @@ def _cards_apart(run: Column) -> Column:
     """The pieces of a run of four-digit groups.
 
     Any four groups that pass the Luhn test are a card. Where they overlap, one that begins like an
-    issued card wins, and then the leftmost. If an issued one loses, each group that remains of it is
+    issued card wins, and then the leftmost. If an issued one loses, each group left of it is
     a value by itself, so that none of its digits stays in clear.
     """
 
@@ -262,7 +263,8 @@ def _date(value: Column, key: Column) -> Column:
 
         def as_date(parts: Column) -> Column:
             spelled = F.format_string("%04d-%d-%d", era + parts[0], parts[1] + 1, parts[2] + 1)
-            is_alike = ((parts[2] >= 12) == (F.day(day) > 12)) & (era + parts[0]).between(1000, 2999)
+            in_range = (era + parts[0]).between(1000, 2999)
+            is_alike = in_range & ((parts[2] >= 12) == (F.day(day) > 12))
             return F.when(is_alike, spelled.try_cast("date"))
 
         def walk(state: Column, _: Column) -> Column:
@@ -297,7 +299,11 @@ FORMATS = (
     Format("email", "|".join(f"(?<!{box}){box}++@{_DOMAIN}" for box in _MAILBOXES), _email),
     Format("iban", _alone(rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN})"), _iban),
     Format("iban", _alone(r"(?=[A-Z]{2}\d\d)(?: ?[A-Z\d]{4}){3,8}(?: ?\d{1,3})?"), _iban),
-    Format("card", _alone(r"(?<!\+)\d{13,19}", r"\d{4}[ .-]\d{6}[ .-]\d{4,5}") + "(?![A-Za-z])", _card),
+    Format(
+        "card",
+        _alone(r"(?<!\+)\d{13,19}", r"\d{4}[ .-]\d{6}[ .-]\d{4,5}") + "(?![A-Za-z])",
+        _card,
+    ),
     Format("card", _alone(_GROUPS_OF_FOUR) + "(?![A-Za-z])", _card_or_remnant, _cards_apart),
     Format("ip_address", _alone(r"(?<!\+)\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format(
@@ -356,7 +362,7 @@ def _stretch(text: Column, is_open: Column | bool, kind: Column | None = None) -
 
 
 def _searched(form: Format, key: Column, stretch: Column) -> Column:
-    """A stretch as an array of the pseudonyms of one format, and the open stretches between them."""
+    """A stretch as an array of one format's pseudonyms and the open stretches between them."""
     text = stretch["text"]
 
     def attempt(piece: Column) -> Column:
@@ -364,7 +370,7 @@ def _searched(form: Format, key: Column, stretch: Column) -> Column:
         return _piece(piece["text"], pseudonym)
 
     def left_open(pieces: Column) -> Column:
-        shown = F.transform(pieces, lambda p: F.when(p["value"].isNull(), p["text"]).otherwise(_CUT))
+        shown = F.transform(pieces, lambda piece: F.nvl2(piece.value, F.lit(_CUT), piece.text))
         return F.array_join(shown, "")
 
     def in_turn(gap: Column, piece: Column) -> Column:

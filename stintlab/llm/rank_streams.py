@@ -60,13 +60,14 @@ class Level(NamedTuple):
         return tallies.groupBy(*self.keys).agg(F.sum("times").alias("a"))
 
     def paired(self, top: DataFrame, rest: DataFrame) -> "Level":
-        """The level of neighbouring pairs, among the entries that `top` or `rest` gives a `rank`."""
+        """The level of neighbouring pairs, among the entries that `top` or `rest` ranks."""
         reads, keys, has_rest = self.reads, self.keys, not rest.isEmpty()
         shared = top.sparkSession.sparkContext.broadcast(top.select(*keys, "rank").toArrow())
 
         def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in enumerate(reads(batches), TaskContext.get().partitionId() << 32):
-                yield pa.record_batch({"block": [number]} | _in_ranks(block, shared.value, has_rest))
+                ranked = _in_ranks(block, shared.value, has_rest)
+                yield pa.record_batch({"block": [number]} | ranked)
 
         pending = f"pending array<struct<{self.key_schema}, code bigint>>"
         streams = self.source.mapInArrow(rewrite, f"block bigint, stream binary, {pending}")
@@ -74,7 +75,8 @@ class Level(NamedTuple):
         shared.destroy()
         if has_rest:
             found = streams.select("block", F.inline("pending")).join(rest, keys)
-            ranks = found.groupBy("block").agg(F.collect_list(F.struct("code", "rank")).alias("ranks"))
+            listed = F.collect_list(F.struct("code", "rank"))
+            ranks = found.groupBy("block").agg(listed.alias("ranks"))
             answered = streams.select("block", "stream").join(ranks, "block", "left")
             unfinished = streams
             streams = store(answered.mapInArrow(_fill_in, "stream binary"), large_rows=True)
@@ -92,7 +94,7 @@ def word_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             codes = words.indices.to_numpy()
             tally = {
                 "lang": pa.repeat(language, len(words.dictionary) + 1),
-                "word": pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([ANY_WORD])]),
+                "word": pa.concat_arrays([words.dictionary.cast("string"), pa.array([ANY_WORD])]),
                 "times": np.append(np.bincount(codes), len(codes)),
             }
             tallies.append(pa.record_batch(tally))
@@ -107,8 +109,9 @@ def pair_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         for [ranks] in map(unpack, batch["stream"]):
             at = np.flatnonzero((ranks[:-1] != _GAP) & (ranks[1:] != _GAP))
             pairs = count_pairs(ranks[at].astype(np.int64), ranks[at + 1].astype(np.int64))
-            tally = pa.record_batch({"head": pairs.left, "tail": pairs.right, "times": pairs.counts})
-            yield Block(tally, np.insert(pairs.codes + 1, np.flatnonzero(np.diff(at) > 1) + 1, _GAP))
+            tally = {"head": pairs.left, "tail": pairs.right, "times": pairs.counts}
+            after_gap = np.flatnonzero(np.diff(at) > 1) + 1
+            yield Block(pa.record_batch(tally), np.insert(pairs.codes + 1, after_gap, _GAP))
 
 
 def _split(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 The top level of the trees is shared: every vector belongs to the cell of its nearest centre. A cell
 is dealt into blocks by a hash of the id, so that a vector which a third of the rows share is spread
-like any other, and each block is indexed once. Each query block first searches one block of its most
+like any other, and each block is indexed once. A query block first searches one block of its most
 promising cell. Its worst k-th score there rules out whole cells, whose blocks it is never sent to.
 A task then walks one query tree against a few data trees, and Spark merges the best candidates.
 """
@@ -45,7 +45,7 @@ def top_inner_products(
 
     Both tables have a `vec_id` and a numeric array `embedding`. A query never finds its own id,
     ties go to the smaller id, and a query with fewer candidates gets them all. If both tables hold
-    integers, scores are exact bigints, and one that does not fit is an error. Else they are doubles.
+    integers, scores are exact bigints, and one that overflows is an error. Else they are doubles.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter
     vector, even an empty one, goes on with zeros. An id counts once; if its rows differ, with the

@@ -44,6 +44,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
     Fingerprints link if at most `max_distance` bits differ. A null text is an empty one, and is
     linked like any other. Repeated rows each get their row. A null id links too but names no
     component, unless that has no other. Other columns are ignored; an empty table gives no rows.
+    Every shingle of a text counts, however long the text is.
     """
     rows = _with_first_of_group(docs, shingle_words, max_distance)
     component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
@@ -53,7 +54,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Exactly one row of each component of `near_duplicates`, with its columns unchanged.
 
-    The row with the lowest id stays, null last. Among rows with the same id, one stays.
+    The row with the lowest id stays, null last. Among rows with the same id, one stays. Null, empty
+    and very long texts are linked as they are there.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     key, stays = unused_name(docs, "row_key"), unused_name(docs, "stays")

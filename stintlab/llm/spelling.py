@@ -172,7 +172,9 @@ def _keys(words: pa.Array) -> pa.Array:
     return pa.array(_Letters(words).keys.view(np.int64))
 
 
-def _probe(words: pa.RecordBatch, alphabet: list[str], part: FilterPart) -> Iterator[pa.RecordBatch]:
+def _probe(
+    words: pa.RecordBatch, alphabet: list[str], part: FilterPart
+) -> Iterator[pa.RecordBatch]:
     """The edits of these words that pass a part of the filter.
 
     Each pair of words is reached once: an insertion as the longer word's deletion, of the first of

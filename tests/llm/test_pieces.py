@@ -33,7 +33,8 @@ def hard_texts(library) -> list[str]:
     """Pieces glued together and repeated, and runs of spaces, whose merges all tie."""
     draw = random.Random(1)
     pieces = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
-    glued = ["".join(draw.choices(pieces[: draw.choice([60, 900, None])], k=12)) for _ in range(4000)]
+    pools = [pieces[:60], pieces[:900], pieces]
+    glued = ["".join(draw.choices(draw.choice(pools), k=12)) for _ in range(4000)]
     periodic = [draw.choice(pieces).strip() * draw.randint(2, 40) for _ in range(3000)]
     few_signs = ["".join(draw.choices(draw.sample("-=*/.#_ a\r", 2), k=90)) for _ in range(2000)]
     spaces = [f"x{' ' * n}{end}" for n in range(330) for end in ("", "the", "▁漢")]

@@ -55,7 +55,8 @@ def test_the_job_equals_brute_force(spark, corpus, corpus_dir):
 
 def test_a_crowded_vocabulary_in_several_parts_of_the_filter(spark, no_broadcasts):
     draw = random.Random(1)
-    words = ["".join(draw.choices("aé\0😀", [5, 3, 2, 1], k=draw.randint(1, 7))) for _ in range(9000)]
+    lengths = draw.choices(range(1, 8), k=9000)
+    words = ["".join(draw.choices("aé\0😀", [5, 3, 2, 1], k=length)) for length in lengths]
     found = group_spellings(occurrences(spark, [*words, None, ""]), 1, 1, part_bytes=2400)
     assert tally(found) == groups_by_brute_force(words, 1, 1)
 
