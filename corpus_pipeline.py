@@ -19,20 +19,26 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, among them null and empty texts."""
+    """Drop the documents that break a quality rule, among them null and empty texts.
+
+    Each row is judged by itself, on its whole text however long; repeated rows stay or go together.
+    """
     return drop_low_quality(docs.select(*COLUMNS))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each group of near duplicates or repeated rows.
 
-    Null and empty texts are one such group.
+    Null and empty texts are one such group. A very long text is fingerprinted whole.
     """
     return drop_near_duplicates(docs.select(*COLUMNS), jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Every row stays, and a null text stays null."""
+    """Replace personal data by pseudonyms. Every row stays, and a null text stays null.
+
+    Whole texts are searched, however long, and repeated rows get the same pseudonyms.
+    """
     return _remeasured(pseudonymize(docs.select(*COLUMNS), jobs.pseudonym_key(spark)))
 
 
@@ -40,14 +46,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source its share: a document comes once per epoch that takes it, under its id.
 
     Texts without words go. The rows are shuffled, or else packing would fill a task's sequences
-    from one source and put both epochs of a document side by side.
+    from one source and put both epochs of a document side by side. Repeated rows each count, and a
+    very long text is taken whole unless the end of its source's share falls within it.
     """
     mixed = mix_sources(docs.select(*COLUMNS), jobs.RECIPE)
     return _remeasured(mixed.repartition(F.xxhash64("doc_id", "text", "epoch")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated ones again, and list the pieces. A null text is an empty one."""
+    """Pack every row, repeated ones again, and list the pieces. A null text is an empty one.
+
+    A text longer than a sequence is first cut into full sequences.
+    """
     return jobs.piece_report(docs)
 
 
@@ -66,7 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Like `run`, but gives the padded sequences with their token ids instead of listing pieces."""
+    """Like `run`, but gives the padded sequences with their token ids instead of listing pieces.
+
+    These hold the pseudonyms themselves, so the session must have a key of its own for them.
+    """
+    jobs.pseudonym_key(spark, required=True)
     return jobs.padded_sequences(_apply(STAGES[:-1], spark, sf_dir))
 
 
