@@ -91,7 +91,7 @@ def keep_best_round(
 
 
 def best_round(losses: Sequence[float], patience: int = PATIENCE) -> int:
-    """The last round, counted from 1, to set a new low before `patience` rounds pass without one."""
+    """The last round, from 1, to set a new low before `patience` rounds pass without one."""
     best = 0
     for at, loss in enumerate(losses):
         if at <= best + patience and loss < losses[best]:

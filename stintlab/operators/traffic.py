@@ -33,7 +33,8 @@ def with_gap_ahead(laps: DataFrame, field: DataFrame, reach_ms: int = WIDE_GAP_M
     in_time = Window.partitionBy("session_id", "stretch").orderBy(clock)
     follows_other = ~F.col("sole").eqNullSafe(F.lag("sole").over(in_time))
     marked = copies.withColumn("other_ms", F.when(follows_other, F.lag(clock).over(in_time)))
-    gap = F.when(F.col("sole").isNull(), 0).otherwise(clock - F.max("other_ms").over(so_far(in_time)))
+    last_other = F.max("other_ms").over(so_far(in_time))
+    gap = F.when(F.col("sole").isNull(), 0).otherwise(clock - last_other)
     gaps = marked.withColumn("gap_ahead_ms", gap)
     close = gaps.where((F.col("stretch") == own) & (F.col("gap_ahead_ms") <= reach_ms))
 

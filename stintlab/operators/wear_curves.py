@@ -52,7 +52,8 @@ def refit_in_clean_air(laps: DataFrame) -> DataFrame:
     )
     wide_is_better = F.col("wide_r2") > F.col("clean_r2") + TOLERANCE
     best_gap = F.when(wide_is_better, WIDE_GAP_MS).otherwise(CLEAN_GAP_MS)
-    return fits.where("slope IS NOT NULL").withColumns({"best_gap_ms": best_gap, "verdict": verdict})
+    fitted = fits.where("slope IS NOT NULL")
+    return fitted.withColumns({"best_gap_ms": best_gap, "verdict": verdict})
 
 
 def choose_curves(laps: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def _polynomials(points: DataFrame) -> DataFrame:
 
 
 def _exponentials(points: DataFrame) -> DataFrame:
-    """The `exponential` curve of the best rate, the lowest among equals. Each rate is a line fit."""
+    """The `exponential` curve of the best rate, the lowest among equals; a line fit per rate."""
     rate, first, last = F.col("rate"), F.col("first_x"), F.col("last_x")
 
     def growth(x: Column) -> Column:
@@ -165,7 +166,8 @@ def _exponentials(points: DataFrame) -> DataFrame:
         F.regr_r2("y", "growth").alias("r2"),
         seconds(F.try_divide(slope * (growth(last) - growth(first)), last - first)).alias("wear_s"),
     )
-    by_rate = tried.withColumn("growth", growth(F.col("stint_lap"))).groupBy(*RUN, first, last, rate)
+    grown = tried.withColumn("growth", growth(F.col("stint_lap")))
+    by_rate = grown.groupBy(*RUN, first, last, rate)
     best_r2 = F.max("curve.r2").over(Window.partitionBy(*RUN))
     rated = by_rate.agg(curve.alias("curve")).withColumn("best_r2", best_r2)
     best = rated.where(F.col("curve.r2") >= F.col("best_r2") - TOLERANCE)

@@ -39,7 +39,7 @@ def with_nearest_weather(
         F.collect_set("size_bits").alias("_sizes"),
     )
     candidates = cells.selectExpr(
-        *(f"{name} AS _{name}" for name in ("session_id", "size_bits", "cell", "from_ms", "until_ms")),
+        *(f"{name} AS _{name}" for name in (*SESSION, "size_bits", "cell", "from_ms", "until_ms")),
         "clock_ms AS sample_clock_ms",
         *readings,
     )
@@ -69,7 +69,8 @@ def time_cells(samples: DataFrame) -> DataFrame:
     end = "if(later_ms IS NULL, clock_ms, until_ms)"
     length = f"coalesce(try_subtract({end}, {start}), {_LATEST}) + 1D"
     steps = f"int(log2({length}) / {SIZE_STEP_BITS} + 0.5)"
-    sized = sample_spans(samples).selectExpr("*", f"least({SIZE_STEP_BITS} * {steps}, 62) AS size_bits")
+    size_bits = f"least({SIZE_STEP_BITS} * {steps}, 62) AS size_bits"
+    sized = sample_spans(samples).selectExpr("*", size_bits)
     cells = f"sequence(shiftright({start}, size_bits), shiftright({end}, size_bits))"
     return sized.selectExpr("*", f"explode({cells}) AS cell")
 

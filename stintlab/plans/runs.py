@@ -97,7 +97,8 @@ def select_wear_curves(
 def _laps_in_traffic(laps: DataFrame) -> DataFrame:
     """The laps that can be part of a long run, with their gaps to all laps, accurate or not."""
     own = laps.where(laps.is_accurate & laps.compound.isin(*wear_curves.DURABLE_COMPOUNDS))
-    return traffic.with_gap_ahead(distinct_laps(own, "lap_time_ms", "clock_ms", *_RUN_COLUMNS), laps)
+    own = distinct_laps(own, "lap_time_ms", "clock_ms", *_RUN_COLUMNS)
+    return traffic.with_gap_ahead(own, laps)
 
 
 def _timed_laps(spark: SparkSession, data_dir: str) -> DataFrame:

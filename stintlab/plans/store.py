@@ -106,7 +106,8 @@ def compact_session_store(
         reload_revised_sessions(spark, data_dir, old.path)
     tagged = []
     for name, part in old.parts.items():
-        for rows, is_kept in ((part.read(), False), (new.parts[name].write(old.read(name), 0), True)):
+        kept = new.parts[name].write(old.read(name), 0)
+        for rows, is_kept in ((part.read(), False), (kept, True)):
             tagged.append(rows.selectExpr(*SESSION, f"'{name}' AS part", f"{is_kept} AS is_kept"))
     new.commit(0, old.catalog.read())
     counts = ("count_if(NOT is_kept) AS stored_rows", "count_if(is_kept) AS kept_rows")

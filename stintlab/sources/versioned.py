@@ -3,7 +3,7 @@
 Rows lie in folders `bucket=B` of neighbouring sessions. A change writes the buckets that it touches
 anew, under `version=N`, and last of all the list of every bucket's current folder. Overwriting the
 buckets in place would lose their only copy if the job stopped halfway. A change opens one list and
-its own buckets, so its cost does not grow with the changes before it. There is one writer at a time.
+its own buckets, so its cost does not grow with the changes before it. A table has one writer.
 """
 
 import re
@@ -119,7 +119,8 @@ class KeyedTable:
         if revised := old.keys() & changed.keys():
             newer = self._rows(changed[bucket] for bucket in revised)
             kept = self._rows(old[bucket] for bucket in revised).join(newer, self.key, "anti")
-            current |= self._write(kept.unionByName(newer).where("NOT is_deleted"), f"{name}/merged")
+            merged = kept.unionByName(newer).where("NOT is_deleted")
+            current |= self._write(merged, f"{name}/merged")
         records = ({"bucket": bucket, "folder": folder} for bucket, folder in current.items())
         writer = small_table(self._spark, records, _LIST_SCHEMA).write.options(**_MARK_SUCCESS)
         writer.parquet(f"{self._path}/{name}/current", "overwrite")
@@ -182,7 +183,8 @@ class CatalogedStore:
         folder, entries = self.parts[part], self.catalog.read()
         if units is not None:
             entries = entries.join(units.select(self.unit).distinct(), self.unit, "semi")
-        stored = folder.read(entries.select("data_version", bucket_of(entries)).distinct().collect())
+        places = entries.select("data_version", bucket_of(entries)).distinct()
+        stored = folder.read(places.collect())
         current = entries.selectExpr(self.unit, "data_version AS version")
         keys = [self.unit, "version"]
         rows = salted_join(stored, current, keys, "semi", spread_by=folder.columns[:2])

@@ -1,4 +1,4 @@
-"""The state function of `ordered_laps`: one car's waiting laps, and the last six that it sent on."""
+"""The state function of `ordered_laps`: a car's waiting laps, and the last six that it emitted."""
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator

@@ -59,11 +59,16 @@ class OrderedLaps:
         once = self._timed(laps).withWatermark("published", DISORDER).distinct()
         by_car = once.fillna(0, ["event_us", "delay_us"]).groupBy(*CAR)
         feed = by_car.applyInPandasWithState(
-            advance, FEED_SCHEMA, car_feed.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+            advance,
+            FEED_SCHEMA,
+            car_feed.STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
         )
         writer = feed.writeStream.partitionBy("status").trigger(**trigger(every))
+        writer = writer.option("checkpointLocation", self._checkpoint)
         with configured(self._spark, STATE_SETTINGS):
-            return writer.start(f"{self._folder}/feed", "parquet", checkpointLocation=self._checkpoint)
+            return writer.start(f"{self._folder}/feed", "parquet")
 
     def flush(self, laps: DataFrame) -> None:
         """Once the stream has ended: emit the laps that still wait, and account for all `laps`.

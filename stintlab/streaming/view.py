@@ -80,7 +80,11 @@ class Touched:
         self._batch = batch
 
     def read(
-        self, table: KeyedTable, before: int, keys: Sequence[str] = SESSION, spread_by: str = "driver"
+        self,
+        table: KeyedTable,
+        before: int,
+        keys: Sequence[str] = SESSION,
+        spread_by: str = "driver",
     ) -> DataFrame:
         """`rows` of a table as it was `before` a version, from the batch's buckets only."""
         return self.rows(table.read(before, self._buckets), keys, spread_by)

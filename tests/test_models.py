@@ -157,9 +157,11 @@ def test_trees_are_cut_back_to_their_best_round_whatever_the_layout(spark, examp
     assert PipelineModel.load(str(tmp_path / "model")).stages[-1].getNumTrees == best
 
     held_out, others = noise.where("split = 'validation'"), noise.where("split = 'train'")
-    short = PitClassifier.fit(others.repartition(5), boosted_classifier(TreeSettings(best, **greedy)))
+    fewer = boosted_classifier(TreeSettings(best, **greedy))
+    short = PitClassifier.fit(others.repartition(5), fewer)
     for model in (PitClassifier.load(spark, str(tmp_path)), short):
-        assert log_loss(model.score(held_out).toPandas()) == pytest.approx(min(cut.validation_losses))
+        loss = log_loss(model.score(held_out).toPandas())
+        assert loss == pytest.approx(min(cut.validation_losses))
 
 
 def test_no_task_holds_all_examples(examples):
@@ -264,7 +266,8 @@ def test_fold_scores_equal_separate_fits(examples):
             model = trees.fit(dealt.where(dealt.fold != fold))
             assert model.getNumTrees < 30
             rows = model.transform(dealt.where(dealt.fold == fold)).collect()
-            assert score == pytest.approx(-np.mean([(r.probability[1] - r.label) ** 2 for r in rows]))
+            misses = [row.probability[1] - row.label for row in rows]
+            assert score == pytest.approx(-np.mean(np.square(misses)))
 
 
 def test_next_lap_predictions_equal_the_model_on_explicit_steps(

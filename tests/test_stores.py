@@ -162,7 +162,8 @@ def test_a_deleted_session_is_not_answered_and_can_be_freed(spark, tmp_path):
     copy = tmp_path / "copy"
     report = store.compact_session_store(spark, str(tmp_path), str(folder), str(copy))
     assert sorted(report.where("part = 'laps'").collect()) == [(1, "laps", 3, 3), (2, "laps", 3, 0)]
-    assert_matches_sql(SessionStore(spark, str(copy)).read("laps").select(*LAP), remaining, tmp_path)
+    laps = SessionStore(spark, str(copy)).read("laps")
+    assert_matches_sql(laps.select(*LAP), remaining, tmp_path)
     copied = copy.rglob("bucket=*/*.parquet")
     assert {n for file in copied for n in pq.read_table(file)["session_id"].to_pylist()} == {1}
 

@@ -77,7 +77,7 @@ def test_curves_equal_least_squares_on_each_run(spark, odd_data, tmp_path):
 
 def test_gaps_equal_a_search_of_all_pairs(spark):
     draw = random.Random(2)
-    near_a_border = [stretch * 2**16 + 500 * step for stretch in range(-9, 9) for step in range(-5, 5)]
+    near_a_border = [at * 2**16 + 500 * step for at in range(-9, 9) for step in range(-5, 5)]
     rows = [
         (draw.randint(1, 2), draw.choice("AAAB"), number, draw.choice([None, *near_a_border]))
         for number in range(400)
