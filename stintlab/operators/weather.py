@@ -32,7 +32,12 @@ def with_nearest_weather(
     or two as a rule, and meets at most six samples there, however they crowd elsewhere. Laps are
     read once and never sorted, and the cells also spread a crowded session.
     """
-    cells = time_cells(distinct_samples(weather, readings))
+    # Clocks from files are decimals. They are matched as whole numbers of their last digit.
+    clock_type = weather.schema["clock_ms"].dataType
+    ticks_per_ms = 10 ** getattr(clock_type, "scale", 0)
+    ticks = f"bigint(clock_ms * {ticks_per_ms})"
+    in_ms = f"CAST(CAST(clock_ms AS DECIMAL(19)) / {ticks_per_ms} AS {clock_type.simpleString()})"
+    cells = time_cells(distinct_samples(weather, readings).withColumn("clock_ms", F.expr(ticks)))
     extents = cells.groupBy(*SESSION).agg(
         F.min("clock_ms").alias("_first"),
         F.max("clock_ms").alias("_last"),
@@ -40,12 +45,12 @@ def with_nearest_weather(
     )
     candidates = cells.selectExpr(
         *(f"{name} AS _{name}" for name in (*SESSION, "size_bits", "cell", "from_ms", "until_ms")),
-        "clock_ms AS sample_clock_ms",
+        f"{in_ms} AS sample_clock_ms",
         *readings,
     )
     probes = join_sessions(laps, extents, "left").selectExpr(
         "*",
-        "least(greatest(clock_ms, _first), _last) AS _at",
+        f"least(greatest({ticks}, _first), _last) AS _at",
         "explode_outer(if(clock_ms IS NULL, NULL, _sizes)) AS _size",
     )
     # Laps that can match nothing ask for scattered cells of a size that does not exist.
