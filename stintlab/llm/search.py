@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, with cover trees on both the queries and the data.
 
-The top level of the trees is shared: every vector belongs to the cell of its nearest centre. A cell
+Each side has one top level: every vector belongs to the cell of its nearest centre there. A cell
 is dealt into blocks by a hash of the id, so that a vector which a third of the rows share is spread
 like any other, and each block is indexed once. A query block first searches one block of its most
 promising cell. Its worst k-th score there rules out whole cells, whose blocks it is never sent to.
@@ -56,11 +56,12 @@ def top_inner_products(
     components = (side.schema["embedding"].dataType.elementType for side in (queries, data))
     kind = "bigint" if all(isinstance(own, IntegralType) for own in components) else "double"
     queries, data = _usable(queries, kind), _usable(data, kind)
-    (_, query_width), (data_count, data_width) = _shape(queries), _shape(data)
-    count = min(math.ceil(data_count / block_rows), MAX_CELLS)
-    centres = _centres(data, count, width := max(query_width, data_width))
-    data_trees, cells = _index(data, centres, block_rows)
-    query_trees, _ = _index(queries, centres, block_rows, cells)
+    (query_count, query_width), (data_count, data_width) = _shape(queries), _shape(data)
+    width = max(query_width, data_width)
+    data_centres = _centres(data, math.ceil(data_count / block_rows), width)
+    query_centres = _centres(queries, math.ceil(query_count / block_rows), width)
+    data_trees, cells = _index(data, data_centres, block_rows)
+    query_trees, _ = _index(queries, query_centres, block_rows, cells)
 
     def searched(asking: pa.Table, asked: pa.Table) -> DualTreeSearch:
         best = DualTreeSearch(_load(asking["tree"][0], width), k)
@@ -116,9 +117,10 @@ def _shape(vectors: DataFrame) -> tuple[int, int]:
     return count or 1, width or 1
 
 
-def _centres(data: DataFrame, count: int, width: int) -> np.ndarray:
+def _centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
     """A level of a cover tree on a sample: each centre is the point farthest from those before."""
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_CELL).toArrow()
+    count = min(count, MAX_CELLS)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_CELL).toArrow()
     if not sample.num_rows:
         return np.zeros((1, width))
     points = _matrix(sample["embedding"].combine_chunks(), width).astype(float)
