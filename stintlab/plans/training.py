@@ -214,7 +214,7 @@ def tune_pit_classifier(
 
     Writes all `candidates` with every fold's score, and the `best`, into `output_dir`. The best is
     also refitted on all rows, and saved there as `classifier`. A fit ends with the first tree that
-    does harm on rows set aside, unless `all_trees` are wanted, which takes several times as long.
+    does no good on rows set aside, unless `all_trees` are wanted, which takes much longer.
     """
     examples = pit_examples(Tables(spark, data_dir))
     drawn, rows = tuning.draw_candidates(candidates, seed), examples.count()

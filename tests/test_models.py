@@ -259,7 +259,7 @@ def test_fold_scores_equal_separate_fits(examples):
     candidates = [TreeSettings(3, 2), TreeSettings(30, 3, 1.0, 0.6, 1.0, 5)]
     search = tuning.search_pit_classifier(examples, candidates, 2)
     dealt = tuning.pit_folds(examples, 2)
-    ending = {"validationIndicatorCol": "validates", "validationTol": 0.0}
+    ending = {"validationIndicatorCol": "validates", "validationTol": 1e-9}
     for settings, scores in zip(candidates, search.fold_scores):
         for fold, score in enumerate(scores):
             trees = GBTClassifier(**settings.params(), **ending)
