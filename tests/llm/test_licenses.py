@@ -1,5 +1,6 @@
 """License scans. The notices are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -31,6 +32,42 @@ NOTICES = {
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
+def plain_detections(text: str | None) -> list[tuple]:
+    """First word, last word, rule and suppression, from all rules ungated and all pairs of hits."""
+    line = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text)))
+    found = [
+        (line.count(" ", 0, match.start()), line.count(" ", 0, match.end()), number)
+        for number, rule in enumerate(SIGNATURES)
+        for match in re.finditer(
+            f"(?<![^ ])(?:{rule.pattern.replace('_', '[^ ]+')})(?![^ ])", line, re.ASCII
+        )
+    ]
+
+    def beats(rival: tuple, own: tuple) -> bool:
+        theirs, ours = (set(range(first, last + 1)) for first, last, _ in (rival, own))
+        if lead := SIGNATURES[rival[2]].priority - SIGNATURES[own[2]].priority:
+            return lead > 0 and bool(theirs & ours)
+        return theirs > ours or (theirs == ours and rival[2] < own[2])
+
+    return sorted((*own, any(beats(rival, own) for rival in found)) for own in found)
+
+
+def test_gated_rules_and_nearby_rivals_equal_all_rules_and_all_rivals(spark, corpus):
+    draw = random.Random(0)
+    spelt_out = [" ".join(re.findall(r"[^\W_]+", rule.pattern)) for rule in SIGNATURES]
+    phrases = spelt_out + list(NOTICES) * 10
+    jumbles = [" ".join(draw.choices(phrases, k=draw.choice([1, 3, 60]))) for _ in range(60)]
+    texts = jumbles + [row["text"] for row in corpus]
+    rows = scan_licenses(documents(spark, *texts).repartition(4)).collect()
+    for row in rows:
+        expected = plain_detections(row.text)
+        assert [(*found[:3], found.suppressed) for found in row.detections] == expected
+        standing = [SIGNATURES[rule] for *_, rule, suppressed in expected if not suppressed]
+        assert row.licenses == sorted({rule.label for rule in standing})
+        assert row.confidence == max((rule.confidence for rule in standing), default=0)
+    assert len({found.rule for row in rows for found in row.detections}) > len(SIGNATURES) / 2
+
+
 def test_the_most_specific_rule_stands(spark):
     rows = scan_licenses(documents(spark, *NOTICES)).collect()
     assert {row.text: row.licenses for row in rows} == NOTICES

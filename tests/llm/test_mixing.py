@@ -4,9 +4,10 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+import xxhash
 
 from stintlab.llm import jobs
-from stintlab.llm.mixing import Recipe, mix_sources
+from stintlab.llm.mixing import Recipe, mix_sources, plan_mix
 from stintlab.sources.workspace import small_table
 from tests.llm.corpus import SCHEMA, document, prose, split_words
 
@@ -30,6 +31,48 @@ def words_by_source(rows) -> Counter:
     return sizes
 
 
+def hash_key(seed: int, row: dict) -> int:
+    """Spark's xxhash64: the hash of each value that is not null seeds that of the next."""
+    key = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+    if row["doc_id"] is not None:
+        key = xxhash.xxh64_intdigest(row["doc_id"].to_bytes(8, "little", signed=True), key)
+    if row["text"] is not None:
+        key = xxhash.xxh64_intdigest(row["text"].encode(), key)
+    return int.from_bytes(key.to_bytes(8), signed=True)
+
+
+def taken_in_turn(rows: list[dict], budget: int, seed: int) -> Counter:
+    """By key, the words that each row gives when a source is read in key order, over and over."""
+    copies = Counter((hash_key(seed, row), len(split_words(row["text"]))) for row in rows)
+    taken, turns = Counter(), cycle(sorted(copies.items()))
+    while budget > 0:
+        (key, size), count = next(turns)
+        taken[key] += min(size, budget // count)
+        budget -= size * count
+    return taken
+
+
+@pytest.mark.parametrize("recipe", [Recipe([5, 2, 1], 1.5, 2), Recipe([1, 3], 0.4, 3.5, seed=7)])
+def test_the_same_documents_are_taken_as_by_a_sort_and_a_running_sum(spark, corpus, recipe):
+    sizes = words_by_source(corpus)
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), cycle(recipe.weights)))
+    targets = shared_out(sizes, weights, recipe.share * sizes.total(), recipe.max_epochs)
+    planned, mixed = Counter(), Counter()
+    for source, target in targets.items():
+        own = [row for row in corpus if row["source"] == source]
+        by_key = taken_in_turn(own, int(target + 1e-6), recipe.seed)
+        for row in own:
+            taken, words = by_key[hash_key(recipe.seed, row)], split_words(row["text"])
+            planned[row["doc_id"], taken] += 1
+            for epoch, left in enumerate(range(taken, 0, -len(words) or -1)):
+                mixed[row["doc_id"], epoch, *words[:left]] += 1
+
+    docs = small_table(spark, corpus, SCHEMA).repartition(3)
+    assert Counter((row.doc_id, row.taken) for row in plan_mix(docs, recipe).collect()) == planned
+    rows = mix_sources(docs, recipe).collect()
+    assert Counter((row.doc_id, row.epoch, *split_words(row.text)) for row in rows) == mixed
+
+
 def test_every_source_meets_its_target_to_the_word(spark, corpus, corpus_dir):
     sizes = words_by_source(corpus)
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), cycle([5, 2, 1])))

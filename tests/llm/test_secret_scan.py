@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -11,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stintlab.llm import checksums, jobs
-from stintlab.llm.secret_scan import Scanner
-from tests.llm.corpus import tally
+from stintlab.llm.secret_scan import DETECTORS, Scanner, find_secrets
+from tests.llm.corpus import documents, tally
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 FRAGMENTS = [
@@ -103,6 +104,48 @@ def test_many_false_starts_and_a_deeply_nested_header_are_no_tokens():
     assert len(Scanner().scan("-----BEGIN PRIVATE KEY-----\n" * 20_000)) == 20_000
 
 
+def spans_of_all_kinds(text: str) -> list[tuple]:
+    """Every detector's pattern searched over the whole text, without keywords."""
+    spans = []
+    for detector in DETECTORS:
+        pattern, end = re.compile(detector.pattern, re.ASCII), 0
+        while match := pattern.search(text, end):
+            end = match.end()
+            if detector.closing and (closing := f"-----END {match[1]}-----") in text[end:]:
+                end = text.index(closing, end) + len(closing)
+            if (
+                (not detector.run or len(match[0]) >= detector.run[1])
+                and (not detector.accepts or detector.accepts(match))
+                and (not detector.checksum or detector.checksum(match[0]))
+            ):
+                spans.append((detector.kind, match.start(), end, bool(detector.checksum)))
+    return sorted(spans, key=lambda span: span[1])
+
+
+def test_all_detectors_equal_a_search_without_keywords(spark):
+    # Made up for the test: one secret of each kind, then cut off and run together at random.
+    filler, draw = "MadeUpForTheTests" * 5, random.Random(0)
+    secrets = [
+        *checked_tokens().values(),
+        "AGE-SECRET-KEY-1" + "GFPYYSJZ" * 6 + "GFPQ4EGAEX",
+        *(f"password={filler[:9]}", "AKIA" + "Q7" * 8, "ASIA" + "Q7" * 8, "0a" * 16),
+        *(f"github_pat_{filler[:82]}", f"glpat-{filler[:20]}", f"AIza{filler[:35]}"),
+        *(f"xoxb-{'0' * 10}-{filler[:24]}", f"rk_live_{filler[:24]}", f"pypi-AgE{filler}"),
+        *(f"SG.{filler[:22]}.{filler[:43]}", f"https://nobody:{filler[:6]}@example.org"),
+        *(f"-----{edge} PRIVATE KEY-----" for edge in ("BEGIN", "END", "BEGIN EC", "END EC")),
+    ]
+
+    def piece() -> str:
+        kept = draw.choice(secrets)[: draw.choice([None, None, -1, 9])]
+        return kept + draw.choice([" ", " ", "\n", "", "-", ".", "é", "😀"])
+
+    texts = ["".join(piece() for _ in range(25)) for _ in range(200)]
+    rows = find_secrets(documents(spark, *texts)).collect()
+    for row in rows:
+        assert list(map(tuple, row.secrets)) == spans_of_all_kinds(row.text)
+    assert {span.kind for row in rows for span in row.secrets} == {d.kind for d in DETECTORS}
+
+
 def test_the_job_equals_plain_regular_expressions(spark, corpus, corpus_dir):
     expected = Counter()
     for row in corpus:
