@@ -50,6 +50,8 @@ COMMON_SHARE, SIGHTINGS = 1 / 32, 64
 # The JVM copies a row several times over, so rows are kept to a few megabytes: a task's share of
 # the pairs is stored as several buckets, and a shard's postings in pieces.
 BUCKETS_PER_TASK, PIECE_BYTES = 4, 2**19
+# Seeds follow the layout, so even a small corpus is laid out without regard to the cluster.
+MIN_TASKS = 8
 
 # Buckets have addresses from 0, districts the next ones, and shards negative ones. A shard's
 # postings are letters to itself.
@@ -96,8 +98,8 @@ def score_documents(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end. Gives
     `doc_id`, `is_training`, `n_tokens`, `n_known` (seen in training), `train_tokens`, the model's
     log10 probability `score`, its `perplexity`, and as a yardstick the `base_score` of an add-one
-    unigram model. Words are told apart by a 64-bit hash. The same partitions and seed give the
-    same scores; other partitions give other samples of the same model.
+    unigram model. Words are told apart by a 64-bit hash. The same rows and settings give the same
+    scores on any cluster; another seed or `task_bytes` gives other samples of the same model.
 
     A null text is just its end, and repeated rows each count and get their row. Ids are only
     passed on. Without training rows, every token is the one unknown word and scores 0. Other
@@ -131,6 +133,7 @@ def score_documents(
         lambda _, letters: _score_shard(letters, train_tokens + vocabulary + 1),
         "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, "
         "base_score double, score double",
+        layout,
     )
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
     return scored.withColumns(
@@ -144,8 +147,8 @@ def _plan_layout(texts: DataFrame, settings: ModelSettings) -> Layout:
     The sample decides where pairs go, and so whether a word's weight passes from sweep to sweep
     in its bucket's seating or in the shared state.
     """
-    size, cores = text_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(size / settings.task_bytes * BUCKETS_PER_TASK))
+    size = text_bytes(texts)
+    buckets = max(MIN_TASKS, math.ceil(size / settings.task_bytes * BUCKETS_PER_TASK))
     one_in = max(1, int(size / buckets / 6 * COMMON_SHARE / SIGHTINGS))
     sample = texts.where(F.xxhash64("doc_id", "text") % one_in == 0)
     common = (
@@ -158,7 +161,7 @@ def _plan_layout(texts: DataFrame, settings: ModelSettings) -> Layout:
         .toArrow()
     )
     hashes = np.union1d(common["word"].to_numpy(), word_hashes([END]))
-    return Layout(buckets, max(cores, math.ceil(buckets / BUCKETS_PER_TASK)), hashes)
+    return Layout(buckets, max(MIN_TASKS, math.ceil(buckets / BUCKETS_PER_TASK)), hashes)
 
 
 def _count(texts: DataFrame, sampler: Sampler, shard_bytes: int) -> DataFrame:
@@ -194,7 +197,7 @@ def _count(texts: DataFrame, sampler: Sampler, shard_bytes: int) -> DataFrame:
     # A retried task must cut the same shards, even if its rows arrive in another order.
     ordered = texts.sortWithinPartitions("doc_id", "text", "is_training")
     schema = f"{SEATED_SCHEMA}, sender bigint, menu binary, content binary, contexts binary"
-    return _deliver([ordered.mapInArrow(send, PAIRS_SCHEMA)], receive, schema)
+    return _deliver([ordered.mapInArrow(send, PAIRS_SCHEMA)], receive, schema, layout)
 
 
 def _districts(buckets: DataFrame, layout: Layout) -> DataFrame:
@@ -212,7 +215,7 @@ def _districts(buckets: DataFrame, layout: Layout) -> DataFrame:
         return _district_row(number, whole.customers, **packed)
 
     letters = _send(buckets.select("address", "contexts"), send, CONTEXTS_SCHEMA)
-    return _deliver([letters], receive, f"{SEATED_SCHEMA}, menu binary, content binary")
+    return _deliver([letters], receive, f"{SEATED_SCHEMA}, menu binary, content binary", layout)
 
 
 def _seated(
@@ -268,9 +271,12 @@ def _send(rows: DataFrame, write: Callable[[int, dict], pa.Table], schema: str)
 
 
 def _deliver(
-    letters: list[DataFrame], read: Callable[[int, pa.Table], pa.Table], schema: str
+    letters: list[DataFrame], read: Callable[[int, pa.Table], pa.Table], schema: str, layout: Layout
 ) -> DataFrame:
-    """What `read` makes of each address and its letters, by sender. Missing columns are null."""
+    """What `read` makes of each address and its letters, by sender. Missing columns are null.
+
+    There are as many tasks as districts, so a task gets a few addresses however large the corpus.
+    """
     empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def receive(own: pa.Table) -> pa.Table:
@@ -278,7 +284,8 @@ def _deliver(
         return pa.concat_tables([empty, made], promote_options="default")
 
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), letters)
-    return together.groupBy("address").applyInArrow(receive, schema)
+    dealt = together.repartition(layout.districts, "address")
+    return dealt.groupBy("address").applyInArrow(receive, schema)
 
 
 def _tally(seated: DataFrame, layout: Layout) -> Tally:
@@ -343,8 +350,10 @@ def _sweep(model: DataFrame, seated: DataFrame, sampler: Sampler, state: State)
         [menus.where(is_bucket), seated.where(is_bucket).select("address", "seats"), invitations],
         reseat,
         f"{SEATED_SCHEMA}, sender bigint, shared array<bigint>",
+        sampler.layout,
     )
-    summed = _deliver([menus.where(~is_bucket), drawn], add_up, f"{SEATED_SCHEMA}, menu binary")
+    to_districts = [menus.where(~is_bucket), drawn]
+    summed = _deliver(to_districts, add_up, f"{SEATED_SCHEMA}, menu binary", sampler.layout)
     stored = store(summed, large_rows=True)
     known.destroy()
     return stored
@@ -391,10 +400,10 @@ def _answers(
         for seated, state in samples
     ]
     schema = "address bigint, sender bigint, totals array<bigint>"
-    reports = _deliver([part.where(~is_bucket) for part in parts], report, schema)
+    reports = _deliver([part.where(~is_bucket) for part in parts], report, schema, sampler.layout)
     to_buckets = [*(part.where(is_bucket) for part in parts), reports]
     # Storing frees the shuffle of the buckets before that of the answers begins.
-    predicted = _deliver(to_buckets, predict, "address bigint, content binary")
+    predicted = _deliver(to_buckets, predict, "address bigint, content binary", sampler.layout)
     return _send(store(predicted, large_rows=True), answer, ANSWER_SCHEMA)
 
 

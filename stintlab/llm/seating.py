@@ -12,9 +12,14 @@ import math
 import numpy as np
 
 from stintlab.llm.batches import runs
-
-# Up to this many customers, tables are drawn from the exact distribution.
-EXACT_CUSTOMERS = 128
+from stintlab.llm.stirling import log_gamma, log_stirling_numbers, log_stirling_tangents, solve_tilt
+
+# Up to this many customers, weighing every number of tables is cheaper than rejection sampling.
+# Both draw from the same distribution.
+TABULATED_CUSTOMERS = 128
+# Rejection needs log-concave weights, which takes about 2 / (1 - discount) customers. The table
+# reaches this many over 1 - discount, and the highest discount keeps it to a few megabytes.
+CONCAVE_CUSTOMERS, MAX_DISCOUNT = 6, 0.99
 # The concentrations that a restaurant may have, equally likely beforehand.
 CONCENTRATIONS = np.logspace(-1, 5, 61)
 
@@ -22,25 +27,15 @@ CONCENTRATIONS = np.logspace(-1, 5, 61)
 Histogram = tuple[np.ndarray, np.ndarray]
 
 
-def log_stirling_numbers(discount: float, most: int = EXACT_CUSTOMERS) -> np.ndarray:
-    """The logarithm of `S(c, t)` at `[c, t]`, for up to `most` customers."""
-    table = np.full((most + 1, most + 1), -np.inf)
-    table[1, 1] = 0
-    for seated in range(1, most):
-        tables = np.arange(1, seated + 1)
-        table[seated + 1, tables] = table[seated, tables] + np.log(seated - discount * tables)
-        table[seated + 1, 1:] = np.logaddexp(table[seated + 1, 1:], table[seated, :-1])
-    return table
-
-
 class Seating:
     """Draws from the conditional distributions of restaurants with one discount."""
 
     def __init__(self, discount: float) -> None:
-        if not 0 < discount < 1:
-            raise ValueError("the discount must lie between 0 and 1")
+        if not 0 < discount <= MAX_DISCOUNT:
+            raise ValueError(f"the discount must be positive and at most {MAX_DISCOUNT}")
         self.discount = discount
-        self._log_stirling = log_stirling_numbers(discount)
+        self.tabulated = max(TABULATED_CUSTOMERS, math.ceil(CONCAVE_CUSTOMERS / (1 - discount)))
+        self._log_stirling = log_stirling_numbers(discount, self.tabulated)
 
     def readiness(self, tables, concentration: float, rng: np.random.Generator) -> np.ndarray:
         """The auxiliary variable of each restaurant that makes its dishes independent."""
@@ -53,12 +48,12 @@ class Seating:
         tables = np.minimum(customers, 1).astype(np.int64)
         appeal = np.broadcast_to(np.maximum(appeal, 1e-300), customers.shape)
         open_ = np.flatnonzero(customers > 1)
-        classes = np.minimum(customers[open_], EXACT_CUSTOMERS + 1).astype(np.uint8)
+        classes = np.minimum(customers[open_], self.tabulated + 1).astype(np.uint16)
         order = np.argsort(classes, kind="stable")
         for start, count in zip(*runs(classes[order])):
             dishes = open_[order[start : start + count]]
-            if (seated := customers[dishes[0]]) <= EXACT_CUSTOMERS:
-                tables[dishes] = self._exact_tables(seated, appeal[dishes], rng)
+            if (seated := customers[dishes[0]]) <= self.tabulated:
+                tables[dishes] = self._tabulated_tables(seated, appeal[dishes], rng)
             else:
                 tables[dishes] = self._crowded_tables(customers[dishes], appeal[dishes], rng)
         return tables
@@ -70,42 +65,64 @@ class Seating:
 
         def log_rising(bases: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
             steps, counts = numbers[numbers > 1] - 1, counts[numbers > 1]
-            log_gamma = np.vectorize(math.lgamma, otypes=[float])
             return (log_gamma(bases[:, None] + steps) - log_gamma(bases)[:, None]) @ counts
 
         fit = log_rising(CONCENTRATIONS / self.discount + 1, *tables)
         fit -= log_rising(CONCENTRATIONS + 1, *customers)
         return float(CONCENTRATIONS[np.argmax(fit + rng.gumbel(size=len(fit)))])
 
-    def _exact_tables(self, seated: int, appeal: np.ndarray, rng: np.random.Generator):
+    def _tabulated_tables(self, seated: int, appeal: np.ndarray, rng: np.random.Generator):
         tables = np.arange(1, seated + 1)[:, None]
         weights = self._log_stirling[seated, tables] + tables * np.log(appeal)
         below = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
         return 1 + (below < rng.random(len(appeal)) * below[-1]).sum(axis=0)
 
     def _crowded_tables(self, customers: np.ndarray, appeal: np.ndarray, rng: np.random.Generator):
-        """A beta-binomial number of further tables, with a saddle point's mean and variance.
+        """Rejection sampling under two tangents, one on each side of the likeliest number.
+
+        The weights are log-concave in the number of tables, so every tangent lies above them all.
+        Where the two touch decides only how often a draw is repeated: about one time in four.
+        """
+
+        def log_weights(dishes: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            heights, slopes = log_stirling_tangents(self.discount, customers[dishes], tables)
+            return heights + tables * log_appeal[dishes], slopes + log_appeal[dishes]
+
+        waiting, log_appeal = np.arange(len(customers)), np.log(appeal)
+        mean, deviation = self._rough_tables(customers, appeal)
+        touches = np.clip([mean - deviation, mean + deviation + 0.5], 1, customers - 1).astype(int)
+        heights, slopes = np.reshape(log_weights(np.tile(waiting, 2), touches.ravel()), (2, 2, -1))
+
+        # Under each tangent lies a geometric distribution, which falls away from its `top`.
+        middle = (touches.sum(axis=0) + 1) // 2
+        first, last = np.stack([np.ones_like(middle), middle + 1]), np.stack([middle, customers])
+        tops, decays = np.where(slopes > 0, last, first), np.maximum(np.abs(slopes), 1e-100)
+        shares = -np.expm1(-decays * (last - first + 1))
+        masses = heights + slopes * (tops - touches) + np.log(shares / -np.expm1(-decays))
+
+        tables = np.empty(len(customers), np.int64)
+        while len(waiting):
+            own = np.argmax(masses[:, waiting] + rng.gumbel(size=(2, len(waiting))), 0), waiting
+            steps = (-np.log1p(-rng.random(len(waiting)) * shares[own]) / decays[own]).astype(int)
+            drawn = tops[own] + np.where(slopes[own] > 0, -steps, steps)
+            tables[waiting] = drawn = np.clip(drawn, first[own], last[own])
+            roof = heights[own] + slopes[own] * (drawn - touches[own])
+            gap = roof - log_weights(waiting, drawn)[0]
+            waiting = waiting[rng.standard_exponential(len(waiting)) < gap]
+        return tables
+
+    def _rough_tables(self, customers: np.ndarray, appeal: np.ndarray):
+        """A saddle point's estimate of the mean number of tables, and of its deviation.
 
-        Tilted by `z` per customer, the first table and a Poisson number of further ones have
-        independent sizes. `z = 1 - exp(-y)` is chosen to seat the right number on average;
-        `spread` and `skew` are the second and third cumulant of that number.
+        Tilted by `z = 1 - exp(-y)` per customer, the first table and a Poisson number of further
+        ones have independent sizes; `z` is chosen to seat the right number on average.
         """
-        discount, others = self.discount, customers - 1
-        low, high = np.full(len(others), -40.0), np.full(len(others), 4.0)
-        for _ in range(32):
-            y = np.exp((low + high) / 2)
-            odds = np.expm1(y)
-            at_further, at_first = appeal * odds * np.exp(-discount * y), (1 - discount) * odds
-            too_many = at_further + at_first > others
-            low, high = np.where(too_many, low, np.log(y)), np.where(too_many, np.log(y), high)
-        mean = -appeal / discount * np.expm1(-discount * y)
-        growth = at_first * (1 + odds)
-        spread = at_further * (1 + at_first) + growth
-        skew = at_further * ((1 + at_first) ** 2 + growth) + growth * (1 + 2 * odds)
-        variance = mean - at_further**2 / spread
-        trials = np.clip(np.ceil((mean / at_further) ** 2 * spread), 1, others).astype(np.int64)
-        mean += at_further / (2 * spread) * (skew / spread - 1 - at_first)
-        share = np.clip(mean / trials, 1e-300, 1 - 1e-12)
-        excess = np.maximum(variance / (trials * share * (1 - share)) - 1, 1e-9)
-        firmness = np.maximum((trials - 1) / excess - 1, 1)
-        return 1 + rng.binomial(trials, rng.beta(share * firmness, (1 - share) * firmness))
+        discount = self.discount
+        y = solve_tilt(
+            lambda y: np.expm1(y) * (appeal * np.exp(-discount * y) + 1 - discount), customers - 1
+        )
+        odds = np.expm1(y)
+        at_further, at_first = appeal * odds * np.exp(-discount * y), (1 - discount) * odds
+        further = -appeal / discount * np.expm1(-discount * y)
+        spread = at_further * (1 + at_first) + at_first * (1 + odds)
+        return 1 + further, np.sqrt(np.maximum(further - at_further**2 / spread, 0) + 0.5)

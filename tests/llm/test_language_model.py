@@ -23,8 +23,10 @@ from stintlab.llm.bigrams import (
 )
 from stintlab.llm.language_model import ModelSettings, score_documents
 from stintlab.llm.pitman_yor import Sampler, Tally
-from stintlab.llm.seating import Seating, log_stirling_numbers
+from stintlab.llm.seating import Seating
+from stintlab.llm.stirling import log_stirling_numbers, log_stirling_tangents
 from tests.llm.corpus import documents, lower_ascii, split_words
+from tests.llm.plain_restaurants import plain_scores
 
 QUICK = ModelSettings(burn_in=1, samples=2, task_bytes=4000)
 
@@ -36,15 +38,40 @@ def test_stirling_numbers_weigh_all_seatings():
     assert seatings @ opening == pytest.approx(np.prod(concentration + np.arange(customers)))
 
 
-@pytest.mark.parametrize("customers", [2, 40, 129, 1500])
+@pytest.mark.parametrize("discount", [0.02, 0.5, 0.8, 0.95, 0.99])
+def test_the_integral_equals_the_recurrence_and_is_concave_beyond_the_table(discount):
+    table, first = log_stirling_numbers(discount, 1500), Seating(discount).tabulated + 1
+    assert all(np.diff(table[c, 1 : c + 1], 2).max() < 0 for c in range(first, len(table)))
+    for customers in (first, 1500):
+        tables = np.arange(1, customers + 1)
+        heights, slopes = log_stirling_tangents(discount, np.full(customers, customers), tables)
+        assert heights + math.lgamma(customers) == pytest.approx(table[customers, tables], abs=1e-7)
+        assert slopes[:-1] == pytest.approx(np.diff(table[customers, tables]), abs=1e-7)
+
+
+@pytest.mark.parametrize("customers", [10**5, 10**7, 10**9])
+def test_the_integral_obeys_the_recurrence_for_huge_restaurants(customers):
+    tables = np.unique(np.geomspace(1, customers - 1, 60).astype(np.int64))
+    same = np.full(len(tables), customers)
+    heights, slopes = log_stirling_tangents(0.8, same, tables)
+    after, _ = log_stirling_tangents(0.8, same + 1, tables + 1)
+    step = np.logaddexp(0, slopes + np.log(customers - 0.8 * (tables + 1))) - math.log(customers)
+    assert after - heights == pytest.approx(step, abs=1e-13 * customers)
+    assert (np.diff(slopes) < 0).all()
+
+
+@pytest.mark.parametrize(
+    "discount, customers", [(0.8, 2), (0.8, 40), (0.8, 129), (0.8, 1500), (0.2, 700), (0.99, 300)]
+)
 @pytest.mark.parametrize("appeal", [0.05, 3.0, 100.0, 1e6])
-def test_drawn_tables_follow_their_posterior(customers, appeal):
+def test_drawn_tables_follow_their_posterior(discount, customers, appeal):
     tables = np.arange(customers + 1)
-    weights = log_stirling_numbers(0.8, customers)[customers] + tables * math.log(appeal)
+    weights = log_stirling_numbers(discount, customers)[customers] + tables * math.log(appeal)
     chances = np.exp(weights - np.logaddexp.reduce(weights))
-    drawn = Seating(0.8).tables(np.full(20_000, customers), appeal, np.random.default_rng(0))
+    drawn = Seating(discount).tables(np.full(20_000, customers), appeal, np.random.default_rng(0))
     shares = np.bincount(drawn, minlength=len(tables)) / len(drawn)
-    assert np.abs(np.cumsum(shares - chances)).max() < 0.03
+    # Exact draws stay within this distance 999 times in 1000.
+    assert np.abs(np.cumsum(shares - chances)).max() < 1.95 / math.sqrt(len(drawn))
 
 
 def test_the_concentration_of_simulated_restaurants_is_recovered():
@@ -143,6 +170,29 @@ def test_held_out_text_beats_unigrams_and_its_own_shuffle(spark):
     assert 2.8 < real.perplexity < 3.8
 
 
+def test_scores_agree_with_seating_one_customer_at_a_time_however_rows_are_partitioned(spark):
+    draw, words = random.Random(0), range(150)
+    weights = [1 / (word + 1) ** 1.3 for word in words]
+    habits = {word: draw.choices(words, weights, k=2) for word in words}
+
+    def walk() -> list[str]:
+        steps = [0]
+        for _ in range(100):
+            steps.append(draw.choice(habits[steps[-1]] + draw.choices(words, weights, k=2)))
+        return [f"w{step}" for step in steps]
+
+    held_out, training = [walk() + ["unseen"] for _ in range(8)], [walk() for _ in range(50)]
+    pairs = Counter(pair for text in training for pair in zip(text, text[1:]))
+    assert max(pairs.values()) > Seating(0.5).tabulated
+
+    settings = ModelSettings(discount=0.5, burn_in=8, samples=4)
+    docs = documents(spark, *map(" ".join, held_out + training))
+    runs = (score_documents(docs.repartition(n), F.col("doc_id") >= 8, settings) for n in (1, 5))
+    scores, again = ([row.score for row in run.sort("doc_id").take(8)] for run in runs)
+    assert scores == pytest.approx(plain_scores(training, held_out, settings.discount), rel=0.015)
+    assert again == pytest.approx(scores, rel=1e-9)
+
+
 def test_the_job_counts_like_a_loop_and_predicts_better(spark, corpus, corpus_dir):
     tokens = [[*split_words(lower_ascii(row["text"])), None] for row in corpus]
     ids = [row["doc_id"] for row in corpus]
