@@ -119,3 +119,50 @@ SELECT session_id, driver, start_lap,
             WHEN abs(clean_r2 - r2) < 0.05 - 1e-9 THEN 'optional' ELSE 'unclear' END AS verdict
 FROM ({LONG_RUN_LAPS_SQL}) GROUP BY session_id, driver, start_lap HAVING timed_laps >= 3
 """
+
+# The quadratic term is fitted to what the line leaves of it, so the two terms' shares add up.
+WEAR_CURVES_SQL = f"""
+WITH settled AS (
+    SELECT (session_id, driver, start_lap) AS run, session_id, driver, start_lap, compound,
+           stint_lap::DOUBLE AS x,
+           count(*) OVER (PARTITION BY session_id, driver, start_lap) AS run_laps,
+           if(stint_lap BETWEEN 3 AND run_laps - 3, clean_s, NULL) AS y
+    FROM ({LONG_RUN_LAPS_SQL}) JOIN race_sessions USING (session_id)
+    WHERE session_name IN ('Practice 2', 'Practice 3')),
+points AS (
+    SELECT run, x, y,
+           x * x - regr_slope(x * x, x) OVER own * x - regr_intercept(x * x, x) OVER own AS bend
+    FROM settled WHERE y IS NOT NULL WINDOW own AS (PARTITION BY run)),
+lines AS (
+    SELECT run, corr(y, x) ** 2 AS linear_r2, regr_slope(y, x) AS linear_s
+    FROM points GROUP BY run HAVING count(*) >= 3 AND max(y) > min(y)),
+parabolas AS (
+    SELECT run, corr(y, x) ** 2 + corr(y, bend) ** 2 AS quadratic_r2,
+           regr_slope(y, x) + regr_slope(y, bend) * (arg_max(bend, x) - arg_min(bend, x))
+               / (max(x) - min(x)) AS quadratic_s
+    FROM points GROUP BY run HAVING count(*) >= 4 AND max(y) > min(y)),
+tried AS (
+    SELECT run, rate, corr(y, exp(rate * x)) ** 2 AS r2,
+           regr_slope(y, exp(rate * x)) * (exp(rate * max(x)) - exp(rate * min(x)))
+               / (max(x) - min(x)) AS rise
+    FROM points, (SELECT range / 100 AS rate FROM range(-100, 101) WHERE range <> 0)
+    GROUP BY run, rate HAVING count(*) >= 4 AND max(y) > min(y)),
+exponentials AS (
+    SELECT run, arg_min(r2, rate) AS exponential_r2, arg_min(rise, rate) AS exponential_s
+    FROM (FROM tried QUALIFY r2 >= max(r2) OVER (PARTITION BY run) - 1e-9) GROUP BY run),
+counted AS (
+    SELECT run, session_id, driver, start_lap, compound, count(y) AS fitted_laps
+    FROM settled GROUP BY ALL),
+judged AS (
+    SELECT *, coalesce(list_position(
+        [linear_r2 > 0.70 + 1e-9, quadratic_r2 > 0.70 + 1e-9, exponential_r2 > 0.75 + 1e-9,
+         linear_r2 >= 0.60 - 1e-9, quadratic_r2 >= 0.60 - 1e-9], true), 6) AS rule
+    FROM counted LEFT JOIN lines USING (run) LEFT JOIN parabolas USING (run)
+    LEFT JOIN exponentials USING (run))
+SELECT session_id, driver, start_lap, compound, fitted_laps,
+       linear_r2, quadratic_r2, exponential_r2,
+       ['linear', 'quadratic', 'exponential', 'linear', 'quadratic', 'fallback'][rule] AS form,
+       rule IN (4, 5) AS marginal,
+       [linear_s, quadratic_s, exponential_s, linear_s, quadratic_s, 0.08][rule] AS wear_s
+FROM judged
+"""

@@ -106,6 +106,26 @@ def test_a_crowded_session_has_one_sheet_and_reads_back_in_full(spark, tmp_path,
     assert (sample.folder, sample.clock_s, sample.wind_speed) == ("1", 0.005, 1e-5)
 
 
+def test_exported_sessions_give_the_figures_worked_out_by_hand(spark, tmp_path):
+    # A's softs lose 1 s over three clean laps, which opens a window; its two hard laps are too few
+    # for a stint. B keeps three even laps, beside a slow one and an untimed one.
+    wearing = [90_000, 90_000, 90_000, 90_500, 91_000]
+    laps = [lap(1, "A", n, time) for n, time in enumerate(wearing, 1)]
+    laps += [lap(1, "A", n, 89_001, stint=2, compound="HARD") for n in (6, 7)]
+    laps += [lap(1, "B", n, time) for n, time in enumerate([80_000] * 3 + [120_000, None], 1)]
+    deliver(tmp_path, "laps", [*laps, laps[0], lap(2, "C", 1, 70_000)])
+    # Lap 3 ends midway between the samples and takes the earlier: six laps at 20 and four at 40.
+    readings = {90_000: 20.0, 450_000: 40.0}.items()
+    samples = [{"session_id": 1, "clock_ms": at, "track_temp": heat} for at, heat in readings]
+    deliver(tmp_path, "weather", samples * 2)
+    deliver(tmp_path, "race_sessions", [session(1), session(2), session(3)])
+
+    assert sorted(files.process_exported_sessions(spark, str(tmp_path)).collect()) == [
+        (1, "2024_Tëst_Trophy_Race", 12, 2, 3, 989_502, 10, 2, 1, 28.0),
+        (2, "2024_Tëst_Trophy_Race", 1, 0, 1, 70_000, 0, 0, 0, None),
+    ]
+
+
 def test_an_export_that_fails_leaves_the_one_before(spark, tmp_path):
     sessions = spark.range(1).toDF("session_id")
 
