@@ -52,6 +52,8 @@ COMMON_SHARE, SIGHTINGS = 1 / 32, 64
 BUCKETS_PER_TASK, PIECE_BYTES = 4, 2**19
 # Seeds follow the layout, so even a small corpus is laid out without regard to the cluster.
 MIN_TASKS = 8
+# A sweep moves only the repeated pairs, so its tasks take more buckets.
+BUCKETS_PER_SWEEP_TASK = 16
 
 # Buckets have addresses from 0, districts the next ones, and shards negative ones. A shard's
 # postings are letters to itself.
@@ -133,7 +135,7 @@ def score_documents(
         lambda _, letters: _score_shard(letters, train_tokens + vocabulary + 1),
         "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, "
         "base_score double, score double",
-        layout,
+        layout.districts,
     )
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
     return scored.withColumns(
@@ -197,7 +199,7 @@ def _count(texts: DataFrame, sampler: Sampler, shard_bytes: int) -> DataFrame:
     # A retried task must cut the same shards, even if its rows arrive in another order.
     ordered = texts.sortWithinPartitions("doc_id", "text", "is_training")
     schema = f"{SEATED_SCHEMA}, sender bigint, menu binary, content binary, contexts binary"
-    return _deliver([ordered.mapInArrow(send, PAIRS_SCHEMA)], receive, schema, layout)
+    return _deliver([ordered.mapInArrow(send, PAIRS_SCHEMA)], receive, schema, layout.districts)
 
 
 def _districts(buckets: DataFrame, layout: Layout) -> DataFrame:
@@ -215,7 +217,8 @@ def _districts(buckets: DataFrame, layout: Layout) -> DataFrame:
         return _district_row(number, whole.customers, **packed)
 
     letters = _send(buckets.select("address", "contexts"), send, CONTEXTS_SCHEMA)
-    return _deliver([letters], receive, f"{SEATED_SCHEMA}, menu binary, content binary", layout)
+    schema = f"{SEATED_SCHEMA}, menu binary, content binary"
+    return _deliver([letters], receive, schema, layout.districts)
 
 
 def _seated(
@@ -271,21 +274,23 @@ def _send(rows: DataFrame, write: Callable[[int, dict], pa.Table], schema: str)
 
 
 def _deliver(
-    letters: list[DataFrame], read: Callable[[int, pa.Table], pa.Table], schema: str, layout: Layout
+    letters: list[DataFrame], read: Callable[[int, pa.Table], pa.Table], schema: str, tasks: int
 ) -> DataFrame:
     """What `read` makes of each address and its letters, by sender. Missing columns are null.
 
-    There are as many tasks as districts, so a task gets a few addresses however large the corpus.
+    Addresses are dealt to the `tasks` in turn. By a hash, some would get several times their share.
     """
     empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def receive(own: pa.Table) -> pa.Table:
-        made = read(own["address"][0].as_py(), own.sort_by("sender"))
+        made = read(own["address"][0].as_py(), own.drop_columns("task").sort_by("sender"))
         return pa.concat_tables([empty, made], promote_options="default")
 
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), letters)
-    dealt = together.repartition(layout.districts, "address")
-    return dealt.groupBy("address").applyInArrow(receive, schema)
+    # A shard's address has its partition in the upper half.
+    turn = F.pmod(F.col("address") + F.shiftright("address", 32), F.lit(tasks)).cast("int")
+    dealt = together.withColumn("task", turn).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "address").applyInArrow(receive, schema)
 
 
 def _tally(seated: DataFrame, layout: Layout) -> Tally:
@@ -346,14 +351,15 @@ def _sweep(model: DataFrame, seated: DataFrame, sampler: Sampler, state: State)
         invite,
         "address bigint, sender bigint, readiness array<float>",
     )
+    tasks = max(MIN_TASKS, math.ceil(sampler.layout.buckets / BUCKETS_PER_SWEEP_TASK))
     drawn = _deliver(
         [menus.where(is_bucket), seated.where(is_bucket).select("address", "seats"), invitations],
         reseat,
         f"{SEATED_SCHEMA}, sender bigint, shared array<bigint>",
-        sampler.layout,
+        tasks,
     )
     to_districts = [menus.where(~is_bucket), drawn]
-    summed = _deliver(to_districts, add_up, f"{SEATED_SCHEMA}, menu binary", sampler.layout)
+    summed = _deliver(to_districts, add_up, f"{SEATED_SCHEMA}, menu binary", tasks)
     stored = store(summed, large_rows=True)
     known.destroy()
     return stored
@@ -394,16 +400,16 @@ def _answers(
         }
         return pa.table(_addressed(routes, number) | contents)
 
-    is_bucket = F.col("address") < sampler.layout.buckets
+    is_bucket, tasks = F.col("address") < sampler.layout.buckets, sampler.layout.districts
     parts = [model.select("address", "menu", "content")] + [
         seated.select("address", F.lit(state.sweep).cast("bigint").alias("sender"), "seats")
         for seated, state in samples
     ]
     schema = "address bigint, sender bigint, totals array<bigint>"
-    reports = _deliver([part.where(~is_bucket) for part in parts], report, schema, sampler.layout)
+    reports = _deliver([part.where(~is_bucket) for part in parts], report, schema, tasks)
     to_buckets = [*(part.where(is_bucket) for part in parts), reports]
     # Storing frees the shuffle of the buckets before that of the answers begins.
-    predicted = _deliver(to_buckets, predict, "address bigint, content binary", sampler.layout)
+    predicted = _deliver(to_buckets, predict, "address bigint, content binary", tasks)
     return _send(store(predicted, large_rows=True), answer, ANSWER_SCHEMA)
 
 

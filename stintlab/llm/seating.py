@@ -12,14 +12,13 @@ import math
 import numpy as np
 
 from stintlab.llm.batches import runs
-from stintlab.llm.stirling import log_gamma, log_stirling_numbers, log_stirling_tangents, solve_tilt
-
-# Up to this many customers, weighing every number of tables is cheaper than rejection sampling.
-# Both draw from the same distribution.
-TABULATED_CUSTOMERS = 128
-# Rejection needs log-concave weights, which takes about 2 / (1 - discount) customers. The table
-# reaches this many over 1 - discount, and the highest discount keeps it to a few megabytes.
-CONCAVE_CUSTOMERS, MAX_DISCOUNT = 6, 0.99
+from stintlab.llm.stirling import StirlingNumbers, log_gamma, solve_tilt
+
+# Up to so many customers over 1 - discount, every number of tables is weighed. Beyond, the weights
+# are safely log-concave, and rejection draws from the same distribution for less.
+WEIGHED_CUSTOMERS = 6
+# This keeps the weighed dishes within the table of Stirling numbers.
+MAX_DISCOUNT = 0.99
 # The concentrations that a restaurant may have, equally likely beforehand.
 CONCENTRATIONS = np.logspace(-1, 5, 61)
 
@@ -34,8 +33,8 @@ class Seating:
         if not 0 < discount <= MAX_DISCOUNT:
             raise ValueError(f"the discount must be positive and at most {MAX_DISCOUNT}")
         self.discount = discount
-        self.tabulated = max(TABULATED_CUSTOMERS, math.ceil(CONCAVE_CUSTOMERS / (1 - discount)))
-        self._log_stirling = log_stirling_numbers(discount, self.tabulated)
+        self.most_weighed = round(WEIGHED_CUSTOMERS / (1 - discount))
+        self._stirling = StirlingNumbers(discount)
 
     def readiness(self, tables, concentration: float, rng: np.random.Generator) -> np.ndarray:
         """The auxiliary variable of each restaurant that makes its dishes independent."""
@@ -48,12 +47,12 @@ class Seating:
         tables = np.minimum(customers, 1).astype(np.int64)
         appeal = np.broadcast_to(np.maximum(appeal, 1e-300), customers.shape)
         open_ = np.flatnonzero(customers > 1)
-        classes = np.minimum(customers[open_], self.tabulated + 1).astype(np.uint16)
+        classes = np.minimum(customers[open_], self.most_weighed + 1).astype(np.uint16)
         order = np.argsort(classes, kind="stable")
         for start, count in zip(*runs(classes[order])):
             dishes = open_[order[start : start + count]]
-            if (seated := customers[dishes[0]]) <= self.tabulated:
-                tables[dishes] = self._tabulated_tables(seated, appeal[dishes], rng)
+            if (seated := customers[dishes[0]]) <= self.most_weighed:
+                tables[dishes] = self._weighed_tables(seated, appeal[dishes], rng)
             else:
                 tables[dishes] = self._crowded_tables(customers[dishes], appeal[dishes], rng)
         return tables
@@ -71,9 +70,9 @@ class Seating:
         fit -= log_rising(CONCENTRATIONS + 1, *customers)
         return float(CONCENTRATIONS[np.argmax(fit + rng.gumbel(size=len(fit)))])
 
-    def _tabulated_tables(self, seated: int, appeal: np.ndarray, rng: np.random.Generator):
+    def _weighed_tables(self, seated: int, appeal: np.ndarray, rng: np.random.Generator):
         tables = np.arange(1, seated + 1)[:, None]
-        weights = self._log_stirling[seated, tables] + tables * np.log(appeal)
+        weights = self._stirling.table[seated, tables] + tables * np.log(appeal)
         below = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
         return 1 + (below < rng.random(len(appeal)) * below[-1]).sum(axis=0)
 
@@ -85,7 +84,7 @@ class Seating:
         """
 
         def log_weights(dishes: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            heights, slopes = log_stirling_tangents(self.discount, customers[dishes], tables)
+            heights, slopes = self._stirling.tangents(customers[dishes], tables)
             return heights + tables * log_appeal[dishes], slopes + log_appeal[dishes]
 
         waiting, log_appeal = np.arange(len(customers)), np.log(appeal)

@@ -11,14 +11,45 @@ seven digits or more, less the rounding of logarithms as large as `c`, at one co
 
 import math
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 
+# The table reaches this many customers, which takes 8 MB.
+TABULATED_CUSTOMERS = 1024
+
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(40)
 # The path ends where the logarithm of the integrand has fallen by this much.
 _NEGLIGIBLE = 24
 
 
+class StirlingNumbers:
+    """The numbers of one discount: from the table as far as it reaches, then from the integral."""
+
+    def __init__(self, discount: float) -> None:
+        self.discount = discount
+
+    def __reduce__(self) -> tuple:
+        """Tasks that need the table fill their own."""
+        return type(self), (self.discount,)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The logarithm of `S(c, t)` at `[c, t]`."""
+        return log_stirling_numbers(self.discount, TABULATED_CUSTOMERS + 1)
+
+    def tangents(self, customers: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As `log_stirling_tangents`, but for a term of the heights that depends on `c` alone."""
+        heights, slopes = np.empty((2, len(customers)))
+        few = customers <= TABULATED_CUSTOMERS
+        heights[few] = self.table[customers[few], tables[few]]
+        slopes[few] = self.table[customers[few], tables[few] + 1] - heights[few]
+        if not few.all():
+            integrated = log_stirling_tangents(self.discount, customers[~few], tables[~few])
+            heights[~few], slopes[~few] = integrated
+        return heights, slopes
+
+
 def log_gamma(values: np.ndarray) -> np.ndarray:
     """The logarithm of the gamma function."""
     return np.vectorize(math.lgamma, otypes=[float])(values)
@@ -27,11 +58,11 @@ def log_gamma(values: np.ndarray) -> np.ndarray:
 def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
     """The logarithm of `S(c, t)` at `[c, t]`, for up to `most` customers."""
     table = np.full((most + 1, most + 1), -np.inf)
-    table[1, 1] = 0
+    np.fill_diagonal(table, 0)
     for seated in range(1, most):
-        tables = np.arange(1, seated + 1)
-        table[seated + 1, tables] = table[seated, tables] + np.log(seated - discount * tables)
-        table[seated + 1, 1:] = np.logaddexp(table[seated + 1, 1:], table[seated, :-1])
+        before = table[seated, : seated + 1]
+        joining = before[1:] + np.log(seated - discount * np.arange(1, seated + 1))
+        table[seated + 1, 1 : seated + 1] = np.logaddexp(joining, before[:-1])
     return table
 
 
@@ -63,9 +94,12 @@ def log_stirling_tangents(
 
 
 def solve_tilt(seated: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """The `y = -log(1 - z)` at which the rising function `seated` reaches `wanted`."""
+    """The `y = -log(1 - z)` at which the rising function `seated` reaches `wanted`.
+
+    Bisection ends well within the chance variation of that number, which is at least its root.
+    """
     y, step = np.full(wanted.shape, math.exp(-18)), math.exp(11)
-    for _ in range(32):
+    for _ in range(11 + int(wanted.max()).bit_length() // 2):
         y, step = y * np.where(seated(y) > wanted, 1 / step, step), math.sqrt(step)
     return y
 

@@ -39,8 +39,8 @@ def test_stirling_numbers_weigh_all_seatings():
 
 
 @pytest.mark.parametrize("discount", [0.02, 0.5, 0.8, 0.95, 0.99])
-def test_the_integral_equals_the_recurrence_and_is_concave_beyond_the_table(discount):
-    table, first = log_stirling_numbers(discount, 1500), Seating(discount).tabulated + 1
+def test_the_integral_equals_the_recurrence_and_is_concave_where_rejection_needs_it(discount):
+    table, first = log_stirling_numbers(discount, 1500), Seating(discount).most_weighed + 1
     assert all(np.diff(table[c, 1 : c + 1], 2).max() < 0 for c in range(first, len(table)))
     for customers in (first, 1500):
         tables = np.arange(1, customers + 1)
