@@ -183,7 +183,7 @@ def test_scores_agree_with_seating_one_customer_at_a_time_however_rows_are_parti
 
     held_out, training = [walk() + ["unseen"] for _ in range(8)], [walk() for _ in range(50)]
     pairs = Counter(pair for text in training for pair in zip(text, text[1:]))
-    assert max(pairs.values()) > Seating(0.5).tabulated
+    assert max(pairs.values()) > 128 > Seating(0.5).most_weighed
 
     settings = ModelSettings(discount=0.5, burn_in=8, samples=4)
     docs = documents(spark, *map(" ".join, held_out + training))
