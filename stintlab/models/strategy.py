@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintlab.functions import tires
 from stintlab.functions.laps import DEFAULT_LAP_TIME_S, DEFAULT_TEMPERATURES, race_name
 from stintlab.keys import LAP, SESSION
-from stintlab.models.lap_forecaster import LapForecaster
+from stintlab.models.forecasters import Forecaster
 from stintlab.models.pit_classifier import PitClassifier
 from stintlab.operators import decisions, encoding, forecasts
 from stintlab.operators.skew import join_requests
@@ -36,18 +36,18 @@ def with_forecast_inputs(evidence: DataFrame, sessions: DataFrame, codes: DataFr
     return encoding.with_codes(categorized, codes, spread_by=["request_id"])
 
 
-def recommend(
-    requests: DataFrame, forecaster: LapForecaster, classifier: PitClassifier
-) -> DataFrame:
+def recommend(requests: DataFrame, forecaster: Forecaster, classifier: PitClassifier) -> DataFrame:
     """Add the `RECOMMENDATION` to `with_forecast_inputs` rows; null for a car without data.
 
     The classifier sees the forecast's wear, or the recent trend where that is missing or zero.
     """
     baseline = F.col("last_lap_s")
-    times = forecasts.to_milliseconds(forecasts.forecast(forecaster.next_lap, baseline))
-    forecast = requests.withColumn(
-        "forecast_ms", F.when(forecasts.is_forecastable(), times).otherwise(F.array())
-    ).withColumns(forecasts.forecast_summary(F.col("forecast_ms"), baseline))
+    horizon = F.when(forecasts.is_forecastable(), F.col("horizon")).otherwise(0)
+    forecast = (
+        forecaster.with_stint(requests.withColumns({"baseline_s": baseline, "horizon": horizon}))
+        .withColumn("forecast_ms", forecasts.to_milliseconds(F.col("times")))
+        .withColumns(forecasts.forecast_summary(F.col("forecast_ms"), baseline))
+    )
     features = forecast.withColumns(
         {
             "lap_number": F.col("current_lap"),

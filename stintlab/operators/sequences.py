@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from stintlab.keys import CAR, in_lap_order
 
 SEQUENCE_LAPS = 10
-STEP_FEATURES = (
-    "lap_number",
-    "tire_age",
-    "track_temp",
-    "air_temp",
-    "compound_code",
-    "driver_code",
-    "race_code",
-    "prev_lap_s",
-)
+# What a request states once for all its steps.
+CONDITIONS = ("track_temp", "air_temp", "compound_code", "driver_code", "race_code")
+STEP_FEATURES = ("lap_number", "tire_age", *CONDITIONS, "prev_lap_s")
 
 
 def with_previous_lap(laps: DataFrame, series: Sequence[str] = CAR) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that answer requests and race states with the models.
 
 Each takes the folders of saved models. Where none is given, the model is first trained on the
-same tables, which takes far longer than the answering.
+same tables, which takes far longer than the answering. A `forecaster_dir` may hold a forecaster of
+any family and length, from any job that trains, selects or tunes one.
 """
 
 from functools import reduce
@@ -9,13 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintlab.functions.numbers import finite_or_null, seconds
+from stintlab.functions.numbers import seconds
 from stintlab.keys import LAP, SESSION, in_lap_order
 from stintlab.models import strategy
-from stintlab.models.lap_forecaster import LapForecaster
+from stintlab.models.forecasters import Forecaster
 from stintlab.operators import forecasts, lookups, narration, requests, styles, training
 from stintlab.operators.decisions import VERDICT
-from stintlab.operators.sequences import SEQUENCE_LAPS
 from stintlab.operators.skew import join_requests, narrowed_to
 from stintlab.plans import inputs
 from stintlab.plans.experiments import saved_tree_forecaster
@@ -52,15 +52,14 @@ def score_pit_probability(
 def predict_next_lap(
     spark: SparkSession, data_dir: str, forecaster_dir: str | None = None
 ) -> DataFrame:
-    """The expected time of the lap that each valid pit request is on, given ten laps before it."""
+    """The expected time of the lap that each valid pit request is on, from the laps before it.
+
+    It is null with fewer of them than the forecaster reads, by default ten.
+    """
     forecaster, asked = _forecaster_and_requests(Tables(spark, data_dir), forecaster_dir)
     asked = asked.withColumn("history", F.transform("earlier_laps_ms", lambda ms: seconds(ms)))
-    time = forecaster.next_lap(F.col("history"), F.col("current_lap"), F.col("tire_age"))
-    return asked.select(
-        "request_id",
-        F.size("history").alias("earlier_laps"),
-        "last_lap_s",
-        F.when(F.size("history") >= SEQUENCE_LAPS, finite_or_null(time)).alias("predicted_s"),
+    return forecaster.with_next_lap(asked).select(
+        "request_id", F.size("history").alias("earlier_laps"), "last_lap_s", "predicted_s"
     )
 
 
@@ -69,12 +68,12 @@ def forecast_stints(
 ) -> DataFrame:
     """The lap times to expect on a new set of tires, up to twenty laps on from each pit request."""
     forecaster, asked = _forecaster_and_requests(Tables(spark, data_dir), forecaster_dir)
-    times = forecasts.forecast(forecaster.next_lap, F.col("last_lap_s"))
-    ready = asked.where(forecasts.is_forecastable())
-    return forecasts.by_step(ready, forecasts.to_milliseconds(times)).select(
+    ready = asked.where(forecasts.is_forecastable()).withColumnRenamed("last_lap_s", "baseline_s")
+    times_ms = forecasts.to_milliseconds(F.col("times"))
+    return forecasts.by_step(forecaster.with_stint(ready), times_ms).select(
         *("request_id", "step", "lap_number"),
         F.col("step").alias("tire_age"),
-        F.col("last_lap_s").alias("baseline_s"),
+        "baseline_s",
         seconds("predicted").alias("predicted_s"),
     )
 
@@ -108,8 +107,7 @@ def compare_forecasts(
     Both times and their difference on every lap are written to `output_dir/laps`.
     """
     forecaster, asked = _forecaster_and_requests(Tables(spark, data_dir), forecaster_dir)
-    ready = asked.where(forecasts.is_forecastable())
-    laps = forecasts.base_and_push_laps(ready, forecaster.next_lap)
+    laps = forecaster.base_and_push_laps(asked.where(forecasts.is_forecastable()))
     folder = output_folder(spark, output_dir, "compare_forecasts")
     return forecasts.weigh_push(publish(laps, f"{folder}/laps"))
 
@@ -120,17 +118,13 @@ def tree_stint_scenarios(
     """Each requested stint lap by lap, at normal pace and pushing, as boosted trees foresee it.
 
     Unlike a linear forecast this one can bend, so the advice differs from request to request. Every
-    lap repeats its request's verdict. `forecaster_dir` may hold any model that was saved by
-    `select_lap_forecaster` or `tune_lap_forecaster`.
+    lap repeats its request's verdict.
     """
     tables = Tables(spark, data_dir)
     model = saved_tree_forecaster(tables, forecaster_dir)
     ready = gather_pit_evidence(tables).where(forecasts.is_forecastable())
-    asked = strategy.with_forecast_inputs(ready, tables.read("race_sessions"), model.codes).select(
-        *("request_id", "current_lap", "horizon", "last_lap_s", "track_temp", "air_temp"),
-        *("compound_code", "driver_code", "race_code"),
-    )
-    laps = materialize(forecasts.base_and_push_laps_stepwise(asked, model.transform, model.length))
+    asked = strategy.with_forecast_inputs(ready, tables.read("race_sessions"), model.codes)
+    laps = materialize(model.base_and_push_laps(asked))
     step = F.row_number().over(in_lap_order(["request_id"]))
     return laps.join(forecasts.weigh_push(laps).drop("baseline_s"), "request_id").select(
         *("request_id", step.alias("step"), "lap_number", step.alias("tire_age")),
@@ -198,7 +192,7 @@ def narrate_strategy_advice(
     return reduce(lambda some, more: some.union(more), texts)
 
 
-def _forecaster_and_requests(tables: Tables, folder: str | None) -> tuple[LapForecaster, DataFrame]:
+def _forecaster_and_requests(tables: Tables, folder: str | None) -> tuple[Forecaster, DataFrame]:
     forecaster = saved_forecaster(tables, folder)
     evidence, sessions = gather_pit_evidence(tables), tables.read("race_sessions")
     return forecaster, strategy.with_forecast_inputs(evidence, sessions, forecaster.codes)

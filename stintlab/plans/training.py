@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stintlab.keys import LAP, SESSION, STINT
 from stintlab.models import pit_classifier, tuning
 from stintlab.models.boosted_trees import TreeSettings, best_round
+from stintlab.models.forecasters import Forecaster, load_forecaster
 from stintlab.models.lap_forecaster import LapForecaster
 from stintlab.models.pit_classifier import PitClassifier
 from stintlab.models.registry import ModelRegistry, new_run
@@ -93,10 +94,15 @@ def pit_learning_curve(
 
 
 def train_lap_forecaster(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    length: int = sequences.SEQUENCE_LAPS,
 ) -> DataFrame:
-    """Train and save the lap-time forecaster; returns its prediction for every sequence."""
-    examples, codes = _race_sequences(race_laps(Tables(spark, data_dir)))
+    """Train and save a forecaster that reads `length` laps; returns every sequence's prediction."""
+    if length < 1:
+        raise ValueError("a forecaster reads at least one earlier lap")
+    examples, codes = _race_sequences(race_laps(Tables(spark, data_dir)), length)
     folder = output_folder(spark, model_dir, "lap_forecaster")
     evaluation = _evaluate_forecaster(_save_forecaster(examples, codes, folder), examples, folder)
     return evaluation.predictions.select(*LAP, "split", "target_s", "naive_s", "predicted_s")
@@ -119,7 +125,7 @@ def evaluate_saved_forecaster(
     laps_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Judge a saved forecaster, without refitting, on every lap with ten before it in its stint.
+    """Judge a saved forecaster, without refitting, on every lap with a full sequence in its stint.
 
     `laps_dir` is any table of training laps with a `split`; by default `split_training_laps`
     writes one. Without `forecaster_dir`, a stint forecaster is first trained on its 'train' set
@@ -137,10 +143,10 @@ def evaluate_saved_forecaster(
         coded = encoding.with_lap_codes(steady.where("stint IS NOT NULL"), codes)
         LapForecaster.fit(sequences.to_sequences(coded, STINT), codes).save(spark, forecaster_dir)
 
-    model = LapForecaster.load(spark, forecaster_dir)
+    model = load_forecaster(spark, forecaster_dir)
     coded = encoding.with_lap_codes(training.scorable_laps(laps), model.codes)
-    evaluation = _evaluate_forecaster(model, sequences.to_sequences(coded, STINT), folder)
-    return evaluation.predictions.selectExpr(
+    examples = sequences.to_sequences(coded, STINT, model.length)
+    return _evaluate_forecaster(model, examples, folder).predictions.selectExpr(
         *LAP, "stint", "split", "target_s AS actual_s", "naive_s", "predicted_s"
     )
 
@@ -246,10 +252,10 @@ def saved_classifier(tables: Tables, folder: str | None) -> PitClassifier:
     return _save_classifier(examples, output_folder(tables.spark, None, "pit_classifier"))
 
 
-def saved_forecaster(tables: Tables, folder: str | None) -> LapForecaster:
+def saved_forecaster(tables: Tables, folder: str | None) -> Forecaster:
     """The forecaster in `folder`. Without a folder, one is trained and saved first."""
     if folder:
-        return LapForecaster.load(tables.spark, folder)
+        return load_forecaster(tables.spark, folder)
     examples, codes = _race_sequences(race_laps(tables))
     return _save_forecaster(examples, codes, output_folder(tables.spark, None, "lap_forecaster"))
 
@@ -287,10 +293,12 @@ def _check_inputs(tables: Tables) -> None:
         tables.require(name, columns)
 
 
-def _race_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _race_sequences(
+    laps: DataFrame, length: int = sequences.SEQUENCE_LAPS
+) -> tuple[DataFrame, DataFrame]:
     """Sequences per car, split in driver order, and the codes that they use."""
-    coded, codes = coded_laps(laps)
-    return sequences.to_sequences(coded), codes
+    coded, codes = coded_laps(laps, length)
+    return sequences.to_sequences(coded, length=length), codes
 
 
 def _stint_sequences(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -330,15 +338,10 @@ def _evaluate_classifier(
     return Evaluation(predictions, figures)
 
 
-def _evaluate_forecaster(model: LapForecaster, examples: DataFrame, folder: str) -> Evaluation:
+def _evaluate_forecaster(model: Forecaster, examples: DataFrame, folder: str) -> Evaluation:
     """The report has one row per split, so its `mse` is also the training and validation loss."""
-    scored = examples.select(
-        *LAP,
-        "stint",
-        "target_s",
-        sequences.newest_time().alias("naive_s"),
-        "split",
-        model.predict(F.col("steps")).alias("predicted_s"),
+    scored = model.transform(examples).select(
+        *LAP, "stint", "target_s", sequences.newest_time().alias("naive_s"), "split", "predicted_s"
     )
     predictions = publish(scored, f"{folder}/predictions")
     errors = metrics.with_errors(predictions.withColumnRenamed("target_s", "actual_s"))
