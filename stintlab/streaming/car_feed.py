@@ -1,16 +1,35 @@
-"""The state function of `ordered_laps`: a car's waiting laps, and the last six that it emitted."""
+"""The state function of `ordered_laps`: each car's waiting laps, and the last six that it emitted.
+
+A call into Python costs far more than a car's laps do, so cars are dealt into shards, and a shard's
+state is one table of laps. Their `sequence_no` is positive once they are emitted.
+"""
 
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
+from stintlab.keys import CAR
+
 EMITTED, TOO_LATE, NO_TIME, MISSED = "emitted", "too_late", "no_time", "missed"
 TREND_LAPS = 6
+# In place of a sequence number. A lap that was set aside stays while a copy of it can still come.
+WAITING, SET_ASIDE = 0, -1
 
-STATE_SCHEMA = "waiting array<array<bigint>>, recent array<array<bigint>>, sequence_no int"
+STATE_SCHEMA = "laps binary"
+ARRIVAL_COLUMNS = {
+    "session_id": "bigint",
+    "driver": "string",
+    "lap_number": "int",
+    "lap_time_ms": "bigint",
+    "event_us": "bigint",
+    "delay_us": "bigint",
+    "published_us": "bigint",
+    "status": "string",
+}
+STORED_COLUMNS = ARRIVAL_COLUMNS | {"sequence_no": "int"}
 FEED_COLUMNS = {
     "session_id": "bigint",
     "driver": "string",
@@ -20,74 +39,92 @@ FEED_COLUMNS = {
     "sequence_no": "int",
     "degradation_rate": "double",
 }
-
-
-class Lap(NamedTuple):
-    """What the state keeps of a lap. Laps sort by event time, then number."""
-
-    event_us: int
-    lap_number: int
-    lap_time_ms: int
-    delay_us: int
-
-
-class Car:
-    """A car's state, in the order of `STATE_SCHEMA`."""
-
-    def __init__(self, waiting: Iterable = (), recent: Iterable = (), sequence_no: int = 0):
-        self.waiting, self.recent = list(map(Lap._make, waiting)), list(map(Lap._make, recent))
-        self.sequence_no = sequence_no
-
-    def emit(self, until_us: float, idle_us: int) -> Iterator[tuple]:
-        """Number the waiting laps up to an event time, and give each its trend."""
-        self.waiting.sort()
-        due = bisect_right(self.waiting, until_us, key=lambda lap: lap.event_us)
-        ready, self.waiting = self.waiting[:due], self.waiting[due:]
-        for lap in ready:
-            if self.recent and lap.event_us - self.recent[-1].event_us > idle_us:
-                self.recent, self.sequence_no = [], 0
-            self.recent, self.sequence_no = [*self.recent, lap][-TREND_LAPS:], self.sequence_no + 1
-            span = [it for it in self.recent if 0 <= lap.lap_number - it.lap_number < TREND_LAPS]
-            trend = (lap.lap_time_ms - span[0].lap_time_ms) / 1000 / len(span)
-            yield lap.lap_number, lap.delay_us / 1e6, EMITTED, self.sequence_no, trend
+LAP_ORDER = ("event_us", "lap_number", "lap_time_ms", "delay_us")
 
 
 def advance(
-    key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, allowed_us: int, idle_us: int
+    arrivals: Iterable[pd.DataFrame], state: GroupState, allowed_us: int, idle_us: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in a car's new laps, and emit those that no lap still to come can precede."""
-    car, rows = Car(*state.get) if state.exists else Car(), []
-    for frame in arrivals:
-        laps = map(Lap, *(frame[name].tolist() for name in Lap._fields))
-        for lap, status in zip(laps, frame["status"]):
-            if status == EMITTED:
-                car.waiting.append(lap)
-            else:
-                delay_s = None if status == NO_TIME else lap.delay_us / 1e6
-                rows.append((lap.lap_number, delay_s, status, None, None))
-
-    complete_us = state.getCurrentWatermarkMs() * 1000 - allowed_us
-    rows += car.emit(complete_us, idle_us)
-    forget_us = car.recent[-1].event_us + idle_us if car.recent else complete_us
-    wake_us = car.waiting[0].event_us if car.waiting else forget_us
-    if wake_us > complete_us:
-        state.update((list(map(list, car.waiting)), list(map(list, car.recent)), car.sequence_no))
-        state.setTimeoutTimestamp(max((wake_us + allowed_us) // 1000, 1))
+    """Take in a shard's new laps once each, and emit those that no lap to come can precede."""
+    columns, frames = list(ARRIVAL_COLUMNS), [_unpack(*state.get)] if state.exists else []
+    frames += [frame[columns].assign(sequence_no=WAITING) for frame in arrivals if len(frame)]
+    laps = pd.concat(frames, ignore_index=True).drop_duplicates(columns)
+    counts = laps.status.to_numpy() == EMITTED
+    aside, watermark_us = laps[~counts], state.getCurrentWatermarkMs() * 1000
+
+    emitted, kept, next_us = emit(laps[counts], watermark_us - allowed_us, idle_us)
+    watched = aside[aside.published_us > watermark_us].assign(sequence_no=SET_ASIDE)
+    if len(kept) or len(watched):
+        state.update((_pack(pd.concat([kept, watched])),))
+        wake_us = min([next_us + allowed_us, *watched.published_us.tolist()])
+        state.setTimeoutTimestamp(max(wake_us // 1000, 1))
     else:
         state.remove()
-    if rows:
-        yield _as_frame((*key, *row) for row in rows)
+    reported = aside[aside.sequence_no == WAITING].drop(columns="sequence_no")
+    yield from (_as_feed(frame) for frame in (reported, emitted) if len(frame))
+
+
+def emit(
+    laps: pd.DataFrame, until_us: float, idle_us: int
+) -> tuple[pd.DataFrame, pd.DataFrame, float]:
+    """Number the waiting laps up to an event time, and give each its trend.
+
+    Returns them, the laps to keep, and the event time at which there is next something to do.
+    """
+    car = laps.groupby(CAR, dropna=False, sort=False).ngroup().to_numpy()
+    waits = laps.sequence_no.to_numpy() == WAITING
+    order = np.lexsort([*(laps[name].to_numpy() for name in reversed(LAP_ORDER)), waits, car])
+    is_early = waits & (laps.event_us.to_numpy() > until_us)
+    order = order[~is_early[order]]
+    done, car, at = laps.take(order), car[order], np.arange(len(order))
+    event, number, time = (done[name].to_numpy() for name in LAP_ORDER[:3])
+
+    restarts = np.ones(len(at), bool)
+    restarts[1:] = (car[1:] != car[:-1]) | (event[1:] - idle_us > event[:-1])
+    start = np.maximum.accumulate(at * restarts)
+    done = done.assign(sequence_no=at - start + np.maximum(done.sequence_no.to_numpy()[start], 1))
+    first_time, spanned = time, 1
+    for back in range(1, TREND_LAPS):
+        earlier = np.maximum(at - back, 0)
+        apart = number.astype(float) - number[earlier]
+        is_in_span = (at - back >= start) & (apart >= 0) & (apart < TREND_LAPS)
+        first_time, spanned = np.where(is_in_span, time[earlier], first_time), spanned + is_in_span
+    emitted = done.assign(degradation_rate=(time - first_time) / 1000 / spanned)[waits[order]]
+
+    last = np.searchsorted(car, car, "right") - 1
+    is_active = event[last] > until_us - idle_us
+    is_recent = is_active & (last - at < TREND_LAPS) & (start == start[last])
+    due = [(laps.event_us.to_numpy()[is_early], 0), (event[last[is_active]], idle_us)]
+    next_us = min((int(times.min()) + after for times, after in due if len(times)), default=np.inf)
+    return emitted, pd.concat([done[is_recent], laps[is_early]]), next_us
+
+
+def stored_laps(states: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The laps of stored states, a shard at a time."""
+    for frame in states:
+        yield from map(_unpack, frame.laps)
 
 
 def drain(states: Iterable[pd.DataFrame], idle_us: int) -> Iterator[pd.DataFrame]:
-    """Emit all waiting laps of stored states, each given after its session and driver."""
-    for frame in states:
-        yield _as_frame(
-            (session_id, driver, *row)
-            for session_id, driver, *stored in frame.itertuples(index=False)
-            for row in Car(*stored).emit(float("inf"), idle_us)
-        )
+    """Emit all waiting laps of stored states."""
+    for laps in stored_laps(states):
+        yield _as_feed(emit(laps, np.inf, idle_us)[0])
+
+
+def _pack(laps: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(laps, None, False, nthreads=1), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(packed).read_pandas(use_threads=False)
 
 
-def _as_frame(rows: Iterable[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=list(FEED_COLUMNS), dtype=object)
+def _as_feed(laps: pd.DataFrame) -> pd.DataFrame:
+    delay_s = np.where(laps.status.to_numpy() == NO_TIME, np.nan, laps.delay_us.to_numpy() / 1e6)
+    # Spark may pad the frame with nulls, which must not turn the ids into floats.
+    feed = laps.assign(delay_s=delay_s, session_id=laps.session_id.astype("Int64"))
+    return feed.reindex(columns=list(FEED_COLUMNS))

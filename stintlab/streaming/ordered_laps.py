@@ -26,8 +26,11 @@ cloudpickle.register_pickle_by_value(car_feed)
 ALLOWED_DELAY_S, IDLE_S = 600.0, 3600.0
 # Publications may overtake each other by this much on their way into the stream.
 DISORDER = "10 seconds"
+# The cars' state is dealt into so many tables. A stream can be resumed only with the same number.
+SHARDS = 1024
 
 FEED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEED_COLUMNS.items())
+_STORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in car_feed.STORED_COLUMNS.items())
 
 
 class OrderedLaps:
@@ -53,12 +56,16 @@ class OrderedLaps:
         """Follow the stream with a batch `every` so often, or only until it is drained."""
         limits = self._allowed_us, self._idle_us
 
-        def advance(key, arrivals, state):
-            return car_feed.advance(key, arrivals, state, *limits)
+        def advance(_shard, arrivals, state):
+            return car_feed.advance(arrivals, state, *limits)
 
-        once = self._timed(laps).withWatermark("published", DISORDER).distinct()
-        by_car = once.fillna(0, ["event_us", "delay_us"]).groupBy(*CAR)
-        feed = by_car.applyInPandasWithState(
+        dealt = self._timed(laps).fillna(0, ["event_us", "delay_us"]).selectExpr(
+            "*",
+            f"coalesce(unix_micros(published), {2**63 - 1}) AS published_us",
+            f"pmod(xxhash64({', '.join(CAR)}), {SHARDS}) AS shard",
+        )
+        by_shard = dealt.withWatermark("published", DISORDER).groupBy("shard")
+        feed = by_shard.applyInPandasWithState(
             advance,
             FEED_SCHEMA,
             car_feed.STATE_SCHEMA,
@@ -83,7 +90,7 @@ class OrderedLaps:
         if batch is None:
             return
         drain = partial(car_feed.drain, idle_us=self._idle_us)
-        waiting = self.cars().where("size(waiting) > 0").mapInPandas(drain, FEED_SCHEMA)
+        waiting = self._shards().mapInPandas(drain, FEED_SCHEMA)
         seen = self._read(f"{self._folder}/feed").union(waiting)
         missed = self._timed(laps).join(seen, LAP, "anti").distinct()
         missed = missed.selectExpr(*LAP, "delay_us / 1e6 AS delay_s", f"'{MISSED}' AS status")
@@ -99,8 +106,21 @@ class OrderedLaps:
 
     def cars(self) -> DataFrame:
         """The stream's state: each remembered car with its `waiting` and its `recent` laps."""
+        number, lap = F.col("sequence_no"), F.array(*car_feed.LAP_ORDER)
+
+        def listed(condition: Column) -> Column:
+            return F.sort_array(F.collect_list(F.when(condition, lap)))
+
+        laps = self._shards().mapInPandas(car_feed.stored_laps, _STORED_SCHEMA)
+        return laps.where(number != car_feed.SET_ASIDE).groupBy(*CAR).agg(
+            listed(number == car_feed.WAITING).alias("waiting"),
+            listed(number != car_feed.WAITING).alias("recent"),
+            F.max(number).alias("sequence_no"),
+        )
+
+    def _shards(self) -> DataFrame:
         stored = self._spark.read.format("statestore").load(self._checkpoint)
-        return stored.select("key.*", "value.groupState.*")
+        return stored.select("value.groupState.*")
 
     def _timed(self, laps: DataFrame) -> DataFrame:
         event = F.try_add("start_us", F.try_multiply("clock_ms", F.lit(1000)))
