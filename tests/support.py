@@ -69,6 +69,21 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name)
 
 
+@contextmanager
+def most_tasks(spark, limit: int):
+    """Assert that a block runs Spark jobs, and no stage of more than so many tasks."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= limit
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
