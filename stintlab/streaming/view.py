@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,18 +59,20 @@ class LiveView(ABC):
         """Follow the streams with a batch `every` so often, or only until they are drained."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A view that aggregates in Spark's state writes its batch straight out, and needs no cache.
-        update = self._update_from_cache if self.output_mode == "append" else self.update
         with configured(self.spark, STATE_SETTINGS):
-            return writer.trigger(**trigger(every)).foreachBatch(update).start()
+            return writer.trigger(**trigger(every)).foreachBatch(self._apply).start()
 
     def follow(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """`start`, wait until the query ends, and return the table."""
         self.start(*streams, every=every).awaitTermination()
         return self.read()
 
-    def _update_from_cache(self, batch: DataFrame, version: int) -> None:
-        with cached(batch):
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        # A view that aggregates in Spark's state writes its batch straight out, and needs no cache.
+        held = cached(batch) if self.output_mode == "append" else nullcontext()
+        # A stream with state turns adaptive execution off, and with it rebalancing, so each task
+        # would write a file into each bucket. The stream's own plan is already fixed here.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), held:
             self.update(batch, version)
 
 
