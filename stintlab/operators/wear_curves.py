@@ -1,11 +1,14 @@
 """Tire wear on long runs without the laps in traffic, and the shape of curve that describes it.
 
 Every fit is a closed form over Spark's regression aggregates. All of them group within a tire set,
-so the laps are shuffled once for all forms and all runs.
+so the laps are shuffled once for all forms and all runs. Only the exponential's rate is searched
+for, within each run's own row.
 """
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,14 +153,17 @@ def _polynomials(points: DataFrame) -> DataFrame:
 
 
 def _exponentials(points: DataFrame) -> DataFrame:
-    """The `exponential` curve of the best rate, the lowest among equals; a line fit per rate."""
+    """The `exponential` curve of the best rate, which is a line in that rate's growth."""
     rate, first, last = F.col("rate"), F.col("first_x"), F.col("last_x")
 
     def growth(x: Column) -> Column:
         """Scaled to 1 at its largest fitted value, so that no run is too long for it."""
         return F.exp(rate * (x - F.when(rate > 0, last).otherwise(first)))
 
-    tried = points.where("y IS NOT NULL").withColumn("rate", F.explode(F.lit(GROWTH_RATES)))
+    laps = F.collect_list(F.struct("stint_lap", "y")).alias("laps")
+    listed = points.where("y IS NOT NULL").groupBy(*RUN, first, last).agg(laps)
+    best = _best_rate(*(F.col(f"laps.{name}").cast("array<double>") for name in ("stint_lap", "y")))
+    rated = listed.withColumn("rate", best).select(*RUN, first, last, rate, F.inline("laps"))
     slope = F.regr_slope("y", "growth")
     curve = F.struct(
         rate.alias("c"),
@@ -166,12 +172,35 @@ def _exponentials(points: DataFrame) -> DataFrame:
         F.regr_r2("y", "growth").alias("r2"),
         seconds(F.try_divide(slope * (growth(last) - growth(first)), last - first)).alias("wear_s"),
     )
-    grown = tried.withColumn("growth", growth(F.col("stint_lap")))
-    by_rate = grown.groupBy(*RUN, first, last, rate)
-    best_r2 = F.max("curve.r2").over(Window.partitionBy(*RUN))
-    rated = by_rate.agg(curve.alias("curve")).withColumn("best_r2", best_r2)
-    best = rated.where(F.col("curve.r2") >= F.col("best_r2") - TOLERANCE)
-    return best.groupBy(*RUN).agg(F.min("curve").alias("exponential"))
+    grown = rated.withColumn("growth", growth(F.col("stint_lap")))
+    fits = grown.groupBy(*RUN, first, last, rate).agg(curve.alias("exponential"))
+    return fits.select(*RUN, "exponential")
+
+
+def _best_rate(xs: Column, ys: Column) -> Column:
+    """Which of the `GROWTH_RATES` gives a run's points the highest R², the lowest among equals."""
+
+    @F.pandas_udf("double")
+    def search(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        sizes = xs.map(len).to_numpy()
+        starts, x, y = sizes.cumsum() - sizes, np.concatenate(list(xs)), np.concatenate(list(ys))
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, starts)
+
+        def centred(values: np.ndarray) -> np.ndarray:
+            return values - (total(values) / sizes).repeat(sizes)
+
+        first, last = (end.reduceat(x, starts).repeat(sizes) for end in (np.minimum, np.maximum))
+        y, r2 = centred(y), np.zeros((len(GROWTH_RATES), len(sizes)))
+        yy = total(y * y)
+        for rate, own in zip(GROWTH_RATES, r2):
+            growth = centred(np.exp(rate * (x - (last if rate > 0 else first))))
+            spread = total(growth * growth) * yy
+            np.divide(total(growth * y) ** 2, spread, out=own, where=spread > 0)
+        return pd.Series(np.take(GROWTH_RATES, (r2 >= r2.max(0) - TOLERANCE).argmax(0)))
+
+    return search(xs, ys)
 
 
 def _share(r2: Column) -> Column:

@@ -5,9 +5,11 @@ import random
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
+from stintlab.operators.runs import RUN
 from stintlab.operators.traffic import with_gap_ahead
-from stintlab.operators.wear_curves import GROWTH_RATES
+from stintlab.operators.wear_curves import GROWTH_RATES, _exponentials
 from stintlab.plans.runs import select_wear_curves
 from stintlab.plans.runs_sql import LONG_RUN_LAPS_SQL
 from tests.support import deliver, frame, lap, run_sql, session
@@ -90,3 +92,15 @@ def test_gaps_equal_a_search_of_all_pairs(spark):
         gaps = [clock - at for s, other, _, at in timed if s == own_session and other != driver]
         expected[number] = min((gap for gap in gaps if 0 <= gap <= 1500), default=None)
     assert found == expected and set(found.values()) == {None, 0, 500, 1000, 1500}
+
+
+def test_the_best_rate_is_found_without_a_copy_of_each_lap_per_rate(spark):
+    points = spark.range(20).selectExpr(
+        *(f"id div 10 AS {name}" for name in RUN),
+        *("id % 10 AS stint_lap", "0 AS first_x", "9 AS last_x"),
+        "90000 + 500 * exp(if(id < 10, 0.37D, -0.2D) * stint_lap) AS y",
+    )
+    fits = _exponentials(points)
+    assert "explode" not in fits._jdf.queryExecution().optimizedPlan().toString()
+    curves = np.array(sorted(row.exponential[:4] for row in fits.collect()))
+    assert curves == pytest.approx(np.array([[-0.2, 0.5, 90, 1], [0.37, 0.5, 90, 1]]))
