@@ -108,7 +108,7 @@ def stored_laps(states: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def drain(states: Iterable[pd.DataFrame], idle_us: int) -> Iterator[pd.DataFrame]:
     """Emit all waiting laps of stored states."""
     for laps in stored_laps(states):
-        yield _as_feed(emit(laps, np.inf, idle_us)[0])
+        yield _as_feed(emit(laps[laps.sequence_no != SET_ASIDE], np.inf, idle_us)[0])
 
 
 def _pack(laps: pd.DataFrame) -> bytes:
