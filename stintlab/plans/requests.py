@@ -126,5 +126,6 @@ def gather_undercut_evidence(tables: Tables) -> DataFrame:
 def gather_pit_evidence(tables: Tables) -> DataFrame:
     """The valid pit requests with all their evidence."""
     valid = requests.only_valid(tables.read("pit_requests"), requests.PIT_RULES)
-    laps = racing_laps(narrowed_to(tables.read("laps"), valid, SESSION), *inputs.TIRE)
+    delivered = tables.by_car(narrowed_to(tables.read("laps"), valid, SESSION))
+    laps = racing_laps(delivered, *inputs.TIRE)
     return requests.with_pit_evidence(valid, laps, find_pit_windows(stint_wear(laps)))

@@ -6,8 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stintlab.functions.laps import is_racing_lap
-from stintlab.keys import LAP
+from stintlab.keys import CAR, LAP
 from stintlab.sources.schemas import SCHEMAS
+from stintlab.sources.workspace import stored_bytes
+
+# This much of a table's files takes well under 200 MB in a task that hashes and sorts its rows.
+TASK_FILE_BYTES = 4 * 2**20
 
 
 def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> None:
@@ -54,6 +58,14 @@ class Tables:
         # The file source takes a folder or a pattern; a pattern also matches a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
+    def by_car(self, laps: DataFrame) -> DataFrame:
+        """Deal rows of the table of laps by car, to as many tasks as keep each one's share small.
+
+        Dropping copies and all grouping within a car then need no further shuffle.
+        """
+        tasks = stored_bytes(self.spark, f"{self.folder}/laps.parquet") // TASK_FILE_BYTES
+        return laps.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), *CAR)
+
     def laps(self, *columns: str) -> DataFrame:
         """See `distinct_laps`."""
         return distinct_laps(self.read("laps"), *columns)

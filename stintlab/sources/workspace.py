@@ -169,6 +169,13 @@ def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) ->
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match a glob pattern."""
+    file_system, path = _hadoop_path(spark, pattern)
+    found = file_system.globStatus(path) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
