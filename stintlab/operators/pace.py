@@ -1,7 +1,8 @@
 """A car's pace from lap to lap.
 
 The operators take distinct racing laps. They work on the rows that are there, so a dropped lap
-is skipped over.
+is skipped over. Where laps are already dealt out by columns that keep each car whole, naming those
+as `within` saves a shuffle.
 """
 
 from collections.abc import Sequence
@@ -20,14 +21,15 @@ TREND_LAPS = 5
 CLIFF_MS = 500
 
 
-def with_pace_features(laps: DataFrame) -> DataFrame:
+def with_pace_features(laps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `lap_time_s`, `rolling_avg_s`, `baseline_s`, `delta_s` and `degradation_s`.
 
     The rolling mean runs across stints. The baseline is the stint's fifth lap, or its first in
     a shorter stint; a lap without a stint has none.
     """
     time, in_stint = F.col("lap_time_ms"), F.col("stint").isNotNull()
-    recent, stint = in_lap_order(CAR).rowsBetween(1 - ROLLING_LAPS, 0), in_lap_order(STINT)
+    recent = in_lap_order([*CAR, *within]).rowsBetween(1 - ROLLING_LAPS, 0)
+    stint = in_lap_order([*STINT, *within])
     baseline = F.coalesce(
         F.nth_value(time, BASELINE_LAP).over(whole(stint)), F.first(time).over(whole(stint))
     )
@@ -43,9 +45,9 @@ def with_pace_features(laps: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_trend() -> Column:
+def snapshot_trend(within: Sequence[str] = ()) -> Column:
     """The trend of this lap and up to four before it."""
-    return _row_trend(newest=0, needs=2)
+    return _row_trend(newest=0, needs=2, within=within)
 
 
 def training_trend() -> Column:
@@ -58,16 +60,16 @@ def request_trend() -> Column:
     return _row_trend(newest=1, needs=TREND_LAPS)
 
 
-def live_trend() -> Column:
+def live_trend(within: Sequence[str] = ()) -> Column:
     """The trend of the laps numbered from five before this one up to it."""
-    frame = in_lap_order(CAR).rangeBetween(-TREND_LAPS, 0)
+    frame = in_lap_order([*CAR, *within]).rangeBetween(-TREND_LAPS, 0)
     lost = F.col("lap_time_ms") - F.first("lap_time_ms").over(frame)
     return seconds(lost) / F.count("*").over(frame)
 
 
-def _row_trend(newest: int, needs: int) -> Column:
+def _row_trend(newest: int, needs: int, within: Sequence[str] = ()) -> Column:
     """Last minus first time over the number of laps (not intervals); 0 with too few laps."""
-    car = in_lap_order(CAR)
+    car = in_lap_order([*CAR, *within])
     oldest = newest + TREND_LAPS - 1
     start = F.coalesce(F.lag("lap_time_ms", oldest).over(car), F.first("lap_time_ms").over(car))
     laps = F.least(F.row_number().over(car) - newest, F.lit(TREND_LAPS))
@@ -75,9 +77,9 @@ def _row_trend(newest: int, needs: int) -> Column:
     return F.when(laps >= needs, seconds(lost) / laps).otherwise(0.0)
 
 
-def is_latest_lap() -> Column:
+def is_latest_lap(within: Sequence[str] = ()) -> Column:
     """Whether the car has no higher lap than this one."""
-    return F.lead("lap_number").over(in_lap_order(CAR)).isNull()
+    return F.lead("lap_number").over(in_lap_order([*CAR, *within])).isNull()
 
 
 def with_tire_outlook(laps: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintlab.functions.laps import session_key
-from stintlab.keys import SESSION
+from stintlab.functions.laps import is_racing_lap, session_key
+from stintlab.keys import LAP, SESSION
 from stintlab.operators.pace import with_pace_features
 from stintlab.operators.skew import join_sessions
 from stintlab.operators.stints import find_pit_windows, stint_wear
 from stintlab.operators.weather import TEMPERATURES, with_nearest_weather
-from stintlab.sources.tables import racing_laps
-from stintlab.sources.versioned import CatalogedStore
+from stintlab.sources.tables import distinct_laps
+from stintlab.sources.versioned import SHARD, CatalogedStore, by_shard
 
 CATALOG_SCHEMA = """
     session_id bigint, session_key string, season int, event_name string, session_name string,
@@ -53,17 +53,21 @@ class SessionStore(CatalogedStore):
         """Replace all that is stored for `sessions`, and drop those in `delete`, in one commit.
 
         Takes laps as delivered. Each table is derived from the one just written, so the raw laps
-        are read once. With nothing to do, nothing is written.
+        are counted, and then read once. With nothing to do, nothing is written.
         """
         if sessions.isEmpty() and (delete is None or delete.isEmpty()):
             return
         version = self.catalog.next_version()
         chosen = sessions.select(*SESSION)
-        own_laps = racing_laps(
-            join_sessions(laps, chosen, "semi"), "clock_ms", "stint", "compound", "tire_age"
+        delivered = join_sessions(laps, chosen, "semi")
+        own_laps = delivered.where(is_racing_lap()).select(
+            *LAP, "lap_time_ms", "clock_ms", "stint", "compound", "tire_age"
         )
         with_weather = with_nearest_weather(own_laps, weather.join(chosen, SESSION, "semi"))
-        processed = self.parts["laps"].write(with_pace_features(with_weather), version)
+        # One shuffle serves for dropping copies, for the pace of each car, and for writing.
+        dealt = by_shard(with_weather, counted=delivered)
+        once = distinct_laps(dealt, *dealt.drop(*LAP).columns)
+        processed = self.parts["laps"].write(with_pace_features(once, SHARD), version)
         stints = self.parts["stints"].write(stint_wear(processed, TEMPERATURES), version)
         windows = self.parts["windows"].write(find_pit_windows(stints), version)
 

@@ -6,18 +6,24 @@ buckets in place would lose their only copy if the job stopped halfway. A change
 its own buckets, so its cost does not grow with the changes before it. A table has one writer.
 """
 
+import math
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stintlab.keys import CAR
 from stintlab.operators.skew import salted_join
 from stintlab.sources.workspace import OwnFolders, matching_paths, small_table
 
 SESSIONS_PER_BUCKET = 128
+# Rows with this column are laid out for writing already; see `by_shard`.
+SHARD = ["shard"]
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 50_000, 300_000
 
 _LIST_SCHEMA = "bucket bigint, folder string"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -34,6 +40,27 @@ def buckets_in(rows: DataFrame) -> set[int]:
     return set(rows.select(bucket_of(rows)).dropna().distinct().toArrow()["bucket"].to_pylist())
 
 
+def by_shard(laps: DataFrame, counted: DataFrame) -> DataFrame:
+    """Deal whole cars, bucket by bucket, to tasks of about equal size, and add that `shard`.
+
+    Grouping by shard and car then needs no further shuffle, and neither does storing the result.
+    `counted` has about as many rows per bucket as `laps`, in a form that is cheaper to count.
+    """
+    sizes = dict(sorted(counted.groupBy(bucket_of(counted)).count().dropna().collect()))
+    spark, total = laps.sparkSession, max(sum(sizes.values()), 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // MIN_SHARD_ROWS)
+    tasks = max(math.ceil(total / MAX_SHARD_ROWS), busy_cores)
+    records = (
+        {"_bucket": bucket, "_rows": rows, "_before": so_far - rows}
+        for (bucket, rows), so_far in zip(sizes.items(), accumulate(sizes.values()))
+    )
+    places = small_table(spark, records, "_bucket bigint, _rows bigint, _before bigint")
+    place = f"coalesce(_before + pmod(xxhash64({', '.join(CAR)}), _rows), 0)"
+    placed = laps.join(F.broadcast(places), bucket_of(laps) == F.col("_bucket"), "left")
+    sharded = placed.selectExpr(*laps.columns, f"int({place} * {tasks} div {total}) AS shard")
+    return sharded.repartitionById(tasks, *SHARD)
+
+
 class VersionedFolder:
     """Numbered batches of rows with one schema."""
 
@@ -48,7 +75,7 @@ class VersionedFolder:
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Write one version, replacing an earlier attempt at it, and return it as stored."""
         folder = f"{self.path}/version={version}"
-        _write_buckets(rows.select(*self.columns), folder)
+        _write_buckets(_to_store(rows, *self.columns), folder)
         return self.spark.read.schema(self.schema).parquet(folder).select(*self.columns)
 
     def read(self, places: Iterable[tuple[int, int]] | None = None) -> DataFrame:
@@ -88,14 +115,16 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Store `rows` and drop the other keys in `delete`; returns the rows that were stored."""
-        changes = rows.select(*self.columns, F.lit(False).alias("is_deleted"))
+        changes = _to_store(rows, *self.columns, F.lit(False).alias("is_deleted"))
         if delete is not None:
             gone = delete.select(*self.key, F.lit(True).alias("is_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+            changes = changes.drop(*SHARD).unionByName(gone, allowMissingColumns=True)
         return self._commit(version, changes)
 
     def replace(self, version: int, current: DataFrame, wanted: DataFrame) -> DataFrame:
         """Turn a `current` part of the table into `wanted`; returns the new and changed rows."""
+        if not version:
+            return self.upsert(version, wanted)
         values = F.struct(*(name for name in self.columns if name not in self.key))
         both = wanted.select(*self.key, values.alias("new")).join(
             current.select(*self.key, values.alias("old")), self.key, "full"
@@ -141,7 +170,7 @@ class KeyedTable:
         return dict(_open(self._spark, listed, _LIST_SCHEMA).collect()) if before else {}
 
     def _write(self, rows: DataFrame, name: str) -> dict[int, str]:
-        _write_buckets(rows.select(*self.columns, "is_deleted"), f"{self._path}/{name}")
+        _write_buckets(_to_store(rows, *self.columns, "is_deleted"), f"{self._path}/{name}")
         return self._buckets_under(name)
 
     def _buckets_under(self, name: str) -> dict[int, str]:
@@ -201,9 +230,15 @@ def _complete_versions(spark: SparkSession, path: str, last_written: str = "") -
     return [int(re.findall(r"version=(\d+)", marker)[-1]) for marker in markers]
 
 
+def _to_store(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    return rows.select(*columns, *(name for name in SHARD if name in rows.columns))
+
+
 def _write_buckets(rows: DataFrame, folder: str) -> None:
-    # Rebalancing keeps a small bucket in one file and splits a large one.
-    laid_out = rows.select("*", bucket_of(rows)).hint("rebalance", "bucket")
+    laid_out = rows.drop(*SHARD).select("*", bucket_of(rows))
+    if set(SHARD).isdisjoint(rows.columns):
+        # Rebalancing keeps a small bucket in one file and splits a large one.
+        laid_out = laid_out.hint("rebalance", "bucket")
     writer = laid_out.sortWithinPartitions("bucket", *rows.columns[:2]).write
     writer.options(**_MARK_SUCCESS).parquet(folder, "overwrite", partitionBy="bucket")
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +84,18 @@ def most_tasks(spark, limit: int):
     assert max(stage.numTasks for stage in stages if stage) <= limit
 
 
+def record_writes(monkeypatch) -> dict[str, str]:
+    """From now on, the optimized plan of every Parquet write by its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *more, **options):
+        plans[path] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        write(writer, path, *more, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
