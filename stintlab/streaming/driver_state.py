@@ -8,7 +8,7 @@ from stintlab.keys import CAR, FIELD, LAP
 from stintlab.operators import pace
 from stintlab.operators.standings import with_positions
 from stintlab.operators.weather import TEMPERATURES, with_nearest_weather
-from stintlab.sources.versioned import KeyedTable
+from stintlab.sources.versioned import SHARD, KeyedTable, by_shard
 from stintlab.streaming.view import LiveView, Touched
 
 _CAR_SCHEMA = """
@@ -38,13 +38,14 @@ class DriverState(LiveView):
         return racing.select(*LAP, "clock_ms", "lap_time_ms", "compound", "tire_age")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        touched = Touched(batch)
+        touched = Touched(batch, is_first=not version)
 
         stored = touched.read(self._by_car, version, CAR)
-        laps = batch.unionByName(stored.select(*batch.columns)).distinct()
+        laps = batch.unionByName(stored.select(*batch.columns))
         weather = touched.rows(self._weather, spread_by="clock_ms")
-        cars = with_nearest_weather(laps, weather, TEMPERATURES).withColumns(
-            {"degradation_rate": pace.live_trend(), "is_latest": pace.is_latest_lap()}
+        dealt = by_shard(with_nearest_weather(laps, weather, TEMPERATURES), counted=laps)
+        cars = dealt.distinct().withColumns(
+            {"degradation_rate": pace.live_trend(SHARD), "is_latest": pace.is_latest_lap(SHARD)}
         )
         self._by_car.replace(version, stored, cars)
 
