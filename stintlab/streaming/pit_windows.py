@@ -38,7 +38,7 @@ class PitWindows(LiveView):
 
     def update(self, batch: DataFrame, version: int) -> None:
         measured = stint_wear(batch.select(*STINT, F.inline("laps")))
-        touched = Touched(self._stints.upsert(version, measured))
+        touched = Touched(self._stints.upsert(version, measured), is_first=not version)
         stored = touched.read(self._windows, version, spread_by="compound")
         windows = find_pit_windows(touched.read(self._stints, version + 1))
         self._windows.replace(version, stored, windows)
