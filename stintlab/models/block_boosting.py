@@ -3,23 +3,26 @@
 MLlib keeps several objects per row, and makes new ones for every level of every tree. Here the rows
 are binned once into column blocks. Each level is one job that sums histograms over all blocks, for
 the smaller child of each split only, since its sibling has the rest. Loss, split rule and settings
-are MLlib's, and the result is its model; only the random draws are others.
+are MLlib's, and the result is its model; only the random draws are others. Many fits on one table,
+as in a search, share its blocks and their jobs.
 """
 
 import json
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.models import tree_blocks
@@ -34,6 +37,8 @@ MIN_ROWS = 1_000_000
 EDGE_SAMPLE_ROWS = 20_000
 # The blocks are stored after so many trees, which bounds their lineage and what a loss costs.
 TREES_PER_TABLE = 25
+# A task of full size serves so many fits at once. With more fits, tasks get fewer rows.
+FITS_PER_TASK = 4
 
 _MODELS = {GBTClassifier: GBTClassificationModel, GBTRegressor: GBTRegressionModel}
 _TREES_SCHEMA = "treeID int, metadata string, weights double"
@@ -68,132 +73,208 @@ class _Node:
     feature: int = -1
     left_bins: Sequence[int] = ()
     gain: float = -1.0
+    squares: float = 0.0
 
     @property
     def value(self) -> float:
         return self.sums[2] / self.sums[1] if self.sums[1] else 0.0
 
 
+class Fit(NamedTuple):
+    """A supported learner, and the parts of a table that it learns from.
+
+    As in MLlib, it ends with the first tree that fails to lower the loss on the parts that it is
+    `validated_by`, by the learner's `validationTol`, and that tree is dropped.
+    """
+
+    learner: GBTClassifier | GBTRegressor
+    learns_from: Sequence[int] = (0,)
+    validated_by: Sequence[int] = ()
+
+
 class BlockBoosting(Estimator):
     """Fits a supported `learner` on a table of about so many `rows`."""
 
     def __init__(self, learner: GBTClassifier | GBTRegressor, rows: int):
         super().__init__()
         self.learner, self.rows = learner, rows
-        self._classifies = isinstance(learner, GBTClassifier)
 
     def _fit(self, dataset: DataFrame) -> BoostedModel:
-        learner = self.learner
-        label = "tinyint(2 * label - 1)" if self._classifies else "double(label)"
-        weight = F.col(learner.getWeightCol()) if learner.isSet("weightCol") else F.lit(1)
-        examples = dataset.select(
-            vector_to_array("features").alias("features"),
-            F.expr(label).alias("label"),
-            weight.cast("double").alias("weight"),
-        )
-        share = min(1.0, EDGE_SAMPLE_ROWS / self.rows)
-        sample = examples.select("features").sample(share, learner.getSeed()).toArrow()
-        values = np.stack(sample["features"].to_numpy())
-        edges = [_edges(column, learner.getMaxBins()) for column in values.T]
-        categories = _categories(dataset)
-        for feature, count in categories.items():
-            if count > learner.getMaxBins():
-                raise ValueError(f"feature {feature} has more categories than there are bins")
-            edges[feature] = np.arange(count - 1) + 0.5
-
-        packed = examples.mapInArrow(partial(tree_blocks.pack, edges=edges), "block binary")
-        trees = list(self._boost(packed, categories))
-        return self._as_model(dataset.sparkSession, trees, edges, categories)
-
-    def _boost(self, packed: DataFrame, categories: dict[int, int]) -> Iterator[list[_Node]]:
-        cores = packed.sparkSession.sparkContext.defaultParallelism
-        tasks = cores * math.ceil(self.rows / MAX_TASK_ROWS / cores)
+        [ensemble] = fit_together(dataset, self.rows, [Fit(self.learner)], F.lit(0))
+        return ensemble.as_model(dataset.sparkSession)
+
+
+def fit_together(
+    dataset: DataFrame, rows: int, fits: Sequence[Fit], part: Column
+) -> list["Ensemble"]:
+    """Grow all `fits` in the same passes over about so many `rows`, each in a `part` from 0.
+
+    The learners must agree in their kind, their weight column and their number of bins.
+    """
+    learner = fits[0].learner
+    label = "tinyint(2 * label - 1)" if isinstance(learner, GBTClassifier) else "double(label)"
+    weight = F.col(learner.getWeightCol()) if learner.isSet("weightCol") else F.lit(1)
+    features = vector_to_array("features").alias("features")
+    drawn = dataset.select(features).sample(min(1.0, EDGE_SAMPLE_ROWS / rows), learner.getSeed())
+    values = np.stack(drawn.toArrow()["features"].to_numpy())
+    edges = [_edges(column, learner.getMaxBins()) for column in values.T]
+    categories = _categories(dataset)
+    for feature, known in categories.items():
+        if known > learner.getMaxBins():
+            raise ValueError(f"feature {feature} has more categories than there are bins")
+        edges[feature] = np.arange(known - 1) + 0.5
+
+    examples = dataset.select(
+        features,
+        F.expr(label).alias("label"),
+        weight.cast("double").alias("weight"),
+        part.alias("part"),
+    )
+    ensembles = [Ensemble(fit, edges, categories) for fit in fits]
+    packed = examples.mapInArrow(partial(tree_blocks.pack, edges=edges), "block binary")
+    _boost(packed, rows, dict(enumerate(ensembles)))
+    return ensembles
+
+
+def _boost(packed: DataFrame, rows: int, growing: dict[int, "Ensemble"]) -> None:
+    def step(apply: Callable, of: Callable) -> Callable:
+        return partial(apply, steps={fit: own for fit, it in growing.items() if (own := of(it))})
+
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    stored, held, blocks = materialize(packed), [], None
+    try:
+        for number in count():
+            if number % TREES_PER_TABLE == 0:
+                if number:
+                    packed = blocks.map(lambda it: [pickle.dumps(it)]).toDF(packed.schema)
+                    outdated, stored = stored, materialize(packed)
+                    release(outdated)
+                load = rows * math.ceil(len(growing) / FITS_PER_TASK)
+                tasks = cores * math.ceil(load / MAX_TASK_ROWS / cores)
+                blocks = stored.repartition(tasks).rdd.map(lambda row: pickle.loads(row.block))
+            blocks = blocks.map(step(tree_blocks.advance, Ensemble.begin_tree))
+            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            while any(ensemble.wanted for ensemble in growing.values()):
+                measured = blocks.map(step(tree_blocks.per_fit, Ensemble.ask))
+                for fit, answer in measured.reduce(tree_blocks.add).items():
+                    growing[fit].take(*answer)
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            growing = {fit: it for fit, it in growing.items() if not it.is_finished}
+            if not growing:
+                return
+            blocks = blocks.map(step(tree_blocks.advance, Ensemble.end_tree))
+    finally:
+        for blocks in held:
+            blocks.unpersist()
+        release(stored)
+
+
+class Ensemble:
+    """One fit's `trees`. The next one grows level by level, for as long as nodes are `wanted`."""
+
+    def __init__(self, fit: Fit, edges: list[np.ndarray], categories: dict[int, int]):
+        self.learner, self._fit, self._edges, self._categories = fit.learner, fit, edges, categories
+        self._is_category = np.isin(np.arange(len(edges)), list(categories))
+        self._classifies = isinstance(fit.learner, GBTClassifier)
+        self.trees, self.wanted, self.is_finished, self._lowest_loss = [], [], False, math.inf
+
+    def begin_tree(self) -> Callable:
+        """Start a tree; gives the step that draws a block's rows for it."""
+        seed = self.learner.getSeed() % 2**64, len(self.trees)
+        self._nodes, self._families, self.wanted = [], [], [0]
+        self._draw = np.random.default_rng(seed).spawn(1)[0]
         share = self.learner.getSubsamplingRate()
-        stored, held, blocks = materialize(packed), [], None
-        try:
-            for number in range(self.learner.getMaxIter()):
-                if number % TREES_PER_TABLE == 0:
-                    if number:
-                        packed = blocks.map(lambda it: [pickle.dumps(it)]).toDF(packed.schema)
-                        outdated, stored = stored, materialize(packed)
-                        release(outdated)
-                    blocks = stored.repartition(tasks).rdd.map(lambda row: pickle.loads(row.block))
-                seed = self.learner.getSeed() % 2**64, number
-                blocks = blocks.map(partial(tree_blocks.with_sample, share=share, seed=seed))
-                held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-                measure = partial(self._measure, blocks, self._residual(number))
-                nodes = self._grow(measure, categories, np.random.default_rng(seed).spawn(1)[0])
-                if len(held) > 1:
-                    held.pop(0).unpersist()
-                values = self._tree_weight(number) * np.array([node.value for node in nodes])
-                grown = partial(tree_blocks.with_tree, routes=self._routes(nodes), values=values)
-                blocks = blocks.map(grown)
-                yield nodes
-        finally:
-            for blocks in held:
-                blocks.unpersist()
-            release(stored)
+        return partial(tree_blocks.with_sample, parts=self._fit.learns_from, share=share, seed=seed)
 
-    def _residual(self, number: int) -> tree_blocks.Residual:
+    def ask(self) -> Callable | None:
+        """What to measure in each block for the next level, if there is one."""
+        if not self.wanted:
+            return None
+        asked = {"routes": self._routes(), "nodes": self.wanted, "residual": self._residual()}
+        return partial(tree_blocks.measure, width=self.learner.getMaxBins(), **asked)
+
+    def take(self, review: np.ndarray, measured: np.ndarray) -> None:
+        """Split a level's nodes by the blocks' totals, once the last tree has been judged."""
+        level = {}
+        if not self._nodes:
+            if self.trees and self._ends_with(*review):
+                self.wanted, self.is_finished = [], True
+                return
+            self._nodes, level = [_Node(measured[0, 0].sum(1))], {0: measured[0]}
+        for (smaller, larger, both), own in zip(self._families, measured):
+            rest = both - own
+            # A bin without rows must keep no rounding errors.
+            level |= {smaller: own, larger: rest * (rest[:, :1] > 0)}
+
+        nodes, self._families = self._nodes, []
+        tried = math.ceil(float(self.learner.getFeatureSubsetStrategy()) * len(self._edges))
+        for number, histogram in level.items():
+            features = np.sort(self._draw.choice(len(self._edges), tried, replace=False))
+            if split := self._best_split(histogram, features):
+                node = nodes[number]
+                node.feature, node.left_bins, node.gain, *sides = split
+                node.left = len(nodes)
+                nodes += [_Node(sums, node.depth + 1) for sums in sides]
+                by_size = sorted((node.left, node.left + 1), key=lambda n: nodes[n].sums[0])
+                self._families.append((*by_size, histogram))
+        is_deepest = nodes[-1].depth >= self.learner.getMaxDepth()
+        self.wanted = [] if is_deepest else [smaller for smaller, _, _ in self._families]
+
+    def end_tree(self) -> Callable:
+        """Keep the grown tree; gives the step that adds it to a block's margins."""
+        values = self._tree_weight(len(self.trees)) * np.array([it.value for it in self._nodes])
+        tree = {"routes": self._routes(), "values": values, "residual": self._residual()}
+        self.trees.append(self._nodes)
+        judged = {"loss": self._loss(), "validated_by": self._fit.validated_by}
+        return partial(tree_blocks.with_tree, **tree, **judged)
+
+    def _ends_with(self, lost: float, weight: float, *squares: float) -> bool:
+        """Complete the last tree from its review, and drop it if it did no good."""
+        tree = self.trees[-1]
+        for node, own in zip(reversed(tree), reversed(squares)):
+            children = tree[node.left : node.left + 2] if node.left_bins else []
+            node.squares = own + sum(child.squares for child in children)
+        if weight:
+            loss = lost / weight
+            if self._lowest_loss - loss < self.learner.getValidationTol() * max(loss, 0.01):
+                self.trees.pop()
+                return True
+            self._lowest_loss = loss
+        return len(self.trees) >= self.learner.getMaxIter()
+
+    def _residual(self) -> tree_blocks.PerRow:
         """The first tree learns the labels, and the others the loss's negative gradient."""
-        if not number:
+        if not self.trees:
             return lambda label, _margin: label
         if self._classifies:
             return lambda label, margin: 2 * (label - np.tanh(margin))
         return lambda label, margin: 2 * (label - margin)
 
+    def _loss(self) -> tree_blocks.PerRow:
+        if self._classifies:
+            return lambda label, margin: 2 * np.logaddexp(0, -2 * label * margin)
+        return lambda label, margin: (label - margin) ** 2
+
     def _tree_weight(self, number: int) -> float:
         return self.learner.getStepSize() if number else 1.0
 
-    def _measure(
-        self, blocks: RDD, residual: tree_blocks.Residual, nodes: list[_Node], wanted: list[int]
-    ) -> np.ndarray:
-        routes = self._routes(nodes)
-        of_block = partial(tree_blocks.histograms, routes=routes, nodes=wanted, residual=residual)
-        return blocks.map(of_block).reduce(np.add)
-
-    def _routes(self, nodes: list[_Node]) -> tree_blocks.Routes:
-        children = np.empty((len(nodes), self.learner.getMaxBins()), np.min_scalar_type(len(nodes)))
-        for number, node in enumerate(nodes):
-            children[number] = node.left + 1 if node.left_bins else number
-            children[number, list(node.left_bins)] -= 1
-        return np.array([max(node.feature, 0) for node in nodes]), children, nodes[-1].depth
-
-    def _grow(
-        self, measure: Callable, categories: dict[int, int], draw: np.random.Generator
-    ) -> list[_Node]:
-        [whole] = measure([_Node(np.zeros(4))], [0])
-        nodes, level, deepest = [_Node(whole[0].sum(1))], {0: whole}, self.learner.getMaxDepth()
-        tried = math.ceil(float(self.learner.getFeatureSubsetStrategy()) * len(whole))
-        for depth in range(1, deepest + 1):
-            families = []
-            for number, histogram in level.items():
-                features = np.sort(draw.choice(len(whole), tried, replace=False))
-                if split := self._best_split(histogram, features, categories):
-                    node = nodes[number]
-                    node.feature, node.left_bins, node.gain, *sides = split
-                    node.left = len(nodes)
-                    nodes += [_Node(sums, depth) for sums in sides]
-                    by_size = sorted((node.left, node.left + 1), key=lambda n: nodes[n].sums[0])
-                    families.append((*by_size, histogram))
-            if not families or depth == deepest:
-                break
-            level, measured = {}, measure(nodes, [smaller for smaller, _, _ in families])
-            for (smaller, larger, both), own in zip(families, measured):
-                rest = both - own
-                # A bin without rows must keep no rounding errors.
-                level |= {smaller: own, larger: rest * (rest[:, :1] > 0)}
-        return nodes
-
-    def _best_split(
-        self, histogram: np.ndarray, features: np.ndarray, categories: dict[int, int]
-    ) -> tuple | None:
+    def _routes(self) -> tree_blocks.Routes:
+        def cut(node: _Node) -> int | list[int]:
+            return node.left_bins if node.feature in self._categories else node.left_bins[-1]
+
+        inner = ((number, node) for number, node in enumerate(self._nodes) if node.left_bins)
+        return {number: (node.feature, node.left, cut(node)) for number, node in inner}
+
+    def _best_split(self, histogram: np.ndarray, features: np.ndarray) -> tuple | None:
         """The feature, left bins, gain and both sides' sums of the cut with the most gain."""
+        if not self.learner.getMaxDepth():
+            return None
         own = histogram[features]
         with np.errstate(divide="ignore", invalid="ignore"):
             # Categories are cut in the order of their means.
             means = np.where(own[:, 0] > 0, own[:, 2] / own[:, 1], np.inf)
-            is_category = np.isin(features, list(categories))[:, None]
+            is_category = self._is_category[features, None]
             order = np.argsort(np.where(is_category, means, 0), kind="stable")
             left = np.take_along_axis(own, order[:, None], 2).cumsum(2)
             right = left[..., -1:] - left
@@ -207,15 +288,10 @@ class BlockBoosting(Estimator):
         sides = left[at, :, cut].copy(), right[at, :, cut].copy()
         return int(features[at]), order[at, : cut + 1].tolist(), gains[at, cut], *sides
 
-    def _as_model(
-        self,
-        spark: SparkSession,
-        trees: list[list[_Node]],
-        edges: list[np.ndarray],
-        categories: dict[int, int],
-    ) -> BoostedModel:
+    def as_model(self, spark: SparkSession) -> BoostedModel:
         """MLlib takes finished trees only in its saved form, so they pass through a folder."""
         learner, kind = self.learner, _MODELS[type(self.learner)]
+        trees, edges, categories = self.trees, self._edges, self._categories
         settings = {param.name: value for param, value in learner.extractParamMap().items()}
 
         def described(model: type, **more: object) -> str:
@@ -264,7 +340,7 @@ def _categories(dataset: DataFrame) -> dict[int, int]:
 
 
 def _node_record(node: _Node, edges: list[np.ndarray], categories: dict[int, int]) -> dict:
-    rows, weight, total, squares = node.sums.tolist()
+    (rows, weight, total), squares = node.sums.tolist(), node.squares
     cut = list(map(float, node.left_bins))
     if cut and node.feature not in categories:
         cut = [edges[node.feature][node.left_bins[-1]]]

@@ -1,11 +1,13 @@
 """The tasks' part of `block_boosting`: binning rows, leading them down a tree, and summing them.
 
-A block is a dict of arrays. `bins` has a row per feature and a column per example; `label`,
-`weight`, `margin` (the trees' sum so far) and `sampled` have a value per example.
+A block is a dict of arrays. `bins` has a row per feature and a column per example; `label`, `part`
+and `kind` (a place among the distinct `weights`) have a value per example. Each of its `fits` adds
+a state of its own: `margin` (the trees' sum so far), `sampled`, and the last tree's `review`.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -14,70 +16,140 @@ from pyspark import TaskContext
 
 # Few enough that the arrays of one step stay in the processor's cache.
 BATCHES_PER_BLOCK = 4
+# With no more distinct weights, rows are counted by weight, which saves summing the weights.
+FEW_WEIGHTS = 2
 
-# Each node's feature, its child for each bin of that feature (a leaf is its own), and the depth.
-Routes = tuple[np.ndarray, np.ndarray, int]
-# From labels and margins, what the next tree should learn.
-Residual = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Each inner node's feature, its left child, and the bins that go there: a list, or up to a number.
+Routes = Mapping[int, tuple[int, int, int | list[int]]]
+# From labels and margins, a value per row: what the next tree should learn, or the loss.
+PerRow = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def pack(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iterator:
-    """Rows of `features`, `label` and `weight` as pickled blocks. A bin includes its upper edge."""
+    """`features`, `label`, `weight` and `part` as pickled blocks. A bin includes its upper edge."""
     partition, offset = TaskContext.get().partitionId(), 0
     for some in batched(batches, BATCHES_PER_BLOCK):
         table = pa.Table.from_batches(some)
         values = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(edges))
+        weights, kind = np.unique(table["weight"].to_numpy(), return_inverse=True)
+        part = table["part"].to_numpy()
         block = {
             "place": (partition, offset),
             "bins": np.array(list(map(np.searchsorted, edges, values.T)), np.uint8),
             "label": table["label"].to_numpy(),
-            "weight": table["weight"].to_numpy(),
-            "margin": np.zeros(len(table)),
+            "part": part.astype(np.min_scalar_type(part.max())),
+            "kind": kind.astype(np.min_scalar_type(len(weights))),
+            "weights": weights,
+            "fits": {},
         }
         offset += len(table)
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def with_sample(block: dict, share: float, seed: tuple[int, ...]) -> dict:
+def per_fit(block: dict, steps: Mapping[int, Callable]) -> dict:
+    """What each fit's step makes of the block and that fit's state."""
+    return {fit: step(block, block["fits"].get(fit)) for fit, step in steps.items()}
+
+
+def advance(block: dict, steps: Mapping[int, Callable]) -> dict:
+    """The block with the states that the `steps` give. Fits without a step are dropped."""
+    return block | {"fits": per_fit(block, steps)}
+
+
+def add(some: dict, more: dict) -> dict:
+    """The total of two blocks' `measure` for each fit."""
+    return {fit: tuple(map(np.add, own, more[fit])) for fit, own in some.items()}
+
+
+def with_sample(
+    block: dict, state: dict | None, parts: Sequence[int], share: float, seed: tuple[int, ...]
+) -> dict:
     """Draw the rows for one tree, by their partition and position wherever the blocks end."""
-    partition, offset = block["place"]
-    draw = np.random.Generator(np.random.PCG64([*seed, partition]).advance(offset))
-    return block | {"sampled": draw.random(len(block["label"])) < share}
+    (partition, offset), rows = block["place"], len(block["label"])
+    sampled = _among(block["part"], parts)
+    if share < 1:
+        draw = np.random.Generator(np.random.PCG64([*seed, partition]).advance(offset))
+        sampled &= draw.random(rows) < share
+    return (state or {"margin": np.zeros(rows), "review": np.zeros(0)}) | {"sampled": sampled}
+
+
+def with_tree(
+    block: dict,
+    state: dict,
+    routes: Routes,
+    values: np.ndarray,
+    residual: PerRow,
+    loss: PerRow,
+    validated_by: Sequence[int],
+) -> dict:
+    """Add to each margin the value of the row's leaf.
+
+    The `review` has the validating parts' weighted loss and their weight, and then by node the
+    weighted squared residuals that the tree's leaves have learned from.
+    """
+    label, weight = block["label"], block["weights"].take(block["kind"])
+    leaves = np.empty(len(label), np.intp)
+    for leaf, members in _leaves(block["bins"], np.ones(len(label), bool), routes):
+        leaves[members.nonzero()[0]] = leaf
+    margin = state["margin"] + values.take(leaves)
+    squares = residual(label, state["margin"]) ** 2 * weight * state["sampled"]
+    judged = np.flatnonzero(_among(block["part"], validated_by))
+    lost = (weight[judged] * loss(label[judged], margin[judged])).sum()
+    review = np.r_[lost, weight[judged].sum(), np.bincount(leaves, squares, len(values))]
+    return {"margin": margin, "review": review}
 
 
-def with_tree(block: dict, routes: Routes, values: np.ndarray) -> dict:
-    """Add to each margin the value of the row's leaf."""
-    leaves = _nodes_of(block["bins"], np.arange(len(block["label"])), routes)
-    return block | {"margin": block["margin"] + values.take(leaves)}
+def measure(block: dict, state: dict, **asked: object) -> tuple[np.ndarray, np.ndarray]:
+    """The last tree's review, and the `histograms` for the tree that is growing."""
+    return state["review"], histograms(block, state, **asked)
 
 
-def histograms(block: dict, routes: Routes, nodes: list[int], residual: Residual) -> np.ndarray:
-    """The sampled rows' count, weight, weighted residual and weighted squared residual.
+def histograms(
+    block: dict, state: dict, routes: Routes, nodes: list[int], width: int, residual: PerRow
+) -> np.ndarray:
+    """The sampled rows' count, weight and weighted residual in some of the leaves.
 
-    The axes are the place in `nodes`, the feature, those four sums, and the bin.
+    The axes are the place in `nodes`, the feature, those three sums, and the bin.
     """
-    known, width = routes[1].shape
-    starts = np.full(known, -1)
-    starts[nodes] = np.arange(len(nodes)) * width
-    rows = np.flatnonzero(block["sampled"])
-    start = starts.take(_nodes_of(block["bins"], rows, routes))
-    wanted = np.flatnonzero(start >= 0)
-    rows, start = rows.take(wanted), start.take(wanted)
-
-    weight = block["weight"].take(rows)
-    missed = residual(block["label"].take(rows), block["margin"].take(rows))
-    terms = None, weight, weight * missed, weight * missed * missed
-    sums = np.empty((len(block["bins"]), len(terms), len(nodes) * width))
+    found = dict.fromkeys(nodes)
+    for leaf, members in _leaves(block["bins"], state["sampled"], routes):
+        if leaf in found:
+            found[leaf] = members.nonzero()[0]
+    rows, size = np.concatenate(list(found.values())), len(nodes) * width
+    start = np.arange(0, size, width).repeat(list(map(len, found.values())))
+
+    weights, kind = block["weights"], block["kind"].take(rows).astype(np.intp)
+    weight = weights.take(kind)
+    missed = weight * residual(block["label"].take(rows), state["margin"].take(rows))
+    if are_few := len(weights) <= FEW_WEIGHTS:
+        terms, kinds, start = (None, missed), len(weights), start + kind * size
+    else:
+        terms, kinds = (None, missed, weight), 1
+    sums = np.empty((len(terms), len(block["bins"]), kinds * size))
+    cells = np.empty_like(start)
     for feature, bins in enumerate(block["bins"]):
-        cells = start + bins.take(rows)
-        sums[feature] = [np.bincount(cells, term, len(nodes) * width) for term in terms]
-    return np.moveaxis(sums.reshape(-1, len(terms), len(nodes), width), 2, 0)
-
-
-def _nodes_of(bins: np.ndarray, rows: np.ndarray, routes: Routes) -> np.ndarray:
-    features, children, depth = routes
-    starts, children = features * bins.shape[1], children.astype(np.intp)
-    nodes = np.zeros(len(rows), np.intp)
-    for _ in range(depth):
-        nodes = children.take(nodes * children.shape[1] + bins.take(starts.take(nodes) + rows))
-    return nodes
+        np.add(start, bins.take(rows), out=cells)
+        for at, term in enumerate(terms):
+            sums[at, feature] = np.bincount(cells, term, kinds * size)
+    sums = sums.reshape(len(terms), -1, kinds, size)
+    weighed = (sums[0] * weights[:, None] if are_few else sums[2]).sum(1)
+    totals = np.stack([sums[0].sum(1), weighed, sums[1].sum(1)], 1)
+    return np.moveaxis(totals.reshape(-1, 3, len(nodes), width), 2, 0)
+
+
+def _leaves(bins: np.ndarray, marked: np.ndarray, routes: Routes) -> Iterator[tuple]:
+    """Each leaf with a mask of its `marked` rows. Comparing whole columns beats looking up rows."""
+    waiting = [(0, marked)]
+    while waiting:
+        node, members = waiting.pop()
+        if node not in routes:
+            yield node, members
+            continue
+        feature, left, cut = routes[node]
+        goes_left = _among(bins[feature], cut) if isinstance(cut, list) else bins[feature] <= cut
+        goes_left &= members
+        waiting += [(left, goes_left), (left + 1, members ^ goes_left)]
+
+
+def _among(values: np.ndarray, few: Sequence[int]) -> np.ndarray:
+    return reduce(np.logical_or, (values == one for one in few), np.zeros(len(values), bool))

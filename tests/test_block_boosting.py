@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
-from stintlab.models import block_boosting
+from stintlab.models import block_boosting, tree_blocks
 from stintlab.models.block_boosting import BlockBoosting
 from stintlab.models.boosted_trees import TreeSettings
 from stintlab.models.sequence_forecaster import SequenceRegression, _features
@@ -45,6 +45,18 @@ def test_without_random_draws_the_trees_are_those_of_mllib(examples, monkeypatch
     assert np.array(got) == pytest.approx(np.array(wanted))
 
 
+def test_class_weights_take_two_sums_per_feature(monkeypatch):
+    sums, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *what: sums.append(what) or bincount(*what))
+    bins = np.array([[0, 0, 1, 1, 1], [0, 1, 0, 1, 1]], np.uint8)
+    kind = np.array([0, 1, 0, 1, 0], np.uint8)
+    block = {"bins": bins, "label": 2.0 * kind - 1, "kind": kind, "weights": np.array([1.0, 5.0])}
+    state = {"margin": np.zeros(5), "sampled": np.array([True, True, False, True, True])}
+    [right] = tree_blocks.histograms(block, state, {0: (0, 1, 0)}, [2], 2, np.subtract)
+    assert right.tolist() == [[[0, 2], [0, 6], [0, 4]]] * 2
+    assert len(sums) == 2 * len(bins)
+
+
 def test_a_forecaster_on_many_rows_learns_from_blocks(spark, monkeypatch):
     monkeypatch.setattr(block_boosting, "MIN_ROWS", 200)
     monkeypatch.setattr(GBTRegressor, "_fit", None)
