@@ -39,7 +39,9 @@ def training_laps(laps: DataFrame, races: DataFrame, weather: DataFrame | None =
     if weather is not None:
         medians = median_temperatures(weather)
         per_race = per_race.join(medians, SESSION, "left").fillna(DEFAULT_TEMPERATURES)
-    named = join_sessions(valid_laps(laps), per_race)
+    # Other sessions' laps are left behind before the shuffle that drops copies.
+    raced = join_sessions(laps, races.select(*SESSION), "semi")
+    named = join_sessions(valid_laps(raced), per_race)
     return named.withColumn("lap_time_s", seconds("lap_time_ms"))
 
 
