@@ -22,10 +22,14 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.groupBy(*LAP).agg(last.alias("last")).select(*LAP, "last.*")
 
 
-def revised_laps(laps: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The key and `REVISED_COLUMNS` of the laps as they stand after all revisions."""
+def revised_laps(laps: DataFrame, revisions: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """The key and `REVISED_COLUMNS` of the laps as they stand after all revisions.
+
+    With `keep_copies`, repeated rows of unrevised laps are left for a later shuffle to drop.
+    """
     last = last_revisions(revisions)
-    untouched = laps.select(*LAP, *REVISED_COLUMNS).distinct().join(last, LAP, "anti")
+    own = laps.select(*LAP, *REVISED_COLUMNS)
+    untouched = (own if keep_copies else own.distinct()).join(last, LAP, "anti")
     return untouched.unionByName(last.where("NOT withdrawn").select(*untouched.columns))
 
 

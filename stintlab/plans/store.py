@@ -47,9 +47,10 @@ def reload_revised_sessions(
     named = corrections.select(*SESSION).distinct()
     revised = materialize(tables.read("race_sessions").join(named, SESSION, "semi"))
     laps = inputs.laps_of(tables, revised)
-    store.process(revised, revisions.revised_laps(laps, corrections), tables.read("weather"))
+    corrected = revisions.revised_laps(laps, corrections, keep_copies=True)
+    store.process(revised, corrected, tables.read("weather"))
 
-    before = find_pit_windows(stint_wear(racing_laps(laps, *inputs.TIRE)))
+    before = find_pit_windows(stint_wear(racing_laps(tables.by_car(laps), *inputs.TIRE)))
     return revisions.window_changes(before, store.read("windows").join(revised, SESSION, "semi"))
 
 
