@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stintlab.keys import CAR
 from stintlab.operators.skew import salted_join
-from stintlab.sources.workspace import OwnFolders, matching_paths, small_table
+from stintlab.sources.workspace import OwnFolders, few_listing_tasks, matching_paths, small_table
 
 SESSIONS_PER_BUCKET = 128
 # Rows with this column are laid out for writing already; see `by_shard`.
@@ -76,7 +76,7 @@ class VersionedFolder:
         """Write one version, replacing an earlier attempt at it, and return it as stored."""
         folder = f"{self.path}/version={version}"
         _write_buckets(_to_store(rows, *self.columns), folder)
-        return self.spark.read.schema(self.schema).parquet(folder).select(*self.columns)
+        return _open(self.spark, [folder], self.schema).select(*self.columns)
 
     def read(self, places: Iterable[tuple[int, int]] | None = None) -> DataFrame:
         """The rows in these pairs of version and bucket, or all, each with its `version`."""
@@ -246,4 +246,5 @@ def _write_buckets(rows: DataFrame, folder: str) -> None:
 def _open(spark: SparkSession, folders: list[str], schema: str, **options: str) -> DataFrame:
     if not folders:
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).options(**options).parquet(*sorted(folders))
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).options(**options).parquet(*sorted(folders))

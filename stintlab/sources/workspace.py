@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -75,15 +75,17 @@ def materialize_files(spark: SparkSession, read: Callable[[], DataFrame]) -> Dat
     By default Spark lists each folder in a task of its own, and reckons each file as 4 MB when it
     fills the reading tasks. Starting all those tasks then takes far longer than their work.
     """
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
-        "spark.sql.files.openCostInBytes": str(FILE_OPEN_BYTES),
-    }
-    with configured(spark, settings):
+    cheap_files = {"spark.sql.files.openCostInBytes": str(FILE_OPEN_BYTES)}
+    with few_listing_tasks(spark), configured(spark, cheap_files):
         return materialize(read())
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, Spark lists any number of folders in two tasks per core."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def release(*tables: DataFrame) -> None:
     """Free results of `materialize` that nothing will read again. Any other table is a KeyError."""
     for table in tables:
