@@ -7,7 +7,7 @@ reach, and the one bit that survives all features is the leaf that the walk woul
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,6 +89,22 @@ class TreeSum:
         with np.errstate(over="ignore"):
             return pa.array(1 - 1 / (1 + np.exp(2 * self.margins(features))))
 
+    def round_losses(self, batches: Iterable[pa.RecordBatch], classifies: bool) -> Iterator:
+        """For `features` and `label`, the `rows` and their summed `loss` after each `round`."""
+        rounds = np.arange(len(self.values))
+        rows, lost = np.zeros_like(rounds), np.zeros(len(rounds))
+        for batch in filter(len, batches):
+            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            labels = batch["label"].to_numpy()[:, None]
+            rows += len(batch)
+            for chunk, added in self.by_tree(features):
+                label, margin = labels[chunk], added.cumsum(1)
+                if classifies:
+                    lost += np.logaddexp(0, (2 - 4 * label) * margin).sum(0)
+                else:
+                    lost += ((label - margin) ** 2).sum(0)
+        yield pa.record_batch({"round": rounds, "rows": rows, "loss": lost})
+
 
 def _stretches(splits: list[tuple], everything: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One feature's cuts and masks. A rule is a threshold, or the categories that go left."""
