@@ -88,9 +88,8 @@ def with_tree(
     weighted squared residuals that the tree's leaves have learned from.
     """
     label, weight = block["label"], block["weights"].take(block["kind"])
-    leaves = np.empty(len(label), np.intp)
-    for leaf, members in _leaves(block["bins"], np.ones(len(label), bool), routes):
-        leaves[members.nonzero()[0]] = leaf
+    numbers = np.arange(len(values), dtype=np.min_scalar_type(len(values)))
+    leaves = _leaf_codes(block["bins"], routes, numbers).astype(np.intp)
     margin = state["margin"] + values.take(leaves)
     squares = residual(label, state["margin"]) ** 2 * weight * state["sampled"]
     judged = np.flatnonzero(_among(block["part"], validated_by))
@@ -111,12 +110,12 @@ def histograms(
 
     The axes are the place in `nodes`, the feature, those three sums, and the bin.
     """
-    found = dict.fromkeys(nodes)
-    for leaf, members in _leaves(block["bins"], state["sampled"], routes):
-        if leaf in found:
-            found[leaf] = members.nonzero()[0]
-    rows, size = np.concatenate(list(found.values())), len(nodes) * width
-    start = np.arange(0, size, width).repeat(list(map(len, found.values())))
+    # The wanted leaves are numbered from 1, and all others are 0.
+    codes = np.zeros(2 * len(routes) + 1, np.min_scalar_type(len(nodes)))
+    codes[nodes] = range(1, len(nodes) + 1)
+    found = _leaf_codes(block["bins"], routes, codes)
+    rows, size = np.flatnonzero((found > 0) & state["sampled"]), len(nodes) * width
+    start = np.arange(-width, size, width).take(found.take(rows))
 
     weights, kind = block["weights"], block["kind"].take(rows).astype(np.intp)
     weight = weights.take(kind)
@@ -137,18 +136,23 @@ def histograms(
     return np.moveaxis(totals.reshape(-1, 3, len(nodes), width), 2, 0)
 
 
-def _leaves(bins: np.ndarray, marked: np.ndarray, routes: Routes) -> Iterator[tuple]:
-    """Each leaf with a mask of its `marked` rows. Comparing whole columns beats looking up rows."""
-    waiting = [(0, marked)]
-    while waiting:
-        node, members = waiting.pop()
+def _leaf_codes(bins: np.ndarray, routes: Routes, codes: np.ndarray) -> np.ndarray:
+    """For each row, the one of the nodes' unsigned `codes` that belongs to its leaf.
+
+    Comparing and blending whole columns of bytes beats looking up rows, or listing each leaf's.
+    """
+
+    def below(node: int) -> np.ndarray:
         if node not in routes:
-            yield node, members
-            continue
+            return codes[node]
         feature, left, cut = routes[node]
         goes_left = _among(bins[feature], cut) if isinstance(cut, list) else bins[feature] <= cut
-        goes_left &= members
-        waiting += [(left, goes_left), (left + 1, members ^ goes_left)]
+        on_right = below(left + 1)
+        blended = goes_left.view(np.uint8) * (below(left) ^ on_right)
+        blended ^= on_right
+        return blended
+
+    return np.broadcast_to(below(0), bins.shape[1:])
 
 
 def _among(values: np.ndarray, few: Sequence[int]) -> np.ndarray:
