@@ -25,7 +25,7 @@ from stintlab.plans.requests import (
     quarantine,
     requested_stint_wear,
 )
-from stintlab.plans.training import saved_classifier, saved_forecaster
+from stintlab.plans.training import race_laps, saved_classifier, saved_forecaster
 from stintlab.sources.tables import Tables, racing_laps
 from stintlab.sources.workspace import materialize, output_folder, publish
 
@@ -192,8 +192,10 @@ def narrate_strategy_advice(
     return reduce(lambda some, more: some.union(more), texts)
 
 
-def _forecaster_and_requests(tables: Tables, folder: str | None) -> tuple[Forecaster, DataFrame]:
-    forecaster = saved_forecaster(tables, folder)
+def _forecaster_and_requests(
+    tables: Tables, folder: str | None, laps: DataFrame | None = None
+) -> tuple[Forecaster, DataFrame]:
+    forecaster = saved_forecaster(tables, folder, laps)
     evidence, sessions = gather_pit_evidence(tables), tables.read("race_sessions")
     return forecaster, strategy.with_forecast_inputs(evidence, sessions, forecaster.codes)
 
@@ -201,8 +203,10 @@ def _forecaster_and_requests(tables: Tables, folder: str | None) -> tuple[Foreca
 def _recommendations(
     tables: Tables, classifier_dir: str | None, forecaster_dir: str | None
 ) -> DataFrame:
-    forecaster, asked = _forecaster_and_requests(tables, forecaster_dir)
-    return strategy.recommend(asked, forecaster, saved_classifier(tables, classifier_dir))
+    # If both models have to be trained, they learn from one table of race laps.
+    laps = None if classifier_dir or forecaster_dir else materialize(race_laps(tables))
+    forecaster, asked = _forecaster_and_requests(tables, forecaster_dir, laps)
+    return strategy.recommend(asked, forecaster, saved_classifier(tables, classifier_dir, laps))
 
 
 def _scored() -> Column:

@@ -244,19 +244,26 @@ def tune_pit_classifier(
     return results.drop("fold_scores")
 
 
-def saved_classifier(tables: Tables, folder: str | None) -> PitClassifier:
-    """The classifier in `folder`. Without a folder, one is trained and saved first."""
+def saved_classifier(
+    tables: Tables, folder: str | None, laps: DataFrame | None = None
+) -> PitClassifier:
+    """The classifier in `folder`. Without a folder, one is trained and saved first.
+
+    `laps` are the `race_laps`, if the caller has stored them already.
+    """
     if folder:
         return PitClassifier.load(tables.spark, folder)
-    examples = split_examples(pit_examples(tables))
+    examples = split_examples(pit_examples(tables, laps))
     return _save_classifier(examples, output_folder(tables.spark, None, "pit_classifier"))
 
 
-def saved_forecaster(tables: Tables, folder: str | None) -> Forecaster:
-    """The forecaster in `folder`. Without a folder, one is trained and saved first."""
+def saved_forecaster(
+    tables: Tables, folder: str | None, laps: DataFrame | None = None
+) -> Forecaster:
+    """As `saved_classifier`, for the forecaster."""
     if folder:
         return load_forecaster(tables.spark, folder)
-    examples, codes = _race_sequences(race_laps(tables))
+    examples, codes = _race_sequences(laps or race_laps(tables))
     return _save_forecaster(examples, codes, output_folder(tables.spark, None, "lap_forecaster"))
 
 
@@ -266,9 +273,9 @@ def race_laps(tables: Tables) -> DataFrame:
     return inputs.race_laps(tables, temperatures=True)
 
 
-def pit_examples(tables: Tables) -> DataFrame:
+def pit_examples(tables: Tables, laps: DataFrame | None = None) -> DataFrame:
     """The pit classifier's examples, computed once for the passes that follow."""
-    examples = training.pit_examples(materialize(race_laps(tables)))
+    examples = training.pit_examples(laps or materialize(race_laps(tables)))
     return materialize(examples.select(*datasets.PIT_EXAMPLE))
 
 
