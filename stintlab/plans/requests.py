@@ -120,7 +120,14 @@ def requested_stint_wear(tables: Tables) -> DataFrame:
 def gather_undercut_evidence(tables: Tables) -> DataFrame:
     """The valid undercut requests with all their evidence."""
     valid = requests.only_valid(tables.read("undercut_requests"), requests.UNDERCUT_RULES)
-    return requests.with_undercut_evidence(valid, stint_wear(tables.racing_laps(*inputs.TIRE)))
+    laps = laps_of_both_cars(tables, valid, "driver_ahead")
+    return requests.with_undercut_evidence(valid, stint_wear(laps))
+
+
+def laps_of_both_cars(tables: Tables, asked: DataFrame, other: str) -> DataFrame:
+    """The racing laps, with their tires, of each request's `driver` and its `other` driver."""
+    cars = asked.select(*SESSION, F.explode(F.array("driver", other)).alias("driver"))
+    return racing_laps(tables.by_car(narrowed_to(tables.read("laps"), cars, CAR)), *inputs.TIRE)
 
 
 def gather_pit_evidence(tables: Tables) -> DataFrame:

@@ -22,6 +22,7 @@ from stintlab.plans.experiments import saved_tree_forecaster
 from stintlab.plans.requests import (
     gather_pit_evidence,
     gather_undercut_evidence,
+    laps_of_both_cars,
     quarantine,
     requested_stint_wear,
 )
@@ -177,8 +178,9 @@ def narrate_strategy_advice(
     One row per `topic` and `request_id`, with a `headline` and the `advice` behind it.
     """
     tables = Tables(spark, data_dir)
-    figures = styles.measure_styles(tables.racing_laps(*inputs.TIRE))
-    pairs = styles.label_pairs(inputs.views(tables, "compare"), figures)
+    compared = inputs.views(tables, "compare")
+    figures = styles.measure_styles(laps_of_both_cars(tables, compared, "other_driver"))
+    pairs = styles.label_pairs(compared, figures)
     topics = {
         "pit": narration.pit_advice(_recommendations(tables, classifier_dir, forecaster_dir)),
         "stint": narration.stint_advice(requested_stint_wear(tables)),
