@@ -164,11 +164,11 @@ def _boost(packed: DataFrame, rows: int, growing: dict[int, "Ensemble"]) -> None
                     release(outdated)
                 load = rows * math.ceil(len(growing) / FITS_PER_TASK)
                 tasks = cores * math.ceil(load / MAX_TASK_ROWS / cores)
-                blocks = stored.repartition(tasks).rdd.map(lambda row: pickle.loads(row.block))
+                blocks = stored.repartition(tasks).rdd.map(lambda it: tree_blocks.unpack(it.block))
             blocks = blocks.map(step(tree_blocks.advance, Ensemble.begin_tree))
             held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             while any(ensemble.wanted for ensemble in growing.values()):
-                measured = blocks.map(step(tree_blocks.per_fit, Ensemble.ask))
+                measured = blocks.mapPartitions(step(tree_blocks.measure, Ensemble.ask))
                 for fit, answer in measured.reduce(tree_blocks.add).items():
                     growing[fit].take(*answer)
             if len(held) > 1:
@@ -200,12 +200,12 @@ class Ensemble:
         share = self.learner.getSubsamplingRate()
         return partial(tree_blocks.with_sample, parts=self._fit.learns_from, share=share, seed=seed)
 
-    def ask(self) -> Callable | None:
-        """What to measure in each block for the next level, if there is one."""
+    def ask(self) -> dict | None:
+        """The arguments of `tree_blocks.histograms` for the next level, if there is one."""
         if not self.wanted:
             return None
         asked = {"routes": self._routes(), "nodes": self.wanted, "residual": self._residual()}
-        return partial(tree_blocks.measure, width=self.learner.getMaxBins(), **asked)
+        return asked | {"width": self.learner.getMaxBins()}
 
     def take(self, review: np.ndarray, measured: np.ndarray) -> None:
         """Split a level's nodes by the blocks' totals, once the last tree has been judged."""

@@ -1,11 +1,14 @@
 """The tasks' part of `block_boosting`: binning rows, leading them down a tree, and summing them.
 
 A block is a dict of arrays. `bins` has a row per feature and a column per example; `label`, `part`
-and `kind` (a place among the distinct `weights`) have a value per example. Each of its `fits` adds
-a state of its own: `margin` (the trees' sum so far), `sampled`, and the last tree's `review`.
+and `kind` (a place among the distinct `weights`) have a value per example, and `spans` has each
+feature's number of bins. Each of its `fits` adds a state of its own: `margin` (the trees' sum so
+far), `sampled`, and the last tree's `review`.
 """
 
+import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import batched
@@ -18,6 +21,10 @@ from pyspark import TaskContext
 BATCHES_PER_BLOCK = 4
 # With no more distinct weights, rows are counted by weight, which saves summing the weights.
 FEW_WEIGHTS = 2
+# From so many rows on, a block is summed in `JointTables`.
+MIN_JOINT_ROWS = 2_000
+# Features share a table for as long as it has no more cells than this, per node and in all.
+MAX_NODE_CELLS, MAX_TABLE_CELLS = 2**12, 2**15
 
 # Each inner node's feature, its left child, and the bins that go there: a list, or up to a number.
 Routes = Mapping[int, tuple[int, int, int | list[int]]]
@@ -36,6 +43,7 @@ def pack(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iter
         block = {
             "place": (partition, offset),
             "bins": np.array(list(map(np.searchsorted, edges, values.T)), np.uint8),
+            "spans": [len(own) + 1 for own in edges],
             "label": table["label"].to_numpy(),
             "part": part.astype(np.min_scalar_type(part.max())),
             "kind": kind.astype(np.min_scalar_type(len(weights))),
@@ -46,6 +54,12 @@ def pack(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iter
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def unpack(pickled: bytes) -> dict:
+    """A block in which features with equal bins share one array, that is sent and summed once."""
+    block, distinct = pickle.loads(pickled), {}
+    return block | {"bins": [distinct.setdefault(own.tobytes(), own) for own in block["bins"]]}
+
+
 def per_fit(block: dict, steps: Mapping[int, Callable]) -> dict:
     """What each fit's step makes of the block and that fit's state."""
     return {fit: step(block, block["fits"].get(fit)) for fit, step in steps.items()}
@@ -57,7 +71,7 @@ def advance(block: dict, steps: Mapping[int, Callable]) -> dict:
 
 
 def add(some: dict, more: dict) -> dict:
-    """The total of two blocks' `measure` for each fit."""
+    """The total of two tuples of sums for each fit."""
     return {fit: tuple(map(np.add, own, more[fit])) for fit, own in some.items()}
 
 
@@ -98,9 +112,83 @@ def with_tree(
     return {"margin": margin, "review": review}
 
 
-def measure(block: dict, state: dict, **asked: object) -> tuple[np.ndarray, np.ndarray]:
-    """The last tree's review, and the `histograms` for the tree that is growing."""
-    return state["review"], histograms(block, state, **asked)
+def measure(blocks: Iterable[dict], steps: Mapping[int, dict]) -> Iterator[dict]:
+    """Each fit's last review, and the `histograms` that it asks for, over all blocks of a task."""
+    tables = {fit: JointTables(**asked) for fit, asked in steps.items()}
+    reviews, others = defaultdict(float), defaultdict(float)
+    for block in blocks:
+        is_joint = len(block["weights"]) <= FEW_WEIGHTS and len(block["label"]) >= MIN_JOINT_ROWS
+        for fit, asked in steps.items():
+            state = block["fits"][fit]
+            reviews[fit] += state["review"]
+            if is_joint:
+                tables[fit].add(block, state)
+            else:
+                others[fit] += histograms(block, state, **asked)
+    if reviews:
+        yield {fit: (reviews[fit], others[fit] + tables.pop(fit).total()) for fit in steps}
+
+
+class JointTables:
+    """Sums the `histograms` of many blocks with few weights, for several features at a time.
+
+    A table has a cell for each weight, node and combination of its features' bins. The cell is a
+    complex number, so a single addition counts a row and sums its residual for all those features.
+    """
+
+    def __init__(self, routes: Routes, nodes: list[int], width: int, residual: PerRow):
+        self._routes, self._nodes, self._width, self._residual = routes, nodes, width, residual
+        self._layout, self._tables, self._total = None, [], 0.0
+
+    def add(self, block: dict, state: dict) -> None:
+        """Enter a block's sampled rows."""
+        self._lay_out(block)
+        rows, place = _rows_in(block, state, self._routes, self._nodes)
+        narrow = np.min_scalar_type(max(table.size for _, table in self._tables))
+        group = block["kind"].take(rows).astype(narrow) * len(self._nodes) + place
+        missed = self._residual(block["label"].take(rows), state["margin"].take(rows))
+        terms = np.empty(len(rows), complex)
+        terms.real, terms.imag = 1, missed
+        for (first, *rest), table in self._tables:
+            joint = block["bins"][first]
+            for feature, span in zip(rest, table.shape[3:]):
+                joint = np.multiply(joint, span, dtype=narrow)
+                joint += block["bins"][feature]
+            cells = group * table[0, 0].size
+            cells += joint.take(rows)
+            np.add.at(table.reshape(-1), cells, terms)
+
+    def total(self) -> np.ndarray | float:
+        """The histograms of all that was entered; 0 if that is nothing."""
+        if self._tables:
+            sources, weights = self._layout
+            sums = np.zeros((len(weights), len(self._nodes), len(sources), self._width), complex)
+            for features, table in self._tables:
+                for feature in features:
+                    own = table.reshape(*table.shape[:3], -1).sum(3)
+                    sums[:, :, feature, : own.shape[2]], table = own, table.sum(2)
+            sums = sums.take(sources, 2)
+            weighed = sum(weight * own for weight, own in zip(weights, sums))
+            self._total += np.stack([sums.real.sum(0), weighed.real, weighed.imag], 2)
+            self._layout, self._tables = None, []
+        return self._total
+
+    def _lay_out(self, block: dict) -> None:
+        """Begin new tables, unless the last block had the same weights and equal features."""
+        first, spans = {}, block["spans"]
+        sources = [first.setdefault(id(own), at) for at, own in enumerate(block["bins"])]
+        layout = sources, block["weights"].tolist()
+        if layout == self._layout:
+            return
+        self.total()
+        groups = len(block["weights"]), len(self._nodes)
+        room, bundles = min(MAX_NODE_CELLS, MAX_TABLE_CELLS // math.prod(groups)), []
+        for feature in sorted(set(sources), key=spans.__getitem__):
+            if not bundles or spans[feature] * math.prod(bundles[-1].values()) > room:
+                bundles.append({})
+            bundles[-1][feature] = spans[feature]
+        self._tables = [([*own], np.zeros((*groups, *own.values()), complex)) for own in bundles]
+        self._layout = layout
 
 
 def histograms(
@@ -110,12 +198,8 @@ def histograms(
 
     The axes are the place in `nodes`, the feature, those three sums, and the bin.
     """
-    # The wanted leaves are numbered from 1, and all others are 0.
-    codes = np.zeros(2 * len(routes) + 1, np.min_scalar_type(len(nodes)))
-    codes[nodes] = range(1, len(nodes) + 1)
-    found = _leaf_codes(block["bins"], routes, codes)
-    rows, size = np.flatnonzero((found > 0) & state["sampled"]), len(nodes) * width
-    start = np.arange(-width, size, width).take(found.take(rows))
+    rows, place = _rows_in(block, state, routes, nodes)
+    start, size = place.astype(np.intp) * width, len(nodes) * width
 
     weights, kind = block["weights"], block["kind"].take(rows).astype(np.intp)
     weight = weights.take(kind)
@@ -136,7 +220,17 @@ def histograms(
     return np.moveaxis(totals.reshape(-1, 3, len(nodes), width), 2, 0)
 
 
-def _leaf_codes(bins: np.ndarray, routes: Routes, codes: np.ndarray) -> np.ndarray:
+def _rows_in(block: dict, state: dict, routes: Routes, nodes: list[int]) -> tuple[np.ndarray, ...]:
+    """The sampled rows in some of the leaves, and for each its leaf's place in `nodes`."""
+    # The wanted leaves are numbered from 1, and all others are 0.
+    codes = np.zeros(2 * len(routes) + 1, np.min_scalar_type(len(nodes)))
+    codes[nodes] = range(1, len(nodes) + 1)
+    found = np.ascontiguousarray(_leaf_codes(block["bins"], routes, codes))
+    rows = np.flatnonzero((found > 0) & state["sampled"])
+    return rows, found.take(rows) - 1
+
+
+def _leaf_codes(bins: Sequence[np.ndarray], routes: Routes, codes: np.ndarray) -> np.ndarray:
     """For each row, the one of the nodes' unsigned `codes` that belongs to its leaf.
 
     Comparing and blending whole columns of bytes beats looking up rows, or listing each leaf's.
@@ -152,7 +246,7 @@ def _leaf_codes(bins: np.ndarray, routes: Routes, codes: np.ndarray) -> np.ndarr
         blended ^= on_right
         return blended
 
-    return np.broadcast_to(below(0), bins.shape[1:])
+    return np.broadcast_to(below(0), bins[0].shape)
 
 
 def _among(values: np.ndarray, few: Sequence[int]) -> np.ndarray:

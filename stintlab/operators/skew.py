@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.keys import SESSION
@@ -34,12 +34,15 @@ def salted_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-    if not salts:
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(max(partitions // PARTITIONS_PER_SALT, MIN_SALTS), MAX_SALTS)
-    spread = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(salts)))
+    salts = salts or _default_salts(facts)
+    salt = _salt(spread_by, salts)
     copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return spread.join(copied, [*on, _SALT], how).drop(_SALT)
+    if how == "semi":
+        # Joined on the salt's expression, the rows keep a layout that later steps recognise.
+        wanted = copied.select(_SALT, *(F.col(key).alias(f"_wanted_{key}") for key in on))
+        same = [*(F.col(key) == F.col(f"_wanted_{key}") for key in on), salt == F.col(_SALT)]
+        return facts.join(wanted, same, how).select(*on, *facts.drop(*on).columns)
+    return facts.withColumn(_SALT, salt).join(copied, [*on, _SALT], how).drop(_SALT)
 
 
 def join_sessions(rows: DataFrame, per_session: DataFrame, how: str = "inner") -> DataFrame:
@@ -47,6 +50,12 @@ def join_sessions(rows: DataFrame, per_session: DataFrame, how: str = "inner") -
     return salted_join(rows, per_session, SESSION, how, spread_by=["driver"])
 
 
+def distinct_by_session(rows: DataFrame) -> DataFrame:
+    """Each of the cars' rows once, laid out so that `join_sessions` need not shuffle them again."""
+    salt = _salt(["driver"], _default_salts(rows))
+    return rows.repartition(*SESSION, salt).withColumn(_SALT, salt).distinct().drop(_SALT)
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of cars that share `keys` with any row of `wanted`, however many ask for one key."""
     once = wanted.select(*keys).distinct()
@@ -64,3 +73,12 @@ def join_requests(
     splitting is left to adaptive execution.
     """
     return salted_join(requests, answers, on, how, spread_by=["request_id"], salts=2)
+
+
+def _default_salts(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions // PARTITIONS_PER_SALT, MIN_SALTS), MAX_SALTS)
+
+
+def _salt(spread_by: Sequence[str], salts: int) -> Column:
+    return F.pmod(F.hash(*spread_by), F.lit(salts))

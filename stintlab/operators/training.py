@@ -8,7 +8,7 @@ from stintlab.functions.numbers import holds, seconds
 from stintlab.functions.tires import is_dry
 from stintlab.keys import CAR, FIELD, LAP, SESSION, STINT, in_lap_order, so_far, whole
 from stintlab.operators import pace
-from stintlab.operators.skew import join_sessions, narrowed_to
+from stintlab.operators.skew import distinct_by_session, join_sessions, narrowed_to
 from stintlab.operators.standings import with_positions, with_session_length
 from stintlab.operators.weather import TEMPERATURES, median_temperatures, with_nearest_weather
 
@@ -27,7 +27,7 @@ def valid_laps(laps: DataFrame, accurate_only: bool = False) -> DataFrame:
     known = laps.where(
         "lap_time_ms IS NOT NULL AND compound IS NOT NULL AND tire_age IS NOT NULL"
     ).where("is_accurate" if accurate_only else "is_accurate IS NOT NULL")
-    return known.select(*LAP, "lap_time_ms", "compound", "tire_age", "stint").distinct()
+    return distinct_by_session(known.select(*LAP, "lap_time_ms", "compound", "tire_age", "stint"))
 
 
 def training_laps(laps: DataFrame, races: DataFrame, weather: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 import uuid
 from contextlib import contextmanager
 from datetime import datetime
@@ -57,6 +58,13 @@ def session(session_id: int, name: str = "Race") -> dict:
     return event | {"session_id": session_id, "session_name": name, "start_time": NOON}
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many shuffles in the plan of `rows` carry a column."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    return sum(f"{column}#" in carried for carried in re.findall(r"\) Exchange\s+(Input.*)", plan))
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Spark settings for the length of a block."""
