@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintlab.keys import SESSION
+from stintlab.keys import CAR, SESSION
 from stintlab.operators import lookups
 from stintlab.operators.requests import with_pit_evidence
-from stintlab.operators.skew import join_requests
+from stintlab.operators.skew import join_requests, sifted
 
 VIEW_KINDS = ("history", "stint", "compare")
 _REQUEST = ["kind", "request_id"]
@@ -30,13 +30,15 @@ def answer_requests(
     unless the processed `laps`, `stints` and `windows` hold an answer.
     """
     history, stint, compare = (views.where(F.col("kind") == kind) for kind in VIEW_KINDS)
+    found_laps = lookups.requested_laps(history, sifted(laps, history, CAR))
+    found_stints = lookups.requested_stints(stint, sifted(stints, stint, CAR))
     answers = {
-        "history": _as_lists(lookups.requested_laps(history, laps), _LAP_LISTS),
-        "stint": _as_lists(lookups.requested_stints(stint, stints), _STINT_LISTS),
+        "history": _as_lists(found_laps, _LAP_LISTS),
+        "stint": _as_lists(found_stints, _STINT_LISTS),
         "compare": lookups.head_to_head(compare, laps).select(
             "request_id", "avg_1", "avg_2", "best_1", "best_2"
         ),
-        "pit": with_pit_evidence(pit_requests, laps, windows)
+        "pit": with_pit_evidence(pit_requests, sifted(laps, pit_requests, CAR), windows)
         .where("status = 'ok'")
         .select("request_id", "last_lap_s", "trend", "window_start", "window_end"),
     }

@@ -10,6 +10,10 @@ from stintlab.keys import SESSION
 _SALT = "_salt"
 # A key gets a salt for every so many shuffle partitions, within these bounds.
 PARTITIONS_PER_SALT, MIN_SALTS, MAX_SALTS = 25, 8, 256
+# A narrow lookup of so many rows takes some tens of megabytes, and can be sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
+# With so many words of 64 bits, a million wanted keys let 3% of the other keys through.
+SIEVE_WORDS = 2**19
 
 
 def salted_join(
@@ -20,6 +24,7 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     salts: int | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join `facts` to a `lookup` with few rows per key, spreading each key over `salts`.
 
@@ -28,12 +33,15 @@ def salted_join(
     straight from a shuffle, which adaptive execution needs in order to split a hot key further.
     And a later window per car cannot reuse a partitioning by session, which would put a whole
     session in one task. Spark still broadcasts `lookup` when it measures it to be small.
+    But it measures all the copies, so a narrow one known to have few `lookup_rows` gets no salt.
 
     By default the salts grow with the shuffle partitions, and so with the cluster. `how` is
     'inner', 'left', 'semi' or 'anti'.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
+    if lookup_rows is not None and lookup_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(on), how)
     salts = salts or _default_salts(facts)
     salt = _salt(spread_by, salts)
     copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts - 1}))"))
@@ -45,9 +53,14 @@ def salted_join(
     return facts.withColumn(_SALT, salt).join(copied, [*on, _SALT], how).drop(_SALT)
 
 
-def join_sessions(rows: DataFrame, per_session: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table with one row per session onto rows that belong to its cars."""
-    return salted_join(rows, per_session, SESSION, how, spread_by=["driver"])
+def join_sessions(
+    rows: DataFrame, per_session: DataFrame, how: str = "inner", sessions: int | None = None
+) -> DataFrame:
+    """Join a table with one row per session onto rows that belong to its cars.
+
+    `sessions` is an upper bound on that table's rows, if one is known.
+    """
+    return salted_join(rows, per_session, SESSION, how, spread_by=["driver"], lookup_rows=sessions)
 
 
 def distinct_by_session(rows: DataFrame) -> DataFrame:
@@ -64,6 +77,19 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return salted_join(rows, once, keys, "semi", spread_by=["driver"]).select(*rows.columns)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that share `keys` with a row of `wanted`, and a few others, without a shuffle.
+
+    This is a Bloom filter of bounded size, to go before an exact join. Each key sets one bit.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "semi")
+
+
 def join_requests(
     requests: DataFrame, answers: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

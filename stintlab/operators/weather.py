@@ -20,7 +20,10 @@ _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 def with_nearest_weather(
-    laps: DataFrame, weather: DataFrame, readings: Sequence[str] = LAP_READINGS
+    laps: DataFrame,
+    weather: DataFrame,
+    readings: Sequence[str] = LAP_READINGS,
+    sessions: int | None = None,
 ) -> DataFrame:
     """Add `sample_clock_ms` and the `readings` of the session's sample nearest to `clock_ms`.
 
@@ -30,7 +33,8 @@ def with_nearest_weather(
     Each sample holds until halfway to its neighbours, and is filed under the few `time_cells` that
     this span covers. A lap asks for its own cell in each size that its session uses, which is one
     or two as a rule, and meets at most six samples there, however they crowd elsewhere. Laps are
-    read once and never sorted, and the cells also spread a crowded session.
+    read once and never sorted, and the cells also spread a crowded session. If `weather` is known
+    to cover few `sessions`, giving that number saves the laps a shuffle.
     """
     # Clocks from files are decimals. They are matched as whole numbers of their last digit.
     clock_type = weather.schema["clock_ms"].dataType
@@ -48,7 +52,7 @@ def with_nearest_weather(
         f"{in_ms} AS sample_clock_ms",
         *readings,
     )
-    probes = join_sessions(laps, extents, "left").selectExpr(
+    probes = join_sessions(laps, extents, "left", sessions).selectExpr(
         "*",
         f"least(greatest({ticks}, _first), _last) AS _at",
         "explode_outer(if(clock_ms IS NULL, NULL, _sizes)) AS _size",

@@ -55,15 +55,17 @@ class SessionStore(CatalogedStore):
         Takes laps as delivered. Each table is derived from the one just written, so the raw laps
         are counted, and then read once. With nothing to do, nothing is written.
         """
-        if sessions.isEmpty() and (delete is None or delete.isEmpty()):
+        count = sessions.count()
+        if not count and (delete is None or delete.isEmpty()):
             return
         version = self.catalog.next_version()
         chosen = sessions.select(*SESSION)
-        delivered = join_sessions(laps, chosen, "semi")
+        delivered = join_sessions(laps, chosen, "semi", count)
         own_laps = delivered.where(is_racing_lap()).select(
             *LAP, "lap_time_ms", "clock_ms", "stint", "compound", "tire_age"
         )
-        with_weather = with_nearest_weather(own_laps, weather.join(chosen, SESSION, "semi"))
+        own_weather = weather.join(chosen, SESSION, "semi")
+        with_weather = with_nearest_weather(own_laps, own_weather, sessions=count)
         # One shuffle serves for dropping copies, for the pace of each car, and for writing.
         dealt = by_shard(with_weather, counted=delivered)
         once = distinct_laps(dealt, *dealt.drop(*LAP).columns)

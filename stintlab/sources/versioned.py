@@ -8,6 +8,7 @@ its own buckets, so its cost does not grow with the changes before it. A table h
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import lru_cache
 from itertools import accumulate
@@ -82,7 +83,10 @@ class VersionedFolder:
         """The rows in these pairs of version and bucket, or all, each with its `version`."""
         if places is None:
             places = [(version, "*") for version in _complete_versions(self.spark, self.path)]
-        patterns = (f"{self.path}/version={version}/bucket={bucket}" for version, bucket in places)
+        buckets = defaultdict(list)
+        for version, bucket in places:
+            buckets[f"{self.path}/version={version}"].append(str(bucket))
+        patterns = (f"{folder}/bucket={_any_of(own)}" for folder, own in buckets.items())
         folders = [found for pattern in patterns for found in matching_paths(self.spark, pattern)]
         schema = f"{self.schema}, version bigint, bucket bigint"
         return _open(self.spark, folders, schema, basePath=self.path).drop("bucket")
@@ -212,11 +216,12 @@ class CatalogedStore:
         folder, entries = self.parts[part], self.catalog.read()
         if units is not None:
             entries = entries.join(units.select(self.unit).distinct(), self.unit, "semi")
-        places = entries.select("data_version", bucket_of(entries)).distinct()
-        stored = folder.read(places.collect())
+        places = entries.groupBy("data_version", bucket_of(entries)).count().collect()
+        stored = folder.read(place[:2] for place in places)
         current = entries.selectExpr(self.unit, "data_version AS version")
-        keys = [self.unit, "version"]
-        rows = salted_join(stored, current, keys, "semi", spread_by=folder.columns[:2])
+        keys, count = [self.unit, "version"], sum(place["count"] for place in places)
+        spread_by = folder.columns[:2]
+        rows = salted_join(stored, current, keys, "semi", spread_by=spread_by, lookup_rows=count)
         return rows.select(*folder.columns)
 
     def commit(self, version: int, entries: DataFrame, delete: DataFrame | None = None) -> None:
@@ -230,6 +235,11 @@ def _complete_versions(spark: SparkSession, path: str, last_written: str = "") -
     return [int(re.findall(r"version=(\d+)", marker)[-1]) for marker in markers]
 
 
+def _any_of(names: Sequence[str]) -> str:
+    """A glob pattern. A single name stays plain, and so is found without listing its folder."""
+    return names[0] if len(names) == 1 else f"{{{','.join(names)}}}"
+
+
 def _to_store(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns, *(name for name in SHARD if name in rows.columns))
 
